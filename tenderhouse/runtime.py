@@ -1,0 +1,104 @@
+"""Scratch space, intermediate tables and concurrent jobs.
+
+Intermediate results are written to the folder that the cluster names in
+``spark.checkpoint.dir``, so losing an executor never loses them.
+"""
+
+import tempfile
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import partial, reduce
+from typing import TypeVar
+from uuid import uuid4
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tenderhouse.sources.filesystem import Folder
+
+T = TypeVar("T")
+
+
+def _new_folder(spark: SparkSession, label: str) -> Folder:
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tenderhouse-"))
+        shared = context.getCheckpointDir()
+    return Folder(spark, f"{shared}/{label}-{uuid4().hex}")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder that every executor can reach. It goes when the application ends."""
+    folder = _new_folder(spark, label)
+    folder.file_system.mkdirs(folder.path)
+    folder.file_system.deleteOnExit(folder.path)
+    return folder.uri
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table.
+
+    This cuts the lineage and gives the planner a measured size for its choice of join.
+    """
+    spark = rows.sparkSession
+    return _write_and_read(spark, rows, scratch_folder(spark, "table"))
+
+
+def materialize_observing(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Also return the named aggregates over all rows, gathered during the same write."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    return run_together(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
+
+
+@contextmanager
+def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a table needed only inside the ``with`` block.
+
+    ``spark`` is the session that reads it back, by default the one that ``rows`` belongs to.
+    """
+    spark = spark or rows.sparkSession
+    folder = _new_folder(spark, "stage")
+    try:
+        yield _write_and_read(spark, rows, folder.uri)
+    finally:
+        folder.file_system.delete(folder.path, True)
+
+
+def _write_and_read(spark: SparkSession, rows: DataFrame, uri: str) -> DataFrame:
+    rows.write.parquet(uri, mode="append")
+    return spark.read.schema(rows.schema).parquet(uri)
+
+
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+    """Submit independent Spark actions at once, so that none idles the cluster while it ends."""
+    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*nulls).limit(0)
+
+
+def text_rows(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
+    """A one-column frame of a few strings, built without starting Python workers."""
+    array = F.lit(sorted(values)).cast("array<string>")
+    return spark.range(0, 1, 1, 1).select(F.explode(array).alias(name))
+
+
+def union(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name; absent columns are null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

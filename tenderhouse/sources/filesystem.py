@@ -1,0 +1,44 @@
+"""Small files and listings on any file system that Spark itself can reach."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder addressed through the Hadoop configuration of a Spark session."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        unqualified = self._hadoop_path(str(location))
+        self.file_system = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self.file_system.makeQualified(unqualified)
+        self.uri: str = self.path.toString()
+
+    def exists(self) -> bool:
+        return self.file_system.exists(self.path)
+
+    def names(self) -> list[str]:
+        """Names of the entries directly inside; none if the folder is absent."""
+        if not self.exists():
+            return []
+        return [status.getPath().getName() for status in self.file_system.listStatus(self.path)]
+
+    def read_text(self, name: str) -> str:
+        stream = self.file_system.open(self._hadoop_path(self.path, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a file that appears complete or not at all. An existing one is an error."""
+        draft = self._hadoop_path(self.path, f".{uuid4().hex}.draft")
+        stream = self.file_system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        target = self._hadoop_path(self.path, name)
+        if self.file_system.exists(target) or not self.file_system.rename(draft, target):
+            raise FileExistsError(f"{self.uri}/{name}")

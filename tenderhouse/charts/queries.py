@@ -8,11 +8,11 @@ from tenderhouse.charts import gold, silver
 from tenderhouse.settings import AS_OF
 from tenderhouse.sources.star import Star
 from tenderhouse.sources.store import output_store
-from tenderhouse.sources.tables import open_table
+from tenderhouse.sources.tables import open_silver
 
 
 def _base(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
-    return silver.analysis_base(open_table(spark, data_dir, "contratos_silver"), today)
+    return silver.analysis_base(open_silver(spark, data_dir), today)
 
 
 def type_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,5 +96,5 @@ def silver_chart_datasets(
     spark: SparkSession, data_dir: str, output: str | None = None, today: date = AS_OF
 ) -> DataFrame:
     """Store the data of the five exploratory charts and return their index."""
-    rows = open_table(spark, data_dir, "contratos_silver")
+    rows = open_silver(spark, data_dir)
     return silver.refresh(output_store(spark, output), rows, today)

@@ -7,16 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tenderhouse.models import categories, forecast, identities, outliers, scoring
 from tenderhouse.settings import AS_OF
 from tenderhouse.sources.star import Star
-from tenderhouse.sources.tables import open_table
+from tenderhouse.sources.tables import open_silver
 
 # Contracts collected before this month are learned from; later ones are scored.
 CUT_OFF = "202507"
 
 
-def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return open_table(spark, data_dir, "contratos_silver")
-
-
 def amount_outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plausible range of amounts per category, found by removing outliers repeatedly."""
     return outliers.amount_bounds(Star.open(spark, data_dir).facts)
@@ -24,7 +20,7 @@ def amount_outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_from_text(spark: SparkSession, data_dir: str, cut_off: str = CUT_OFF) -> DataFrame:
     """Categories predicted from descriptions, for recent contracts and those that have none."""
-    return categories.category_from_text(_silver(spark, data_dir), cut_off)
+    return categories.category_from_text(open_silver(spark, data_dir), cut_off)
 
 
 def late_publication_risk(spark: SparkSession, data_dir: str, cut_off: str = CUT_OFF) -> DataFrame:
@@ -51,7 +47,7 @@ def spend_forecast_backtest(
 
 def supplier_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entity behind every combination of tax id and name in silver."""
-    return identities.match_suppliers(_silver(spark, data_dir))
+    return identities.match_suppliers(open_silver(spark, data_dir))
 
 
 def top_supplier_entities(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

@@ -12,7 +12,7 @@ replaces a month in one step, and the pages of an interrupted run are never read
 from datetime import date, datetime
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -21,9 +21,16 @@ from tenderhouse.functions.numbers import or_zero
 from tenderhouse.runtime import materialize, union
 from tenderhouse.schemas import MANIFESTS, TEXT
 from tenderhouse.settings import FIRST_YEAR, LOOK_BACK_MONTHS
-from tenderhouse.sources.page_files import month_folder, read_page_folders, write_page_files
+from tenderhouse.sources.page_files import (
+    month_folder,
+    month_folders,
+    read_page_files,
+    read_page_folders,
+    write_page_files,
+)
 from tenderhouse.sources.paged_api import SOURCE_MONTH, PagedApi, download, first_pages
 from tenderhouse.sources.store import TableStore, months_in
+from tenderhouse.sources.tables import open_table
 
 MANIFEST_TABLE = "manifestos"
 STORED_MANIFESTS = StructType([*MANIFESTS, StructField("folder", TEXT)])
@@ -178,3 +185,13 @@ def landed_pages(store: TableStore) -> DataFrame:
     return read_page_folders(downloads, f"{store.uri}/pages").withColumn(
         "pagina", source * PAGES_PER_SOURCE + F.col("pagina")
     )
+
+
+def open_pages(spark: SparkSession, location: str) -> DataFrame:
+    """The pages of a bronze store, of a folder of month folders, or of a Parquet table."""
+    store = TableStore(spark, location)
+    if MANIFEST_TABLE in store.tables:
+        return landed_pages(store)
+    if month_folders(spark, location):
+        return read_page_files(spark, location)
+    return open_table(spark, location, "paginas_brutas")

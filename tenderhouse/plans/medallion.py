@@ -77,6 +77,5 @@ class Medallion:
         return f"{len(store.months(silver.SILVER_TABLE))} months stored"
 
     def _load(self, store: TableStore) -> str:
-        gold.set_up(store)
         gold.load(store, silver.stored_silver(self.store("silver")), self.now, self.refresh)
         return f"{len(store.months(gold.FACT_TABLE))} months stored"

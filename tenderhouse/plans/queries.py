@@ -15,15 +15,12 @@ from tenderhouse.functions.dates import zoneless
 from tenderhouse.plans import bronze, calendar, dimensions, facts, gold, reconciliation, silver
 from tenderhouse.plans.medallion import STAGES, Medallion
 from tenderhouse.runtime import scratch_folder
-from tenderhouse.schemas import STAR
 from tenderhouse.settings import AS_OF, FIRST_YEAR, LAST_CALENDAR_YEAR
 from tenderhouse.sources.paged_api import PagedApi, RecordedApi
 from tenderhouse.sources.star import Star
 from tenderhouse.sources.store import TableStore, output_store
 from tenderhouse.sources.tables import read_table, table_path
 
-STORED_STAR_TABLES = [table for table in STAR if table != calendar.CALENDAR_TABLE]
-
 
 def _recorded_api(spark: SparkSession, data_dir: str) -> RecordedApi:
     return RecordedApi(read_table(spark, data_dir, "api_respostas"))
@@ -118,7 +115,7 @@ def gold_setup(
     last_year: int = LAST_CALENDAR_YEAR,
 ) -> DataFrame:
     """Complete the existing tables to a star, name them for SQL, and list what they hold."""
-    store = _warehouse(spark, data_dir, output, STORED_STAR_TABLES)
+    store = _warehouse(spark, data_dir, output, gold.DATA_TABLES)
     gold.set_up(store, first_year, last_year)
     star = Star.from_store(store)
     star.create_views()
@@ -129,8 +126,7 @@ def gold_load(
     spark: SparkSession, data_dir: str, output: str | None = None, load_time: datetime = AS_OF
 ) -> DataFrame:
     """Load the silver months that the existing star lacks, and report on every month."""
-    store = _warehouse(spark, data_dir, output, STORED_STAR_TABLES)
-    gold.set_up(store)
+    store = _warehouse(spark, data_dir, output, gold.DATA_TABLES)
     return gold.load(store, _silver(spark, data_dir), load_time).drop("reason")
 
 

@@ -123,7 +123,7 @@ WHERE valor_global <= 1e10
 INCREMENTAL_SILVER = f"""
 WITH stored AS (
     SELECT ano_mes_coleta, 'kept' AS action, count(*) AS n_contratos,
-           coalesce(fsum(valor_global) FILTER (NOT isnan(valor_global)), 0) AS valor_total
+           coalesce(sum(valor_global) FILTER (NOT isnan(valor_global)), 0) AS valor_total
     FROM contratos_silver GROUP BY ALL
 ),
 cleaned AS (

@@ -21,17 +21,13 @@ from tenderhouse.quality.suites import (
 )
 from tenderhouse.sources.star import Star
 from tenderhouse.sources.store import output_store
-from tenderhouse.sources.tables import read_table
+from tenderhouse.sources.tables import open_silver, read_table
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "contratos_brutos")
 
 
-def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "contratos_silver")
-
-
 def _page_suite(spark: SparkSession, data_dir: str, output: str | None, suite: Suite) -> DataFrame:
     pages = read_table(spark, data_dir, "paginas_brutas")
     return validate_pages(output_store(spark, output), pages, suite).drop("column_name")
@@ -85,39 +81,39 @@ def raw_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and missing-value rate of every silver column."""
-    return profiles.column_profile(_silver(spark, data_dir))
+    return profiles.column_profile(open_silver(spark, data_dir))
 
 
 def sentinel_zero_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often zero stands in for a missing number in silver."""
-    return profiles.zero_rates(_silver(spark, data_dir))
+    return profiles.zero_rates(open_silver(spark, data_dir))
 
 
 def profile_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's size, signing period, and implausible amounts and dates."""
-    return profiles.overview(_silver(spark, data_dir))
+    return profiles.overview(open_silver(spark, data_dir))
 
 
 def describe_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact statistics and percentiles of silver's plausible amounts."""
-    return profiles.describe_amount(_silver(spark, data_dir))
+    return profiles.describe_amount(open_silver(spark, data_dir))
 
 
 def profile_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, total, mean and median of silver's plausible amounts per signing year."""
-    return profiles.amounts_by_year(_silver(spark, data_dir))
+    return profiles.amounts_by_year(open_silver(spark, data_dir))
 
 
 def top_types(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The commonest contract type names in silver."""
-    return profiles.top_types(_silver(spark, data_dir), n)
+    return profiles.top_types(open_silver(spark, data_dir), n)
 
 
 def quality_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all silver profiles as one report and return its graded problems."""
-    return profiles.write_report(output_store(spark, output), _silver(spark, data_dir))
+    return profiles.write_report(output_store(spark, output), open_silver(spark, data_dir))
 
 
 def integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the star's keys, with dates checked against the initial calendar."""
-    return integrity.check_star(Star.from_folder(spark, data_dir), days_of_years(spark))
+    return integrity.check_star(Star.open(spark, data_dir), days_of_years(spark))

@@ -73,6 +73,7 @@ EXTENDED_RULES = (
     matches("data_assinatura", STARTS_WITH_ISO_DATE),
     in_set("tipo_pessoa", PERSON_KINDS),
 )
+EXTENDED = Suite(EXTENDED_RULES)
 
 
 def with_id(records: DataFrame) -> DataFrame:

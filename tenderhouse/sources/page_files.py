@@ -113,14 +113,11 @@ def read_page_folders(folders: DataFrame, location: str) -> DataFrame:
     )
 
 
-def read_page_files(spark: SparkSession, location: str, months: int | None = None) -> DataFrame:
-    """The pages in the month folders of ``location``, or only in its latest ``months`` ones."""
-    entries = _open(spark, location).get_file_info(fs.FileSelector("", allow_not_found=True))
-    month_of = {}
-    for entry in entries:
-        uniform = re.sub(OLD_MONTH_FOLDER, r"ano_mes=\1\2/", f"{entry.path}/")
-        if not entry.is_file and (match := re.match(MONTH_FOLDER, uniform)):
-            month_of[entry.path] = match[1]
-    wanted = sorted(set(month_of.values()), reverse=True)[:months]
-    folders = [folder for folder, month in month_of.items() if month in wanted]
-    return read_page_folders(text_rows(spark, "folder", folders), location)
+def month_folders(spark: SparkSession, location: str) -> list[str]:
+    names = Folder(spark, location).names()
+    return [name for name in names if re.match(f"{MONTH_FOLDER}|{OLD_MONTH_FOLDER}", f"{name}/")]
+
+
+def read_page_files(spark: SparkSession, location: str) -> DataFrame:
+    """The pages in the month folders of ``location``."""
+    return read_page_folders(text_rows(spark, "folder", month_folders(spark, location)), location)

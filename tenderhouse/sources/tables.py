@@ -1,6 +1,7 @@
 """Named input tables, read under their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenderhouse.schemas import TABLES
 from tenderhouse.sources.filesystem import Folder
@@ -27,11 +28,24 @@ def stream_table(
     return reader.parquet(table_path(data_dir, f"{{{table}}}"))
 
 
-def open_table(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """``table`` from a store written by a job, from a data folder, or from its own Parquet path."""
-    store = TableStore(spark, location)
-    if store.tables:
-        return store.read(table)
+def find_table(spark: SparkSession, location: str, table: str) -> DataFrame | None:
+    """``table`` if ``location`` is a data folder or a store that holds it."""
     if Folder(spark, table_path(location, table)).exists():
         return read_table(spark, location, table)
-    return spark.read.schema(TABLES[table]).parquet(location)
+    store = TableStore(spark, location)
+    return store.read(table) if store.tables else None
+
+
+def open_table(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """``table`` from a data folder, from a store, or else from its own Parquet path."""
+    found = find_table(spark, location, table)
+    return spark.read.schema(TABLES[table]).parquet(location) if found is None else found
+
+
+def open_silver(spark: SparkSession, location: str) -> DataFrame:
+    """As :func:`open_table`. Monthly files that record no source order are taken in file order."""
+    found = find_table(spark, location, "contratos_silver")
+    if found is not None:
+        return found
+    files = spark.read.schema(TABLES["contratos_silver"]).parquet(location)
+    return files.withColumn("ordem", F.coalesce("ordem", "_metadata.row_index"))

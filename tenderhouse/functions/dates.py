@@ -18,7 +18,9 @@ ISO_TIMESTAMP = (
 
 def read_timestamp(text: Column | str) -> Column:
     """``YYYYMMDD``, an ISO date or an ISO date-time, cut to milliseconds; otherwise null."""
-    iso = F.regexp_replace(strip(text), COMPACT_DATE, "$1-$2-$3")
+    text = strip(text)
+    expanded = F.regexp_replace(text, COMPACT_DATE, "$1-$2-$3")
+    iso = F.when(text.contains("-"), text).otherwise(expanded)
     return F.regexp_extract(iso, ISO_TIMESTAMP, 1).try_cast("timestamp_ntz")
 
 

@@ -20,10 +20,32 @@ UNACCENTED = "AAAAAACEEEEIIIINOOOOOUUUUY"
 WILDCARDS = {"%": ".*", "_": "."}
 
 
-def strip(text: Column | str) -> Column:
+def _starts_visibly(text: Column) -> Column:
+    return text.between("!", "~")
+
+
+def _is_tidy(text: Column) -> Column:
+    """Whether both ends are visible ASCII, as in nearly all values.
+
+    Looking at two bytes is several times cheaper than trimming, which decodes the whole text.
+    """
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    return _starts_visibly(text) & last_byte.between(F.lit(b"!"), F.lit(b"~"))
+
+
+def _column(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text
+
+
+def _trim(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def strip(text: Column | str) -> Column:
+    text = _column(text)
+    return F.when(_is_tidy(text), text).otherwise(_trim(text))
+
+
 def squeeze(text: Column | str) -> Column:
     """Drop outer white space and reduce each inner run of it to one space."""
     return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
@@ -37,14 +59,19 @@ def fold(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """True for null, empty and all-white-space text."""
-    return F.coalesce(strip(text) == "", F.lit(True))
+    text = _column(text)
+    return text.isNull() | (~_starts_visibly(text) & (_trim(text) == ""))
 
 
 def text_or_null(text: Column | str, width: int | None = None) -> Column:
     """Stripped text cut to ``width`` characters, or null if it only says "missing"."""
-    stripped = strip(text)
-    present = F.when(~stripped.isin(*MISSING_WORDS), stripped)
-    return present if width is None else F.substring(present, 1, width)
+    text = _column(text)
+    is_fine = _is_tidy(text) & (F.octet_length(text) > max(map(len, MISSING_WORDS)))
+    cleaned = F.when(~_trim(text).isin(*MISSING_WORDS), _trim(text))
+    if width is not None:
+        is_fine &= F.octet_length(text) <= width
+        cleaned = F.substring(cleaned, 1, width)
+    return F.when(is_fine, text).otherwise(cleaned)
 
 
 def text_or_empty(text: Column | str) -> Column:

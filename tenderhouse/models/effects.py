@@ -19,8 +19,8 @@ from tenderhouse.runtime import materialize_observing
 
 
 def _level(feature: str) -> Column:
-    """The feature's value as a join key in which null is a value like any other."""
-    return F.struct(F.col(feature).alias("value"))
+    """The feature's value as a compact join key, in which null is a value like any other."""
+    return F.xxhash64(feature)
 
 
 @dataclass(frozen=True)
@@ -45,31 +45,27 @@ class EffectsModel:
 def fit_effects(rows: DataFrame, target: Column, features: Sequence[str]) -> EffectsModel:
     """Learn ``target``. List coarse features first, so that fine ones only refine them.
 
-    The rows are read once, into one cell per combination of values.
+    Each feature takes one pass over a few columns, which shuffles one row per value and task.
     """
-    y, n = target.cast("double"), F.col("n")
-    cells, totals = materialize_observing(
-        rows.groupBy(*features).agg(
-            F.count("*").alias("n"), F.avg(y).alias("mean"), F.var_pop(y).alias("variance")
-        ),
-        mean=F.sum(n * F.col("mean")) / F.sum(n),
-    )
-    model = EffectsModel(totals["mean"])
-    for feature in features if model.mean is not None else ():
-        effects = _fit_feature(model.predict(cells, "fitted"), feature)
+    rows = rows.select(*features, target.cast("double").alias("_target"))
+    model = EffectsModel(rows.agg(F.avg("_target")).first()[0])
+    if model.mean is None:
+        return model
+    for feature in features:
+        effects = _fit_feature(model.predict(rows, "_fitted"), feature)
         if effects is not None:
             model = EffectsModel(model.mean, {**model.effects, feature: effects})
     return model
 
 
-def _fit_feature(cells: DataFrame, feature: str) -> DataFrame | None:
+def _fit_feature(rows: DataFrame, feature: str) -> DataFrame | None:
     """The shrunken effects of one feature, or ``None`` if it explains nothing."""
-    n, residual = F.col("n"), F.col("mean") - F.col("fitted")
+    n, residual = F.col("n"), F.col("_target") - F.col("_fitted")
     groups, sums = materialize_observing(
-        cells.groupBy(_level(feature).alias("_level")).agg(
-            F.sum(n).alias("n"),
-            F.sum(n * residual).alias("residual"),
-            F.sum(n * (F.col("variance") + residual**2)).alias("squares"),
+        rows.groupBy(feature).agg(
+            F.count("*").alias("n"),
+            F.sum(residual).alias("residual"),
+            F.sum(residual * residual).alias("squares"),
         ),
         groups=F.count("*"),
         rows=F.sum(n),
@@ -86,4 +82,5 @@ def _fit_feature(cells: DataFrame, feature: str) -> DataFrame | None:
     signal = (sums["between"] - (sums["groups"] - 1) * noise) / effective_rows
     if signal <= 0:
         return None
-    return groups.select("_level", (F.col("residual") / (n + noise / signal)).alias("_effect"))
+    effect = F.col("residual") / (n + noise / signal)
+    return groups.select(_level(feature).alias("_level"), effect.alias("_effect"))

@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderhouse.analytics.measures import is_positive, require_between
-from tenderhouse.functions.dates import month_number, month_of_number
+from tenderhouse.functions.dates import in_years, month_number, month_of_number, months_ago
 from tenderhouse.functions.numbers import or_zero
 from tenderhouse.operators.quantiles import interpolate, summarize
-from tenderhouse.runtime import no_rows, union
+from tenderhouse.runtime import materialize, no_rows, union
 from tenderhouse.schemas import DATE, DOUBLE, INT, MONTH, TEXT, columns
 from tenderhouse.settings import FIRST_YEAR
 
@@ -58,16 +58,9 @@ class Market:
     excess_ratio: float
 
     @classmethod
-    def of(cls, contracts: DataFrame, first: int, last: int) -> "Market":
-        cells = (
-            contracts.groupBy("month", "collected")
-            .agg(
-                F.count("*").alias("n"),
-                F.sum("routine").alias("routine"),
-                F.sum("amount").alias("amount"),
-            )
-            .collect()
-        )
+    def of(cls, history: DataFrame, first: int, last: int) -> "Market":
+        sums = [F.sum(name).alias(name) for name in ("n", "amount", "routine")]
+        cells = history.groupBy("month", "collected").agg(*sums).collect()
         months = np.arange(first, last + 1)
         routine = np.bincount(
             [c.month - first for c in cells], [c.routine for c in cells], len(months)
@@ -121,21 +114,35 @@ def _number(day: date) -> int:
     return day.year * 12 + day.month - 1
 
 
-def _contracts(facts: DataFrame, first: int, last: int) -> DataFrame:
-    collected = F.try_to_date(F.regexp_extract(MONTH, r"\A20[0-9]{4}\z", 0), "yyyyMM")
+def _signed_between(facts: DataFrame, first: int, last: int) -> DataFrame:
     return (
         facts.where(is_positive() & F.col("orgao_entidade_id").isNotNull())
-        .select(
-            "orgao_entidade_id",
-            month_number("data_assinatura").alias("month"),
-            month_number(collected).alias("collected"),
-            F.col("valor_global").cast("double").alias("amount"),
-        )
+        .where(in_years("data_assinatura", first // 12, last // 12))
+        .withColumn("month", month_number("data_assinatura"))
+        .withColumn("amount", F.col("valor_global").cast("double"))
         .where(F.col("month").between(first, last))
     )
 
 
-def _agency_shares(contracts: DataFrame, market: Market) -> DataFrame:
+def _is_collected_by(day: date) -> Column:
+    return F.col(MONTH).isNull() | (F.col(MONTH) <= months_ago(day, 0))
+
+
+def _history(contracts: DataFrame, ceiling: float) -> DataFrame:
+    """Contracts, value and routine value per agency, signing month and collection month."""
+    collected = F.try_to_date(F.regexp_extract(MONTH, r"\A20[0-9]{4}\z", 0), "yyyyMM")
+    return (
+        contracts.groupBy("orgao_entidade_id", "month", MONTH)
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("amount").alias("amount"),
+            F.sum(F.least("amount", F.lit(ceiling))).alias("routine"),
+        )
+        .withColumn("collected", month_number(collected))
+    )
+
+
+def _agency_shares(history: DataFrame, market: Market) -> DataFrame:
     """Each agency's ``share``, its relative monthly ``drift`` and its twelve seasonal factors.
 
     Months without contracts need no rows: they only enter the denominators, which are the
@@ -149,7 +156,7 @@ def _agency_shares(contracts: DataFrame, market: Market) -> DataFrame:
     month = F.col("month")
     recency = _at(market.recency, month - int(market.months[0]))
     value = recency * F.col("routine")
-    total, n = F.sum(value), F.sum(recency)
+    total, n = F.sum(value), F.sum(recency * F.col("n"))
 
     def season(calendar_month: int) -> Column:
         own = or_zero(F.sum(F.when(month % 12 == calendar_month, value))) / total
@@ -157,7 +164,7 @@ def _agency_shares(contracts: DataFrame, market: Market) -> DataFrame:
         return 1 + departure * n / (n + SEASON_CREDIBILITY)
 
     drift = F.sum(value * (month - float(centre))) / total / max(float(spread), 1.0)
-    return contracts.groupBy("orgao_entidade_id").agg(
+    return history.groupBy("orgao_entidade_id").agg(
         (total / float(mass.sum())).alias("share"),
         (drift * n / (n + TREND_CREDIBILITY)).alias("drift"),
         F.lit(float(market.months[-1] - centre)).alias("age"),
@@ -174,17 +181,14 @@ def spend_forecast(facts: DataFrame, today: date, months: int = 12) -> DataFrame
     """
     require_between("months", months, 1)
     first, last = FIRST_YEAR * 12, _number(today)
-    known = _contracts(facts, first, last).where(or_zero("collected") <= last)
-    ceiling = (
-        summarize(known, "amount", {"ceiling": ROUTINE_QUANTILE})
-        .select(interpolate("ceiling"))
-        .first()[0]
-    )
+    known = _signed_between(facts, first, last).where(_is_collected_by(today))
+    summary = summarize(known, "amount", {"ceiling": ROUTINE_QUANTILE})
+    ceiling = summary.select(interpolate("ceiling")).first()[0]
     if ceiling is None:
         return no_rows(facts.sparkSession, FORECAST)
-    contracts = known.withColumn("routine", F.least("amount", F.lit(ceiling)))
+    history = materialize(_history(known, ceiling))
 
-    market = Market.of(contracts, first, last)
+    market = Market.of(history, first, last)
     steps = np.arange(1, months + 1)
     market_trend, market_season = market.outlook(last + steps)
     step = F.col("horizonte")
@@ -194,7 +198,7 @@ def spend_forecast(facts: DataFrame, today: date, months: int = 12) -> DataFrame
     trend = _at(market_trend, step - 1) * F.col("share") * growth
     season = _at(market_season, step - 1) * F.get("season", (step + last) % 12)
     return (
-        _agency_shares(contracts, market)
+        _agency_shares(history, market)
         .withColumn("horizonte", F.explode(F.sequence(F.lit(1), F.lit(months))))
         .select(
             "orgao_entidade_id",
@@ -216,13 +220,13 @@ def backtest(facts: DataFrame, origin: date) -> DataFrame:
     forecast and of simply repeating the same month of the year before.
     """
     last = _number(origin)
-    signed = _contracts(facts, last - 11, last + 12)
+    signed = _signed_between(facts, last - 11, last + 12)
     is_past = F.col("month") <= last
     observed = signed.select(
         "orgao_entidade_id",
         month_of_number(F.col("month") + F.when(is_past, 12).otherwise(0)).alias("mes_ano"),
         F.when(~is_past, F.col("amount")).alias("actual"),
-        F.when(is_past & (or_zero("collected") <= last), F.col("amount")).alias("repeated"),
+        F.when(is_past & _is_collected_by(origin), F.col("amount")).alias("repeated"),
     )
     predicted = spend_forecast(facts, origin).select(
         "orgao_entidade_id", "mes_ano", "valor_previsto"

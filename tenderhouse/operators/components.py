@@ -3,8 +3,15 @@
 Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014). Chains shorten geometrically and the number of edges never grows.
 Each step is a partially aggregated minimum and a lookup, so a node may have any degree.
+Between steps, every task also collapses the edges that it happens to hold, which finishes small
+components early.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,16 +40,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The least nodes themselves, like nodes without edges, get no row.
     """
-    edges = materialize(
-        edges.where(F.col("node") != F.col("other"))
-        .select(F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low"))
-        .distinct()
+    edges = _collapse_in_tasks(
+        edges.where(F.col("node") != F.col("other")).select(
+            F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
+        )
     )
     while not _all_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = _collapse_in_tasks(_small_star(materialize(_large_star(edges))))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
+def _collapse_in_tasks(edges: DataFrame) -> DataFrame:
+    """Replace the edges of each shuffle partition by stars that connect the same nodes."""
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (partition := list(batches)):
+            return
+        ends = pa.Table.from_batches(partition).columns
+        nodes = pc.unique(pa.chunked_array(ends[0].chunks + ends[1].chunks)).sort()
+        high, low = (pc.index_in(end, nodes).to_numpy() for end in ends)
+        root = np.arange(len(nodes))
+        while (root[high] != root[low]).any():
+            np.minimum.at(
+                root, np.maximum(root[high], root[low]), np.minimum(root[high], root[low])
+            )
+            while (root != root[root]).any():
+                root = root[root]
+        leaves = np.flatnonzero(root != np.arange(len(nodes)))
+        yield pa.record_batch({"high": nodes.take(leaves), "low": nodes.take(root[leaves])})
+
+    # Partitions are keyed by the whole edge, so a hot node does not make one of them large.
+    return materialize(edges.distinct().mapInArrow(collapse, edges.schema))
+
+
 def _least_lower_neighbour(edges: DataFrame, name: str) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", name)
 
@@ -57,7 +87,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Every node ties its lower neighbours, and itself, to the least of them."""
     joined = lookup(edges, _least_lower_neighbour(edges, "high"), ["high"], "inner")
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return joined.select(moved.alias("high"), F.col("least").alias("low")).distinct()
+    return joined.select(moved.alias("high"), F.col("least").alias("low"))
 
 
 def _all_stars(edges: DataFrame) -> bool:

@@ -7,20 +7,19 @@ from pyspark.sql import functions as F
 
 from tenderhouse.runtime import materialize
 
-BROADCAST_BYTES = 16 * 1024 * 1024
 ROWS_PER_SALT = 1_000_000
 
 # A key outside the commonest 10,000 holds under a ten-thousandth of the rows and needs no salt.
 MAX_SALTED_KEYS = 10_000
 
 
-def is_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
-    """Whether Spark's size estimate allows a broadcast.
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
 
     The estimate is measured for files and errs on the high side for aggregates and joins.
     """
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= max_bytes
+    return int(estimate) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def join_groups(
@@ -33,7 +32,7 @@ def join_groups(
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row per key: broadcast if small, otherwise salted.
+    """Join ``rows`` to a ``table`` without hot keys: broadcast if small, otherwise salted.
 
     A table that looks large is computed first and measured, because filters and aggregates often
     leave far less than estimated, and a broadcast spares ``rows`` the shuffle.

@@ -1,10 +1,11 @@
 """Account for every row of the record feed, and keep the ones that cleaning drops."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderhouse.functions.dates import read_timestamp
 from tenderhouse.functions.numbers import read_number
+from tenderhouse.operators.joins import lookup
 from tenderhouse.plans.cleaning import contract_id, over_cap
 from tenderhouse.runtime import staged
 from tenderhouse.sources.store import TableStore
@@ -59,7 +60,7 @@ def monthly_balance(verdicts: DataFrame) -> DataFrame:
 def dropped_rows(feed: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The dropped rows in full, with their ``reason``; identical ones are counted in ``copies``."""
 
-    def drop(reason, copies):
+    def drop(reason: Column, copies: Column) -> Column:
         return F.struct(reason.alias("reason"), copies.cast("bigint").alias("copies"))
 
     drops = F.array(
@@ -67,7 +68,7 @@ def dropped_rows(feed: DataFrame, verdicts: DataFrame) -> DataFrame:
         drop(F.col("verdict"), F.col("verdict") != "kept"),
     )
     reasons = verdicts.select("ordem", F.inline(drops)).where(F.col("copies") > 0)
-    return feed.dropDuplicates(["ordem"]).join(reasons, "ordem")
+    return lookup(feed, reasons, ["ordem"], "inner").distinct()
 
 
 def reconcile(store: TableStore, feed: DataFrame) -> DataFrame:

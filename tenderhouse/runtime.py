@@ -7,7 +7,7 @@ Intermediate results are written to the folder that the cluster names in
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial, reduce
 from typing import TypeVar
 from uuid import uuid4
@@ -22,6 +22,27 @@ from tenderhouse.sources.filesystem import Folder
 T = TypeVar("T")
 
 
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Use ``value`` inside the block, unless the session has made its own choice."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
+def compilable_code(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep generated methods within the 8,000 bytes that the JVM compiles to machine code.
+
+    Cleaning two dozen columns exceeds that as one fused method, which is then interpreted.
+    """
+    return default_setting(spark, "spark.sql.codegen.hugeMethodLimit", "8000")
+
+
 def _new_folder(spark: SparkSession, label: str) -> Folder:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -76,7 +97,8 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
 
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, uri: str) -> DataFrame:
-    rows.write.parquet(uri, mode="append")
+    with compilable_code(rows.sparkSession):
+        rows.write.parquet(uri, mode="append")
     return spark.read.schema(rows.schema).parquet(uri)
 
 

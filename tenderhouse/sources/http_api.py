@@ -1,9 +1,9 @@
 """The live paged API, requested from the executors over HTTP."""
 
-import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from http.client import HTTPException
+from time import sleep
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
@@ -83,7 +83,7 @@ class HttpApi:
                 body = self.request_page(request)
                 if body is not None:
                     yield pa.RecordBatch.from_pylist([{**request, "corpo": body}], ANSWER)
-                time.sleep(self.pause_seconds)
+                sleep(self.pause_seconds)
 
     def request_page(self, request: Mapping) -> str | None:
         """The body of the first successful attempt, or ``None`` if every attempt failed."""
@@ -93,7 +93,7 @@ class HttpApi:
         url = endpoint + separator + urlencode({**query, "tamanhoPagina": self.page_size})
         for attempt in range(self.max_attempts):
             if attempt:
-                time.sleep(self.back_off_seconds * 2 ** (attempt - 1))
+                sleep(self.back_off_seconds * 2 ** (attempt - 1))
             status, body = self.get(url, self.timeout_seconds)
             if status is not None and 200 <= status < 300:
                 return body or ""

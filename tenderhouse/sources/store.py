@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenderhouse.runtime import no_rows, run_together, scratch_folder, union
+from tenderhouse.runtime import compilable_code, no_rows, run_together, scratch_folder, union
 from tenderhouse.sources.filesystem import Folder
 
 SNAPSHOTS = "snapshots"
@@ -109,13 +109,20 @@ class TableStore:
                 update.replace(table, rows)
 
     def unused_folders(self) -> list[str]:
-        """Versions that the latest snapshot does not list, for a retention job to remove."""
+        """Folders that the latest snapshot does not list, for a retention job to remove."""
         unused = []
         for table, entry in self._state["tables"].items():
-            used = {path.split("/")[1] for path in [*entry["folders"], *entry["months"]]}
-            names = Folder(self.spark, f"{self.uri}/{table}").names()
-            unused += [f"{self.uri}/{table}/{name}" for name in names if name not in used]
-        return sorted(unused)
+            by_month = {path.rpartition("/")[0] for path in entry["months"]}
+            for version in self._subfolders(table):
+                if version in by_month:
+                    unused += set(self._subfolders(version)) - set(entry["months"])
+                elif version not in entry["folders"]:
+                    unused.append(version)
+        return [f"{self.uri}/{path}" for path in sorted(unused)]
+
+    def _subfolders(self, path: str) -> list[str]:
+        names = Folder(self.spark, f"{self.uri}/{path}").names()
+        return [f"{path}/{name}" for name in names if "=" in name]
 
 
 class Update:
@@ -174,7 +181,8 @@ class Update:
     def write(self) -> dict:
         """Write every pending frame to a new folder and return the snapshot that lists them."""
         writes = [partial(self._write, table, rows) for table, rows in self._writes]
-        run_together(self.store.spark, writes)
+        with compilable_code(self.store.spark):
+            run_together(self.store.spark, writes)
         return self._state
 
     def _write(self, table: str, rows: DataFrame) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tenderhouse.quality.rules import broken_rules
 from tenderhouse.quality.suites import TOLERANT, with_id
+from tenderhouse.runtime import default_setting
 from tenderhouse.sources.store import Update
 from tenderhouse.streaming.batches import start_stream
 
@@ -26,7 +27,7 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def _count_and_quarantine(update: Update, records: DataFrame) -> None:
-    is_bad = F.size("broken_rules") > 0
+    is_bad = F.col("offender").isNotNull()
     flags = records.select(
         F.to_date("recebido_em").alias("dia"),
         F.lit(1).cast("bigint").alias("n_records"),
@@ -39,7 +40,8 @@ def _count_and_quarantine(update: Update, records: DataFrame) -> None:
     both = flags.unionByName(update.store.read(DAILY_COUNTS, flags.schema))
     sums = [F.sum(name).alias(name) for name in flags.columns[1:]]
     update.replace(DAILY_COUNTS, both.groupBy("dia").agg(*sums))
-    update.append(QUARANTINE, records.where(is_bad).hint("rebalance"))
+    offenders = records.where(is_bad).select("offender.*", "broken_rules")
+    update.append(QUARANTINE, offenders.hint("rebalance"))
 
 
 def start(feed: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
@@ -49,14 +51,13 @@ def start(feed: DataFrame, location: str, every: str | None = None) -> Streaming
     records seen. That state, one number per record, is kept on disk in RocksDB unless the
     session chooses another state store.
     """
-    conf = feed.sparkSession.conf
-    checked = with_id(feed.dropDuplicates(["ordem"])).withColumn(
-        "broken_rules", broken_rules(TOLERANT.rules)
+    # Only offending records carry their fields through the shuffle.
+    offender = F.when(F.size("broken_rules") > 0, F.struct(*feed.columns))
+    checked = (
+        with_id(feed)
+        .withColumn("broken_rules", broken_rules(TOLERANT.rules))
+        .select("ordem", "recebido_em", "broken_rules", offender.alias("offender"))
+        .dropDuplicates(["ordem"])
     )
-    if conf.get(STATE_STORE, None):
+    with default_setting(feed.sparkSession, STATE_STORE, ROCKSDB):
         return start_stream(checked, location, _count_and_quarantine, every)
-    conf.set(STATE_STORE, ROCKSDB)
-    try:
-        return start_stream(checked, location, _count_and_quarantine, every)
-    finally:
-        conf.unset(STATE_STORE)

@@ -15,6 +15,10 @@ from tenderhouse.sources.star import Star
 
 NOT_INFORMED = "Não informado"
 
+# Types, statuses and agencies are registers that do not grow with the number of contracts. They
+# are broadcast up to this size, whatever the session's own threshold.
+REGISTER_BYTES = 32 * 1024 * 1024
+
 
 def require_between(name: str, value: int, low: int, high: int | None = None) -> None:
     if value < low or (high is not None and value > high):
@@ -84,14 +88,20 @@ def millions() -> Column:
     return rounded_ratio(F.col("total"), MILLION, 2, digits=20)
 
 
+def with_register(rows: DataFrame, register: DataFrame, how: str = "left") -> DataFrame:
+    """Join the type, status or agency dimension, or a part of it, on its key."""
+    row_key = "id_contrato" if "id_contrato" in rows.columns else None
+    return lookup(rows, register, register.columns[:1], how, row_key, REGISTER_BYTES)
+
+
 def with_type_name(rows: DataFrame, star: Star, unknown: str = NOT_INFORMED) -> DataFrame:
     """Add ``modalidade``, the name of the row's contract type."""
-    named = lookup(rows, star.types, ["id_modalidade"])
+    named = with_register(rows, star.types)
     return named.withColumn("modalidade", F.coalesce("nome_modalidade", F.lit(unknown)))
 
 
 def with_agency(rows: DataFrame, star: Star, how: str = "left") -> DataFrame:
-    return lookup(rows, star.agencies, ["orgao_entidade_id"], how)
+    return with_register(rows, star.agencies, how)
 
 
 def with_supplier_name(rows: DataFrame, star: Star) -> DataFrame:
@@ -105,4 +115,4 @@ def with_supplier_name(rows: DataFrame, star: Star) -> DataFrame:
 
 def of_agencies(facts: DataFrame, star: Star, chosen: Column) -> DataFrame:
     """The facts of the agencies for which ``chosen`` holds, with the agencies' columns."""
-    return lookup(facts, star.agencies.where(chosen), ["orgao_entidade_id"], "inner")
+    return with_register(facts, star.agencies.where(chosen), "inner")

@@ -81,7 +81,7 @@ def search_supplier(star: Star, term: str, n: int = 50) -> DataFrame:
     companies = star.suppliers.where(_matching("nome_contratada", term)).select(
         "cnpj_contratada", F.col("nome_contratada").alias("fornecedor")
     )
-    facts = lookup(positive_facts(star), companies, ["cnpj_contratada"], "inner")
+    facts = lookup(positive_facts(star), companies, ["cnpj_contratada"], "inner", "id_contrato")
     return (
         with_agency(_largest(facts, star, n), star)
         .orderBy("ranking")

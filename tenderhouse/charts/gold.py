@@ -22,13 +22,13 @@ from tenderhouse.analytics.measures import (
     signing_year,
     totals,
     with_agency,
+    with_register,
     with_supplier_name,
     with_type_name,
 )
 from tenderhouse.analytics.spending import totals_by_year_and_type
 from tenderhouse.functions.numbers import MILLION, money_sum, or_zero, percent
 from tenderhouse.functions.text import contains_term
-from tenderhouse.operators.joins import lookup
 from tenderhouse.operators.quantiles import QUARTILES, box_statistics, with_histogram_quantiles
 from tenderhouse.operators.ranking import top
 from tenderhouse.settings import FIRST_YEAR, LAST_YEAR
@@ -228,7 +228,7 @@ def feeding_rows(star: Star) -> DataFrame:
         )
         for name, test in feeds.items()
     ]
-    facts = lookup(star.facts, featured, ["orgao_entidade_id"])
+    facts = with_register(star.facts, featured)
     return facts.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 

@@ -1,24 +1,25 @@
-"""A contract's category from its description, by naive Bayes over hashed words.
+"""A contract's category from its description, by naive Bayes over its words.
 
-Training is one pass, scoring needs no shuffle, and hashing fixes the size of the model however
-large the vocabulary grows.
+Training only counts, scoring needs no shuffle, and the size of the vocabulary bounds the model.
 """
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderhouse.functions.text import fold
+from tenderhouse.runtime import staged
 from tenderhouse.schemas import MONTH
 
-HASHED_WORDS = 2**17
+VOCABULARY_SIZE = 2**18
 
 
 def _words(text: str) -> Column:
-    # Each word counts once, so that a repeated clause does not pass for certainty.
-    return F.array_distinct(F.array_remove(F.split(F.coalesce(fold(text), F.lit("")), " "), ""))
+    """Each word once, so that a repeated clause does not pass for certainty."""
+    return F.array_distinct(F.split(F.coalesce(fold(text), F.lit("")), " "))
 
 
 def category_from_text(silver: DataFrame, cut_off: str) -> DataFrame:
@@ -26,24 +27,27 @@ def category_from_text(silver: DataFrame, cut_off: str) -> DataFrame:
 
     Their ``role`` is ``test`` if they have a category to compare with, else ``fill``.
     """
-    described = silver.select(
+    rows = silver.select(
         "ordem",
         MONTH,
         F.nullifzero("categoria_processo_id").alias("actual_id"),
         _words("objeto_contrato").alias("words"),
     )
-    rows = HashingTF(
-        inputCol="words", outputCol="features", numFeatures=HASHED_WORDS
-    ).transform(described)
     is_labelled = F.col("actual_id").isNotNull()
     is_training = is_labelled & (F.col(MONTH) < cut_off)
     training, others = rows.where(is_training), rows.where(~is_training)
 
     predicted = confidence = F.lit(None)
     if not training.isEmpty():
-        labels = StringIndexer(inputCol="actual_id", outputCol="label").fit(training)
-        others = NaiveBayes(smoothing=0.01).fit(labels.transform(training)).transform(others)
-        predicted = F.get(F.lit(labels.labels), F.col("prediction").cast("int"))
+        stages = [
+            StringIndexer(inputCol="actual_id", outputCol="label"),
+            CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
+            NaiveBayes(),
+        ]
+        with staged(training.select("actual_id", "words")) as examples:
+            model = Pipeline(stages=stages).fit(examples)
+        others = model.transform(others)
+        predicted = F.get(F.lit(model.stages[0].labels), F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array(F.col("probability")))
     return others.select(
         "ordem",

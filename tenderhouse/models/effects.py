@@ -30,29 +30,32 @@ class EffectsModel:
     mean: float | None
     effects: Mapping[str, DataFrame] = field(default_factory=dict)
 
-    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+    def predict(self, rows: DataFrame, name: str, row_key: str) -> DataFrame:
         """Add the prediction as ``name``. A value never seen in training has no effect."""
         scored = rows.withColumn(name, F.lit(self.mean).cast("double"))
         for feature, effects in self.effects.items():
+            keyed = scored.withColumn("_level", _level(feature))
             scored = (
-                lookup(scored.withColumn("_level", _level(feature)), effects, ["_level"])
+                lookup(keyed, effects, ["_level"], row_key=row_key)
                 .withColumn(name, F.col(name) + or_zero("_effect"))
                 .drop("_level", "_effect")
             )
         return scored
 
 
-def fit_effects(rows: DataFrame, target: Column, features: Sequence[str]) -> EffectsModel:
+def fit_effects(
+    rows: DataFrame, target: Column, features: Sequence[str], row_key: str
+) -> EffectsModel:
     """Learn ``target``. List coarse features first, so that fine ones only refine them.
 
     Each feature takes one pass over a few columns, which shuffles one row per value and task.
     """
-    rows = rows.select(*features, target.cast("double").alias("_target"))
+    rows = rows.select(row_key, *features, target.cast("double").alias("_target"))
     model = EffectsModel(rows.agg(F.avg("_target")).first()[0])
     if model.mean is None:
         return model
     for feature in features:
-        effects = _fit_feature(model.predict(rows, "_fitted"), feature)
+        effects = _fit_feature(model.predict(rows, "_fitted", row_key), feature)
         if effects is not None:
             model = EffectsModel(model.mean, {**model.effects, feature: effects})
     return model

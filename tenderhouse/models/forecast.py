@@ -98,7 +98,8 @@ class Market:
         anchor = weights**4
         centre = np.average(months, weights=anchor)
         level = np.average(logs - season[months % 12], weights=anchor)
-        return np.exp(level + slope * _damped(future - centre)), np.exp(season[future % 12])
+        ahead = end - centre + _damped(future - end)
+        return np.exp(level + slope * ahead), np.exp(season[future % 12])
 
 
 def _damped(steps: np.ndarray) -> np.ndarray:

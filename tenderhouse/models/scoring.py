@@ -14,8 +14,8 @@ def _learn_and_score(
 ) -> DataFrame:
     rows = facts.withColumns(features)
     names = [*features, "orgao_entidade_id", "cnpj_contratada"]
-    model = fit_effects(rows.where(F.col(MONTH) < cut_off), target, names)
-    return model.predict(rows.where(F.col(MONTH) >= cut_off), name)
+    model = fit_effects(rows.where(F.col(MONTH) < cut_off), target, names, "id_contrato")
+    return model.predict(rows.where(F.col(MONTH) >= cut_off), name, "id_contrato")
 
 
 def late_publication_risk(facts: DataFrame, cut_off: str) -> DataFrame:

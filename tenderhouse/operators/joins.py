@@ -5,21 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderhouse.runtime import materialize
+from tenderhouse.runtime import materialize, shuffle_partitions
 
-ROWS_PER_SALT = 1_000_000
+# A key is hot once it would fill more than this share of an average shuffle partition.
+HOT_SHARE_OF_PARTITION = 0.25
 
-# A key outside the commonest 10,000 holds under a ten-thousandth of the rows and needs no salt.
-MAX_SALTED_KEYS = 10_000
 
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
+def is_small(rows: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether Spark's size estimate is within ``max_bytes``, by default its broadcast threshold.
 
     The estimate is measured for files and errs on the high side for aggregates and joins.
     """
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(estimate) <= (max_bytes or rows.sparkSession._jconf.autoBroadcastJoinThreshold())
 
 
 def join_groups(
@@ -31,43 +29,51 @@ def join_groups(
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    row_key: str | None = None,
+    max_bytes: int | None = None,
+) -> DataFrame:
     """Join ``rows`` to a ``table`` without hot keys: broadcast if small, otherwise salted.
 
     A table that looks large is computed first and measured, because filters and aggregates often
     leave far less than estimated, and a broadcast spares ``rows`` the shuffle.
     """
-    if not is_small(table):
+    if not is_small(table, max_bytes):
         table = materialize(table)
-        if not is_small(table):
-            return salted_join(rows, table, on, how)
+        if not is_small(table, max_bytes):
+            return salted_join(rows, table, on, how, row_key)
     return rows.join(F.broadcast(table), list(on), how)
 
 
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The hot keys and the number of ``_salts`` that each needs.
+
+    Each holds more than one of ``pieces`` equal shares of the rows, so there are fewer than that.
+    """
+    pieces = shuffle_partitions(rows.sparkSession) / HOT_SHARE_OF_PARTITION
+    counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
+    share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
+    return counts.select(*on, F.ceil(share * pieces).alias("_salts")).where(F.col("_salts") > 1)
+
+
 def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, row_key: str | None = None
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows`` over as many tasks as it needs.
 
     Only the table rows of hot keys are repeated. Null keys match nothing, but an outer join
-    still has to move them, so they are spread as well.
+    still has to move them, so they are spread as well. The salt is a hash, never a random
+    number, so a retried task sends each row where it went before. Naming a ``row_key`` that
+    tells rows apart saves reading all columns for it.
     """
-    hot = F.broadcast(
-        materialize(
-            rows.groupBy(*on)
-            .agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("_salts"))
-            .where(F.col("_salts") > 1)
-            .orderBy(F.desc("_salts"))
-            .limit(MAX_SALTED_KEYS)
-        )
-    )
+    hot = F.broadcast(materialize(_hot_keys(rows, on)))
     salts = F.coalesce("_salts", F.lit(1))
-    spread = join_groups(rows, hot, on, "left").withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = join_groups(table, hot, on, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
+    salt = F.pmod(F.xxhash64(row_key or "*", F.spark_partition_id()), salts)
+    spread = join_groups(rows, hot, on, "left").withColumn("_salt", salt)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    repeated = join_groups(table, hot, on, "left").withColumn("_salt", every_salt)
     return spread.drop("_salts").join(repeated.drop("_salts"), [*on, "_salt"], how).drop("_salt")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderhouse.operators.joins import join_groups
-from tenderhouse.runtime import materialize
+from tenderhouse.runtime import materialize, shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -51,7 +51,7 @@ def with_serial(
     before it. The cuts only balance the work and never change a number. Full rows are shuffled
     once and come out clustered by period, ready for a partitioned write.
     """
-    slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = 4 * shuffle_partitions(rows.sparkSession)
     cuts = rows.approxQuantile(order[0], [i / slices for i in range(1, slices)], 0.25 / slices)
     splits = [-math.inf, *sorted({0.0, *cuts}), math.inf]
     sliced = Bucketizer(splits=splits, inputCol=order[0], outputCol="_slice").transform(rows)

@@ -81,7 +81,8 @@ def incremental_silver(
     """Complete the existing silver table with the raw months that it lacks."""
     store = output_store(spark, output)
     silver.adopt(store, _silver(spark, data_dir))
-    return silver.resume(store, read_table(spark, data_dir, "paginas_brutas"), run_time)
+    actions = silver.resume(store, read_table(spark, data_dir, "paginas_brutas"), run_time)
+    return silver.with_totals(actions, store)
 
 
 def late_month_refresh(
@@ -96,7 +97,7 @@ def late_month_refresh(
     feed = read_table(spark, data_dir, "contratos_brutos")
     if silver.SILVER_TABLE not in store.tables:
         silver.refresh(store, feed.where(F.col("recebido_em") < zoneless(earlier_run)), earlier_run)
-    return silver.refresh(store, feed, now)
+    return silver.with_totals(silver.refresh(store, feed, now), store)
 
 
 def cleaning_reconciliation(

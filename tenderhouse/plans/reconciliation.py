@@ -68,7 +68,7 @@ def dropped_rows(feed: DataFrame, verdicts: DataFrame) -> DataFrame:
         drop(F.col("verdict"), F.col("verdict") != "kept"),
     )
     reasons = verdicts.select("ordem", F.inline(drops)).where(F.col("copies") > 0)
-    return lookup(feed, reasons, ["ordem"], "inner").distinct()
+    return lookup(feed, reasons, ["ordem"], "inner", row_key="ordem").distinct()
 
 
 def reconcile(store: TableStore, feed: DataFrame) -> DataFrame:

@@ -87,8 +87,8 @@ def resume(
 ) -> DataFrame:
     """Clean only the months that silver lacks.
 
-    Returns every month with its totals and its ``action``: ``kept``, ``cleaned``, or ``empty``
-    if its pages hold no record.
+    Returns every month with its ``action``: ``kept``, ``cleaned``, or ``empty`` if its pages hold
+    no record.
     """
     kept = store.months(SILVER_TABLE)
     missing = months_in(pages, "ano_mes") - kept
@@ -101,7 +101,7 @@ def resume(
         .otherwise("empty")
     )
     months = text_rows(store.spark, MONTH, kept | missing).join(seen, MONTH, "left")
-    return _with_totals(months.select(MONTH, action.alias("action")), store, MONTH)
+    return months.select(MONTH, action.alias("action"))
 
 
 def _refresh_plan(store: TableStore, records: DataFrame, now: datetime) -> DataFrame:
@@ -136,7 +136,7 @@ def refresh(store: TableStore, records: DataFrame, now: datetime) -> DataFrame:
     if stale := _stale_months(plan):
         with store.update() as update:
             _clean_records(update, records.where(F.col("ano_mes").isin(*stale)), stale, now)
-    return _with_totals(plan, store, "ano_mes")
+    return plan
 
 
 def refresh_from_pages(
@@ -148,7 +148,9 @@ def refresh_from_pages(
     build(store, pages, now, _stale_months(_refresh_plan(store, records, now)), json_keys)
 
 
-def _with_totals(months: DataFrame, store: TableStore, month_column: str) -> DataFrame:
+def with_totals(months: DataFrame, store: TableStore) -> DataFrame:
+    """Add the stored number and value of contracts to a frame that starts with the month."""
+    month_column = months.columns[0]
     totals = (
         stored_silver(store)
         .groupBy(F.col(MONTH).alias(month_column))

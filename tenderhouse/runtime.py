@@ -22,6 +22,10 @@ from tenderhouse.sources.filesystem import Folder
 T = TypeVar("T")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Use ``value`` inside the block, unless the session has made its own choice."""

@@ -15,7 +15,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderhouse.runtime import text_rows
+from tenderhouse.runtime import shuffle_partitions, text_rows
 from tenderhouse.sources.filesystem import Folder
 
 PAGE_NAME = r"/pagina_(-?[0-9]+)\.json\z"
@@ -39,8 +39,8 @@ def _open(spark: SparkSession, location: str) -> fs.FileSystem:
 def _spread(rows: DataFrame, column: str) -> DataFrame:
     """Rows that only name files are tiny, so Spark would otherwise put them in one task."""
     spark = rows.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(min(tasks, 4 * spark.sparkContext.defaultParallelism), column)
+    tasks = min(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, column)
 
 
 def month_folder() -> Column:

@@ -50,7 +50,7 @@ class RecordedApi:
         successes = self.log.where(
             F.col("http_status").between(200, 299) & (F.col("tentativa") <= self.max_attempts)
         )
-        asked = lookup(successes, ranges, SOURCE_MONTH, "inner").where(
+        asked = lookup(successes, ranges, SOURCE_MONTH, "inner", row_key="pagina").where(
             F.col("pagina").between(F.col("first_page"), F.col("last_page"))
         )
         return keep_first(asked, PAGE, ["tentativa"]).select(*PAGE, "corpo")
@@ -155,6 +155,5 @@ def download(api: PagedApi, first: DataFrame) -> Download:
         .drop("answered")
     )
     worth_keeping = pages.where(~is_later_and_empty).select(*PAGE, "conteudo")
-    return Download(
-        months, lookup(worth_keeping, months.select(*SOURCE_MONTH), SOURCE_MONTH, "inner")
-    )
+    complete = lookup(worth_keeping, months.select(*SOURCE_MONTH), SOURCE_MONTH, "inner", "pagina")
+    return Download(months, complete)

@@ -100,7 +100,7 @@ def test_salted_join_equals_a_plain_join_and_spreads_the_hot_key(many_tasks, how
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
     rows = many_tasks.range(0, 3000, 1, 12).withColumn("key", key)
     table = many_tasks.range(0, 3000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("v"))
-    salted = joins.salted_join(rows, table, ["key"], how, rows_per_salt=100)
+    salted = joins.salted_join(rows, table, ["key"], how)
     assert tuples(salted) == tuples(rows.join(table, "key", how))
     tasks = {
         task for key, task in salted.select("key", F.spark_partition_id()).collect() if key == 0

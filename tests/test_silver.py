@@ -55,7 +55,7 @@ def test_resuming_redoes_a_half_written_month_and_keeps_the_stored_ones(spark, s
         patch.setattr(Folder, "create_text", stop)
         silver.resume(store, pages, NOW)
 
-    assert tuples(silver.resume(store, pages, NOW)) == [
+    assert tuples(silver.with_totals(silver.resume(store, pages, NOW), store)) == [
         ("202401", "kept", 1, 100),
         ("202402", "cleaned", 1, 100),
         ("202403", "empty", 0, 0),
@@ -74,7 +74,8 @@ def test_late_records_reach_only_the_look_back(spark, store):
 
     early = ["202508", "202509", "202510"]
     silver.refresh(store, feed(*early), datetime(2026, 2, 1))
-    report = silver.refresh(store, feed(*early, "202508", "202509", "202101"), NOW)
+    actions = silver.refresh(store, feed(*early, "202508", "202509", "202101"), NOW)
+    report = silver.with_totals(actions, store)
     assert tuples(report, "ano_mes", "action", "late_records", "n_contratos") == [
         ("202101", "new", 1, 1),
         ("202508", "frozen", 1, 1),

@@ -45,9 +45,9 @@ def category_from_text(silver: DataFrame, cut_off: str) -> DataFrame:
             NaiveBayes(),
         ]
         with staged(training.select("actual_id", "words")) as examples:
-            model = Pipeline(stages=stages).fit(examples)
-        others = model.transform(others)
-        predicted = F.get(F.lit(model.stages[0].labels), F.col("prediction").cast("int"))
+            indexer, vectorizer, classifier = Pipeline(stages=stages).fit(examples).stages
+        others = classifier.transform(vectorizer.transform(others))
+        predicted = F.get(F.lit(indexer.labels), F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array(F.col("probability")))
     return others.select(
         "ordem",

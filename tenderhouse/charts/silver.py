@@ -27,10 +27,8 @@ def analysis_base(silver: DataFrame, today: date) -> DataFrame:
     )
 
 
-def _totals() -> list[Column]:
-    # Summed as decimals, so that totals and ties do not depend on how rows are partitioned.
-    total = F.sum(F.col("valor_global").cast("decimal(21,10)")).cast("double")
-    return [total.alias("valor_total"), F.count("*").alias("n_contratos")]
+def _totals(amount: Column) -> list[Column]:
+    return [F.sum(amount).cast("double").alias("valor_total"), F.count("*").alias("n_contratos")]
 
 
 def log_box_by_year(base: DataFrame) -> DataFrame:
@@ -47,9 +45,9 @@ def log_histogram(base: DataFrame, bins: int = 80) -> DataFrame:
 
 def top_suppliers_dual(base: DataFrame, n: int = 20) -> DataFrame:
     """The leading supplier names by value and by number of contracts, individuals included."""
-    names = (
-        base.where(F.col("nome_contratada").isNotNull()).groupBy("nome_contratada").agg(*_totals())
-    )
+    # Summed as decimals, so that ties do not depend on how the rows are partitioned.
+    totals = _totals(F.col("valor_global").cast("decimal(21,10)"))
+    names = base.dropna(subset="nome_contratada").groupBy("nome_contratada").agg(*totals)
     return union(
         top(names, n, [F.desc(measure), "nome_contratada"], "rank").select(
             F.lit(criterion).alias("criterio"),
@@ -65,7 +63,7 @@ def top_suppliers_dual(base: DataFrame, n: int = 20) -> DataFrame:
 
 def monthly_series(base: DataFrame) -> DataFrame:
     months = base.groupBy(month_start("data_assinatura").alias("mes_ano"))
-    return months.agg(*_totals()).orderBy("mes_ano")
+    return months.agg(*_totals(F.col("valor_global"))).orderBy("mes_ano")
 
 
 def correlation_matrix(base: DataFrame) -> DataFrame:

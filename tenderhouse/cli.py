@@ -25,7 +25,7 @@ from tenderhouse.sources.paged_api import RecordedApi
 from tenderhouse.sources.pages import page_inventory
 from tenderhouse.sources.star import Star
 from tenderhouse.sources.store import TableStore
-from tenderhouse.sources.tables import open_silver, open_table, stream_table
+from tenderhouse.sources.tables import BATCH_BYTES, open_silver, open_table, stream_table
 from tenderhouse.streaming import agencies, splitting, validation
 from tenderhouse.streaming import silver as silver_stream
 
@@ -142,7 +142,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job until it has caught up, or for good with --every."""
     start, table = STREAMS[args.job]
-    rows = stream_table(spark, args.data_dir, table, args.files_per_batch)
+    rows = stream_table(spark, args.data_dir, table, args.batch_bytes)
     start(rows, args.output, every=args.every).awaitTermination()
 
 
@@ -172,6 +172,11 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return None
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a table that many small appends have fragmented."""
+    TableStore(spark, args.store).compact(args.table)
+
+
 def _options(query: Callable) -> dict[str, object]:
     parameters = list(inspect.signature(query).parameters.values())[2:]
     return {parameter.name: parameter.default for parameter in parameters}
@@ -262,12 +267,14 @@ def _parser() -> argparse.ArgumentParser:
     command = add("stream", _stream, "data_dir", "output")
     command.add_argument("job", choices=STREAMS)
     command.add_argument("--every", metavar="INTERVAL", help='such as "5 minutes"')
-    command.add_argument("--files-per-batch", type=int)
+    command.add_argument("--batch-bytes", type=int, default=BATCH_BYTES)
 
     command = add("query", _query, "data_dir")
     command.add_argument("name", choices=QUERIES, metavar="name")
     command.add_argument("option", type=_pair, nargs="*", help="NAME=VALUE")
 
+    add("compact", _compact, "store").add_argument("table")
+
     command = add("show", _show, "store")
     command.add_argument("table", nargs="?")
     command.add_argument("--unused", action="store_true")

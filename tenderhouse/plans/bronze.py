@@ -18,6 +18,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tenderhouse.functions.dates import months_ago
 from tenderhouse.functions.numbers import or_zero
+from tenderhouse.operators.months import month_sizes
 from tenderhouse.runtime import materialize, union
 from tenderhouse.schemas import MANIFESTS, TEXT
 from tenderhouse.settings import FIRST_YEAR, LOOK_BACK_MONTHS
@@ -29,7 +30,7 @@ from tenderhouse.sources.page_files import (
     write_page_files,
 )
 from tenderhouse.sources.paged_api import SOURCE_MONTH, PagedApi, download, first_pages
-from tenderhouse.sources.store import TableStore, months_in
+from tenderhouse.sources.store import TableStore
 from tenderhouse.sources.tables import open_table
 
 MANIFEST_TABLE = "manifestos"
@@ -126,7 +127,7 @@ def ingest(
     bounds what a stop can lose.
     """
     months = months.select(*SOURCE_MONTH)
-    calendar = sorted(months_in(months, "ano_mes")) if months_per_commit else []
+    calendar = sorted(month_sizes(months, "ano_mes")) if months_per_commit else []
     if not calendar:
         return _ingest_together(store, api, months, now)
     waves = [

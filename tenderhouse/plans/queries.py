@@ -206,3 +206,15 @@ def medallion_run(
     chain = Medallion(pages, output or scratch_folder(spark, "medallion"), now)
     chain.run(stages)
     return yearly_headlines(chain.star())
+
+
+def api_to_warehouse(
+    spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = AS_OF
+) -> DataFrame:
+    """Download all months of the request log, take the landed files to a new star, and total it."""
+    output = output or scratch_folder(spark, "lake")
+    api, store = _recorded_api(spark, data_dir), TableStore(spark, f"{output}/bronze")
+    bronze.ingest(store, api, api.months(), now)
+    chain = Medallion(bronze.landed_pages(store), output, now)
+    chain.run()
+    return yearly_headlines(chain.star())

@@ -4,14 +4,15 @@ Beside the contracts, the store keeps what cleaning did to each month and which
 skip. All three are published in the same snapshot.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenderhouse.functions.numbers import nan_to_null, or_zero
+from tenderhouse.operators.months import month_sizes, spread_by_month
 from tenderhouse.plans.bronze import in_look_back
 from tenderhouse.plans.cleaning import clean, cleaning_counts, record_count
 from tenderhouse.runtime import materialize, staged, text_rows
@@ -23,7 +24,7 @@ from tenderhouse.sources.pages import (
     records_of,
     skipped_pages_of,
 )
-from tenderhouse.sources.store import TableStore, Update, by_month, months_in
+from tenderhouse.sources.store import TableStore, Update
 
 SILVER_TABLE = "contratos_silver"
 CLEANING_REPORT = "cleaning_report"
@@ -37,11 +38,15 @@ def stored_silver(store: TableStore) -> DataFrame:
     return store.read(SILVER_TABLE, STORED_SILVER).select(*STORED_SILVER.names)
 
 
-def _replace_silver(update: Update, silver: DataFrame, months: Collection[str]) -> None:
+def _is_stored(store: TableStore, month_column: str) -> Column:
+    return F.col(month_column).isin(*store.months(SILVER_TABLE))
+
+
+def _replace_silver(update: Update, silver: DataFrame, months: Mapping[str, int]) -> None:
     if "ordem" in silver.columns:
         # A record that was delivered on its own is a page of one.
         silver = silver.withColumns({"pagina": F.col("ordem"), "posicao": F.lit(0)})
-    rows = by_month(silver.select(*STORED_SILVER.names), MONTH)
+    rows = spread_by_month(silver.select(*STORED_SILVER.names), MONTH, months, "pagina")
     update.replace_months(SILVER_TABLE, rows, MONTH, months)
 
 
@@ -51,35 +56,29 @@ def _replace_report(update: Update, table: str, rows: DataFrame, months: Collect
 
 
 def _clean_records(
-    update: Update, records: DataFrame, months: Collection[str], run_time: datetime
+    update: Update, records: DataFrame, months: Mapping[str, int], run_time: datetime
 ) -> None:
     _replace_silver(update, clean(records, run_time), months)
     _replace_report(update, CLEANING_REPORT, cleaning_counts(records), months)
 
 
 def build(
-    store: TableStore,
-    pages: DataFrame,
-    run_time: datetime,
-    months: Collection[str] | None = None,
-    json_keys: JsonKeys | None = None,
-) -> None:
-    """Clean the ``months`` of ``pages``, by default all, replacing what is stored for them."""
-    months = months_in(pages, "ano_mes") if months is None else months
-    if not months:
-        return
-    exploded = explode_pages(pages.where(F.col("ano_mes").isin(*months)), json_keys=json_keys)
-    with staged(exploded) as parsed, store.update() as update:
-        _clean_records(update, records_of(parsed), months, run_time)
-        _replace_report(update, SKIPPED_PAGES, skipped_pages_of(parsed), months)
+    store: TableStore, pages: DataFrame, run_time: datetime, json_keys: JsonKeys | None = None
+) -> set[str]:
+    """Clean whole months of ``pages``, replacing what is stored for them; return those months."""
+    if months := month_sizes(pages, "ano_mes"):
+        with staged(explode_pages(pages, json_keys=json_keys)) as parsed, store.update() as update:
+            _clean_records(update, records_of(parsed), months, run_time)
+            _replace_report(update, SKIPPED_PAGES, skipped_pages_of(parsed), months)
+    return set(months)
 
 
 def adopt(store: TableStore, silver: DataFrame) -> None:
     """Take over, as they are, the months of an existing silver table that the store lacks."""
-    missing = months_in(silver, MONTH) - store.months(SILVER_TABLE)
-    if missing:
+    missing = silver.where(~_is_stored(store, MONTH))
+    if months := month_sizes(missing, MONTH):
         with store.update() as update:
-            _replace_silver(update, silver.where(F.col(MONTH).isin(*missing)), missing)
+            _replace_silver(update, missing, months)
 
 
 def resume(
@@ -91,8 +90,7 @@ def resume(
     no record.
     """
     kept = store.months(SILVER_TABLE)
-    missing = months_in(pages, "ano_mes") - kept
-    build(store, pages, run_time, missing, json_keys)
+    missing = build(store, pages.where(~_is_stored(store, "ano_mes")), run_time, json_keys)
 
     seen = store.read(CLEANING_REPORT, REPORT).select(F.col("ano_mes").alias(MONTH), "records")
     action = (
@@ -118,12 +116,13 @@ def _refresh_plan(store: TableStore, records: DataFrame, now: datetime) -> DataF
         records.groupBy("ano_mes")
         .agg(record_count(records).alias("records"))
         .join(seen, "ano_mes", "left")
-        .select("ano_mes", action.alias("action"), late.alias("late_records"))
+        .select("ano_mes", action.alias("action"), late.alias("late_records"), "records")
     )
 
 
-def _stale_months(plan: DataFrame) -> set[str]:
-    return months_in(plan.where(F.col("action").isin("new", "rebuilt")), "ano_mes")
+def _stale_months(plan: DataFrame) -> dict[str, int]:
+    stale = plan.where(F.col("action").isin("new", "rebuilt"))
+    return dict(stale.select("ano_mes", "records").collect())
 
 
 def refresh(store: TableStore, records: DataFrame, now: datetime) -> DataFrame:
@@ -136,16 +135,17 @@ def refresh(store: TableStore, records: DataFrame, now: datetime) -> DataFrame:
     if stale := _stale_months(plan):
         with store.update() as update:
             _clean_records(update, records.where(F.col("ano_mes").isin(*stale)), stale, now)
-    return plan
+    return plan.drop("records")
 
 
 def refresh_from_pages(
     store: TableStore, pages: DataFrame, now: datetime, json_keys: JsonKeys | None = None
 ) -> None:
     """As :func:`refresh`, for pages. Frozen months are not even parsed."""
-    is_open = in_look_back(now) | ~F.col("ano_mes").isin(*store.months(SILVER_TABLE))
-    records = page_records(pages.where(is_open), ["numero_controle"])
-    build(store, pages, now, _stale_months(_refresh_plan(store, records, now)), json_keys)
+    open_months = pages.where(in_look_back(now) | ~_is_stored(store, "ano_mes"))
+    records = page_records(open_months, ["numero_controle"])
+    stale = _stale_months(_refresh_plan(store, records, now))
+    build(store, pages.where(F.col("ano_mes").isin(*stale)), now, json_keys)
 
 
 def with_totals(months: DataFrame, store: TableStore) -> DataFrame:

@@ -285,6 +285,16 @@ FROM (SELECT *, {_money("valor_global")} AS amount FROM inserted)
 WHERE amount > 0 GROUP BY 1
 """
 
+API_TO_WAREHOUSE = f"""
+WITH {ANSWERED_MONTHS},
+paginas_brutas AS (
+    SELECT row_number() OVER (ORDER BY fonte, pages.pagina) AS pagina, ano_mes,
+           to_json(records)::VARCHAR AS conteudo
+    FROM pages WHERE answered = n
+)
+SELECT * FROM ({MEDALLION_RUN})
+"""
+
 DIM_CALENDAR_EXTEND = f"""
 SELECT id_data, day(id_data)::SMALLINT AS dia, month(id_data)::SMALLINT AS mes,
        ['Janeiro', 'Fevereiro', 'Março', 'Abril', 'Maio', 'Junho', 'Julho', 'Agosto', 'Setembro',

@@ -7,7 +7,7 @@ Intermediate results are written to the folder that the cluster names in
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from functools import partial, reduce
 from typing import TypeVar
 from uuid import uuid4
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tenderhouse.session import WRITE_DEFAULTS
 from tenderhouse.sources.filesystem import Folder
 
 T = TypeVar("T")
@@ -27,24 +28,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Use ``value`` inside the block, unless the session has made its own choice."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def write_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings for writing inside the block, except those that the session has chosen."""
+    unset = [key for key in WRITE_DEFAULTS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, WRITE_DEFAULTS[key])
     try:
         yield
     finally:
-        spark.conf.unset(key)
-
-
-def compilable_code(spark: SparkSession) -> AbstractContextManager[None]:
-    """Keep generated methods within the 8,000 bytes that the JVM compiles to machine code.
-
-    Cleaning two dozen columns exceeds that as one fused method, which is then interpreted.
-    """
-    return default_setting(spark, "spark.sql.codegen.hugeMethodLimit", "8000")
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def _new_folder(spark: SparkSession, label: str) -> Folder:
@@ -101,7 +94,7 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
 
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, uri: str) -> DataFrame:
-    with compilable_code(rows.sparkSession):
+    with write_defaults(rows.sparkSession):
         rows.write.parquet(uri, mode="append")
     return spark.read.schema(rows.schema).parquet(uri)
 

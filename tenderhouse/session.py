@@ -4,12 +4,27 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Also applied while a job writes from a session that it did not build.
+WRITE_DEFAULTS = {
+    # The JVM interprets methods above this size, which cleaning two dozen columns would exceed.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A small write that opens a file per month is still worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
 DEFAULTS = {
+    **WRITE_DEFAULTS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     # Adaptive execution sizes the output files and splits oversized months and join partitions.
     "spark.sql.adaptive.enabled": "true",
+    # A run compiles a few hundred classes. The default cache holds 100, and isolating the
+    # session's class loader makes every compilation slower.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Listing twenty years of month folders is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "240",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -15,7 +15,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderhouse.runtime import shuffle_partitions, text_rows
+from tenderhouse.runtime import materialize, shuffle_partitions, text_rows
 from tenderhouse.sources.filesystem import Folder
 
 PAGE_NAME = r"/pagina_(-?[0-9]+)\.json\z"
@@ -24,7 +24,8 @@ PAGE_NAME = r"/pagina_(-?[0-9]+)\.json\z"
 MONTH_FOLDER = r"(?:\A|/)ano_mes=([^/]*)/"
 OLD_MONTH_FOLDER = r"\A([0-9]{4})_([0-9]{2})/"
 
-BATCH_BYTES = 32 * 1024 * 1024
+# A full page is about half a megabyte.
+FILES_PER_BATCH = 64
 
 
 def _open(spark: SparkSession, location: str) -> fs.FileSystem:
@@ -90,27 +91,27 @@ def read_page_folders(folders: DataFrame, location: str) -> DataFrame:
                 paths = [entry.path for entry in entries if entry.is_file]
                 yield pa.record_batch({"path": pa.array(paths, pa.string())})
 
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            with files.open_input_file(path) as stream:
-                pending.append({"path": path, "content": stream.read()})
-            size += len(pending[-1]["content"]) + len(path)
-            if size >= BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(pending)
-                pending, size = [], 0
-        if pending:
-            yield pa.RecordBatch.from_pylist(pending)
+    @F.arrow_udf("binary")
+    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for paths in batches:
+            for start in range(0, len(paths), FILES_PER_BATCH):
+                contents = []
+                for path in paths.slice(start, FILES_PER_BATCH).to_pylist():
+                    with files.open_input_file(path) as stream:
+                        contents.append(stream.read())
+                yield pa.array(contents, pa.binary())
 
     paths = _spread(folders.select("folder"), "folder").mapInArrow(list_files, "path string")
-    paths = _spread(paths.where(F.col("path").rlike(PAGE_NAME)), "path")
     uniform = F.regexp_replace("path", OLD_MONTH_FOLDER, "ano_mes=$1$2/")
-    return paths.mapInArrow(read_files, "path string, content binary").select(
+    listing = paths.where(F.col("path").rlike(PAGE_NAME)).select(
         "path",
         F.url_decode(F.regexp_extract(uniform, MONTH_FOLDER, 1)).alias("ano_mes"),
         F.regexp_extract("path", PAGE_NAME, 1).try_cast("bigint").alias("pagina"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("conteudo"),
     )
+    # The text is a column computed from the listing, so only the files that pass a caller's
+    # filters are opened, and none if the text is not selected.
+    text = F.try_validate_utf8(read_files("path").cast("string"))
+    return _spread(materialize(listing), "path").withColumn("conteudo", text)
 
 
 def month_folders(spark: SparkSession, location: str) -> list[str]:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenderhouse.runtime import compilable_code, no_rows, run_together, scratch_folder, union
+from tenderhouse.runtime import no_rows, run_together, scratch_folder, union, write_defaults
 from tenderhouse.sources.filesystem import Folder
 
 SNAPSHOTS = "snapshots"
@@ -108,6 +108,13 @@ class TableStore:
             for table, rows in tables.items():
                 update.replace(table, rows)
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many small appends have fragmented."""
+        month_column = self._state["tables"][table]["month_column"]
+        rows = self.read(table).hint("rebalance", *filter(None, [month_column]))
+        with self.update() as update:
+            update.replace(table, rows, month_column)
+
     def unused_folders(self) -> list[str]:
         """Folders that the latest snapshot does not list, for a retention job to remove."""
         unused = []
@@ -181,7 +188,7 @@ class Update:
     def write(self) -> dict:
         """Write every pending frame to a new folder and return the snapshot that lists them."""
         writes = [partial(self._write, table, rows) for table, rows in self._writes]
-        with compilable_code(self.store.spark):
+        with write_defaults(self.store.spark):
             run_together(self.store.spark, writes)
         return self._state
 
@@ -207,13 +214,3 @@ class Update:
 def output_store(spark: SparkSession, location: str | None) -> TableStore:
     """The store at ``location``, or a new one in scratch space if none is given."""
     return TableStore(spark, location or scratch_folder(spark, "store"))
-
-
-def by_month(rows: DataFrame, month_column: str) -> DataFrame:
-    """Arrange rows for writing: few files per month, and a large month split over many tasks."""
-    return rows.hint("rebalance", month_column)
-
-
-def months_in(rows: DataFrame, month_column: str) -> set[str]:
-    """The months that ``rows`` mention. The calendar bounds their number, not the data."""
-    return {row[0] for row in rows.select(month_column).distinct().dropna().collect()}

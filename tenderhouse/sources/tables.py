@@ -7,6 +7,9 @@ from tenderhouse.schemas import TABLES
 from tenderhouse.sources.filesystem import Folder
 from tenderhouse.sources.store import TableStore
 
+# A stream works through a backlog in batches of this size, which bounds what a stop can lose.
+BATCH_BYTES = 256 * 1024**3
+
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
@@ -18,12 +21,10 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, table: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The same table as a stream that picks up files as they are added."""
-    reader = spark.readStream.schema(TABLES[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses the plain path of a single file, but accepts a pattern matching it.
     return reader.parquet(table_path(data_dir, f"{{{table}}}"))
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tenderhouse.functions.numbers import nan_to_null
+from tenderhouse.functions.numbers import nan_to_null, or_zero
+from tenderhouse.operators.merge import upsert
 from tenderhouse.plans.cleaning import over_cap
 from tenderhouse.plans.dimensions import AGENCIES
 from tenderhouse.schemas import MONTH
@@ -14,43 +15,44 @@ from tenderhouse.streaming.batches import start_stream
 AGENCY_TABLE = "agencies"
 
 
-def as_agency_rows(silver: DataFrame) -> DataFrame:
-    """Each contract in the shape of the agency table, as if it were its agency's only one."""
-    is_spending = nan_to_null("valor_global") > 0
+def agency_states(silver: DataFrame) -> DataFrame:
+    """A streaming aggregate with one row of state per agency.
+
+    Every part of it is commutative, so the order in which rows arrive cannot matter.
+    """
+    # The complement reverses the order of a number and, unlike negation, never overflows.
+    latest_month_first_row = F.struct(MONTH, F.bitwise_not("ordem"))
+    spent = F.when(nan_to_null("valor_global") > 0, F.col("valor_global"))
     return (
-        silver.where(~over_cap())
+        silver.withColumn(AGENCIES.key, AGENCIES.key_source.read())
+        .where(~over_cap() & F.col(AGENCIES.key).isNotNull())
+        .groupBy(AGENCIES.key)
+        .agg(
+            F.max_by(
+                F.struct("orgao_entidade_nome", "nome_unidade", MONTH), latest_month_first_row
+            ).alias("current"),
+            F.count(spent).alias("qtd_contratos"),
+            or_zero(F.sum(spent)).alias("valor_total"),
+        )
+        .select("*", "current.*")
         .select(
-            AGENCIES.key_source.read().alias(AGENCIES.key),
+            AGENCIES.key,
             *[
                 AGENCIES.attributes[name].read().alias(name)
                 for name in ("nome_orgao", "nome_unidade")
             ],
             F.col(MONTH).alias("ultimo_mes"),
-            "ordem",
-            F.when(is_spending, 1).otherwise(0).cast("bigint").alias("qtd_contratos"),
-            F.when(is_spending, F.col("valor_global")).otherwise(0.0).alias("valor_total"),
+            "qtd_contratos",
+            "valor_total",
         )
-        .where(F.col(AGENCIES.key).isNotNull())
     )
 
 
-def _merge(update: Update, arrived: DataFrame) -> None:
-    """Stored and new rows have one shape, so the order in which they meet cannot matter."""
-    latest_month_first_row = F.struct("ultimo_mes", F.bitwise_not("ordem"))
-    description = F.struct("nome_orgao", "nome_unidade", "ultimo_mes", "ordem")
-    merged = (
-        arrived.unionByName(update.store.read(AGENCY_TABLE, arrived.schema))
-        .groupBy(AGENCIES.key)
-        .agg(
-            F.max_by(description, latest_month_first_row).alias("current"),
-            F.sum("qtd_contratos").alias("qtd_contratos"),
-            F.sum("valor_total").alias("valor_total"),
-        )
-        .select(AGENCIES.key, "current.*", "qtd_contratos", "valor_total")
-    )
-    update.replace(AGENCY_TABLE, merged)
+def _merge(update: Update, changed: DataFrame) -> None:
+    stored = update.store.read(AGENCY_TABLE, changed.schema)
+    update.replace(AGENCY_TABLE, upsert(stored, changed, AGENCIES.key).drop("change"))
 
 
 def start(silver: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Maintain the agency table at ``location``. An older month never overwrites a newer one."""
-    return start_stream(as_agency_rows(silver), location, _merge, every)
+    return start_stream(agency_states(silver), location, _merge, every)

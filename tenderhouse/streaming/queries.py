@@ -57,4 +57,4 @@ def stream_agency_upsert(
 ) -> DataFrame:
     """Each agency's latest name and unit and its spending so far."""
     store = _catch_up(agencies.start, stream_table(spark, data_dir, "contratos_silver"), output)
-    return store.read(agencies.AGENCY_TABLE).drop("ordem")
+    return store.read(agencies.AGENCY_TABLE)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tenderhouse.operators.months import month_sizes, spread_by_month
 from tenderhouse.operators.ranking import keep_first
 from tenderhouse.plans.cleaning import conform, flatten, over_cap, source_order
 from tenderhouse.plans.silver import SILVER_TABLE
 from tenderhouse.runtime import union
 from tenderhouse.schemas import MONTH
 from tenderhouse.sources.pages import JsonKeys, page_records
-from tenderhouse.sources.store import Update, by_month, months_in
+from tenderhouse.sources.store import Update
 from tenderhouse.streaming.batches import start_stream
 
 # Records over the cap are not in silver, but they must go on blocking their later copies.
@@ -21,13 +22,14 @@ OVER_CAP_TABLE = "over_cap_records"
 
 def _merge_months(update: Update, arrived: DataFrame) -> None:
     """Let the new records compete with the stored ones of their months, and replace those."""
-    touched = months_in(arrived, MONTH)
+    touched = month_sizes(arrived, MONTH)
     stored = [update.store.read(table, arrived.schema) for table in (SILVER_TABLE, OVER_CAP_TABLE)]
     if "raw_id" not in stored[0].columns:
         raise ValueError(f"{update.store.uri} was written by the batch job; use another folder")
     candidates = union([arrived, *stored]).where(F.col(MONTH).isin(*touched))
     firsts = keep_first(candidates, [MONTH, "raw_id"], source_order(arrived))
-    update.replace_months(SILVER_TABLE, by_month(firsts.where(~over_cap()), MONTH), MONTH, touched)
+    survivors = spread_by_month(firsts.where(~over_cap()), MONTH, touched, "pagina")
+    update.replace_months(SILVER_TABLE, survivors, MONTH, touched)
     update.append(OVER_CAP_TABLE, arrived.where(over_cap()))
 
 

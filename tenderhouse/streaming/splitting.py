@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tenderhouse.functions.numbers import read_number
 from tenderhouse.functions.text import text_or_null
 from tenderhouse.operators.joins import lookup
+from tenderhouse.operators.months import month_sizes, spread_by_month
 from tenderhouse.operators.ranking import top_per_group
 from tenderhouse.plans.cleaning import raw_fields
 from tenderhouse.settings import AMOUNT_CAP, SPLITTING_THRESHOLD
-from tenderhouse.sources.store import Update, by_month, months_in
+from tenderhouse.sources.store import Update
 from tenderhouse.streaming.batches import start_stream
 
 ALERTS = "splitting_alerts"
@@ -40,13 +41,13 @@ def _first_sightings(seen: DataFrame) -> DataFrame:
     return seen.groupBy(*GROUP, "id").agg(F.min("recebido_em").alias("recebido_em"))
 
 
-def alerts(seen: DataFrame, threshold: int) -> DataFrame:
+def _alerts(contracts: DataFrame, threshold: int) -> DataFrame:
     """The groups with at least ``threshold`` contracts, and when the one that tipped it came."""
-    contracts = _first_sightings(seen)
     sizes = contracts.groupBy(*GROUP).agg(F.count("recebido_em").alias("qtd_contratos"))
     earliest = top_per_group(contracts, GROUP, threshold, ["recebido_em"], "position")
     return (
-        sizes.join(earliest.where(F.col("position") == threshold), GROUP)
+        sizes.where(F.col("qtd_contratos") >= threshold)
+        .join(earliest.where(F.col("position") == threshold), GROUP)
         .select(*GROUP, "qtd_contratos", F.col("recebido_em").alias("alerta_em"))
     )
 
@@ -57,17 +58,16 @@ def start(
     """Keep one current alert per agency, company and month, recounting only groups with news."""
 
     def apply_batch(update: Update, arrived: DataFrame) -> None:
-        store = update.store
+        store, months = update.store, month_sizes(arrived, "ano_mes")
         if ALERTS in store.tables:
             touched = arrived.select(*GROUP).distinct()
-            history = store.read(SIGHTINGS).where(
-                F.col("ano_mes").isin(*months_in(arrived, "ano_mes"))
-            )
+            history = store.read(SIGHTINGS).where(F.col("ano_mes").isin(*months))
             seen = arrived.unionByName(lookup(history, touched, GROUP, "left_semi"))
             unchanged = store.read(ALERTS).join(touched, GROUP, "left_anti")
-            update.replace(ALERTS, unchanged.unionByName(alerts(seen, threshold)))
+            alerts = unchanged.unionByName(_alerts(_first_sightings(seen), threshold))
         else:
-            update.replace(ALERTS, alerts(arrived, threshold))
-        update.append(SIGHTINGS, by_month(_first_sightings(arrived), "ano_mes"), "ano_mes")
+            alerts = _alerts(arrived, threshold)
+        update.replace(ALERTS, alerts)
+        update.append(SIGHTINGS, spread_by_month(arrived, "ano_mes", months, "id"), "ano_mes")
 
-    return start_stream(sightings(feed), location, apply_batch, every)
+    return start_stream(sightings(feed), location, apply_batch, every, condense=_first_sightings)

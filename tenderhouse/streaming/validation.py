@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tenderhouse.quality.rules import broken_rules
 from tenderhouse.quality.suites import TOLERANT, with_id
-from tenderhouse.runtime import default_setting
-from tenderhouse.sources.store import Update
+from tenderhouse.sources.store import TableStore, Update
 from tenderhouse.streaming.batches import start_stream
 
 DAILY_COUNTS = "daily_violations"
 QUARANTINE = "quarantine"
+SEEN = "records_seen"
 
 # The counter that each rule feeds.
 COUNTERS = {
@@ -22,14 +22,27 @@ COUNTERS = {
     "ano_contrato_range": "bad_ano",
 }
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+def _unseen(store: TableStore, arrived: DataFrame) -> DataFrame:
+    """Leave out redeliveries.
 
-def _count_and_quarantine(update: Update, records: DataFrame) -> None:
+    A copy carries its record's first arrival time, so only what was seen within the batch's own
+    span of those times has to be read.
+    """
+    if SEEN not in store.tables:
+        return arrived
+    day = F.to_date("recebido_em")
+    first, last = arrived.agg(F.min(day), F.max(day)).first()
+    return arrived.join(
+        store.read(SEEN).where(F.col("dia").between(first, last)), "ordem", "left_anti"
+    )
+
+
+def _count_and_quarantine(update: Update, arrived: DataFrame) -> None:
+    records = _unseen(update.store, arrived).withColumn("dia", F.to_date("recebido_em"))
     is_bad = F.col("offender").isNotNull()
     flags = records.select(
-        F.to_date("recebido_em").alias("dia"),
+        "dia",
         F.lit(1).cast("bigint").alias("n_records"),
         *[
             F.array_contains("broken_rules", rule).cast("bigint").alias(counter)
@@ -40,16 +53,17 @@ def _count_and_quarantine(update: Update, records: DataFrame) -> None:
     both = flags.unionByName(update.store.read(DAILY_COUNTS, flags.schema))
     sums = [F.sum(name).alias(name) for name in flags.columns[1:]]
     update.replace(DAILY_COUNTS, both.groupBy("dia").agg(*sums))
-    offenders = records.where(is_bad).select("offender.*", "broken_rules")
-    update.append(QUARANTINE, offenders.hint("rebalance"))
+    update.append(
+        QUARANTINE, records.where(is_bad).select("offender.*", "broken_rules").hint("rebalance")
+    )
+    update.append(SEEN, records.select("dia", "ordem").sortWithinPartitions("dia", "ordem"))
 
 
 def start(feed: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep violation counts per arrival day, and quarantine each offending record once.
 
-    A record may be delivered again at any later time, so no watermark can bound the set of
-    records seen. That state, one number per record, is kept on disk in RocksDB unless the
-    session chooses another state store.
+    A record may be delivered again at any later time, so no watermark could bound a state store
+    of the records seen. Their numbers are kept in a table instead.
     """
     # Only offending records carry their fields through the shuffle.
     offender = F.when(F.size("broken_rules") > 0, F.struct(*feed.columns))
@@ -57,7 +71,7 @@ def start(feed: DataFrame, location: str, every: str | None = None) -> Streaming
         with_id(feed)
         .withColumn("broken_rules", broken_rules(TOLERANT.rules))
         .select("ordem", "recebido_em", "broken_rules", offender.alias("offender"))
-        .dropDuplicates(["ordem"])
     )
-    with default_setting(feed.sparkSession, STATE_STORE, ROCKSDB):
-        return start_stream(checked, location, _count_and_quarantine, every)
+    return start_stream(
+        checked, location, _count_and_quarantine, every, lambda batch: batch.distinct()
+    )

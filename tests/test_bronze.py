@@ -7,12 +7,13 @@ from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
+from tenderhouse.operators.months import month_sizes
 from tenderhouse.plans import bronze
 from tenderhouse.sources import http_api
 from tenderhouse.sources.http_api import HttpApi
 from tenderhouse.sources.paged_api import RecordedApi
 from tenderhouse.sources.queries import source_paged_api
-from tenderhouse.sources.store import TableStore, months_in
+from tenderhouse.sources.store import TableStore
 from tests.builders import NOW, frame, frame_of, record, tuples, write_tables
 
 
@@ -40,7 +41,7 @@ class WatchedApi:
     asked: set[str] = field(default_factory=set)
 
     def fetch(self, ranges):
-        self.asked |= months_in(ranges, "ano_mes")
+        self.asked.update(month_sizes(ranges, "ano_mes"))
         if self.breaks_at in self.asked:
             raise KeyboardInterrupt
         return self.api.fetch(ranges)

@@ -1,6 +1,6 @@
 """The generic operators against plain Python and NumPy."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import accumulate
 from random import Random
@@ -13,6 +13,7 @@ from tenderhouse.operators import joins
 from tenderhouse.operators.components import connected_components, link_by_shared_key
 from tenderhouse.operators.histogram import equal_width_histogram
 from tenderhouse.operators.merge import upsert
+from tenderhouse.operators.months import month_sizes, spread_by_month
 from tenderhouse.operators.quantiles import box_statistics, interpolate, summarize
 from tenderhouse.operators.ranking import keep_first, with_running_total, with_serial
 from tests.builders import frame_of, tuples
@@ -120,6 +121,16 @@ def test_lookup_broadcasts_only_within_the_limit(spark, many_tasks):
     assert "_salt" in plan(many_tasks)
 
 
+def test_a_large_month_is_written_by_many_tasks_and_a_small_one_by_one(many_tasks):
+    rows = many_tasks.range(2000).withColumn(
+        "month", F.when(F.col("id") < 20, "small").otherwise("large")
+    )
+    spread = spread_by_month(rows, "month", month_sizes(rows, "month"), "id")
+    places = {tuple(row) for row in spread.select("month", F.spark_partition_id()).collect()}
+    tasks = Counter(month for month, _ in places)
+    assert tasks["small"] == 1 and tasks["large"] > 4
+
+
 def test_upsert_policies(spark):
     stored = frame_of(
         spark, k=[1, 2, 3, 4], name=["a", None, "c", "d"], first=["x", "x", None, "x"]

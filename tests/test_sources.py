@@ -48,6 +48,15 @@ def test_every_file_of_an_old_landing_zone_is_judged(spark, tmp_path):
     ]
 
 
+def test_files_outside_a_month_filter_are_never_opened(spark, tmp_path):
+    rows = [page(number, record("a"), month="202402") for number in range(1000)] + [page(1000)]
+    write_page_files(frame(spark, "paginas_brutas", rows), str(tmp_path))
+    pages = read_page_files(spark, str(tmp_path))
+    (tmp_path / "ano_mes=202401" / "pagina_1000.json").unlink()
+    assert pages.count() == 1001
+    assert page_records(latest_months(pages, 1)).count() == 1000
+
+
 def test_fields_can_be_read_from_other_json_keys(spark):
     pages = frame(spark, "paginas_brutas", [page(1, record("ignored", controle="A"))])
     records = page_records(pages, json_keys={"numero_controle": "controle"})

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tenderhouse.runtime import default_setting, materialize, scratch_folder, staged
+from tenderhouse.runtime import materialize, scratch_folder, staged, write_defaults
 from tenderhouse.sources.store import TableStore
 from tests.builders import frame_of, tuples
 
@@ -91,11 +91,22 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
 
 
-def test_a_default_setting_yields_to_the_session_and_is_undone(spark):
-    session, key = spark.newSession(), "spark.sql.files.maxRecordsPerFile"
-    with default_setting(session, key, "5"):
-        assert session.conf.get(key) == "5"
+def test_write_defaults_yield_to_the_session_and_are_undone(spark):
+    session, key = spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
+    session.conf.unset(key)
+    with write_defaults(session):
+        assert session.conf.get(key) == "8000"
     assert session.conf.get(key, None) is None
-    session.conf.set(key, "7")
-    with default_setting(session, key, "5"):
-        assert session.conf.get(key) == "7"
+    session.conf.set(key, "7000")
+    with write_defaults(session):
+        assert session.conf.get(key) == "7000"
+
+
+@pytest.mark.parametrize("month_column", ["month", None])
+def test_compacting_keeps_the_rows_in_fewer_files(spark, store, month_column):
+    for n in range(3):
+        with store.update() as update:
+            update.append("t", frame_of(spark, month="A", n=[n]), month_column)
+    store.compact("t")
+    assert tuples(store.read("t")) == [("A", 0), ("A", 1), ("A", 2)]
+    assert len(store.read("t").inputFiles()) == 1

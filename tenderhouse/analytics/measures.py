@@ -16,7 +16,7 @@ from tenderhouse.sources.star import Star
 NOT_INFORMED = "Não informado"
 
 # Types, statuses and agencies are registers that do not grow with the number of contracts. They
-# are broadcast up to this size, whatever the session's own threshold.
+# are broadcast up to this size even if the session's own threshold is lower.
 REGISTER_BYTES = 32 * 1024 * 1024
 
 

@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 from tenderhouse.runtime import materialize, shuffle_partitions
 
+# Even a session that turned automatic broadcasts off is better served by one up to this size.
+TINY_BYTES = 256 * 1024
+
 # A key is hot once it would fill more than this share of an average shuffle partition.
 HOT_SHARE_OF_PARTITION = 0.25
 
 
-def is_small(rows: DataFrame, max_bytes: int | None = None) -> bool:
-    """Whether Spark's size estimate is within ``max_bytes``, by default its broadcast threshold.
+def is_small(rows: DataFrame, allowance: int = TINY_BYTES) -> bool:
+    """Whether Spark's size estimate is within its broadcast threshold or ``allowance`` bytes.
 
     The estimate is measured for files and errs on the high side for aggregates and joins.
     """
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= (max_bytes or rows.sparkSession._jconf.autoBroadcastJoinThreshold())
+    return int(estimate) <= max(allowance, rows.sparkSession._jconf.autoBroadcastJoinThreshold())
 
 
 def join_groups(
@@ -35,16 +38,16 @@ def lookup(
     on: Sequence[str],
     how: str = "left",
     row_key: str | None = None,
-    max_bytes: int | None = None,
+    allowance: int = TINY_BYTES,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` without hot keys: broadcast if small, otherwise salted.
 
     A table that looks large is computed first and measured, because filters and aggregates often
     leave far less than estimated, and a broadcast spares ``rows`` the shuffle.
     """
-    if not is_small(table, max_bytes):
+    if not is_small(table, allowance):
         table = materialize(table)
-        if not is_small(table, max_bytes):
+        if not is_small(table, allowance):
             return salted_join(rows, table, on, how, row_key)
     return rows.join(F.broadcast(table), list(on), how)
 

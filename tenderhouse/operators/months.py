@@ -23,11 +23,7 @@ def spread_by_month(
     Adaptive execution then merges and splits the pieces to the advised file size.
     """
     pieces_per_row = 4 * shuffle_partitions(rows.sparkSession) / max(sum(sizes.values()), 1)
-    pieces = F.map_from_arrays(
-        F.lit(list(sizes)).cast("array<string>"),
-        F.lit(
-            [max(math.floor(size * pieces_per_row), 1) for size in sizes.values()]
-        ).cast("array<int>"),
-    )
+    counts = [max(math.floor(size * pieces_per_row), 1) for size in sizes.values()]
+    pieces = F.map_from_arrays(F.lit(list(sizes)), F.lit(counts)).cast("map<string,int>")
     piece = F.pmod(F.xxhash64(row_key), F.try_element_at(pieces, F.col(month_column)))
     return rows.withColumn("_piece", piece).hint("rebalance", month_column, "_piece").drop("_piece")

@@ -167,13 +167,12 @@ def graded_issues(profile: DataFrame, totals: DataFrame) -> DataFrame:
     missing = profile.where(pct > 0).select("column_name", "missing", pct, level.otherwise("BAIXO"))
 
     outliers = F.col("date_outliers")
+    is_high = outliers * 100 > F.col("total_rows") * HIGH_DATE_OUTLIER_PCT
     dates = totals.where(outliers > 0).select(
         F.lit(f"data_assinatura (fora de {FIRST_YEAR}-{LAST_YEAR})"),
         outliers,
         rounded_ratio(outliers * 100, F.col("total_rows"), 4, digits=7),
-        F.when(
-            outliers * 100 > F.col("total_rows") * HIGH_DATE_OUTLIER_PCT, "ALTO"
-        ).otherwise("BAIXO"),
+        F.when(is_high, "ALTO").otherwise("BAIXO"),
     )
     issues = missing.union(dates).toDF("issue", "affected", "pct", "level")
     return issues.orderBy(F.desc("pct"), "issue")

@@ -29,10 +29,9 @@ ANSWER = pa.schema(
 
 def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:
     """Status and body of one request. The status is null if no answer came."""
+    request = Request(url, headers={"Accept": "application/json"})
     try:
-        with urlopen(
-            Request(url, headers={"Accept": "application/json"}), timeout=timeout
-        ) as reply:
+        with urlopen(request, timeout=timeout) as reply:
             return reply.status, reply.read().decode(errors="replace")
     except HTTPError as error:
         return error.code, None

@@ -105,15 +105,11 @@ class Download:
             F.from_json("conteudo", "array<variant>"),
             lambda element: F.coalesce(F.to_json(element), F.lit("null")),
         )
+        texts = F.coalesce(F.when(~intact, exact), elements)
         fields = ["numero_controle", "orgao_entidade", "data_publicacao"]
         return (
             self.pages.withColumn("elements", F.from_json("conteudo", "array<string>"))
-            .select(
-                *PAGE,
-                F.posexplode(
-                    F.coalesce(F.when(~intact, exact), elements)
-                ).alias("posicao", "registro"),
-            )
+            .select(*PAGE, F.posexplode(texts).alias("posicao", "registro"))
             .withColumn("record", parse_record(F.col("registro"), fields))
             .select(
                 *PAGE,

@@ -22,15 +22,14 @@ def agency_states(silver: DataFrame) -> DataFrame:
     """
     # The complement reverses the order of a number and, unlike negation, never overflows.
     latest_month_first_row = F.struct(MONTH, F.bitwise_not("ordem"))
+    description = F.struct("orgao_entidade_nome", "nome_unidade", MONTH)
     spent = F.when(nan_to_null("valor_global") > 0, F.col("valor_global"))
     return (
         silver.withColumn(AGENCIES.key, AGENCIES.key_source.read())
         .where(~over_cap() & F.col(AGENCIES.key).isNotNull())
         .groupBy(AGENCIES.key)
         .agg(
-            F.max_by(
-                F.struct("orgao_entidade_nome", "nome_unidade", MONTH), latest_month_first_row
-            ).alias("current"),
+            F.max_by(description, latest_month_first_row).alias("current"),
             F.count(spent).alias("qtd_contratos"),
             or_zero(F.sum(spent)).alias("valor_total"),
         )

@@ -32,9 +32,8 @@ def sightings(feed: DataFrame) -> DataFrame:
         for name in ("orgao_entidade_id", "cnpj_contratada", "id")
     ]
     amount = read_number("valor_global")
-    return feed.where((amount > 0) & (amount <= AMOUNT_CAP)).select(
-        *keys, "ano_mes", "recebido_em"
-    ).dropna()
+    credible = feed.where((amount > 0) & (amount <= AMOUNT_CAP))
+    return credible.select(*keys, "ano_mes", "recebido_em").dropna()
 
 
 def _first_sightings(seen: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import json
 from datetime import date, datetime
-from decimal import ROUND_HALF_UP, Decimal, localcontext
+from decimal import ROUND_HALF_UP, Context, Decimal, localcontext
 
 import pytest
 from hypothesis import given, settings
@@ -87,10 +87,9 @@ def test_a_ratio_is_rounded_once_with_halves_away_from_zero(spark):
         ("0.05", 10), ("-0.05", 10), ("2.03", 2), ("99999999999.99", 20_000_000_000_000), ("0", 3)
     ]
     rows = frame_of(spark, a=[Decimal(a) for a, _ in pairs], b=[b for _, b in pairs])
-    with localcontext(prec=50, rounding=ROUND_HALF_UP):
-        for a, b, found in rows.select(
-            "a", "b", rounded_ratio(F.col("a"), F.col("b"), 2)
-        ).collect():
+    ratios = rows.withColumn("ratio", rounded_ratio(F.col("a"), F.col("b"), 2))
+    with localcontext(Context(prec=50, rounding=ROUND_HALF_UP)):
+        for a, b, found in ratios.collect():
             assert found == (a / b).quantize(Decimal("0.01"))
     assert rows.select(rounded_ratio(F.col("a"), 0, 2)).first()[0] is None
 

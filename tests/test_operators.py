@@ -112,7 +112,7 @@ def test_salted_join_equals_a_plain_join_and_spreads_the_hot_key(many_tasks, how
 def test_lookup_broadcasts_only_within_the_limit(spark, many_tasks):
     def plan(session) -> str:
         joined = joins.lookup(
-            session.range(100), session.range(10).withColumn("v", F.lit(1)), ["id"]
+            session.range(100), session.range(90, 100_000).withColumn("v", F.lit(1)), ["id"]
         )
         assert joined.where("v = 1").count() == 10
         return joined._jdf.queryExecution().executedPlan().toString()

@@ -87,9 +87,8 @@ def test_silver_files_may_lack_columns_or_be_broken(store, tmp_path):
     (folder / "broken.parquet").write_text("not Parquet")
     coverage = audit_silver_files(store, str(folder))
     assert tuples(coverage) == [("202101", 1, 1, 0, None), ("202401", 2, 1, 1, None)]
-    assert [
-        Path(row.path).name for row in store.read(UNREADABLE_FILES).collect()
-    ] == ["broken.parquet"]
+    reported = [Path(row.path).name for row in store.read(UNREADABLE_FILES).collect()]
+    assert reported == ["broken.parquet"]
 
 
 def test_silver_files_without_an_order_column_are_taken_in_file_order(spark, tmp_path):

@@ -175,9 +175,15 @@ ORDER BY valor_global DESC, id_contrato LIMIT 50
 AMENDMENT_VARIATION = f"""
 SELECT {YEAR} AS ano, modalidade, count(*) AS total,
        count(*) FILTER (valor_inicial > 0 AND valor_global > valor_inicial) AS com_aditivo,
-       round((favg(100 * (valor_global - valor_inicial) / valor_inicial)
-              FILTER (valor_inicial > 0))::DECIMAL(38, 9), 2)::DECIMAL(28, 2) AS variacao_media_pct
-FROM {SPENDING} WHERE data_assinatura IS NOT NULL GROUP BY ALL
+       (sign(sum(change)) * ((abs(sum(change)) // count(change) + 5000000000500) // 10000000000000)
+        * 0.01)::DECIMAL(28, 2) AS variacao_media_pct
+FROM (
+    -- In units of 1e-15 percent, because DuckDB divides decimals as doubles.
+    SELECT *, ((valor_global - valor_inicial)::DECIMAL(38, 2) * 10000000000000000000)::HUGEINT
+              // if(valor_inicial > 0, valor_inicial::DECIMAL(38, 2) * 100, NULL)::HUGEINT AS change
+    FROM {SPENDING}
+)
+WHERE data_assinatura IS NOT NULL GROUP BY ALL
 ORDER BY ano, com_aditivo DESC, modalidade
 """
 

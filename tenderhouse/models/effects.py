@@ -65,7 +65,7 @@ def _fit_feature(rows: DataFrame, feature: str) -> DataFrame | None:
     """The shrunken effects of one feature, or ``None`` if it explains nothing."""
     n, residual = F.col("n"), F.col("_target") - F.col("_fitted")
     groups, sums = materialize_observing(
-        rows.groupBy(feature).agg(
+        rows.groupBy(_level(feature).alias("_level")).agg(
             F.count("*").alias("n"),
             F.sum(residual).alias("residual"),
             F.sum(residual * residual).alias("squares"),
@@ -86,4 +86,4 @@ def _fit_feature(rows: DataFrame, feature: str) -> DataFrame | None:
     if signal <= 0:
         return None
     effect = F.col("residual") / (n + noise / signal)
-    return groups.select(_level(feature).alias("_level"), effect.alias("_effect"))
+    return groups.select("_level", effect.alias("_effect"))

@@ -5,14 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderhouse.runtime import materialize, shuffle_partitions
+from tenderhouse.runtime import PIECES_PER_PARTITION, materialize, shuffle_partitions
 
 # Even a session that turned automatic broadcasts off is better served by one up to this size.
 TINY_BYTES = 256 * 1024
 
-# A key is hot once it would fill more than this share of an average shuffle partition.
-HOT_SHARE_OF_PARTITION = 0.25
-
 
 def is_small(rows: DataFrame, allowance: int = TINY_BYTES) -> bool:
     """Whether Spark's size estimate is within its broadcast threshold or ``allowance`` bytes.
@@ -57,7 +54,7 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
 
     Each holds more than one of ``pieces`` equal shares of the rows, so there are fewer than that.
     """
-    pieces = shuffle_partitions(rows.sparkSession) / HOT_SHARE_OF_PARTITION
+    pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
     share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
     return counts.select(*on, F.ceil(share * pieces).alias("_salts")).where(F.col("_salts") > 1)

@@ -1,12 +1,11 @@
 """Working month by month. The calendar, not the data, bounds the number of months."""
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderhouse.runtime import shuffle_partitions
+from tenderhouse.runtime import piece_size
 
 
 def month_sizes(rows: DataFrame, month_column: str) -> dict[str, int]:
@@ -22,8 +21,8 @@ def spread_by_month(
     A month is split in proportion to its share of ``sizes``, which need only be roughly right.
     Adaptive execution then merges and splits the pieces to the advised file size.
     """
-    pieces_per_row = 4 * shuffle_partitions(rows.sparkSession) / max(sum(sizes.values()), 1)
-    counts = [max(math.floor(size * pieces_per_row), 1) for size in sizes.values()]
+    per_piece = piece_size(rows.sparkSession, sum(sizes.values()))
+    counts = [max(size // per_piece, 1) for size in sizes.values()]
     pieces = F.map_from_arrays(F.lit(list(sizes)), F.lit(counts)).cast("map<string,int>")
     piece = F.pmod(F.xxhash64(row_key), F.try_element_at(pieces, F.col(month_column)))
     return rows.withColumn("_piece", piece).hint("rebalance", month_column, "_piece").drop("_piece")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderhouse.operators.joins import join_groups
-from tenderhouse.runtime import materialize, shuffle_partitions
+from tenderhouse.runtime import materialize, piece_size
 
 Order = Sequence[Column | str]
 
@@ -42,17 +42,18 @@ def _sum_of_earlier(amount: str, order: Order) -> Column:
 
 
 def with_serial(
-    rows: DataFrame, name: str, period: str, order: Sequence[str], after: int = 0
+    rows: DataFrame, name: str, period: str, order: Sequence[str], size: int, after: int = 0
 ) -> DataFrame:
     """Number rows without gaps from ``after + 1``, by ``period`` and then ``order``.
 
     Quantiles of the first order column, which must be numeric and nearly unique, cut every
     period into slices. Slices are numbered in parallel, each starting after the rows of those
-    before it. The cuts only balance the work and never change a number. Full rows are shuffled
-    once and come out clustered by period, ready for a partitioned write.
+    before it. The cuts, like the row count ``size``, only balance the work and never change a
+    number. Full rows are shuffled once and come out clustered by period, ready to be written.
     """
-    slices = 4 * shuffle_partitions(rows.sparkSession)
-    cuts = rows.approxQuantile(order[0], [i / slices for i in range(1, slices)], 0.25 / slices)
+    slices = math.ceil(size / piece_size(rows.sparkSession, size))
+    shares = [i / slices for i in range(1, slices)]
+    cuts = rows.approxQuantile(order[0], shares, 0.25 / slices) if shares else []
     splits = [-math.inf, *sorted({0.0, *cuts}), math.inf]
     sliced = Bucketizer(splits=splits, inputCol=order[0], outputCol="_slice").transform(rows)
 

@@ -5,9 +5,9 @@ Intermediate results are written to the folder that the cluster names in
 """
 
 import tempfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial, reduce
 from typing import TypeVar
 from uuid import uuid4
@@ -17,27 +17,51 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenderhouse.session import WRITE_DEFAULTS
 from tenderhouse.sources.filesystem import Folder
 
 T = TypeVar("T")
 
+# Hot groups are cut into pieces of a quarter of a shuffle partition, but never into crumbs.
+PIECES_PER_PARTITION = 4
+MIN_PIECE_ROWS = 1_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def piece_size(spark: SparkSession, rows: int) -> int:
+    """Rows per piece such that hashing the pieces fills the shuffle partitions about evenly."""
+    return max(rows // (PIECES_PER_PARTITION * shuffle_partitions(spark)), MIN_PIECE_ROWS)
+
+
 @contextmanager
-def write_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the settings for writing inside the block, except those that the session has chosen."""
-    unset = [key for key in WRITE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, WRITE_DEFAULTS[key])
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            elif value != settings[key]:
+                spark.conf.set(key, value)
+
+
+def write_defaults(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for the duration of a write, except those that the session has chosen itself."""
+    cores = spark.sparkContext.defaultParallelism
+    defaults = {
+        # The JVM only interprets larger methods, and cleaning two dozen columns would make one.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
+        # On one machine even a small write is worth several tasks. On a large cluster, a task
+        # for every core would leave thousands of tiny files.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": f"{min(16 * cores, 32_768)}k",
+    }
+    unchosen = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return temporary_settings(spark, unchosen)
 
 
 def _new_folder(spark: SparkSession, label: str) -> Folder:

@@ -4,16 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Also applied while a job writes from a session that it did not build.
-WRITE_DEFAULTS = {
-    # The JVM interprets methods above this size, which cleaning two dozen columns would exceed.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    # A small write that opens a file per month is still worth several tasks.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-}
-
 DEFAULTS = {
-    **WRITE_DEFAULTS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",

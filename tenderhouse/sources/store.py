@@ -13,9 +13,10 @@ version. A store takes one writer at a time.
 """
 
 import json
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
 from urllib.parse import unquote
@@ -35,59 +36,78 @@ NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"
 EMPTY_MONTH = "__EMPTY__"
 
 
+@dataclass
+class Listing:
+    """Where a table's rows are. Paths are relative to the store, except the attached ones."""
+
+    schema: dict
+    month_column: str | None = None
+    folders: list[str] = field(default_factory=list)
+    month_of_folder: dict[str, str | None] = field(default_factory=dict)
+    # Files that lie outside the store, and their months that were replaced since.
+    attached: list[str] = field(default_factory=list)
+    superseded: list[str] = field(default_factory=list)
+
+
+@dataclass
+class Snapshot:
+    tables: dict[str, Listing] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    @classmethod
+    def parse(cls, text: str) -> "Snapshot":
+        saved = json.loads(text)
+        tables = {name: Listing(**listing) for name, listing in saved["tables"].items()}
+        return cls(tables, saved["notes"])
+
+
 class TableStore:
     """The tables of one folder, as of its latest snapshot."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.uri = Folder(spark, location).uri
-        self._snapshots = Folder(spark, f"{self.uri}/{SNAPSHOTS}")
-        latest = max(
-            (name for name in self._snapshots.names() if name.endswith(".json")), default=""
-        )
+        self._log = Folder(spark, f"{self.uri}/{SNAPSHOTS}")
+        latest = max((name for name in self._log.names() if name.endswith(".json")), default="")
         self._number = int(latest.removesuffix(".json") or 0)
-        self._state = (
-            json.loads(self._snapshots.read_text(latest)) if latest else {"tables": {}, "notes": {}}
-        )
+        self._snapshot = Snapshot.parse(self._log.read_text(latest)) if latest else Snapshot()
 
     @property
     def tables(self) -> list[str]:
-        return sorted(self._state["tables"])
+        return sorted(self._snapshot.tables)
 
     def note(self, key: str, default: Any = None) -> Any:
         """A small value that a job published together with its tables."""
-        return deepcopy(self._state["notes"].get(key, default))
+        return deepcopy(self._snapshot.notes.get(key, default))
 
     def months(self, table: str) -> set[str]:
         """The months for which ``table`` has folders of its own."""
-        entry = self._state["tables"].get(table)
-        return set(entry["months"].values()) if entry else set()
+        listing = self._snapshot.tables.get(table)
+        return set(listing.month_of_folder.values()) if listing else set()
 
     def read(self, table: str, schema_if_absent: StructType | None = None) -> DataFrame:
         """The table's rows. A filter on its month column prunes whole folders."""
-        entry = self._state["tables"].get(table)
-        if entry is None:
+        listing = self._snapshot.tables.get(table)
+        if listing is None:
             if schema_if_absent is None:
-                raise KeyError(f"{self.uri} has no table {table!r}; it has {self.tables}")
+                raise ValueError(f"{self.uri} has no table {table!r}; it has {self.tables}")
             return no_rows(self.spark, schema_if_absent)
 
-        schema = StructType.fromJson(entry["schema"])
+        schema = StructType.fromJson(listing.schema)
         pieces = []
-        if folders := entry["attached"] + [f"{self.uri}/{path}" for path in entry["folders"]]:
+        if folders := listing.attached + self._uris(listing.folders):
             rows = self.spark.read.schema(schema).parquet(*folders)
-            if entry["superseded"]:
-                superseded = F.col(entry["month_column"]).isin(entry["superseded"])
-                rows = rows.where(~superseded.eqNullSafe(True))
+            if listing.superseded:
+                month = F.col(listing.month_column)
+                rows = rows.where(month.isNull() | ~month.isin(listing.superseded))
             pieces.append(rows)
-        if entry["months"]:
-            month = F.col(entry["month_column"])
+        if folders := self._uris(listing.month_of_folder):
+            month = F.col(listing.month_column)
             pieces.append(
                 self.spark.read.schema(schema)
                 .option("basePath", f"{self.uri}/{table}")
-                .parquet(*[f"{self.uri}/{path}" for path in entry["months"]])
-                .withColumn(
-                    entry["month_column"], F.when(month == EMPTY_MONTH, "").otherwise(month)
-                )
+                .parquet(*folders)
+                .withColumn(listing.month_column, F.when(month == EMPTY_MONTH, "").otherwise(month))
                 .select(*schema.names)
             )
         return union(pieces) if pieces else no_rows(self.spark, schema)
@@ -95,12 +115,12 @@ class TableStore:
     @contextmanager
     def update(self) -> Iterator["Update"]:
         """Collect changes; on leaving the block, write them and publish them together."""
-        update = Update(self, deepcopy(self._state))
+        update = Update(self, deepcopy(self._snapshot))
         yield update
-        state = update.write()
-        if state != self._state:
-            self._snapshots.create_text(f"{self._number + 1:08d}.json", json.dumps(state))
-            self._number, self._state = self._number + 1, state
+        snapshot = update.write()
+        if snapshot != self._snapshot:
+            self._log.create_text(f"{self._number + 1:08d}.json", json.dumps(asdict(snapshot)))
+            self._number, self._snapshot = self._number + 1, snapshot
 
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several whole tables at once."""
@@ -110,63 +130,59 @@ class TableStore:
 
     def compact(self, table: str) -> None:
         """Rewrite a table that many small appends have fragmented."""
-        month_column = self._state["tables"][table]["month_column"]
-        rows = self.read(table).hint("rebalance", *filter(None, [month_column]))
+        rows, month_column = self.read(table), self._snapshot.tables[table].month_column
         with self.update() as update:
-            update.replace(table, rows, month_column)
+            update.replace(
+                table, rows.hint("rebalance", *filter(None, [month_column])), month_column
+            )
 
     def unused_folders(self) -> list[str]:
         """Folders that the latest snapshot does not list, for a retention job to remove."""
         unused = []
-        for table, entry in self._state["tables"].items():
-            by_month = {path.rpartition("/")[0] for path in entry["months"]}
-            for version in self._subfolders(table):
-                if version in by_month:
-                    unused += set(self._subfolders(version)) - set(entry["months"])
-                elif version not in entry["folders"]:
+        for table, listing in self._snapshot.tables.items():
+            partly_used = {path.rpartition("/")[0] for path in listing.month_of_folder}
+            for version in self.subfolders(table):
+                if version in partly_used:
+                    unused += set(self.subfolders(version)) - set(listing.month_of_folder)
+                elif version not in listing.folders:
                     unused.append(version)
-        return [f"{self.uri}/{path}" for path in sorted(unused)]
+        return self._uris(sorted(unused))
 
-    def _subfolders(self, path: str) -> list[str]:
+    def subfolders(self, path: str) -> list[str]:
+        """The versions of a table, or the months of a version."""
         names = Folder(self.spark, f"{self.uri}/{path}").names()
         return [f"{path}/{name}" for name in names if "=" in name]
 
+    def _uris(self, paths: Iterable[str]) -> list[str]:
+        return [f"{self.uri}/{path}" for path in paths]
+
 
 class Update:
     """Changes to a store that become visible together."""
 
-    def __init__(self, store: TableStore, state: dict):
+    def __init__(self, store: TableStore, snapshot: Snapshot):
         self.store = store
-        self._state = state
+        self._snapshot = snapshot
         self._writes: list[tuple[str, DataFrame]] = []
 
     def note(self, key: str, value: Any) -> None:
-        self._state["notes"][key] = value
+        self._snapshot.notes[key] = value
 
     def create(self, table: str, schema: StructType, month_column: str | None = None) -> None:
         """Start ``table`` afresh, without rows; with a ``month_column`` it is kept by month."""
-        self._state["tables"][table] = {
-            "schema": schema.jsonValue(),
-            "month_column": month_column,
-            "attached": [],
-            "superseded": [],
-            "folders": [],
-            "months": {},
-        }
+        self._snapshot.tables[table] = Listing(schema.jsonValue(), month_column)
 
     def attach(self, table: str, location: str) -> None:
         """Let existing Parquet files serve as rows of ``table``, without copying them."""
-        self._state["tables"][table]["attached"].append(Folder(self.store.spark, location).uri)
+        self._snapshot.tables[table].attached.append(Folder(self.store.spark, location).uri)
 
     def append(self, table: str, rows: DataFrame, month_column: str | None = None) -> None:
         """Add ``rows``, creating the table if needed. A task writes one file per month."""
-        if table not in self._state["tables"]:
+        if table not in self._snapshot.tables:
             self.create(table, rows.schema, month_column)
-        stored = StructType.fromJson(self._state["tables"][table]["schema"])
-        if rows.schema.simpleString() != stored.simpleString():
-            raise ValueError(
-                f"{table} holds {stored.simpleString()}, not {rows.schema.simpleString()}"
-            )
+        stored = StructType.fromJson(self._snapshot.tables[table].schema).simpleString()
+        if rows.schema.simpleString() != stored:
+            raise ValueError(f"{table} holds {stored}, not {rows.schema.simpleString()}")
         self._writes.append((table, rows))
 
     def replace(self, table: str, rows: DataFrame, month_column: str | None = None) -> None:
@@ -178,37 +194,35 @@ class Update:
     ) -> None:
         """Withdraw what ``months`` hold, then add ``rows``. Other months keep their files."""
         self.append(table, rows, month_column)
-        entry = self._state["tables"][table]
-        entry["months"] = {
-            path: month for path, month in entry["months"].items() if month not in months
+        listing = self._snapshot.tables[table]
+        listing.month_of_folder = {
+            path: month for path, month in listing.month_of_folder.items() if month not in months
         }
-        if entry["attached"]:
-            entry["superseded"] = sorted({*entry["superseded"], *months})
+        if listing.attached:
+            listing.superseded = sorted({*listing.superseded, *months})
 
-    def write(self) -> dict:
+    def write(self) -> Snapshot:
         """Write every pending frame to a new folder and return the snapshot that lists them."""
         writes = [partial(self._write, table, rows) for table, rows in self._writes]
         with write_defaults(self.store.spark):
             run_together(self.store.spark, writes)
-        return self._state
+        return self._snapshot
 
     def _write(self, table: str, rows: DataFrame) -> None:
-        entry = self._state["tables"][table]
+        listing = self._snapshot.tables[table]
         version = f"{table}/version=v{uuid4().hex[:16]}"
         uri = f"{self.store.uri}/{version}"
-        column = entry["month_column"]
+        column = listing.month_column
         if column is None:
             rows.write.parquet(uri, compression="snappy")
-            entry["folders"].append(version)
+            listing.folders.append(version)
             return
 
         named = F.when(F.col(column) == "", EMPTY_MONTH).otherwise(F.col(column))
         rows.withColumn(column, named).write.parquet(uri, partitionBy=column, compression="snappy")
-        for name in Folder(self.store.spark, uri).names():
-            if name.startswith(f"{column}="):
-                month = unquote(name.removeprefix(f"{column}="))
-                month = {NULL_MONTH: None, EMPTY_MONTH: ""}.get(month, month)
-                entry["months"][f"{version}/{name}"] = month
+        for path in self.store.subfolders(version):
+            month = unquote(path.removeprefix(f"{version}/{column}="))
+            listing.month_of_folder[path] = {NULL_MONTH: None, EMPTY_MONTH: ""}.get(month, month)
 
 
 def output_store(spark: SparkSession, location: str | None) -> TableStore:

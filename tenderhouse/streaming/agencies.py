@@ -8,12 +8,17 @@ from tenderhouse.functions.numbers import nan_to_null, or_zero
 from tenderhouse.operators.merge import upsert
 from tenderhouse.plans.cleaning import over_cap
 from tenderhouse.plans.dimensions import AGENCIES
+from tenderhouse.runtime import temporary_settings
 from tenderhouse.schemas import MONTH
 from tenderhouse.sources.store import Update
 from tenderhouse.streaming.batches import start_stream
 
 AGENCY_TABLE = "agencies"
 
+# A stream opens one state store per shuffle partition. The agencies number some thousands however
+# many contracts there are, so a cluster's usual setting would only multiply checkpoint files.
+STATE_STORES = "8"
+
 
 def agency_states(silver: DataFrame) -> DataFrame:
     """A streaming aggregate with one row of state per agency.
@@ -54,4 +59,5 @@ def _merge(update: Update, changed: DataFrame) -> None:
 
 def start(silver: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Maintain the agency table at ``location``. An older month never overwrites a newer one."""
-    return start_stream(agency_states(silver), location, _merge, every)
+    with temporary_settings(silver.sparkSession, {"spark.sql.shuffle.partitions": STATE_STORES}):
+        return start_stream(agency_states(silver), location, _merge, every)

@@ -73,10 +73,10 @@ def test_histogram_agrees_with_numpy(spark, values):
 
 def test_serial_numbers_have_no_gaps_whatever_the_spread(many_tasks):
     random = Random(2)
-    places = random.sample(range(1000), 600) + [-(2**62), 2**62, 2**62 + 1]
+    places = random.sample(range(10_000), 6000) + [-(2**62), 2**62, 2**62 + 1]
     keys = [(random.choice(["202401", "202403", "202403", "202402"]), place) for place in places]
     rows = frame_of(many_tasks, month=[m for m, _ in keys], place=places)
-    numbered = with_serial(rows, "serial", "month", ["place"], after=10)
+    numbered = with_serial(rows, "serial", "month", ["place"], len(keys), after=10)
     expected = [(serial, *key) for serial, key in enumerate(sorted(keys), 11)]
     assert tuples(numbered, "serial", "month", "place") == expected
 

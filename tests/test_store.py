@@ -93,7 +93,6 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_write_defaults_yield_to_the_session_and_are_undone(spark):
     session, key = spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
-    session.conf.unset(key)
     with write_defaults(session):
         assert session.conf.get(key) == "8000"
     assert session.conf.get(key, None) is None

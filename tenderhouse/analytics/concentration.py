@@ -153,8 +153,9 @@ def supplier_groups(star: Star) -> DataFrame:
     The graph has one node per root, which settles all branches before the search begins.
     """
     name = F.nullif(squeeze(F.upper("nome_contratada")), F.lit(""))
-    companies = star.suppliers.select(
-        "cnpj_contratada", cnpj_root("cnpj_contratada").alias("node"), name.alias("key")
+    root = cnpj_root("cnpj_contratada")
+    companies = materialize(
+        star.suppliers.select("cnpj_contratada", root.alias("node"), name.alias("key"))
     )
     components = connected_components(link_by_shared_key(companies))
     members = lookup(companies, components, ["node"]).select(

@@ -48,7 +48,7 @@ def strip(text: Column | str) -> Column:
 
 def squeeze(text: Column | str) -> Column:
     """Drop outer white space and reduce each inner run of it to one space."""
-    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(text, r"\p{IsWhite_Space}+", " "))
 
 
 def fold(text: Column | str) -> Column:

@@ -10,7 +10,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderhouse.functions.text import fold
 from tenderhouse.runtime import staged
 from tenderhouse.schemas import MONTH
 
@@ -19,7 +18,7 @@ VOCABULARY_SIZE = 2**18
 
 def _words(text: str) -> Column:
     """Each word once, so that a repeated clause does not pass for certainty."""
-    return F.array_distinct(F.split(F.coalesce(fold(text), F.lit("")), " "))
+    return F.array_distinct(F.split(F.coalesce(F.upper(text), F.lit("")), r"(?U)\W+"))
 
 
 def category_from_text(silver: DataFrame, cut_off: str) -> DataFrame:

@@ -153,7 +153,9 @@ def verdict(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def broken_rules(rules: Sequence[Rule]) -> Column:
     """The names of the rules that a row violates."""
-    return F.array_compact(F.array(*[F.when(rule.is_broken(), rule.name) for rule in rules]))
+    # array_compact would be shorter, but Spark cannot compile it or anything inside it.
+    names = [F.when(rule.is_broken(), rule.name).otherwise("") for rule in rules]
+    return F.array_remove(F.array(*names), "")
 
 
 def commonest_violations(

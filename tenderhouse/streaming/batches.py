@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tenderhouse.runtime import staged
+from tenderhouse.runtime import staged, write_defaults
 from tenderhouse.sources.store import TableStore, Update
 
 LAST_BATCH = "last_batch"
@@ -39,4 +39,5 @@ def start_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{uri}/checkpoint").start()
+    with write_defaults(spark):
+        return writer.option("checkpointLocation", f"{uri}/checkpoint").start()

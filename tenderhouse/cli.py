@@ -16,7 +16,6 @@ from tenderhouse.charts import silver as silver_charts
 from tenderhouse.plans import bronze, gold, silver
 from tenderhouse.plans.medallion import STAGES, Medallion
 from tenderhouse.quality import profiles, suites
-from tenderhouse.schemas import STAR
 from tenderhouse.session import build_session
 from tenderhouse.settings import FIRST_YEAR, LAST_CALENDAR_YEAR
 from tenderhouse.sources.http_api import HttpApi
@@ -132,11 +131,10 @@ def _gold_charts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add the rows of a star table that a relational database lacks."""
+    """Add the facts that a relational database lacks."""
     lines = Path(args.properties).read_text().splitlines() if args.properties else []
     database = Database(args.url, dict(_pair(line) for line in lines if line), args.connections)
-    rows = Star.open(spark, args.warehouse).table(args.table)
-    database.export(rows, args.table, key=rows.columns[0])
+    database.export(Star.open(spark, args.warehouse).facts, args.table, key="id_contrato")
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -260,7 +258,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add("export", _export, "warehouse")
     command.add_argument("url", help="JDBC URL")
-    command.add_argument("--table", choices=STAR, default="fato_contratos")
+    command.add_argument("--table", default="fato_contratos", help="its name in the database")
     command.add_argument("--properties", metavar="FILE", help="lines such as user=... password=...")
     command.add_argument("--connections", type=int, default=Database.connections)
 

@@ -55,7 +55,8 @@ def with_serial(
     shares = [i / slices for i in range(1, slices)]
     cuts = rows.approxQuantile(order[0], shares, 0.25 / slices) if shares else []
     splits = [-math.inf, *sorted({0.0, *cuts}), math.inf]
-    sliced = Bucketizer(splits=splits, inputCol=order[0], outputCol="_slice").transform(rows)
+    cutter = Bucketizer(splits=splits, inputCol=order[0], outputCol="_slice")
+    sliced = cutter.transform(rows).withColumn("_slice", F.col("_slice").cast("int"))
 
     # At most periods × slices rows, however large the table is.
     cell = [period, "_slice"]

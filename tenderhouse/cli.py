@@ -61,9 +61,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         api = HttpApi({int(source): url for source, url in args.endpoint}, args.connections)
         sources = spark.createDataFrame([[source] for source in api.endpoints], "fonte bigint")
         months = bronze.calendar_months(sources, args.now)
-    return bronze.ingest(
-        TableStore(spark, args.bronze), api, months, args.now, args.months_per_commit
-    )
+    store = TableStore(spark, args.bronze)
+    return bronze.ingest(store, api, months, args.now, args.months_per_commit, args.compare_records)
 
 
 def _inspect_pages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -229,6 +228,9 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--replay", metavar="LOG", help="replay a table of recorded answers")
     command.add_argument("--connections", type=int, default=HttpApi.connections)
     command.add_argument("--months-per-commit", type=int, default=12)
+    command.add_argument(
+        "--compare-records", action="store_true", help="also notice a fuller last page"
+    )
 
     add("inspect-pages", _inspect_pages, "pages")
 

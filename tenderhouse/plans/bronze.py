@@ -118,39 +118,40 @@ def ingest(
     months: DataFrame,
     now: datetime,
     months_per_commit: int | None = None,
+    compare_records: bool = False,
 ) -> DataFrame:
     """Download those of ``months`` (``fonte``, ``ano_mes``) that need it.
 
     Returns each month's ``outcome``, ``skipped``, ``failed`` or ``fetched``, and the counts of
     the fetched ones. A failed month keeps its old manifest and is tried again by the next run.
     With ``months_per_commit``, progress is published after that many calendar months, which
-    bounds what a stop can lose.
+    bounds what a stop can lose. With ``compare_records``, a look-back month is also downloaded
+    again if it gained records within its last page.
     """
     months = months.select(*SOURCE_MONTH)
-    calendar = sorted(month_sizes(months, "ano_mes")) if months_per_commit else []
-    if not calendar:
-        return _ingest_together(store, api, months, now)
-    waves = [
-        calendar[i : i + months_per_commit] for i in range(0, len(calendar), months_per_commit)
-    ]
-    return union(
-        _ingest_together(store, api, months.where(F.col("ano_mes").isin(wave)), now)
-        for wave in waves
-    )
+    waves = [months]
+    if months_per_commit and (calendar := sorted(month_sizes(months, "ano_mes"))):
+        waves = [
+            months.where(F.col("ano_mes").isin(calendar[start : start + months_per_commit]))
+            for start in range(0, len(calendar), months_per_commit)
+        ]
+    return union(_ingest_together(store, api, wave, now, compare_records) for wave in waves)
 
 
 def _ingest_together(
-    store: TableStore, api: PagedApi, months: DataFrame, now: datetime
+    store: TableStore, api: PagedApi, months: DataFrame, now: datetime, compare_records: bool
 ) -> DataFrame:
     manifests = store.read(MANIFEST_TABLE, STORED_MANIFESTS)
     is_final = F.col("finished") & ~in_look_back(now)
     planned = materialize(_with_manifest(months, manifests).withColumn("is_final", is_final))
 
-    no_new_page = F.col("finished") & F.col("api_paginas").between(1, F.col("manifesto_paginas"))
+    is_current = F.col("finished") & F.col("api_paginas").between(1, F.col("manifesto_paginas"))
+    if compare_records:
+        is_current &= F.col("api_registros") <= F.col("manifesto_registros")
     probed = materialize(
         first_pages(api, planned.where(~F.col("is_final")))
         .join(planned, SOURCE_MONTH)
-        .withColumn("is_current", no_new_page)
+        .withColumn("is_current", is_current)
     )
     obtained = download(api, probed.where(~F.col("is_current")))
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tenderhouse.session import PAGE_SIZED_BATCHES
 from tenderhouse.sources.filesystem import Folder
 
 T = TypeVar("T")
@@ -54,6 +55,7 @@ def write_defaults(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for the duration of a write, except those that the session has chosen itself."""
     cores = spark.sparkContext.defaultParallelism
     defaults = {
+        **PAGE_SIZED_BATCHES,
         # The JVM only interprets larger methods, and cleaning two dozen columns would make one.
         "spark.sql.codegen.hugeMethodLimit": "8000",
         # On one machine even a small write is worth several tasks. On a large cluster, a task

@@ -4,7 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# A full page is half a megabyte of text, so the usual 4,096 rows would not fit in a task.
+PAGE_SIZED_BATCHES = {"spark.sql.parquet.columnarReaderBatchSize": "256"}
+
 DEFAULTS = {
+    **PAGE_SIZED_BATCHES,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",

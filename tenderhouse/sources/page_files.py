@@ -15,7 +15,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderhouse.runtime import materialize, shuffle_partitions, text_rows
+from tenderhouse.runtime import materialize, shuffle_partitions, text_rows, write_defaults
 from tenderhouse.sources.filesystem import Folder
 
 PAGE_NAME = r"/pagina_(-?[0-9]+)\.json\z"
@@ -72,7 +72,8 @@ def write_page_files(pages: DataFrame, location: str, folder: Column | None = No
         "pagina",
         F.col("conteudo").cast("binary").alias("content"),
     )
-    return named.mapInArrow(write, "written bigint").agg(F.sum("written")).first()[0] or 0
+    with write_defaults(pages.sparkSession):
+        return named.mapInArrow(write, "written bigint").agg(F.sum("written")).first()[0] or 0
 
 
 def read_page_folders(folders: DataFrame, location: str) -> DataFrame:

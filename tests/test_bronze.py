@@ -19,6 +19,7 @@ from tests.builders import NOW, frame, frame_of, record, tuples, write_tables
 
 def answers(month: str, *pages: list | None) -> list[dict]:
     """A month's log. A page of ``None`` fails."""
+    totals = {"totalPaginas": len(pages), "totalRegistros": sum(map(len, filter(None, pages)))}
     return [
         {
             "fonte": 1,
@@ -26,7 +27,7 @@ def answers(month: str, *pages: list | None) -> list[dict]:
             "pagina": number,
             "tentativa": 1,
             "http_status": 503 if records is None else 200,
-            "corpo": json.dumps({"data": records, "totalPaginas": len(pages)}),
+            "corpo": json.dumps({"data": records, **totals}),
         }
         for number, records in enumerate(pages, 1)
     ]
@@ -47,9 +48,10 @@ class WatchedApi:
         return self.api.fetch(ranges)
 
 
-def ingest(store: TableStore, log: list[dict]) -> dict[str, str]:
+def ingest(store: TableStore, log: list[dict], **options) -> dict[str, str]:
     api = RecordedApi(frame(store.spark, "api_respostas", log))
-    return dict(tuples(bronze.ingest(store, api, api.months(), NOW), "ano_mes", "outcome"))
+    outcomes = bronze.ingest(store, api, api.months(), NOW, **options)
+    return dict(tuples(outcomes, "ano_mes", "outcome"))
 
 
 def landed(store: TableStore) -> dict:
@@ -84,6 +86,13 @@ def test_complete_months_land_unchanged_and_refetches_replace_them(store):
     ]
 
 
+def test_a_fuller_last_page_is_noticed_only_on_request(store):
+    ingest(store, answers("202601", [record("a")]))
+    grown = answers("202601", [record("a"), record("b")])
+    assert ingest(store, grown) == {"202601": "skipped"}
+    assert ingest(store, grown, compare_records=True) == {"202601": "fetched"}
+
+
 def test_a_restart_asks_only_for_unfinished_months(spark, store):
     log = answers("202101", [record("a")]) + answers("202102", [record("b")])
     recorded = RecordedApi(frame(spark, "api_respostas", log))

@@ -69,8 +69,10 @@ def _spellings(silver: DataFrame) -> DataFrame:
 def _resolve_tax_ids(identified: DataFrame) -> DataFrame:
     tax = F.col("tax")
     company = F.when(F.length(tax) == CNPJ_LENGTH, F.xxhash64(cnpj_root(tax), F.lit("root")))
+    is_shared = F.min(F.xxhash64(tax)) < F.max(F.xxhash64(tax))
+    shared_names = identified.groupBy("name").agg(is_shared.alias("is_shared")).where("is_shared")
     members = (
-        identified.where(F.col("name").isNotNull())
+        lookup(identified, shared_names, ["name"], "inner", row_key="tax")
         .withColumn("near", F.explode(F.array_compact(F.array_append(_near_keys("tax"), company))))
         .select(tax.alias("node"), F.struct(F.xxhash64("name").alias("name"), "near").alias("key"))
     )

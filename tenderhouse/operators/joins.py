@@ -5,19 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderhouse.runtime import PIECES_PER_PARTITION, materialize, shuffle_partitions
+from tenderhouse.runtime import (
+    PIECES_PER_PARTITION,
+    estimated_bytes,
+    materialize,
+    shuffle_partitions,
+)
 
 # Even a session that turned automatic broadcasts off is better served by one up to this size.
 TINY_BYTES = 256 * 1024
 
 
 def is_small(rows: DataFrame, allowance: int = TINY_BYTES) -> bool:
-    """Whether Spark's size estimate is within its broadcast threshold or ``allowance`` bytes.
-
-    The estimate is measured for files and errs on the high side for aggregates and joins.
-    """
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= max(allowance, rows.sparkSession._jconf.autoBroadcastJoinThreshold())
+    """Whether ``rows`` fit within the session's broadcast threshold or ``allowance`` bytes."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= max(allowance, threshold)
 
 
 def join_groups(

@@ -91,16 +91,15 @@ def late_arrivals(api: PagedApi, months: DataFrame, manifests: DataFrame, today:
     ``refetch`` is what the page rule decides. ``missed_growth`` marks months that it leaves
     alone although they gained records, within their last page or after the look-back.
     """
-    totals = first_pages(api, materialize(months)).select(
-        *SOURCE_MONTH, "is_object", "api_paginas", "api_registros"
-    )
+    answered = first_pages(api, months).where("is_object")
+    totals = answered.select(*SOURCE_MONTH, "api_paginas", "api_registros")
     more_pages = F.col("api_paginas") > F.col("manifesto_paginas")
     more_records = F.col("api_registros") > F.col("manifesto_registros")
     return (
-        _with_manifest(materialize(totals).where("is_object"), manifests)
+        _with_manifest(totals, manifests)
         .withColumn("refetch", ~F.col("finished") | (in_look_back(today) & more_pages))
         .withColumn("missed_growth", ~F.col("refetch") & more_records)
-        .drop("is_object", "finished")
+        .drop("finished")
     )
 
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tenderhouse.plans.cleaning import contract_id
 from tenderhouse.quality.rules import (
@@ -17,7 +18,7 @@ from tenderhouse.quality.rules import (
     unique,
     verdict,
 )
-from tenderhouse.runtime import staged
+from tenderhouse.runtime import materialize_observing
 from tenderhouse.schemas import RECORD
 from tenderhouse.sources.pages import JsonKeys, latest_months, page_records
 from tenderhouse.sources.store import TableStore
@@ -85,10 +86,10 @@ def validate(
     store: TableStore, records: DataFrame, rules: Sequence[Rule], require_records: bool = False
 ) -> DataFrame:
     """Check ``records``, store the rule results and the overall verdict, and return the former."""
-    with staged(check(with_id(records), rules)) as results:
-        if require_records and not results.where("row_count = 0").isEmpty():
-            raise NoRecordsError("the chosen months hold no record")
-        store.publish({RULE_RESULTS: results, VERDICT: verdict(results)})
+    results, seen = materialize_observing(check(with_id(records), rules), rows=F.max("row_count"))
+    if require_records and seen["rows"] == 0:
+        raise NoRecordsError("the chosen months hold no record")
+    store.publish({RULE_RESULTS: results, VERDICT: verdict(results)})
     return store.read(RULE_RESULTS)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tenderhouse.functions.strict_json import is_json, parse_json
+from tenderhouse.runtime import on_all_cores
 from tenderhouse.schemas import RECORD
 
 OK = "ok"
@@ -65,7 +66,7 @@ def explode_pages(
     """One row per record, and one with a null ``posicao`` for each page that gave none."""
     page = ["ano_mes", "pagina", "state"]
     return (
-        parse_pages(pages, fields, json_keys)
+        parse_pages(on_all_cores(pages, "pagina"), fields, json_keys)
         .select(*page, F.posexplode_outer("records").alias("posicao", "record"))
         .select(*page, "posicao", "record.*")
     )

@@ -22,7 +22,7 @@ def source_paged_api(
     """
     recorded = RecordedApi(read_table(spark, data_dir, "api_respostas"))
     api = api or recorded
-    months = materialize(recorded.months())
+    months = recorded.months()
     obtained = download(api, materialize(first_pages(api, months)))
     failed = months.join(obtained.months, SOURCE_MONTH, "left_anti")
     output_store(spark, output).publish({"failed_months": failed})

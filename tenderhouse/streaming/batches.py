@@ -16,14 +16,14 @@ def start_stream(
     location: str,
     apply_batch: Callable[[Update, DataFrame], None],
     every: str | None = None,
-    condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
     """Call ``apply_batch`` for each micro-batch and publish its changes in one snapshot.
 
     The snapshot also records the batch's number, so a batch that Spark replays after a stop is
     recognised and left out. The checkpoint lives inside the store, and the two must be kept or
     discarded together. The query ends once it has caught up, unless ``every`` gives an interval
-    such as ``"5 minutes"``. ``condense`` shrinks a batch before it is staged.
+    such as ``"5 minutes"``. ``prepare`` parses or condenses a batch before it is staged.
     """
     spark = stream.sparkSession
     uri = TableStore(spark, location).uri
@@ -31,7 +31,7 @@ def start_stream(
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         store = TableStore(spark, uri)
         # Staging runs the batch once, and hands it to a session with adaptive execution on.
-        with staged(condense(batch), spark) as rows:
+        with staged(prepare(batch), spark) as rows:
             if batch_id > store.note(LAST_BATCH, -1):
                 with store.update() as update:
                     apply_batch(update, rows)

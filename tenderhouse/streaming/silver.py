@@ -1,6 +1,7 @@
 """Keep silver current as pages land, however late they come."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,4 +52,6 @@ def start(
         flat = flatten(records).withColumn("raw_id", F.col("id"))
         _merge_months(update, conform(flat, run_time or datetime.now()))
 
-    return start_stream(page_records(pages, json_keys=json_keys), location, apply_batch, every)
+    return start_stream(
+        pages, location, apply_batch, every, partial(page_records, json_keys=json_keys)
+    )

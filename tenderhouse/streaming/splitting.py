@@ -69,4 +69,4 @@ def start(
         update.replace(ALERTS, alerts)
         update.append(SIGHTINGS, spread_by_month(arrived, "ano_mes", months, "id"), "ano_mes")
 
-    return start_stream(sightings(feed), location, apply_batch, every, condense=_first_sightings)
+    return start_stream(sightings(feed), location, apply_batch, every, prepare=_first_sightings)

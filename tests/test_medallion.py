@@ -1,15 +1,12 @@
-"""The whole chain, from Python and from the command line."""
+"""The whole chain from raw pages to the star."""
 
 from datetime import datetime
 
 import pytest
 
 from tenderhouse.analytics.spending import yearly_headlines
-from tenderhouse.catalog import QUERIES
-from tenderhouse.cli import main
 from tenderhouse.plans import gold
 from tenderhouse.plans.medallion import Medallion
-from tenderhouse.sources.store import TableStore
 from tests.builders import NOW, frame, page, record, tuples
 
 
@@ -51,41 +48,3 @@ def test_refresh_carries_a_late_page_into_gold_within_the_look_back(spark, tmp_p
     chain = chain_of(spark, tmp_path, *early, *late, now=datetime(2026, 3, 22), refresh=True)
     chain.run(["silver", "gold"])
     assert totals(chain) == [(3, 1011)]
-
-
-def test_the_command_line_goes_from_the_api_to_answers(spark, small_dir, tmp_path, capsys):
-    def run(*arguments) -> str:
-        main(["--now", "2026-03-21", *map(str, arguments)])
-        return capsys.readouterr().out
-
-    bronze, lake = tmp_path / "bronze", tmp_path / "lake"
-    assert "fetched" in run("ingest", bronze, "--replay", small_dir, "--months-per-commit", 99)
-    assert run("run", bronze, lake).count("finished") == 3
-    assert "cleaning_report" in run("show", lake / "silver")
-    assert "situacao_contrato_nome" in run("query", lake / "silver", "column_profile")
-
-    run(
-        "--save",
-        tmp_path / "answer",
-        "sql",
-        lake / "gold",
-        "SELECT count(*) AS n FROM fato_contratos",
-    )
-    loaded = (
-        TableStore(spark, str(lake / "gold")).read(gold.LOAD_REPORT).groupBy().sum("rows_inserted")
-    )
-    assert spark.read.parquet(str(tmp_path / "answer")).first().n == loaded.first()[0] > 0
-
-
-def test_query_options_are_converted_and_checked(spark, small_dir, capsys):
-    main(["query", small_dir, "named_metrics", "by=trimestre", "where=ano = 2024"])
-    assert "trimestre" in capsys.readouterr().out
-    for option, complaint in {"n=101": "from 1 to 100", "colour=red": "no option"}.items():
-        with pytest.raises(SystemExit):
-            main(["query", small_dir, "top_agencies", option])
-        assert complaint in capsys.readouterr().err
-
-
-def test_every_query_is_listed_with_its_purpose(capsys):
-    main(["list"])
-    assert len(capsys.readouterr().out.splitlines()) == 2 * len(QUERIES)

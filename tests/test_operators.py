@@ -122,9 +122,8 @@ def test_lookup_broadcasts_only_within_the_limit(spark, many_tasks):
 
 
 def test_a_large_month_is_written_by_many_tasks_and_a_small_one_by_one(many_tasks):
-    rows = many_tasks.range(2000).withColumn(
-        "month", F.when(F.col("id") < 20, "small").otherwise("large")
-    )
+    month = F.when(F.col("id") < 1000, "small").otherwise("large")
+    rows = many_tasks.range(100_000).withColumn("month", month)
     spread = spread_by_month(rows, "month", month_sizes(rows, "month"), "id")
     places = {tuple(row) for row in spread.select("month", F.spark_partition_id()).collect()}
     tasks = Counter(month for month, _ in places)

@@ -6,6 +6,7 @@ import pytest
 
 from tenderhouse.catalog import QUERIES
 from tenderhouse.plans.cleaning import clean
+from tenderhouse.runtime import on_all_cores
 from tenderhouse.sources.pages import page_records
 from tenderhouse.sources.tables import read_table
 from tests.builders import NOW, frame_of
@@ -38,11 +39,16 @@ def test_year_and_amount_filters_reach_a_narrow_scan(spark, small_dir, name):
     assert re.search(r"ReadSchema: struct<(.*)>", plan)[1].count(":") <= 3
 
 
-def test_cleaning_parses_once_and_drops_copies_before_its_only_shuffle(spark, small_dir):
+def test_cleaning_parses_once_and_drops_copies_before_shuffling_records(spark, small_dir):
     plan = plan_of(clean(page_records(read_table(spark, small_dir, "paginas_brutas")), NOW))
     assert plan.count("from_json(StructField(values") == 1
     steps = re.findall(r"^\(\d+\) (WindowGroupLimit|Exchange)", plan, re.MULTILINE)
-    assert steps == ["WindowGroupLimit", "Exchange", "WindowGroupLimit"]
+    assert steps == ["Exchange", "WindowGroupLimit", "Exchange", "WindowGroupLimit"]
+
+
+def test_only_a_small_input_is_spread_before_parsing(spark):
+    assert "Exchange" in plan_of(on_all_cores(spark.range(1000), "id"))
+    assert "Exchange" not in plan_of(on_all_cores(spark.range(10**12), "id"))
 
 
 def test_a_month_filter_prunes_the_folders_of_a_store(spark, store):

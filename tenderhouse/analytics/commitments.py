@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tenderhouse.analytics.measures import positive_facts, require_between, totals
 from tenderhouse.functions.dates import month_number, month_of_number
 from tenderhouse.functions.numbers import money_sum, or_zero
-from tenderhouse.runtime import union
+from tenderhouse.runtime.frames import union
 from tenderhouse.settings import FIRST_YEAR, LAST_CALENDAR_YEAR
 from tenderhouse.sources.star import Star
 

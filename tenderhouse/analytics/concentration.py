@@ -24,7 +24,7 @@ from tenderhouse.functions.text import contains_term, squeeze
 from tenderhouse.operators.components import connected_components, link_by_shared_key
 from tenderhouse.operators.joins import lookup
 from tenderhouse.operators.ranking import top, with_running_total
-from tenderhouse.runtime import materialize
+from tenderhouse.runtime.scratch import materialize
 from tenderhouse.sources.star import Star
 
 # Words that mark an agency as an institution of higher education.

@@ -12,8 +12,8 @@ from tenderhouse.functions.text import abbreviate
 from tenderhouse.operators.histogram import equal_width_histogram
 from tenderhouse.operators.quantiles import box_statistics
 from tenderhouse.operators.ranking import top
-from tenderhouse.quality.profiles import has_plausible_amount
-from tenderhouse.runtime import union
+from tenderhouse.plans.cleaning import has_plausible_amount
+from tenderhouse.runtime.frames import union
 from tenderhouse.settings import FIRST_YEAR
 from tenderhouse.sources.store import TableStore
 

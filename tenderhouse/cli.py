@@ -16,7 +16,7 @@ from tenderhouse.charts import silver as silver_charts
 from tenderhouse.plans import bronze, gold, silver
 from tenderhouse.plans.medallion import STAGES, Medallion
 from tenderhouse.quality import profiles, suites
-from tenderhouse.session import build_session
+from tenderhouse.runtime.session import build_session
 from tenderhouse.settings import FIRST_YEAR, LAST_CALENDAR_YEAR
 from tenderhouse.sources.http_api import HttpApi
 from tenderhouse.sources.jdbc import Database

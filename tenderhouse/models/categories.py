@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderhouse.runtime import staged
+from tenderhouse.runtime.scratch import staged
 from tenderhouse.schemas import MONTH
 
 VOCABULARY_SIZE = 2**18

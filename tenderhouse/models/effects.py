@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tenderhouse.functions.numbers import or_zero
 from tenderhouse.operators.joins import lookup
-from tenderhouse.runtime import materialize_observing
+from tenderhouse.runtime.scratch import materialize_observing
 
 
 def _level(feature: str) -> Column:

@@ -22,7 +22,8 @@ from tenderhouse.analytics.measures import is_positive, require_between
 from tenderhouse.functions.dates import in_years, month_number, month_of_number, months_ago
 from tenderhouse.functions.numbers import or_zero
 from tenderhouse.operators.quantiles import interpolate, summarize
-from tenderhouse.runtime import materialize, no_rows, union
+from tenderhouse.runtime.frames import no_rows, union
+from tenderhouse.runtime.scratch import materialize
 from tenderhouse.schemas import DATE, DOUBLE, INT, MONTH, TEXT, columns
 from tenderhouse.settings import FIRST_YEAR
 

@@ -22,8 +22,8 @@ from tenderhouse.functions.text import fold, squeeze, text_or_null
 from tenderhouse.operators.components import connected_components, link_by_shared_key
 from tenderhouse.operators.joins import lookup
 from tenderhouse.operators.ranking import keep_first, top
-from tenderhouse.quality.profiles import has_plausible_amount
-from tenderhouse.runtime import materialize
+from tenderhouse.plans.cleaning import has_plausible_amount
+from tenderhouse.runtime.scratch import materialize
 
 # Legal forms at the end of a folded name. They change, or are left out, while the firm stays.
 LEGAL_FORMS = r"(?: (?:LTDA|LIMITADA|S A|SA|ME|EPP|EIRELI|MEI|INC|LLC|LTD|GMBH))+\z"
@@ -76,13 +76,15 @@ def _resolve_tax_ids(identified: DataFrame) -> DataFrame:
         .withColumn("near", F.explode(F.array_compact(F.array_append(_near_keys("tax"), company))))
         .select(tax.alias("node"), F.struct(F.xxhash64("name").alias("name"), "near").alias("key"))
     )
-    components = connected_components(link_by_shared_key(members)).toDF("tax", "component")
+    edges = link_by_shared_key(materialize(members))
+    components = connected_components(edges).toDF("tax", "component")
     resolved = lookup(identified, components, ["tax"])
     return resolved.withColumn("entidade", F.coalesce("component", tax)).drop("component")
 
 
 def _resolve_names(anonymous: DataFrame, identified: DataFrame) -> DataFrame:
-    wanted = anonymous.select("name").dropna().withColumn("near", F.explode(_near_keys("name")))
+    names = anonymous.select("name").dropna()
+    wanted = materialize(names.withColumn("near", F.explode(_near_keys("name"))))
     known = (
         identified.where(F.col("name").isNotNull())
         .groupBy(F.col("name").alias("known_name"), "entidade")
@@ -146,6 +148,5 @@ def top_entities(matches: DataFrame, n: int = 20) -> DataFrame:
             F.sum("valor_total").alias("valor_total"),
         )
     )
-    return top(entities, n, [F.desc("valor_total"), "entidade"], "rank").select(
-        "rank", *entities.columns
-    )
+    ranked = top(entities, n, [F.desc("valor_total"), "entidade"], "rank")
+    return ranked.select("rank", *entities.columns)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderhouse.operators.clipping import sigma_clip
-from tenderhouse.quality.profiles import has_plausible_amount
+from tenderhouse.plans.cleaning import has_plausible_amount
 
 
 def amount_bounds(facts: DataFrame, sigmas: float = 3) -> DataFrame:

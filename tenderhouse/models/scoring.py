@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tenderhouse.analytics.measures import is_amended, is_published_late, publication_delay_days
 from tenderhouse.models.effects import fit_effects
-from tenderhouse.quality.profiles import has_plausible_amount
+from tenderhouse.plans.cleaning import has_plausible_amount
 from tenderhouse.schemas import MONTH
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderhouse.operators.joins import lookup
-from tenderhouse.runtime import materialize_observing, staged, union
+from tenderhouse.runtime.frames import union
+from tenderhouse.runtime.scratch import materialize_observing, staged
 
 # A value that is exactly on the limit must not be pushed over it by floating-point error.
 TOLERANCE = 1e-12

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderhouse.operators.joins import lookup
-from tenderhouse.runtime import materialize
+from tenderhouse.runtime.scratch import materialize
 
 
 def link_by_shared_key(members: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderhouse.runtime import no_rows
+from tenderhouse.runtime.frames import no_rows
 from tenderhouse.schemas import DOUBLE, INT, LONG, columns
 
 HISTOGRAM = columns(bin=INT, start=DOUBLE, end=DOUBLE, count=LONG)

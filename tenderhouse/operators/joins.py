@@ -5,12 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderhouse.runtime import (
-    PIECES_PER_PARTITION,
-    estimated_bytes,
-    materialize,
-    shuffle_partitions,
-)
+from tenderhouse.runtime.scratch import materialize
+from tenderhouse.runtime.sizing import PIECES_PER_PARTITION, estimated_bytes, shuffle_partitions
 
 # Even a session that turned automatic broadcasts off is better served by one up to this size.
 TINY_BYTES = 256 * 1024

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderhouse.runtime import piece_size
+from tenderhouse.runtime.sizing import piece_size
 
 
 def month_sizes(rows: DataFrame, month_column: str) -> dict[str, int]:

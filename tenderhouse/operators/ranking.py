@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderhouse.operators.joins import join_groups
-from tenderhouse.runtime import materialize, piece_size
+from tenderhouse.runtime.scratch import materialize
+from tenderhouse.runtime.sizing import piece_size
 
 Order = Sequence[Column | str]
 

@@ -19,7 +19,8 @@ from pyspark.sql.types import StructField, StructType
 from tenderhouse.functions.dates import months_ago
 from tenderhouse.functions.numbers import or_zero
 from tenderhouse.operators.months import month_sizes
-from tenderhouse.runtime import materialize, union
+from tenderhouse.runtime.frames import union
+from tenderhouse.runtime.scratch import materialize
 from tenderhouse.schemas import MANIFESTS, TEXT
 from tenderhouse.settings import FIRST_YEAR, LOOK_BACK_MONTHS
 from tenderhouse.sources.page_files import (

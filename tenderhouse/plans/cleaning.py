@@ -15,7 +15,7 @@ from tenderhouse.functions.numbers import nan_to_null, or_zero, read_integer, re
 from tenderhouse.functions.text import text_or_empty
 from tenderhouse.operators.ranking import keep_first
 from tenderhouse.schemas import DOUBLE, LONG, MONTH, SILVER, TEXT, TIMESTAMP
-from tenderhouse.settings import AMOUNT_CAP
+from tenderhouse.settings import AMOUNT_CAP, AMOUNT_FLOOR
 
 # Silver columns that are copied from a record field of another name.
 RENAMED = {
@@ -57,6 +57,11 @@ def over_cap(amount: Column | str = "valor_global") -> Column:
     return F.coalesce(nan_to_null(amount) > AMOUNT_CAP, F.lit(False))
 
 
+def has_plausible_amount() -> Column:
+    """Whether a cleaned amount is neither a placeholder nor over the cap."""
+    return F.col("valor_global").between(AMOUNT_FLOOR, AMOUNT_CAP)
+
+
 def raw_fields() -> dict[str, Column]:
     """The uncleaned text behind each silver column that comes from the record."""
     derived = {

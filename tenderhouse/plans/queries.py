@@ -14,7 +14,7 @@ from tenderhouse.analytics.spending import yearly_headlines
 from tenderhouse.functions.dates import zoneless
 from tenderhouse.plans import bronze, calendar, dimensions, facts, gold, reconciliation, silver
 from tenderhouse.plans.medallion import STAGES, Medallion
-from tenderhouse.runtime import scratch_folder
+from tenderhouse.runtime.scratch import scratch_folder
 from tenderhouse.settings import AS_OF, FIRST_YEAR, LAST_CALENDAR_YEAR
 from tenderhouse.sources.paged_api import PagedApi, RecordedApi
 from tenderhouse.sources.star import Star

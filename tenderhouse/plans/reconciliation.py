@@ -7,7 +7,7 @@ from tenderhouse.functions.dates import read_timestamp
 from tenderhouse.functions.numbers import read_number
 from tenderhouse.operators.joins import lookup
 from tenderhouse.plans.cleaning import contract_id, over_cap
-from tenderhouse.runtime import staged
+from tenderhouse.runtime.scratch import staged
 from tenderhouse.sources.store import TableStore
 
 QUARANTINE = "quarantine"

@@ -15,7 +15,8 @@ from tenderhouse.functions.numbers import nan_to_null, or_zero
 from tenderhouse.operators.months import month_sizes, spread_by_month
 from tenderhouse.plans.bronze import in_look_back
 from tenderhouse.plans.cleaning import clean, cleaning_counts, record_count
-from tenderhouse.runtime import materialize, staged, text_rows
+from tenderhouse.runtime.frames import text_rows
+from tenderhouse.runtime.scratch import materialize, staged
 from tenderhouse.schemas import INT, LONG, MONTH, SILVER, TEXT, columns
 from tenderhouse.sources.pages import (
     JsonKeys,

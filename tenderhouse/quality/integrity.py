@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderhouse.functions.numbers import or_zero
-from tenderhouse.runtime import union
+from tenderhouse.runtime.frames import union
 from tenderhouse.schemas import DATE_COLUMNS
 from tenderhouse.sources.star import Star
 

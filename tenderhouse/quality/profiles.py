@@ -11,10 +11,10 @@ from tenderhouse.functions.numbers import BILLION, nan_to_null, or_zero, percent
 from tenderhouse.functions.text import is_blank
 from tenderhouse.operators.quantiles import interpolate, summarize
 from tenderhouse.operators.ranking import top
-from tenderhouse.plans.cleaning import raw_fields
-from tenderhouse.runtime import materialize_all
+from tenderhouse.plans.cleaning import has_plausible_amount, raw_fields
+from tenderhouse.runtime.scratch import materialize_all
 from tenderhouse.schemas import DOUBLE, MONTH, SILVER, TEXT
-from tenderhouse.settings import AMOUNT_CAP, AMOUNT_FLOOR, FIRST_YEAR, LAST_YEAR
+from tenderhouse.settings import FIRST_YEAR, LAST_YEAR
 from tenderhouse.sources.store import TableStore
 
 # Numeric columns in which cleaning writes 0 for a missing value.
@@ -31,10 +31,6 @@ HIGH_ZERO_PCT = 50
 HIGH_DATE_OUTLIER_PCT = 1
 
 
-def has_plausible_amount() -> Column:
-    return F.col("valor_global").between(AMOUNT_FLOOR, AMOUNT_CAP)
-
-
 def _count_per_column(
     rows: DataFrame, tests: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:

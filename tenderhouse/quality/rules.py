@@ -16,7 +16,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from tenderhouse.functions.numbers import or_zero, percent, read_number
 from tenderhouse.operators.ranking import top_per_group
-from tenderhouse.runtime import no_rows, union
+from tenderhouse.runtime.frames import no_rows, union
 from tenderhouse.schemas import DOUBLE, LONG, TEXT, columns
 
 RESULT = columns(

@@ -18,7 +18,7 @@ from tenderhouse.quality.rules import (
     unique,
     verdict,
 )
-from tenderhouse.runtime import materialize_observing
+from tenderhouse.runtime.scratch import materialize_observing
 from tenderhouse.schemas import RECORD
 from tenderhouse.sources.pages import JsonKeys, latest_months, page_records
 from tenderhouse.sources.store import TableStore

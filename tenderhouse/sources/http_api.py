@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderhouse.runtime import materialize
+from tenderhouse.runtime.scratch import materialize
 from tenderhouse.sources.paged_api import MAX_ATTEMPTS, PAGE
 
 PAGES_PER_BLOCK = 10_000

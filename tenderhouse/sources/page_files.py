@@ -15,8 +15,11 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderhouse.runtime import materialize, shuffle_partitions, text_rows, write_defaults
-from tenderhouse.sources.filesystem import Folder
+from tenderhouse.runtime.filesystem import Folder
+from tenderhouse.runtime.frames import text_rows
+from tenderhouse.runtime.scratch import materialize
+from tenderhouse.runtime.session import write_defaults
+from tenderhouse.runtime.sizing import shuffle_partitions
 
 PAGE_NAME = r"/pagina_(-?[0-9]+)\.json\z"
 

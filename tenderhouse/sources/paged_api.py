@@ -16,7 +16,7 @@ from tenderhouse.functions.strict_json import parse_json
 from tenderhouse.functions.text import is_blank
 from tenderhouse.operators.joins import lookup
 from tenderhouse.operators.ranking import keep_first
-from tenderhouse.runtime import materialize
+from tenderhouse.runtime.scratch import materialize
 from tenderhouse.schemas import TEXT, columns
 from tenderhouse.sources.pages import parse_record
 

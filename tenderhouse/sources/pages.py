@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tenderhouse.functions.strict_json import is_json, parse_json
-from tenderhouse.runtime import on_all_cores
+from tenderhouse.runtime.sizing import on_all_cores
 from tenderhouse.schemas import RECORD
 
 OK = "ok"

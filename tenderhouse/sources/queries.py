@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderhouse.functions.numbers import money_sum
-from tenderhouse.runtime import materialize
+from tenderhouse.runtime.scratch import materialize
 from tenderhouse.schemas import MONTH
 from tenderhouse.sources.jdbc import Database
 from tenderhouse.sources.paged_api import SOURCE_MONTH, PagedApi, RecordedApi, download, first_pages

@@ -26,8 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenderhouse.runtime import no_rows, run_together, scratch_folder, union, write_defaults
-from tenderhouse.sources.filesystem import Folder
+from tenderhouse.runtime.filesystem import Folder
+from tenderhouse.runtime.frames import no_rows, union
+from tenderhouse.runtime.scratch import scratch_folder
+from tenderhouse.runtime.session import run_together, write_defaults
 
 SNAPSHOTS = "snapshots"
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderhouse.runtime.filesystem import Folder
 from tenderhouse.schemas import TABLES
-from tenderhouse.sources.filesystem import Folder
 from tenderhouse.sources.store import TableStore
 
 # A stream works through a backlog in batches of this size, which bounds what a stop can lose.

@@ -8,7 +8,7 @@ from tenderhouse.functions.numbers import nan_to_null, or_zero
 from tenderhouse.operators.merge import upsert
 from tenderhouse.plans.cleaning import over_cap
 from tenderhouse.plans.dimensions import AGENCIES
-from tenderhouse.runtime import temporary_settings
+from tenderhouse.runtime.session import temporary_settings
 from tenderhouse.schemas import MONTH
 from tenderhouse.sources.store import Update
 from tenderhouse.streaming.batches import start_stream

@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tenderhouse.runtime import staged, write_defaults
+from tenderhouse.runtime.scratch import staged
+from tenderhouse.runtime.session import write_defaults
 from tenderhouse.sources.store import TableStore, Update
 
 LAST_BATCH = "last_batch"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tenderhouse.plans.silver import stored_silver
-from tenderhouse.runtime import scratch_folder
+from tenderhouse.runtime.scratch import scratch_folder
 from tenderhouse.settings import AS_OF
 from tenderhouse.sources.store import TableStore
 from tenderhouse.sources.tables import stream_table

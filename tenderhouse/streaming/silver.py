@@ -11,7 +11,7 @@ from tenderhouse.operators.months import month_sizes, spread_by_month
 from tenderhouse.operators.ranking import keep_first
 from tenderhouse.plans.cleaning import conform, flatten, over_cap, source_order
 from tenderhouse.plans.silver import SILVER_TABLE
-from tenderhouse.runtime import union
+from tenderhouse.runtime.frames import union
 from tenderhouse.schemas import MONTH
 from tenderhouse.sources.pages import JsonKeys, page_records
 from tenderhouse.sources.store import Update

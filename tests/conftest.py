@@ -2,8 +2,8 @@ import os
 
 import pytest
 
+from tenderhouse.runtime.session import build_session
 from tenderhouse.schemas import TABLES
-from tenderhouse.session import build_session
 from tenderhouse.sources.store import TableStore
 from tests.awkward import awkward_tables
 from tests.builders import write_tables

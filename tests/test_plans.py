@@ -6,7 +6,7 @@ import pytest
 
 from tenderhouse.catalog import QUERIES
 from tenderhouse.plans.cleaning import clean
-from tenderhouse.runtime import on_all_cores
+from tenderhouse.runtime.sizing import on_all_cores
 from tenderhouse.sources.pages import page_records
 from tenderhouse.sources.tables import read_table
 from tests.builders import NOW, frame_of

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tenderhouse.plans import reconciliation, silver
-from tenderhouse.sources.filesystem import Folder
+from tenderhouse.runtime.filesystem import Folder
 from tenderhouse.sources.tables import read_table
 from tests.builders import NOW, frame, page, record, tuples
 

@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tenderhouse.runtime import materialize, scratch_folder, staged, write_defaults
+from tenderhouse.runtime.scratch import materialize, scratch_folder, staged
+from tenderhouse.runtime.session import write_defaults
 from tenderhouse.sources.store import TableStore
 from tests.builders import frame_of, tuples
 

@@ -7,6 +7,7 @@ than chance would have it, gets next to none. The effects are tables, so the mod
 distributed as the data, and fitting is a matter of grouping and joining.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -63,13 +64,28 @@ def fit_effects(
 
 def _fit_feature(rows: DataFrame, feature: str) -> DataFrame | None:
     """The shrunken effects of one feature, or ``None`` if it explains nothing."""
-    n, residual = F.col("n"), F.col("_target") - F.col("_fitted")
-    groups, sums = materialize_observing(
+    residual = F.col("_target") - F.col("_fitted")
+    groups, prior_rows = weigh_groups(
         rows.groupBy(_level(feature).alias("_level")).agg(
             F.count("*").alias("n"),
             F.sum(residual).alias("residual"),
             F.sum(residual * residual).alias("squares"),
-        ),
+        )
+    )
+    effect = F.col("residual") / (F.col("n") + prior_rows)
+    return None if prior_rows == math.inf else groups.select("_level", effect.alias("_effect"))
+
+
+def weigh_groups(groups: DataFrame) -> tuple[DataFrame, float]:
+    """The materialized ``groups``, and at how many rows a group's own mean deserves half the say.
+
+    Each group has its size ``n`` and the sums of its ``residual`` values and of their
+    ``squares``. The answer is the variance within groups over the variance between them, from a
+    one-way analysis of variance. It is infinite if the groups differ by chance alone.
+    """
+    n = F.col("n")
+    groups, sums = materialize_observing(
+        groups,
         groups=F.count("*"),
         rows=F.sum(n),
         squared_sizes=F.sum(n**2),
@@ -77,13 +93,8 @@ def _fit_feature(rows: DataFrame, feature: str) -> DataFrame | None:
         between=F.sum(F.col("residual") ** 2 / n),
     )
     if not 1 < sums["groups"] < sums["rows"]:
-        return None
-
-    # The variance components of a one-way analysis of variance with unequal groups.
+        return groups, math.inf
     noise = max(sums["total"] - sums["between"], 0) / (sums["rows"] - sums["groups"])
     effective_rows = sums["rows"] - sums["squared_sizes"] / sums["rows"]
     signal = (sums["between"] - (sums["groups"] - 1) * noise) / effective_rows
-    if signal <= 0:
-        return None
-    effect = F.col("residual") / (n + noise / signal)
-    return groups.select("_level", effect.alias("_effect"))
+    return groups, noise / signal if signal > 0 else math.inf

@@ -1,8 +1,8 @@
 """Monthly contracted value per agency, forecast from trend and seasonality.
 
 Most agencies sign a handful of contracts a year, too few to show a pattern of their own. So the
-forecast is the market's trend and season times the agency's share of the market, and the share
-gets its own trend and season only as far as the agency's number of contracts supports them.
+forecast is the market's trend and season times the agency's share of all contracts. Its own
+contract size, trend and season count only as far as its number of contracts supports them.
 
 Two defects of the data are corrected first. A few enormous contracts would decide every trend,
 so amounts count only up to a high quantile and the excess is reported as a separate allowance.
@@ -10,8 +10,6 @@ And a signing month is incomplete if the collection months that follow it are no
 value is scaled up by the share of contracts that usually arrive in the missing ones.
 """
 
-from collections import Counter
-from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
@@ -21,6 +19,8 @@ from pyspark.sql import functions as F
 from tenderhouse.analytics.measures import is_positive, require_between
 from tenderhouse.functions.dates import in_years, month_number, month_of_number, months_ago
 from tenderhouse.functions.numbers import or_zero
+from tenderhouse.models.effects import weigh_groups
+from tenderhouse.models.market import Market, damped
 from tenderhouse.operators.quantiles import interpolate, summarize
 from tenderhouse.runtime.frames import no_rows, union
 from tenderhouse.runtime.scratch import materialize
@@ -28,16 +28,11 @@ from tenderhouse.schemas import DATE, DOUBLE, INT, MONTH, TEXT, columns
 from tenderhouse.settings import FIRST_YEAR
 
 ROUTINE_QUANTILE = 0.995
-HALF_LIFE_MONTHS = 12
-TREND_DAMPING = 0.85
 
 # The numbers of recent contracts at which an agency's own trend and season get half their weight.
 TREND_CREDIBILITY = 2_000
 SEASON_CREDIBILITY = 20_000
 
-# How many months' worth of evidence pull each of the market's seasonal factors towards 1.
-SEASON_PRIOR = 0.5
-
 FORECAST = columns(
     orgao_entidade_id=TEXT,
     mes_ano=DATE,
@@ -49,65 +44,6 @@ FORECAST = columns(
 )
 
 
-@dataclass(frozen=True)
-class Market:
-    """The market by signing month: a few dozen numbers, whatever the size of the data."""
-
-    months: np.ndarray
-    routine: np.ndarray
-    coverage: np.ndarray
-    excess_ratio: float
-
-    @classmethod
-    def of(cls, history: DataFrame, first: int, last: int) -> "Market":
-        sums = [F.sum(name).alias(name) for name in ("n", "amount", "routine")]
-        cells = history.groupBy("month", "collected").agg(*sums).collect()
-        months = np.arange(first, last + 1)
-        routine = np.bincount(
-            [c.month - first for c in cells], [c.routine for c in cells], len(months)
-        )
-        lags = Counter()
-        for cell in cells:
-            if cell.collected is not None:
-                lags[cell.collected - cell.month] += cell.n
-        loaded = {cell.collected for cell in cells}
-        arrived = [sum(n for lag, n in lags.items() if month + lag in loaded) for month in months]
-        coverage = np.array(arrived) / lags.total() if lags else np.ones(len(months))
-        return cls(months, routine, coverage, sum(c.amount for c in cells) / routine.sum() - 1)
-
-    @property
-    def recency(self) -> np.ndarray:
-        return 0.5 ** ((self.months[-1] - self.months) / HALF_LIFE_MONTHS)
-
-    def outlook(self, future: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Trend and seasonal factor of the ``future`` months, from a weighted log-linear fit."""
-        seen = self.routine > 0
-        months, coverage = self.months[seen], np.maximum(self.coverage[seen], 0.01)
-        logs = np.log(self.routine[seen] / coverage)
-        weights = self.recency[seen] * coverage**2
-        weights /= weights.max()
-        end = months[coverage >= coverage.max() / 2].max()
-
-        design = np.column_stack([np.ones(len(months)), months - end, np.eye(12)[months % 12]])
-        penalty = np.diag([0, 1, *[SEASON_PRIOR] * 12])
-        _, slope, *season = np.linalg.solve(
-            design.T * weights @ design + penalty, design.T * weights @ logs
-        )
-        season = np.array(season)
-
-        # The line is anchored at the latest months, which a change of pace would leave behind.
-        anchor = weights**4
-        centre = np.average(months, weights=anchor)
-        level = np.average(logs - season[months % 12], weights=anchor)
-        ahead = end - centre + _damped(future - end)
-        return np.exp(level + slope * ahead), np.exp(season[future % 12])
-
-
-def _damped(steps: np.ndarray) -> np.ndarray:
-    """How far a trend carries over ``steps`` months if it fades a little every month."""
-    return TREND_DAMPING * (1 - TREND_DAMPING**steps) / (1 - TREND_DAMPING)
-
-
 def _at(values: np.ndarray, index: Column) -> Column:
     return F.get(F.lit(values.tolist()), index)
 
@@ -130,22 +66,29 @@ def _is_collected_by(day: date) -> Column:
     return F.col(MONTH).isNull() | (F.col(MONTH) <= months_ago(day, 0))
 
 
+def _routine_ceiling(contracts: DataFrame) -> float | None:
+    summary = summarize(contracts, "amount", {"ceiling": ROUTINE_QUANTILE})
+    return summary.select(interpolate("ceiling")).first()[0]
+
+
 def _history(contracts: DataFrame, ceiling: float) -> DataFrame:
     """Contracts, value and routine value per agency, signing month and collection month."""
+    routine = F.least("amount", F.lit(ceiling))
     collected = F.try_to_date(F.regexp_extract(MONTH, r"\A20[0-9]{4}\z", 0), "yyyyMM")
     return (
         contracts.groupBy("orgao_entidade_id", "month", MONTH)
         .agg(
             F.count("*").alias("n"),
             F.sum("amount").alias("amount"),
-            F.sum(F.least("amount", F.lit(ceiling))).alias("routine"),
+            F.sum(routine).alias("routine"),
+            F.sum(routine * routine).alias("squares"),
         )
         .withColumn("collected", month_number(collected))
     )
 
 
 def _agency_shares(history: DataFrame, market: Market) -> DataFrame:
-    """Each agency's ``share``, its relative monthly ``drift`` and its twelve seasonal factors.
+    """Each agency's ``share`` as of ``age`` months ago, its monthly ``drift`` and its ``season``.
 
     Months without contracts need no rows: they only enter the denominators, which are the
     market's.
@@ -158,20 +101,30 @@ def _agency_shares(history: DataFrame, market: Market) -> DataFrame:
     month = F.col("month")
     recency = _at(market.recency, month - int(market.months[0]))
     value = recency * F.col("routine")
-    total, n = F.sum(value), F.sum(recency * F.col("n"))
+    total, recent = F.sum(value), F.sum(recency * F.col("n"))
 
     def season(calendar_month: int) -> Column:
         own = or_zero(F.sum(F.when(month % 12 == calendar_month, value))) / total
         departure = or_zero(F.try_divide(own, F.lit(float(usual[calendar_month]))) - 1)
-        return 1 + departure * n / (n + SEASON_CREDIBILITY)
+        return 1 + departure * recent / (recent + SEASON_CREDIBILITY)
 
     drift = F.sum(value * (month - float(centre))) / total / max(float(spread), 1.0)
-    return history.groupBy("orgao_entidade_id").agg(
-        (total / float(mass.sum())).alias("share"),
-        (drift * n / (n + TREND_CREDIBILITY)).alias("drift"),
-        F.lit(float(market.months[-1] - centre)).alias("age"),
-        F.array(*map(season, range(12))).alias("season"),
+    size = float(market.routine.sum() / market.contracts.sum())
+    agencies, prior_contracts = weigh_groups(
+        history.groupBy("orgao_entidade_id").agg(
+            F.sum("n").alias("n"),
+            (F.sum("routine") - size * F.sum("n")).alias("residual"),
+            (
+                F.sum("squares") - 2 * size * F.sum("routine") + size**2 * F.sum("n")
+            ).alias("squares"),
+            (recent / float(market.recency @ market.contracts)).alias("frequency"),
+            (drift * recent / (recent + TREND_CREDIBILITY)).alias("drift"),
+            F.lit(float(market.months[-1] - centre)).alias("age"),
+            F.array(*map(season, range(12))).alias("season"),
+        )
     )
+    relative_size = 1 + F.col("residual") / (F.col("n") + prior_contracts) / size
+    return agencies.withColumn("share", F.col("frequency") * relative_size)
 
 
 def spend_forecast(facts: DataFrame, today: date, months: int = 12) -> DataFrame:
@@ -184,8 +137,7 @@ def spend_forecast(facts: DataFrame, today: date, months: int = 12) -> DataFrame
     require_between("months", months, 1)
     first, last = FIRST_YEAR * 12, _number(today)
     known = _signed_between(facts, first, last).where(_is_collected_by(today))
-    summary = summarize(known, "amount", {"ceiling": ROUTINE_QUANTILE})
-    ceiling = summary.select(interpolate("ceiling")).first()[0]
+    ceiling = _routine_ceiling(known)
     if ceiling is None:
         return no_rows(facts.sparkSession, FORECAST)
     history = materialize(_history(known, ceiling))
@@ -195,7 +147,7 @@ def spend_forecast(facts: DataFrame, today: date, months: int = 12) -> DataFrame
     market_trend, market_season = market.outlook(last + steps)
     step = F.col("horizonte")
     growth = F.greatest(
-        1 + F.col("drift") * (F.col("age") + _at(_damped(steps), step - 1)), F.lit(0.0)
+        1 + F.col("drift") * (F.col("age") + _at(damped(steps), step - 1)), F.lit(0.0)
     )
     trend = _at(market_trend, step - 1) * F.col("share") * growth
     season = _at(market_season, step - 1) * F.get("season", (step + last) % 12)
@@ -209,7 +161,7 @@ def spend_forecast(facts: DataFrame, today: date, months: int = 12) -> DataFrame
             trend,
             season,
             trend * season,
-            trend * season * max(float(market.excess_ratio), 0.0),
+            trend * season * float(market.amount.sum() / market.routine.sum() - 1),
         )
         .toDF(*FORECAST.names)
     )
@@ -218,37 +170,45 @@ def spend_forecast(facts: DataFrame, today: date, months: int = 12) -> DataFrame
 def backtest(facts: DataFrame, origin: date) -> DataFrame:
     """Forecast the twelve months after ``origin`` as if it were today, and compare with the facts.
 
-    Per month: the actual and forecast totals, and the absolute error summed over agencies, of the
-    forecast and of simply repeating the same month of the year before.
+    Per month: the actual and forecast routine value, and the root mean square error over agencies
+    of the forecast and of two naive ones, the same month and the monthly mean of the year before.
+    Routine values are compared because a single enormous contract would swamp all three alike.
     """
     last = _number(origin)
-    signed = _signed_between(facts, last - 11, last + 12)
-    is_past = F.col("month") <= last
-    observed = signed.select(
-        "orgao_entidade_id",
-        month_of_number(F.col("month") + F.when(is_past, 12).otherwise(0)).alias("mes_ano"),
-        F.when(~is_past, F.col("amount")).alias("actual"),
-        F.when(is_past & _is_collected_by(origin), F.col("amount")).alias("repeated"),
-    )
-    predicted = spend_forecast(facts, origin).select(
-        "orgao_entidade_id", "mes_ano", "valor_previsto"
+    signed = _signed_between(facts, FIRST_YEAR * 12, last + 12)
+    month = F.col("month")
+    is_known = (month <= last) & _is_collected_by(origin)
+    routine = F.least("amount", F.lit(_routine_ceiling(signed.where(is_known))))
+    monthly = (
+        signed.where((month > last) | (is_known & (month > last - 12)))
+        .groupBy("orgao_entidade_id", "month")
+        .agg(F.sum(routine).alias("value"))
     )
+    year_before = monthly.where(month <= last)
+    every_month = F.explode(F.sequence(F.lit(last + 1), F.lit(last + 12)))
+    estimates = {
+        "actual": monthly.where(month > last),
+        "forecast": spend_forecast(facts, origin).select(
+            "orgao_entidade_id", month_number("mes_ano"), "valor_previsto"
+        ),
+        "same_month": year_before.withColumn("month", month + 12),
+        "mean": year_before.select("orgao_entidade_id", every_month, F.col("value") / 12),
+    }
 
     def error(estimate: str) -> Column:
-        return F.sum(F.abs(F.col(estimate) - F.col("actual")))
+        return F.sqrt(F.avg((F.col(estimate) - F.col("actual")) ** 2))
 
     return (
-        union([observed, predicted])
-        .groupBy("orgao_entidade_id", "mes_ano")
-        .agg(
-            *[or_zero(F.sum(name)).alias(name) for name in ("actual", "repeated", "valor_previsto")]
-        )
-        .groupBy("mes_ano")
+        union(rows.toDF("orgao_entidade_id", "month", name) for name, rows in estimates.items())
+        .groupBy("orgao_entidade_id", "month")
+        .agg(*[or_zero(F.sum(name)).alias(name) for name in estimates])
+        .groupBy(month_of_number(month).alias("mes_ano"))
         .agg(
             F.sum("actual").alias("valor_real"),
-            F.sum("valor_previsto").alias("valor_previsto"),
-            error("valor_previsto").alias("erro_previsao"),
-            error("repeated").alias("erro_ano_anterior"),
+            F.sum("forecast").alias("valor_previsto"),
+            error("forecast").alias("erro_previsao"),
+            error("same_month").alias("erro_mesmo_mes"),
+            error("mean").alias("erro_media_anual"),
         )
         .orderBy("mes_ano")
     )

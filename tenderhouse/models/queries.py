@@ -41,7 +41,7 @@ def spend_forecast(spark: SparkSession, data_dir: str, today: date = AS_OF) -> D
 def spend_forecast_backtest(
     spark: SparkSession, data_dir: str, origin: date = date(2024, 12, 31)
 ) -> DataFrame:
-    """How a forecast made at ``origin`` would have fared against repeating the year before."""
+    """How a forecast made at ``origin`` would have fared against two naive ones."""
     return forecast.backtest(Star.open(spark, data_dir).facts, origin)
 
 

@@ -165,7 +165,16 @@ def test_the_forecast_is_finite_on_odd_tables(spark, request, tables):
 def test_the_forecast_beats_repeating_last_year_on_held_out_months(spark, sample_dir):
     months = queries.spend_forecast_backtest(spark, sample_dir).collect()
     assert len(months) == 12
-    assert sum(row.erro_previsao for row in months) < sum(row.erro_ano_anterior for row in months)
+    assert sum(row.erro_previsao for row in months) < sum(row.erro_mesmo_mes for row in months)
+
+
+def test_the_backtest_scores_a_planted_market(spark):
+    facts = frame(spark, "fato_contratos", planted_market())
+    june = forecast.backtest(facts, date(2024, 12, 31)).collect()[5]
+    assert (june.mes_ano, june.valor_real) == (date(2025, 6, 1), 8000)
+    assert [june.erro_mesmo_mes, june.erro_media_anual] == pytest.approx([0, 0])
+    miss = june.valor_previsto / 8000 - 1
+    assert june.erro_previsao == pytest.approx(abs(miss) * np.sqrt((6000**2 + 2000**2) / 2))
 
 
 def entities(spark, spellings: list[tuple]) -> set[frozenset]:

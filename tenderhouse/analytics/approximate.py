@@ -24,6 +24,7 @@ QUANTILE_ACCURACY = 10_000
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
 MONTHLY_SUMMARIES = "agency_month_summaries"
+COVERED_FACTS = "covered_facts"
 
 
 def _sketch(name: str) -> Column:
@@ -75,20 +76,24 @@ def update_monthly_summaries(store: TableStore, star: Star) -> DataFrame:
     """Keep a count and a supplier sketch per agency and signing month; return them as stored.
 
     Fact keys only grow, so each run reads just the facts above the last key it saw and merges
-    them in. After a load that replaced months, start a new store.
+    them in. A sketch cannot forget, though: if the row count shows that a load has replaced
+    facts, the summaries are built anew.
     """
-    seen = store.note("last_fact")
-    new_facts = star.facts if seen is None else star.facts.where(F.col("id_contrato") > seen)
-    last_fact = new_facts.agg(F.max("id_contrato")).first()[0]
-    if last_fact is None and MONTHLY_SUMMARIES in store.tables:
+    facts, covered = star.facts, store.note(COVERED_FACTS)
+    new_facts = facts.where(F.col("id_contrato") > covered["last_id"]) if covered else facts
+    n_new, last_id = new_facts.agg(F.count("*"), F.max("id_contrato")).first()
+    n_facts = facts.count() if covered else n_new
+    only_grew = covered and n_facts == covered["n"] + n_new
+    if only_grew and not n_new:
         return store.read(MONTHLY_SUMMARIES)
 
     summaries = (
-        new_facts.where(is_positive() & signed_in() & F.col("orgao_entidade_id").isNotNull())
+        (new_facts if only_grew else facts)
+        .where(is_positive() & signed_in() & F.col("orgao_entidade_id").isNotNull())
         .groupBy("orgao_entidade_id", month_start("data_assinatura").alias("mes_ano"))
         .agg(F.count("*").alias("n"), _sketch("cnpj_contratada").alias("suppliers"))
     )
-    if MONTHLY_SUMMARIES in store.tables:
+    if only_grew:
         summaries = (
             summaries.unionByName(store.read(MONTHLY_SUMMARIES))
             .groupBy("orgao_entidade_id", "mes_ano")
@@ -96,7 +101,7 @@ def update_monthly_summaries(store: TableStore, star: Star) -> DataFrame:
         )
     with store.update() as update:
         update.replace(MONTHLY_SUMMARIES, summaries)
-        update.note("last_fact", last_fact)
+        update.note(COVERED_FACTS, {"n": n_facts, "last_id": last_id} if n_new else None)
     return store.read(MONTHLY_SUMMARIES)
 
 

@@ -77,5 +77,10 @@ class Medallion:
         return f"{len(store.months(silver.SILVER_TABLE))} months stored"
 
     def _load(self, store: TableStore) -> str:
-        gold.load(store, silver.stored_silver(self.store("silver")), self.now, self.refresh)
+        # A rejected month is finished too. Trying it again on a mere restart could change the
+        # star, because a later month may have named its codes since.
+        cleaned = self.store("silver")
+        decided = gold.decided_months(store)
+        if self.refresh or decided is None or cleaned.months(silver.SILVER_TABLE) - decided:
+            gold.load(store, silver.stored_silver(cleaned), self.now, self.refresh)
         return f"{len(store.months(gold.FACT_TABLE))} months stored"

@@ -33,9 +33,8 @@ def _unseen(store: TableStore, arrived: DataFrame) -> DataFrame:
         return arrived
     day = F.to_date("recebido_em")
     first, last = arrived.agg(F.min(day), F.max(day)).first()
-    return arrived.join(
-        store.read(SEEN).where(F.col("dia").between(first, last)), "ordem", "left_anti"
-    )
+    seen = store.read(SEEN).where(F.col("dia").between(first, last))
+    return arrived.join(seen, "ordem", "left_anti")
 
 
 def _count_and_quarantine(update: Update, arrived: DataFrame) -> None:

@@ -11,7 +11,7 @@ from random import Random
 
 from tenderhouse.schemas import AMOUNT_COLUMNS, DATE_COLUMNS, RECORD
 
-MONTHS = ["202101", "202212", "202301", "202506", "202508", "202509", "202601", "202603", "2024/1"]
+MONTHS = [*"202101 202212 202301 202506 202508 202509 202601 202603".split(), "2024/1", ""]
 MISSING = [None, "", " ", "\N{NO-BREAK SPACE}\t", "None", " nan ", "NaN"]
 IDS = [*MISSING, *(f"C-{i}" for i in range(25)), " C-1", "c-1", "x" * 120]
 AGENCIES = ["11111111000100", "11111111000200", "22222222000100", "3333", "44.444.444/0001-00"]

@@ -168,3 +168,17 @@ def test_rolling_suppliers_from_summaries_built_in_steps(spark, data_dir, store)
         WHERE date_diff('month', m, last_month) BETWEEN 0 AND 11 GROUP BY ALL"""
     )
     assert_estimates(found.collect(), expected.fetchall(), 1)
+
+
+def test_summaries_are_built_anew_after_facts_were_replaced(spark, store):
+    def summarized(suppliers: dict[int, str]) -> list[tuple]:
+        common = {"orgao_entidade_id": "A", "valor_global": 1, "data_assinatura": SIGNED}
+        facts = [
+            {**common, "id_contrato": key, "cnpj_contratada": name}
+            for key, name in suppliers.items()
+        ]
+        summaries = approximate.update_monthly_summaries(store, star_of(spark, facts))
+        return tuples(approximate.rolling_suppliers(summaries), "contratos_12m", "fornecedores_12m")
+
+    assert summarized({1: "x", 2: "y"}) == [(2, 2)]
+    assert summarized({1: "x", 3: "x"}) == [(2, 1)]

@@ -41,6 +41,15 @@ def test_a_stopped_chain_records_it_and_goes_on_where_it_was(spark, tmp_path, mo
         chain.run(["platinum"])
 
 
+def test_a_restart_does_not_admit_a_rejected_month(spark, tmp_path):
+    unnamed = page(1, record("a", 1, tipoContrato={"id": 7}), month="202401")
+    named = page(2, record("b", 10, tipoContrato={"id": 7, "nome": "Seven"}), month="202402")
+    chain = chain_of(spark, tmp_path, unnamed, named)
+    for _ in range(2):
+        chain.run(["silver", "gold"])
+        assert totals(chain) == [(1, 10)]
+
+
 def test_refresh_carries_a_late_page_into_gold_within_the_look_back(spark, tmp_path):
     early = [page(1, record("a", 1), month="202401"), page(2, record("b", 10), month="202601")]
     late = [page(3, record("c", 100), month="202401"), page(4, record("d", 1000), month="202601")]

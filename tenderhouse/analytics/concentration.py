@@ -15,6 +15,7 @@ from tenderhouse.analytics.measures import (
     positive_facts,
     require_between,
     rolled_up_totals,
+    top_with_supplier_name,
     totals,
     with_agency,
     with_supplier_name,
@@ -117,7 +118,7 @@ def supplier_pareto(star: Star, n: int = 20) -> DataFrame:
         digits=5,
     )
     return (
-        with_supplier_name(largest.withColumn("pct_acumulado", share), star)
+        top_with_supplier_name(largest.withColumn("pct_acumulado", share), star)
         .select(
             "rank",
             F.coalesce("nome_contratada", "cnpj_contratada").alias("nome"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tenderhouse.functions.dates import in_years
 from tenderhouse.functions.numbers import BILLION, MILLION, money_sum, rounded_ratio
-from tenderhouse.operators.joins import lookup
+from tenderhouse.operators.joins import lookup, lookup_for_few
 from tenderhouse.settings import FIRST_YEAR, LAST_YEAR, PUBLICATION_DEADLINE_DAYS
 from tenderhouse.sources.star import Star
 
@@ -104,13 +104,18 @@ def with_agency(rows: DataFrame, star: Star, how: str = "left") -> DataFrame:
     return with_register(rows, star.agencies, how)
 
 
-def with_supplier_name(rows: DataFrame, star: Star) -> DataFrame:
-    """Add ``nome_contratada`` to rows that are already aggregated by supplier or cut to a few.
+def _supplier_names(star: Star) -> DataFrame:
+    return star.suppliers.select("cnpj_contratada", "nome_contratada")
 
-    No key is hot among those, so a plain join serves however large the dimension grows.
-    """
-    names = star.suppliers.select("cnpj_contratada", "nome_contratada")
-    return rows.join(names, "cnpj_contratada", "left")
+
+def with_supplier_name(by_supplier: DataFrame, star: Star) -> DataFrame:
+    """Add ``nome_contratada`` to one row per supplier. No key is hot, so a plain join serves."""
+    return by_supplier.join(_supplier_names(star), "cnpj_contratada", "left")
+
+
+def top_with_supplier_name(top_rows: DataFrame, star: Star) -> DataFrame:
+    """Add ``nome_contratada`` to a top-k list."""
+    return lookup_for_few(top_rows, _supplier_names(star), ["cnpj_contratada"])
 
 
 def of_agencies(facts: DataFrame, star: Star, chosen: Column) -> DataFrame:

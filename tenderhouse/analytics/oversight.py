@@ -12,9 +12,9 @@ from tenderhouse.analytics.measures import (
     rolled_up_totals,
     signed_in,
     signing_year,
+    top_with_supplier_name,
     totals,
     with_agency,
-    with_supplier_name,
     with_type_name,
 )
 from tenderhouse.functions.numbers import MONEY_TOTAL, or_zero, percent, rounded_ratio
@@ -87,7 +87,7 @@ def contract_splitting(
     groups = with_agency(of_companies, star).groupBy(*key).agg(*totals())
     order = [F.desc("n"), *map(F.asc_nulls_last, key)]
     return (
-        with_supplier_name(top(groups.where(F.col("n") >= min_contracts), n, order), star)
+        top_with_supplier_name(top(groups.where(F.col("n") >= min_contracts), n, order), star)
         .orderBy(*order)
         .select(
             "cnpj_contratada",

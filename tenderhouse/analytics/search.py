@@ -11,8 +11,8 @@ from tenderhouse.analytics.measures import (
     of_agencies,
     positive_facts,
     require_between,
+    top_with_supplier_name,
     with_agency,
-    with_supplier_name,
     with_type_name,
 )
 from tenderhouse.functions.text import contains_term
@@ -37,7 +37,7 @@ def _largest(facts: DataFrame, star: Star, n: int) -> DataFrame:
 
 def _largest_of_agencies(star: Star, term: str, n: int) -> DataFrame:
     facts = of_agencies(positive_facts(star), star, _matching("nome_orgao", term))
-    named = with_supplier_name(_largest(facts, star, n), star)
+    named = top_with_supplier_name(_largest(facts, star, n), star)
     return named.withColumnRenamed("nome_contratada", "fornecedor").orderBy("ranking")
 
 

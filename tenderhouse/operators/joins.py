@@ -47,6 +47,17 @@ def lookup(
     return rows.join(F.broadcast(table), list(on), how)
 
 
+def lookup_for_few(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left join ``rows`` that a limit has bounded to a ``table`` with one row per key.
+
+    A large table is scanned for their keys and never shuffled.
+    """
+    if not is_small(table):
+        rows = materialize(rows)
+        table = table.join(F.broadcast(rows), list(on), "left_semi")
+    return rows.join(F.broadcast(table), list(on), "left")
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The hot keys and the number of ``_salts`` that each needs.
 

@@ -1,6 +1,7 @@
 """How large a table is, and into how many pieces to cut work."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Hot groups are cut into pieces of a quarter of a shuffle partition, but never into crumbs.
 PIECES_PER_PARTITION = 4
@@ -22,13 +23,16 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread a small input before costly work on it; leave a large one where it is.
+    """Before costly work, spread an input that would leave most cores idle.
 
-    A Parquet row group is read by one task, and compressed it can hide a gigabyte of JSON.
+    A Parquet row group is read by one task, and compressed it can hide a gigabyte of JSON. Large
+    inputs are never touched; for the others, the tasks that get rows are counted first.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    has_idle_cores = estimated_bytes(rows) < cores * ROW_GROUP_BYTES / 2
-    return rows.repartition(cores, key) if has_idle_cores else rows
+    if estimated_bytes(rows) >= cores * ROW_GROUP_BYTES:
+        return rows
+    busy_tasks = len(rows.select(F.spark_partition_id()).distinct().take(cores))
+    return rows.repartition(cores, key) if busy_tasks <= cores / 2 else rows
 
 
 def piece_size(spark: SparkSession, rows: int) -> int:

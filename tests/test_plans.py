@@ -3,13 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tenderhouse.catalog import QUERIES
+from tenderhouse.operators.joins import lookup_for_few
 from tenderhouse.plans.cleaning import clean
 from tenderhouse.runtime.sizing import on_all_cores
 from tenderhouse.sources.pages import page_records
 from tenderhouse.sources.tables import read_table
-from tests.builders import NOW, frame_of
+from tests.builders import NOW, frame_of, tuples
 
 READ_ONLY = [
     name
@@ -46,9 +48,17 @@ def test_cleaning_parses_once_and_drops_copies_before_shuffling_records(spark, s
     assert steps == ["Exchange", "WindowGroupLimit", "Exchange", "WindowGroupLimit"]
 
 
-def test_only_a_small_input_is_spread_before_parsing(spark):
-    assert "Exchange" in plan_of(on_all_cores(spark.range(1000), "id"))
-    assert "Exchange" not in plan_of(on_all_cores(spark.range(10**12), "id"))
+def test_only_a_small_input_in_few_tasks_is_spread_before_parsing(spark):
+    assert "Exchange" in plan_of(on_all_cores(spark.range(0, 1000, 1, 1), "id"))
+    assert "Exchange" not in plan_of(on_all_cores(spark.range(1000), "id"))
+    assert "Exchange" not in plan_of(on_all_cores(spark.range(0, 10**12, 1, 1), "id"))
+
+
+def test_a_large_table_is_not_shuffled_for_a_few_rows(spark):
+    table = spark.range(5_000_000).withColumn("twice", F.col("id") * 2)
+    joined = lookup_for_few(frame_of(spark, id=[7, 7, -1, None]), table, ["id"])
+    assert "hashpartitioning" not in plan_of(joined)
+    assert tuples(joined) == [(None, None), (-1, None), (7, 14), (7, 14)]
 
 
 def test_a_month_filter_prunes_the_folders_of_a_store(spark, store):

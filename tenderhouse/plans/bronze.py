@@ -117,7 +117,7 @@ def ingest(
     api: PagedApi,
     months: DataFrame,
     now: datetime,
-    months_per_commit: int | None = None,
+    months_per_commit: int = 0,
     compare_records: bool = False,
 ) -> DataFrame:
     """Download those of ``months`` (``fonte``, ``ano_mes``) that need it.

@@ -58,12 +58,13 @@ def bronze_ingest(
     output: str | None = None,
     now: datetime = AS_OF,
     api: PagedApi | None = None,
+    months_per_commit: int = 0,
 ) -> DataFrame:
     """Download the pending months of the request log, replaying it unless ``api`` is given."""
     store = output_store(spark, output)
     bronze.adopt_manifests(store, table_path(data_dir, bronze.MANIFEST_TABLE))
     recorded = _recorded_api(spark, data_dir)
-    return bronze.ingest(store, api or recorded, recorded.months(), now)
+    return bronze.ingest(store, api or recorded, recorded.months(), now, months_per_commit)
 
 
 def silver_build(
@@ -135,8 +136,9 @@ def dim_calendar_extend(spark: SparkSession, data_dir: str, output: str | None =
     """The initial calendar, extended by every other credible date in silver."""
     store = output_store(spark, output)
     used = calendar.days_used_by(facts.fact_values(_silver(spark, data_dir)))
+    missing = calendar.missing_days(store, calendar.days_of_years(spark).union(used))
     with store.update() as update:
-        calendar.add_missing_days(update, calendar.days_of_years(spark).union(used))
+        update.append(calendar.CALENDAR_TABLE, missing)
     return store.read(calendar.CALENDAR_TABLE)
 
 

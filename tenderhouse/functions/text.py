@@ -67,7 +67,8 @@ def text_or_null(text: Column | str, width: int | None = None) -> Column:
     """Stripped text cut to ``width`` characters, or null if it only says "missing"."""
     text = _column(text)
     is_fine = _is_tidy(text) & (F.octet_length(text) > max(map(len, MISSING_WORDS)))
-    cleaned = F.when(~_trim(text).isin(*MISSING_WORDS), _trim(text))
+    trimmed = _trim(text)
+    cleaned = F.when(~trimmed.isin(*MISSING_WORDS), trimmed)
     if width is not None:
         is_fine &= F.octet_length(text) <= width
         cleaned = F.substring(cleaned, 1, width)

@@ -7,8 +7,6 @@ them. Both passes aggregate before they shuffle, and no task ever sees a whole g
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,18 +27,21 @@ def _bucket(value: Column) -> Column:
     return F.floor(F.signum(number) * F.log1p(F.abs(number)) * BUCKETS_PER_LOG_UNIT)
 
 
-def _position(probability: float, n: Column) -> Column:
-    return (n - 1) * F.lit(float(probability))
-
-
-def _holds(rank: Column) -> Column:
-    """Whether the run of ``_count`` values that follows ``_before`` others includes ``rank``."""
-    return (F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_count"))
+def _ranks(by: Sequence[str], order: str, offset: Column | int = 0) -> dict[str, Column]:
+    """For rows that each stand for ``_count`` values: their first and last rank, from 0."""
+    so_far = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum("_count").over(so_far) + offset
+    return {"_first": end - F.col("_count"), "_last": end - 1}
 
 
-def _count_before(by: Sequence[str], order: str) -> Column:
-    so_far = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum("_count").over(so_far) - F.col("_count")
+def _neighbours(value: Column, probability: float) -> tuple[Column, Column, Column]:
+    """Aggregates for the values below and above a quantile, and the weight of the upper one."""
+    position = (F.col("n") - 1) * float(probability)
+    return (
+        F.max(F.when(F.col("_first") <= position, value)),
+        F.min(F.when(F.col("_last") >= position, value)),
+        F.max(position % 1),
+    )
 
 
 def _wanted_buckets(
@@ -51,7 +52,10 @@ def _wanted_buckets(
     n = F.col("n")
     mean = F.col("total").cast("double") / n
     squares = F.col("_count") * (F.col("_variance") + (F.col("_mean") - mean) ** 2)
-    ranks = [edge(_position(p, n)) for p in probabilities for edge in (F.floor, F.ceil)]
+    positions = F.transform(F.lit([float(p) for p in probabilities]), lambda p: (n - 1) * p)
+    is_wanted = F.exists(
+        positions, lambda at: (F.col("_first") - 1 < at) & (at < F.col("_last") + 1)
+    )
     return (
         values.groupBy(*by, "_bucket")
         .agg(
@@ -64,7 +68,7 @@ def _wanted_buckets(
         )
         .withColumns(
             {
-                "_before": _count_before(by, "_bucket"),
+                **_ranks(by, "_bucket"),
                 "n": F.sum("_count").over(group),
                 "total": F.sum("_sum").over(group),
                 "minimum": F.min("_min").over(group),
@@ -72,8 +76,8 @@ def _wanted_buckets(
             }
         )
         .withColumn("_squares", F.sum(squares).over(group))
-        .where(reduce(or_, map(_holds, ranks)))
-        .select(*by, "_bucket", "_before", "n", "total", "minimum", "maximum", "_squares")
+        .where(is_wanted)
+        .select(*by, "_bucket", "_first", "n", "total", "minimum", "maximum", "_squares")
     )
 
 
@@ -107,15 +111,11 @@ def summarize(
         counted = near.groupBy(*bucket, "_value").agg(count, *carried)
     else:
         counted = join_groups(values.groupBy(*bucket, "_value").agg(count), wanted, bucket)
-    ranked = counted.withColumn("_before", F.col("_before") + _count_before(bucket, "_value"))
+    ranked = counted.withColumns(_ranks(bucket, "_value", offset=F.col("_first")))
 
     def neighbours(probability: float) -> Column:
-        position = _position(probability, F.col("n"))
-        return F.struct(
-            F.max(F.when(_holds(F.floor(position)), F.col("_value"))).alias("low"),
-            F.max(F.when(_holds(F.ceil(position)), F.col("_value"))).alias("high"),
-            F.max(position - F.floor(position)).alias("weight"),
-        )
+        low, high, weight = _neighbours(F.col("_value"), probability)
+        return F.struct(low.alias("low"), high.alias("high"), weight.alias("weight"))
 
     squares = F.when(F.col("minimum") < F.col("maximum"), F.col("_squares")).otherwise(0.0)
     return ranked.groupBy(*by).agg(
@@ -174,15 +174,11 @@ def with_histogram_quantiles(
     group = Window.partitionBy(*by)
 
     def quantile(probability: float) -> Column:
-        position = _position(probability, F.col("_n"))
-        low, high = (
-            F.max(F.when(_holds(edge(position)), F.col(value))).over(group)
-            for edge in (F.floor, F.ceil)
-        )
-        return low + (high - low) * (position - F.floor(position))
+        low, high, weight = (part.over(group) for part in _neighbours(F.col(value), probability))
+        return low + (high - low) * weight
 
     return (
         histogram.withColumn("_count", F.col(count))
-        .withColumns({"_before": _count_before(by, value), "_n": F.sum("_count").over(group)})
+        .withColumns({**_ranks(by, value), "n": F.sum("_count").over(group)})
         .select(*histogram.columns, *[quantile(p).alias(name) for name, p in quantiles.items()])
     )

@@ -41,6 +41,9 @@ STREAMS = {
 # Options of the ready-made queries that follow --now.
 CLOCK_OPTIONS = ("today", "now", "run_time", "load_time")
 
+# Their parameters that are not given as NAME=VALUE.
+NO_OPTIONS = ("spark", "data_dir", "api", "database", "rules")
+
 LOCATIONS = {
     "bronze": "the bronze store",
     "pages": "a bronze store, a folder of month folders, or a Parquet table of pages",
@@ -175,8 +178,8 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _options(query: Callable) -> dict[str, object]:
-    parameters = list(inspect.signature(query).parameters.values())[2:]
-    return {parameter.name: parameter.default for parameter in parameters}
+    parameters = inspect.signature(query).parameters
+    return {name: parameters[name].default for name in parameters if name not in NO_OPTIONS}
 
 
 def _like(default: object, text: str) -> object:

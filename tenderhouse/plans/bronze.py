@@ -19,6 +19,7 @@ from pyspark.sql.types import StructField, StructType
 from tenderhouse.functions.dates import months_ago
 from tenderhouse.functions.numbers import or_zero
 from tenderhouse.operators.months import month_sizes
+from tenderhouse.runtime.filesystem import Folder
 from tenderhouse.runtime.frames import union
 from tenderhouse.runtime.scratch import materialize
 from tenderhouse.schemas import MANIFESTS, TEXT
@@ -194,6 +195,7 @@ def open_pages(spark: SparkSession, location: str) -> DataFrame:
     store = TableStore(spark, location)
     if MANIFEST_TABLE in store.tables:
         return landed_pages(store)
-    if month_folders(spark, location):
+    months = month_folders(spark, location)
+    if months and not Folder(spark, f"{location}/{months[0]}").last("*.parquet"):
         return read_page_files(spark, location)
     return open_table(spark, location, "paginas_brutas")

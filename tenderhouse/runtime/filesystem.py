@@ -24,6 +24,11 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self.file_system.listStatus(self.path)]
 
+    def last(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern. The others never leave the JVM."""
+        matches = self.file_system.globStatus(self._hadoop_path(self.path, pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         stream = self.file_system.open(self._hadoop_path(self.path, name))
         try:

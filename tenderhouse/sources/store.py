@@ -70,8 +70,8 @@ class TableStore:
         self.spark = spark
         self.uri = Folder(spark, location).uri
         self._log = Folder(spark, f"{self.uri}/{SNAPSHOTS}")
-        latest = max((name for name in self._log.names() if name.endswith(".json")), default="")
-        self._number = int(latest.removesuffix(".json") or 0)
+        latest = self._log.last("*.json")
+        self._number = int(latest.removesuffix(".json")) if latest else 0
         self._snapshot = Snapshot.parse(self._log.read_text(latest)) if latest else Snapshot()
 
     @property

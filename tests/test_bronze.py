@@ -11,10 +11,11 @@ from tenderhouse.operators.months import month_sizes
 from tenderhouse.plans import bronze
 from tenderhouse.sources import http_api
 from tenderhouse.sources.http_api import HttpApi
+from tenderhouse.sources.page_files import write_page_files
 from tenderhouse.sources.paged_api import RecordedApi
 from tenderhouse.sources.queries import source_paged_api
 from tenderhouse.sources.store import TableStore
-from tests.builders import NOW, frame, frame_of, record, tuples, write_tables
+from tests.builders import NOW, frame, frame_of, page, record, tuples, write_tables
 
 
 def answers(month: str, *pages: list | None) -> list[dict]:
@@ -113,6 +114,19 @@ def test_no_manifest_is_written_if_landing_fails(store):
     assert TableStore(store.spark, store.uri).tables == []
 
 
+def test_pages_are_found_in_every_layout(spark, tmp_path):
+    rows = [page(1, record("a")), page(2, record("b"), month="202402")]
+    pages, columns = frame(spark, "paginas_brutas", rows), ["pagina", "ano_mes", "conteudo"]
+    write_tables(tmp_path / "data", {"paginas_brutas": rows})
+    pages.write.partitionBy("ano_mes").parquet(str(tmp_path / "by_month"))
+    # Twice, as a retried task would.
+    for _ in range(2):
+        write_page_files(pages, str(tmp_path / "files"))
+    for layout in ("data", "data/paginas_brutas.parquet", "by_month", "files"):
+        found = bronze.open_pages(spark, str(tmp_path / layout))
+        assert tuples(found, *columns) == tuples(pages, *columns)
+
+
 def test_failed_months_are_reported_and_give_no_records(spark, tmp_path):
     log = answers("202101", [record("a")], None) + answers("202102", [record("b")])
     data_dir = write_tables(tmp_path / "data", {"api_respostas": log})

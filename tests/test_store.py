@@ -63,6 +63,13 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, store):
     assert len(store.unused_folders()) == 1
 
 
+def test_a_store_opens_at_the_latest_of_many_snapshots(store):
+    for number in range(25):
+        with store.update() as update:
+            update.note("number", number)
+        assert reopened(store).note("number") == number
+
+
 def test_the_second_of_two_writers_is_refused(spark, store):
     rival = reopened(store)
     store.publish({"t": spark.range(1)})

@@ -12,7 +12,8 @@ from tenderhouse.analytics.measures import (
     with_type_name,
 )
 from tenderhouse.functions.dates import month_number, month_start
-from tenderhouse.functions.numbers import money_sum
+from tenderhouse.functions.numbers import money_sum, or_zero
+from tenderhouse.runtime.frames import union
 from tenderhouse.sources.star import Star
 from tenderhouse.sources.store import TableStore
 
@@ -23,6 +24,14 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 10_000
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
+# The subtotals of the dashboard and what each groups by.
+LEVELS = {
+    "ano_modalidade": ["ano", "id_modalidade"],
+    "ano": ["ano"],
+    "modalidade": ["id_modalidade"],
+    "total": [],
+}
+
 MONTHLY_SUMMARIES = "agency_month_summaries"
 COVERED_FACTS = "covered_facts"
 
@@ -39,20 +48,21 @@ def approx_named_metrics(star: Star) -> DataFrame:
         _sketch("cnpj_contratada").alias("suppliers"),
         _sketch("orgao_entidade_id").alias("agencies"),
     )
-    level = F.get(
-        F.lit(["ano_modalidade", "ano", "modalidade", "total"]), F.grouping_id().cast("int")
-    )
-    measures = {
-        "total_contratos": F.sum("n"),
-        "valor_global_sum": money_sum("total"),
-        "fornecedores_distintos": F.hll_sketch_estimate(F.hll_union_agg("suppliers")),
-        "orgaos_distintos": F.hll_sketch_estimate(F.hll_union_agg("agencies")),
-    }
-    return (
-        cells.cube("ano", "id_modalidade")
-        .agg(level.alias("level"), *[value.alias(name) for name, value in measures.items()])
-        .select("level", "ano", "id_modalidade", *measures)
+
+    def estimate(sketches: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_union_agg(sketches))
+
+    levels = union(
+        cells.groupBy(*by).agg(
+            F.lit(level).alias("level"),
+            or_zero(F.sum("n")).alias("total_contratos"),
+            money_sum("total").alias("valor_global_sum"),
+            estimate("suppliers").alias("fornecedores_distintos"),
+            estimate("agencies").alias("orgaos_distintos"),
+        )
+        for level, by in LEVELS.items()
     )
+    return levels.select("level", *levels.drop("level").columns)
 
 
 def approx_amount_quantiles(star: Star) -> DataFrame:

@@ -109,7 +109,7 @@ def test_named_metrics_for_other_groupings_and_filters(spark, awkward_dir, by, w
     assert_same_rows(found.collect(), expected.fetchall())
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
@@ -151,7 +151,7 @@ def test_estimated_quantiles(spark, data_dir):
 
 def test_rolling_suppliers_from_summaries_built_in_steps(spark, data_dir, store):
     facts = Star.from_folder(spark, data_dir).facts
-    middle = facts.approxQuantile("id_contrato", [0.5], 0.01)[0]
+    middle = facts.agg(F.avg("id_contrato")).first()[0]
     older = Star.from_frames({"fato_contratos": facts.where(F.col("id_contrato") <= middle)})
     approximate.update_monthly_summaries(store, older)
     queries.approx_rolling_suppliers(spark, data_dir, store.uri)

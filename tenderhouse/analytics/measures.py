@@ -70,6 +70,7 @@ def rolled_up_totals() -> list[Column]:
 
 
 def distinct_parties() -> list[Column]:
+    """Aggregates over facts: the exact numbers of suppliers and of agencies."""
     return [
         F.count_distinct("cnpj_contratada").alias("fornecedores_distintos"),
         F.count_distinct("orgao_entidade_id").alias("orgaos_distintos"),

@@ -88,6 +88,7 @@ def type_year_pivot(star: Star) -> DataFrame:
 
 
 def top_agency_names(star: Star, n: int = 10) -> DataFrame:
+    """The agency names with the greatest value. Labels are shortened only after grouping."""
     by_agency = positive_facts(star).groupBy("orgao_entidade_id").agg(*totals())
     names = (
         with_agency(by_agency, star)
@@ -124,6 +125,7 @@ def seasonality_all(star: Star) -> DataFrame:
 
 
 def box_by_type(star: Star) -> DataFrame:
+    """Quartiles, whiskers and outliers per type, for the amounts within the displayed range."""
     typed = with_type_name(star.facts.where(_in_box_range()), star, UNKNOWN)
     return box_statistics(typed, "valor_global", ["modalidade"]).drop("raw_median")
 

@@ -39,6 +39,7 @@ def log_box_by_year(base: DataFrame) -> DataFrame:
 
 
 def log_histogram(base: DataFrame, bins: int = 80) -> DataFrame:
+    """Contracts per bin of the amounts' logarithms, which tames their very long tail."""
     histogram = equal_width_histogram(base, F.log10("valor_global"), bins)
     return histogram.toDF("bin", "log_from", "log_to", "n_contratos")
 
@@ -62,6 +63,7 @@ def top_suppliers_dual(base: DataFrame, n: int = 20) -> DataFrame:
 
 
 def monthly_series(base: DataFrame) -> DataFrame:
+    """Value and number of contracts per signing month; months without any are left out."""
     months = base.groupBy(month_start("data_assinatura").alias("mes_ano"))
     return months.agg(*_totals(F.col("valor_global"))).orderBy("mes_ano")
 

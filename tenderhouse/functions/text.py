@@ -42,6 +42,7 @@ def _trim(text: Column) -> Column:
 
 
 def strip(text: Column | str) -> Column:
+    """The text without outer Unicode white space."""
     text = _column(text)
     return F.when(_is_tidy(text), text).otherwise(_trim(text))
 

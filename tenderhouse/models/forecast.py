@@ -110,13 +110,12 @@ def _agency_shares(history: DataFrame, market: Market) -> DataFrame:
 
     drift = F.sum(value * (month - float(centre))) / total / max(float(spread), 1.0)
     size = float(market.routine.sum() / market.contracts.sum())
+    residual = F.sum("routine") - size * F.sum("n")
     agencies, prior_contracts = weigh_groups(
         history.groupBy("orgao_entidade_id").agg(
             F.sum("n").alias("n"),
-            (F.sum("routine") - size * F.sum("n")).alias("residual"),
-            (
-                F.sum("squares") - 2 * size * F.sum("routine") + size**2 * F.sum("n")
-            ).alias("squares"),
+            residual.alias("residual"),
+            (F.sum("squares") - 2 * size * residual - size**2 * F.sum("n")).alias("squares"),
             (recent / float(market.recency @ market.contracts)).alias("frequency"),
             (drift * recent / (recent + TREND_CREDIBILITY)).alias("drift"),
             F.lit(float(market.months[-1] - centre)).alias("age"),

@@ -45,6 +45,7 @@ class Suite:
 
 
 def core_rules(cnpj_share: float, max_amount: float, amount_share: float) -> tuple[Rule, ...]:
+    """The five rules that the tolerant and the recent suite apply with different limits."""
     return (
         not_null("id", name="id_not_null"),
         matches("orgao_entidade.cnpj", CNPJ, cnpj_share, name="cnpj_format"),

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -16,7 +16,6 @@ PAGE_SIZED_BATCHES = {"spark.sql.parquet.columnarReaderBatchSize": "256"}
 DEFAULTS = {
     **PAGE_SIZED_BATCHES,
     "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     # Adaptive execution sizes the output files and splits oversized months and join partitions.
     "spark.sql.adaptive.enabled": "true",
@@ -34,15 +33,21 @@ DEFAULTS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("tenderhouse")
+    """Start or join a session. What ``spark-submit`` or the cluster sets outranks the defaults."""
+    chosen = {"spark.app.name": "tenderhouse", "spark.ui.showConsoleProgress": "false"}
+    chosen.update(settings or {})
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+        chosen["spark.master"] = master
+    # The submitted settings are visible only once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(chosen.items())))
+    submitted = SparkConf()
+    defaults = {key: value for key, value in DEFAULTS.items() if not submitted.contains(key)}
+    return SparkSession.builder.config(map={**defaults, **chosen}).getOrCreate()
 
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` inside the block and leave the session as it was."""
     before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)

@@ -119,6 +119,7 @@ def read_page_folders(folders: DataFrame, location: str) -> DataFrame:
 
 
 def month_folders(spark: SparkSession, location: str) -> list[str]:
+    """The names of the month folders directly inside ``location``."""
     names = Folder(spark, location).names()
     return [name for name in names if re.match(f"{MONTH_FOLDER}|{OLD_MONTH_FOLDER}", f"{name}/")]
 

@@ -28,6 +28,8 @@ ENVELOPE = columns(data=TEXT, totalPaginas=TEXT, totalRegistros=TEXT)
 
 
 class PagedApi(Protocol):
+    """Where answers come from: a live service or a log of earlier requests."""
+
     def fetch(self, ranges: DataFrame) -> DataFrame:
         """Request pages ``first_page`` to ``last_page`` of each ``fonte`` and ``ano_mes``.
 

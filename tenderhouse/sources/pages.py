@@ -77,6 +77,7 @@ def records_of(exploded: DataFrame) -> DataFrame:
 
 
 def skipped_pages_of(exploded: DataFrame) -> DataFrame:
+    """The pages of :func:`explode_pages` that were unusable, as opposed to merely empty."""
     unusable = F.col("state").isin(NOT_RECORDS, UNREADABLE)
     return exploded.where(unusable).select("ano_mes", "pagina", "state")
 

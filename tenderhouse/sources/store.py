@@ -53,6 +53,8 @@ class Listing:
 
 @dataclass
 class Snapshot:
+    """Everything that a store holds at one moment."""
+
     tables: dict[str, Listing] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tenderhouse.operators.joins import lookup
 from tenderhouse.runtime.scratch import materialize
+from tenderhouse.runtime.session import share_package
 
 
 def link_by_shared_key(members: DataFrame) -> DataFrame:
@@ -35,40 +36,55 @@ def link_by_shared_key(members: DataFrame) -> DataFrame:
     return lookup(members, hubs, ["key"], "inner").select("node", "other")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> DataFrame:
     """Map each ``node`` of the ``(node, other)`` edges to its ``component``, the least node in it.
 
-    The least nodes themselves, like nodes without edges, get no row.
+    The least nodes themselves, like nodes without edges, get no row. A task holds about
+    ``chunk_edges`` edges in memory at a time.
     """
-    edges = _collapse_in_tasks(
-        edges.where(F.col("node") != F.col("other")).select(
-            F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
-        )
+    edges = edges.where(F.col("node") != F.col("other")).select(
+        F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
     )
+    edges = _collapse_in_tasks(edges, chunk_edges)
     while not _all_stars(edges):
-        edges = _collapse_in_tasks(_small_star(materialize(_large_star(edges))))
+        edges = _collapse_in_tasks(_small_star(materialize(_large_star(edges))), chunk_edges)
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
-def _collapse_in_tasks(edges: DataFrame) -> DataFrame:
-    """Replace the edges of each shuffle partition by stars that connect the same nodes."""
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Union-find inside a task: each position's least connected one, after adding some edges."""
+    while (apart := root[left] != root[right]).any():
+        left, right, root = root[left[apart]], root[right[apart]], root.copy()
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
+def _stars(edges: list[pa.RecordBatch]) -> pa.RecordBatch:
+    ends = pa.Table.from_batches(edges).columns
+    nodes = pc.unique(pa.chunked_array(ends[0].chunks + ends[1].chunks)).sort()
+    high, low = (pc.index_in(end, nodes).to_numpy() for end in ends)
+    root = merge_roots(np.arange(len(nodes)), high, low)
+    leaves = np.flatnonzero(root != np.arange(len(nodes)))
+    return pa.record_batch({"high": nodes.take(leaves), "low": nodes.take(root[leaves])})
 
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (partition := list(batches)):
-            return
-        ends = pa.Table.from_batches(partition).columns
-        nodes = pc.unique(pa.chunked_array(ends[0].chunks + ends[1].chunks)).sort()
-        high, low = (pc.index_in(end, nodes).to_numpy() for end in ends)
-        root = np.arange(len(nodes))
-        while (root[high] != root[low]).any():
-            np.minimum.at(
-                root, np.maximum(root[high], root[low]), np.minimum(root[high], root[low])
-            )
-            while (root != root[root]).any():
-                root = root[root]
-        leaves = np.flatnonzero(root != np.arange(len(nodes)))
-        yield pa.record_batch({"high": nodes.take(leaves), "low": nodes.take(root[leaves])})
 
+def _collapse_in_tasks(edges: DataFrame, chunk_edges: int) -> DataFrame:
+    """Replace each chunk of a shuffle partition's edges by stars that connect the same nodes."""
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = []
+        for batch in batches:
+            for start in range(0, len(batch), chunk_edges):
+                chunk.append(batch.slice(start, chunk_edges))
+                if sum(map(len, chunk)) >= chunk_edges:
+                    yield _stars(chunk)
+                    chunk = []
+        if chunk:
+            yield _stars(chunk)
+
+    share_package(edges.sparkSession)
     # Partitions are keyed by the whole edge, so a hot node does not make one of them large.
     return materialize(edges.distinct().mapInArrow(collapse, edges.schema))
 

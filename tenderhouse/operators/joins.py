@@ -34,6 +34,7 @@ def lookup(
     how: str = "left",
     row_key: str | None = None,
     allowance: int = TINY_BYTES,
+    size: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` without hot keys: broadcast if small, otherwise salted.
 
@@ -43,7 +44,7 @@ def lookup(
     if not is_small(table, allowance):
         table = materialize(table)
         if not is_small(table, allowance):
-            return salted_join(rows, table, on, how, row_key)
+            return salted_join(rows, table, on, how, row_key, size)
     return rows.join(F.broadcast(table), list(on), how)
 
 
@@ -58,28 +59,34 @@ def lookup_for_few(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> Data
     return rows.join(F.broadcast(table), list(on), "left")
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+def _hot_keys(counts: DataFrame, on: Sequence[str], size: str) -> DataFrame:
     """The hot keys and the number of ``_salts`` that each needs.
 
     Each holds more than one of ``pieces`` equal shares of the rows, so there are fewer than that.
     """
-    pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
-    share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
+    pieces = PIECES_PER_PARTITION * shuffle_partitions(counts.sparkSession)
+    share = F.col(size) / counts.agg(F.sum(size)).scalar()
     return counts.select(*on, F.ceil(share * pieces).alias("_salts")).where(F.col("_salts") > 1)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, row_key: str | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str,
+    row_key: str | None = None,
+    size: str | None = None,
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows`` over as many tasks as it needs.
 
     Only the table rows of hot keys are repeated. Null keys match nothing, but an outer join
     still has to move them, so they are spread as well. The salt is a hash, never a random
     number, so a retried task sends each row where it went before. Naming a ``row_key`` that
-    tells rows apart saves reading all columns for it.
+    tells rows apart saves reading all columns for it. If the table already tells how many rows
+    each key has, naming that column as ``size`` saves counting them.
     """
-    hot = F.broadcast(materialize(_hot_keys(rows, on)))
+    counts = table if size else rows.groupBy(*on).agg(F.count("*").alias("_rows"))
+    hot = F.broadcast(materialize(_hot_keys(counts, on, size or "_rows")))
     salts = F.coalesce("_salts", F.lit(1))
     salt = F.pmod(F.xxhash64(row_key or "*", F.spark_partition_id()), salts)
     spread = join_groups(rows, hot, on, "left").withColumn("_salt", salt)

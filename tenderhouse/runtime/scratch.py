@@ -5,8 +5,9 @@ never loses them. Each gets a new folder there, and only those folders are ever
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from uuid import uuid4
 
@@ -15,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from tenderhouse.runtime.filesystem import Folder
 from tenderhouse.runtime.session import run_together, write_defaults
 
+_scope: ContextVar[list[Folder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def _new_folder(spark: SparkSession, label: str) -> Folder:
     context = spark.sparkContext
@@ -34,13 +37,35 @@ def _write_and_read(spark: SparkSession, rows: DataFrame, uri: str) -> DataFrame
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that every executor can reach. It goes when the application ends."""
+    """A new, empty folder that every executor can reach.
+
+    It goes when the enclosing :func:`scratch_scope` ends, or else when the application does.
+    """
     folder = _new_folder(spark, label)
     folder.file_system.mkdirs(folder.path)
-    folder.file_system.deleteOnExit(folder.path)
+    if (made := _scope.get()) is None:
+        folder.file_system.deleteOnExit(folder.path)
+    else:
+        made.append(folder)
     return folder.uri
 
 
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the scratch tables made inside the block when it ends.
+
+    Gives a function that materializes a result outside the scope, so that it outlives the block.
+    """
+    outside, made = copy_context(), []
+    token = _scope.set(made)
+    try:
+        yield partial(outside.run, materialize)
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.file_system.delete(folder.path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table.
 

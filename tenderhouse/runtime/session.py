@@ -1,8 +1,11 @@
 """A Spark session with the settings that suit these jobs."""
 
+import os
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import copy_context
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
@@ -45,6 +48,15 @@ def build_session(
     return SparkSession.builder.config(map={**defaults, **chosen}).getOrCreate()
 
 
+def share_package(spark: SparkSession) -> None:
+    """On one machine, let Python tasks import this package even if it is not installed."""
+    context = spark.sparkContext
+    paths = context.environment.get("PYTHONPATH", "").split(os.pathsep)
+    home = str(Path(__file__).resolve().parents[2])
+    if context.master.startswith("local") and home not in paths:
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, home]))
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block and leave the session as it was."""
@@ -77,7 +89,13 @@ def write_defaults(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions at once, so that none idles the cluster while it ends."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    """Submit independent Spark actions at once, so that none idles the cluster while it ends.
+
+    The write settings are applied around all of them, so no action changes them under another.
+    """
+    with write_defaults(spark), ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]

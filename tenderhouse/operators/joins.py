@@ -11,6 +11,9 @@ from tenderhouse.runtime.sizing import PIECES_PER_PARTITION, estimated_bytes, sh
 # Even a session that turned automatic broadcasts off is better served by one up to this size.
 TINY_BYTES = 256 * 1024
 
+# A Bloom filter is broadcast as at most this many 64-bit words.
+BLOOM_WORDS = 1 << 20
+
 
 def is_small(rows: DataFrame, allowance: int = TINY_BYTES) -> bool:
     """Whether ``rows`` fit within the session's broadcast threshold or ``allowance`` bytes."""
@@ -59,6 +62,24 @@ def lookup_for_few(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> Data
     return rows.join(F.broadcast(table), list(on), "left")
 
 
+def likely_matches(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Before a shuffle join, drop most ``rows`` whose ``key`` the table lacks, and no others.
+
+    The test is a Bloom filter of fixed size. It lets more and more rows through once the table
+    has over some ten million keys.
+    """
+    digest = F.xxhash64(key)
+    word = F.pmod(digest, F.lit(BLOOM_WORDS))
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(digest, shift).cast("int"))
+        for shift in (40, 46, 52)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def _hot_keys(counts: DataFrame, on: Sequence[str], size: str) -> DataFrame:
     """The hot keys and the number of ``_salts`` that each needs.
 

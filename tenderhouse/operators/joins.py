@@ -62,11 +62,11 @@ def lookup_for_few(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> Data
     return rows.join(F.broadcast(table), list(on), "left")
 
 
-def likely_matches(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def likely_matches(rows: DataFrame, table: DataFrame, key: str, how: str = "semi") -> DataFrame:
     """Before a shuffle join, drop most ``rows`` whose ``key`` the table lacks, and no others.
 
     The test is a Bloom filter of fixed size. It lets more and more rows through once the table
-    has over some ten million keys.
+    has over some ten million keys. With ``how="anti"`` it gives the dropped rows instead.
     """
     digest = F.xxhash64(key)
     word = F.pmod(digest, F.lit(BLOOM_WORDS))
@@ -76,8 +76,8 @@ def likely_matches(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     )
     bits = first.bitwiseOR(second).bitwiseOR(third)
     words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    passes = (word == words["_word"]) & (bits.bitwiseAND(words["_bits"]) == bits)
+    return rows.join(F.broadcast(words), passes, how)
 
 
 def _hot_keys(counts: DataFrame, on: Sequence[str], size: str) -> DataFrame:

@@ -156,6 +156,8 @@ TABLES = {
     "paginas_brutas": PAGES,
     "contratos_brutos": RECORD_FEED,
     "contratos_silver": StructType([*columns(ordem=LONG), *SILVER]),
+    "silver_revisto": StructType([*columns(ordem=LONG), *SILVER]),
+    "fornecedores_digitados": columns(ordem=LONG, ni_fornecedor=TEXT, nome_contratada=TEXT),
     **STAR,
 }
 

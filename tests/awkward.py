@@ -9,8 +9,9 @@ import math
 from datetime import date, datetime, timedelta
 from random import Random
 
-from tenderhouse.schemas import AMOUNT_COLUMNS, DATE_COLUMNS, RECORD
+from tenderhouse.schemas import AMOUNT_COLUMNS, DATE_COLUMNS, RECORD, TABLES
 
+TYPED = "fornecedores_digitados"
 MONTHS = [*"202101 202212 202301 202506 202508 202509 202601 202603".split(), "2024/1", ""]
 MISSING = [None, "", " ", "\N{NO-BREAK SPACE}\t", "None", " nan ", "NaN"]
 IDS = [*MISSING, *(f"C-{i}" for i in range(25)), " C-1", "c-1", "x" * 120]
@@ -229,7 +230,7 @@ def _facts(random: Random) -> list[dict]:
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
     agency_names = [NAMES[7], NAMES[7], NAMES[10], random.choice(NAMES), None]
-    return {
+    tables = {
         "api_respostas": _answers(random),
         "manifestos": _manifests(random),
         "paginas_brutas": _pages(random),
@@ -250,3 +251,5 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "dim_situacoes": [{"id_situacao": 1, "nome_situacao": None}],
     }
+    typed = [{name: row[name] for name in TABLES[TYPED].names} for row in _silver(random)]
+    return {**tables, "silver_revisto": _silver(random), TYPED: typed}

@@ -21,6 +21,7 @@ REQUIRED = {
     "paginas_brutas": {"ano_mes": "202401", "gravado_em": NOW},
     "contratos_brutos": {"ano_mes": "202401", "recebido_em": NOW},
     "contratos_silver": {"ano_mes_coleta": "202401", "data_coleta": NOW},
+    "silver_revisto": {"ano_mes_coleta": "202401", "data_coleta": NOW},
     "fato_contratos": {},
 }
 

@@ -18,6 +18,9 @@ class Folder:
     def exists(self) -> bool:
         return self.file_system.exists(self.path)
 
+    def is_file(self) -> bool:
+        return self.exists() and self.file_system.getFileStatus(self.path).isFile()
+
     def names(self) -> list[str]:
         """Names of the entries directly inside; none if the folder is absent."""
         if not self.exists():

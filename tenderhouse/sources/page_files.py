@@ -1,51 +1,24 @@
 """Raw pages as individual files: ``<month folder>/pagina_0001.json``.
 
-Spark's text source cannot choose file names and never reports a file of zero bytes, and it
-lists all files in one process. So tasks list, read and write the files themselves, through
-Arrow's file systems (local, HDFS, S3, GCS and Azure). The task functions are closures that use
-nothing from this package, so the workers need only PyArrow.
+From page 10,000 on, each range of pages has a subfolder, so that many tasks list a large month.
 """
 
 import re
-from collections.abc import Iterator
-from uuid import uuid4
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderhouse.runtime.filesystem import Folder
 from tenderhouse.runtime.frames import text_rows
-from tenderhouse.runtime.scratch import materialize
-from tenderhouse.runtime.session import write_defaults
-from tenderhouse.runtime.sizing import shuffle_partitions
+from tenderhouse.sources.files import file_text, list_files, write_files
 
 PAGE_NAME = r"/pagina_(-?[0-9]+)\.json\z"
+PAGES_PER_FOLDER = 10_000
 
 # A month folder is named ano_mes=202401, or 2024_01 in older landing zones.
 MONTH_FOLDER = r"(?:\A|/)ano_mes=([^/]*)/"
 OLD_MONTH_FOLDER = r"\A([0-9]{4})_([0-9]{2})/"
 
-# A full page is about half a megabyte.
-FILES_PER_BATCH = 64
-
-
-def _open(spark: SparkSession, location: str) -> fs.FileSystem:
-    """A file system in which paths are relative to ``location``."""
-    uri = Folder(spark, location).uri
-    if uri.startswith("file:"):
-        return fs.SubTreeFileSystem(uri.removeprefix("file:"), fs.LocalFileSystem())
-    file_system, path = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-    return fs.SubTreeFileSystem(path, file_system)
-
-
-def _spread(rows: DataFrame, column: str) -> DataFrame:
-    """Rows that only name files are tiny, so Spark would otherwise put them in one task."""
-    spark = rows.sparkSession
-    tasks = min(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, column)
-
 
 def month_folder() -> Column:
     return F.concat(F.lit("ano_mes="), F.url_encode("ano_mes"))
@@ -54,68 +27,29 @@ def month_folder() -> Column:
 def write_page_files(pages: DataFrame, location: str, folder: Column | None = None) -> int:
     """Write each page's ``conteudo`` unchanged, null as an empty file; return how many.
 
-    ``folder`` is each page's folder below ``location``, by default its month. A file gets its
-    name only once it is complete, so a retried task can write it again without harm.
+    ``folder`` is each page's folder below ``location``, by default its month.
     """
-    files = _open(pages.sparkSession, location)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for parent in batch["folder"].unique().to_pylist():
-                files.create_dir(parent)
-            for page in batch.to_pylist():
-                draft = f"{page['folder']}/.{uuid4().hex}.draft"
-                with files.open_output_stream(draft, compression=None) as stream:
-                    stream.write(page["content"] or b"")
-                files.move(draft, f"{page['folder']}/pagina_{page['pagina']:04d}.json")
-            yield pa.record_batch({"written": [batch.num_rows]})
-
-    named = pages.select(
-        (month_folder() if folder is None else folder).alias("folder"),
-        "pagina",
-        F.col("conteudo").cast("binary").alias("content"),
-    )
-    with write_defaults(pages.sparkSession):
-        return named.mapInArrow(write, "written bigint").agg(F.sum("written")).first()[0] or 0
+    first_page = F.col("pagina") - F.col("pagina") % PAGES_PER_FOLDER
+    page_range = F.when(first_page != 0, F.format_string("paginas_%d", first_page))
+    folder = F.concat_ws("/", month_folder() if folder is None else folder, page_range)
+    name = F.format_string("pagina_%04d.json", "pagina")
+    return write_files(pages, location, folder, name, F.col("conteudo"))
 
 
 def read_page_folders(folders: DataFrame, location: str) -> DataFrame:
     """The page files in each ``folder`` below ``location``.
 
     Gives ``path``, ``ano_mes`` and ``pagina``, both taken from the path, and ``conteudo``. A file
-    that is not UTF-8 gets a null ``conteudo`` and so counts as unreadable. Storage errors fail
-    the task instead, and Spark retries it, so that an outage is never taken for a bad page.
+    that is not UTF-8 gets a null ``conteudo`` and so counts as unreadable.
     """
-    files = _open(folders.sparkSession, location)
-
-    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for folder in batch["folder"].to_pylist():
-                entries = files.get_file_info(fs.FileSelector(folder))
-                paths = [entry.path for entry in entries if entry.is_file]
-                yield pa.record_batch({"path": pa.array(paths, pa.string())})
-
-    @F.arrow_udf("binary")
-    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for paths in batches:
-            for start in range(0, len(paths), FILES_PER_BATCH):
-                contents = []
-                for path in paths.slice(start, FILES_PER_BATCH).to_pylist():
-                    with files.open_input_file(path) as stream:
-                        contents.append(stream.read())
-                yield pa.array(contents, pa.binary())
-
-    paths = _spread(folders.select("folder"), "folder").mapInArrow(list_files, "path string")
     uniform = F.regexp_replace("path", OLD_MONTH_FOLDER, "ano_mes=$1$2/")
-    listing = paths.where(F.col("path").rlike(PAGE_NAME)).select(
+    pages = list_files(folders, location).where(F.col("path").rlike(PAGE_NAME))
+    return pages.select(
         "path",
         F.url_decode(F.regexp_extract(uniform, MONTH_FOLDER, 1)).alias("ano_mes"),
         F.regexp_extract("path", PAGE_NAME, 1).try_cast("bigint").alias("pagina"),
+        file_text(folders.sparkSession, location).alias("conteudo"),
     )
-    # The text is a column computed from the listing, so only the files that pass a caller's
-    # filters are opened, and none if the text is not selected.
-    text = F.try_validate_utf8(read_files("path").cast("string"))
-    return _spread(materialize(listing), "path").withColumn("conteudo", text)
 
 
 def month_folders(spark: SparkSession, location: str) -> list[str]:

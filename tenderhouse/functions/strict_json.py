@@ -1,18 +1,22 @@
 """Strict JSON parsing on top of ``from_json``.
 
 On its own, ``from_json`` accepts single quotes and NaN, ignores whatever follows the first
-value, and reads a lone object as an array of one. Here the text is placed inside a frame that
-ends in a marker, and it counts only if the parser finds exactly one value before that marker.
+value, and reads a lone object as an array of one. Here the text is placed inside an array that
+ends in a marker, and it counts only if the parser finds exactly one value before that marker. A
+text that closes the array early cuts the marker off, and knows neither it nor the array's key.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tenderhouse.schemas import TEXT, columns
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-MARKER = "end-of-frame-7f3a9c"
+MARKER = uuid4().hex
+VALUES = f"values_{MARKER}"
 
 
 def is_json(text: Column) -> Column:
@@ -23,22 +27,32 @@ def is_json(text: Column) -> Column:
     return F.slice(values, 2, 2).eqNullSafe(F.array(F.lit(MARKER)))
 
 
+def _marker(data_type: DataType) -> str:
+    """JSON of ``data_type`` with the marker as its first leaf."""
+    if isinstance(data_type, StructType):
+        return f'{{"{data_type[0].name}":{_marker(data_type[0].dataType)}}}'
+    if isinstance(data_type, ArrayType):
+        return f"[{_marker(data_type.elementType)}]"
+    return f'"{MARKER}"'
+
+
 def parse_json(text: Column, data_type: DataType) -> Column:
     """``text`` as ``data_type``; null unless it is one valid JSON value of that outer shape.
 
-    An object member of the wrong type is null and spoils nothing else. Well-formed text is
-    parsed once; only text that the parser complained about is checked a second time.
+    The type is a struct or an array, and its first leaf is text. An object member of the wrong
+    type is null and spoils nothing else. Well-formed text is parsed once; only text that the
+    parser complained about is checked a second time.
     """
     frame = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit(f'],"marker":"{MARKER}"}}')),
-        columns(values=ArrayType(data_type), marker=TEXT, complaint=TEXT),
+        F.concat(F.lit(f'{{"{VALUES}":['), text, F.lit(f",{_marker(data_type)}]}}")),
+        columns(**{VALUES: ArrayType(data_type)}, complaint=TEXT),
         {**STRICT, "columnNameOfCorruptRecord": "complaint"},
     )
 
     def only_value(parsed: Column) -> Column:
-        whole = (parsed["marker"] == MARKER) & (F.size(parsed["values"]) == 1)
+        whole = F.to_json(F.get(parsed[VALUES], 1)) == _marker(data_type)
         valid = parsed["complaint"].isNull() | is_json(text)
-        return F.when(whole & valid, F.get(parsed["values"], 0))
+        return F.when(whole & valid, F.get(parsed[VALUES], 0))
 
     # Binding the frame to a lambda variable keeps Spark from parsing it at each mention.
     return F.get(F.transform(F.array(frame), only_value), 0)

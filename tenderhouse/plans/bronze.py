@@ -10,6 +10,8 @@ replaces a month in one step, and the pages of an interrupted run are never read
 """
 
 from datetime import date, datetime
+from functools import partial
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,10 +20,10 @@ from pyspark.sql.types import StructField, StructType
 
 from tenderhouse.functions.dates import months_ago
 from tenderhouse.functions.numbers import or_zero
-from tenderhouse.operators.months import month_sizes
 from tenderhouse.runtime.filesystem import Folder
 from tenderhouse.runtime.frames import union
-from tenderhouse.runtime.scratch import materialize
+from tenderhouse.runtime.scratch import materialize, materialize_observing, scratch_scope
+from tenderhouse.runtime.session import run_together
 from tenderhouse.schemas import MANIFESTS, TEXT
 from tenderhouse.settings import FIRST_YEAR, LOOK_BACK_MONTHS
 from tenderhouse.sources.page_files import (
@@ -42,6 +44,8 @@ COMPLETE = "ok"
 # Landed pages are numbered fonte × this + page, which orders a month by system and then by page.
 PAGES_PER_SOURCE = 10**9
 
+MONTHS_PER_COMMIT = 12
+
 
 def in_look_back(today: date) -> Column:
     return F.col("ano_mes") >= months_ago(today, LOOK_BACK_MONTHS)
@@ -118,67 +122,80 @@ def ingest(
     api: PagedApi,
     months: DataFrame,
     now: datetime,
-    months_per_commit: int = 0,
+    months_per_commit: int = MONTHS_PER_COMMIT,
     compare_records: bool = False,
+    waves_at_once: int = 1,
 ) -> DataFrame:
     """Download those of ``months`` (``fonte``, ``ano_mes``) that need it.
 
     Returns each month's ``outcome``, ``skipped``, ``failed`` or ``fetched``, and the counts of
     the fetched ones. A failed month keeps its old manifest and is tried again by the next run.
-    With ``months_per_commit``, progress is published after that many calendar months, which
-    bounds what a stop can lose. With ``compare_records``, a look-back month is also downloaded
-    again if it gained records within its last page.
+    Months are downloaded in waves of ``months_per_commit`` calendar months, each published when
+    it is complete, which bounds what a stop can lose. Every wave in progress uses all the
+    connections that ``api`` allows. With ``compare_records``, a look-back month is also
+    downloaded again if it gained records within its last page.
     """
-    months = months.select(*SOURCE_MONTH)
-    waves = [months]
-    if months_per_commit and (calendar := sorted(month_sizes(months, "ano_mes"))):
-        waves = [
-            months.where(F.col("ano_mes").isin(calendar[start : start + months_per_commit]))
-            for start in range(0, len(calendar), months_per_commit)
-        ]
-    return union(_ingest_together(store, api, wave, now, compare_records) for wave in waves)
-
-
-def _ingest_together(
-    store: TableStore, api: PagedApi, months: DataFrame, now: datetime, compare_records: bool
-) -> DataFrame:
+    if min(months_per_commit, waves_at_once) < 1:
+        raise ValueError("months_per_commit and waves_at_once must be at least 1")
     manifests = store.read(MANIFEST_TABLE, STORED_MANIFESTS)
-    is_final = F.col("finished") & ~in_look_back(now)
-    planned = materialize(_with_manifest(months, manifests).withColumn("is_final", is_final))
+    planned, found = materialize_observing(
+        _with_manifest(months.select(*SOURCE_MONTH), manifests).withColumn(
+            "is_final", F.col("finished") & ~in_look_back(now)
+        ),
+        due=F.sort_array(F.collect_set(F.when(~F.col("is_final"), F.col("ano_mes")))),
+    )
+    due = list(found["due"])
+    one_writer = Lock()
+
+    def run_wave(wave: list[str]) -> DataFrame:
+        with scratch_scope() as keep:
+            settled = keep(_land(store, api, planned, wave, compare_records))
+        with one_writer:
+            _commit(store, settled, now)
+        return settled
+
+    starts = range(0, max(len(due), 1), months_per_commit)
+    waves = [partial(run_wave, due[start : start + months_per_commit]) for start in starts]
+    settled = []
+    for first in range(0, len(waves), waves_at_once):
+        settled += run_together(store.spark, waves[first : first + waves_at_once])
+
+    outcome = (
+        F.when(F.col("is_final") | F.col("is_current"), "skipped")
+        .when(F.col("total_paginas").isNull(), "failed")
+        .otherwise("fetched")
+    )
+    counts = ["total_paginas", "total_registros", "paginas_vazias"]
+    known = planned.join(union(settled), SOURCE_MONTH, "left")
+    return known.select(*SOURCE_MONTH, outcome.alias("outcome"), *counts)
+
 
+def _land(
+    store: TableStore, api: PagedApi, planned: DataFrame, wave: list[str], compare_records: bool
+) -> DataFrame:
+    """Write a wave's page files. A month that did not fail ``is_current`` or has a ``folder``."""
     is_current = F.col("finished") & F.col("api_paginas").between(1, F.col("manifesto_paginas"))
     if compare_records:
         is_current &= F.col("api_registros") <= F.col("manifesto_registros")
     probed = materialize(
-        first_pages(api, planned.where(~F.col("is_final")))
+        first_pages(api, planned.where(~F.col("is_final")), wave)
         .join(planned, SOURCE_MONTH)
         .withColumn("is_current", is_current)
     )
-    obtained = download(api, probed.where(~F.col("is_current")))
+    obtained = download(api, probed.where(~F.col("is_current")), wave)
 
     folder = F.format_string(f"fonte=%d/%s/download={uuid4().hex[:16]}", "fonte", month_folder())
     write_page_files(obtained.pages, f"{store.uri}/pages", folder)
-    fresh = obtained.months.withColumns(
-        {
-            "status": F.lit(COMPLETE),
-            "data_coleta": F.lit(now.isoformat(timespec="seconds")),
-            "folder": folder,
-        }
-    )
-    untouched = manifests.join(obtained.months, SOURCE_MONTH, "left_anti")
-    store.publish({MANIFEST_TABLE: untouched.unionByName(fresh)})
+    current = probed.where("is_current").select(*SOURCE_MONTH, "is_current")
+    return union([obtained.months.withColumn("folder", folder), current])
 
-    outcome = (
-        F.when(F.col("is_final") | F.col("is_current"), "skipped")
-        .when(F.col("total_paginas").isNull(), "failed")
-        .otherwise("fetched")
-    )
-    counts = ["total_paginas", "total_registros", "paginas_vazias"]
-    return (
-        planned.join(probed.select(*SOURCE_MONTH, "is_current"), SOURCE_MONTH, "left")
-        .join(obtained.months, SOURCE_MONTH, "left")
-        .select(*SOURCE_MONTH, outcome.alias("outcome"), *counts)
-    )
+
+def _commit(store: TableStore, settled: DataFrame, now: datetime) -> None:
+    """Replace the manifests of the months that have landed."""
+    stamps = {"status": F.lit(COMPLETE), "data_coleta": F.lit(now.isoformat(timespec="seconds"))}
+    fresh = settled.where(F.col("folder").isNotNull()).drop("is_current").withColumns(stamps)
+    untouched = store.read(MANIFEST_TABLE, STORED_MANIFESTS).join(fresh, SOURCE_MONTH, "left_anti")
+    store.publish({MANIFEST_TABLE: untouched.unionByName(fresh)})
 
 
 def landed_pages(store: TableStore) -> DataFrame:

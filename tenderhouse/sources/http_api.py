@@ -9,7 +9,7 @@ from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderhouse.runtime.scratch import materialize
@@ -57,7 +57,7 @@ class HttpApi:
     pause_seconds: float = 0.15
     get: Callable[[str, float], tuple[int | None, str | None]] = http_get
 
-    def fetch(self, ranges: DataFrame) -> DataFrame:
+    def fetch(self, ranges: DataFrame, within: Column) -> DataFrame:
         # Page numbers are made block by block, so a huge month never becomes one huge array.
         block = F.explode(F.sequence("first_page", "last_page", F.lit(PAGES_PER_BLOCK)))
         block_end = F.least(F.col("block") + PAGES_PER_BLOCK - 1, F.col("last_page"))

@@ -5,36 +5,35 @@ month has. So a download takes two steps, each parallel over pages: all first pa
 the others.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderhouse.functions.json_text import cut_elements, cut_object
 from tenderhouse.functions.numbers import or_zero, read_integer
-from tenderhouse.functions.strict_json import parse_json
 from tenderhouse.functions.text import is_blank
 from tenderhouse.operators.joins import lookup
 from tenderhouse.operators.ranking import keep_first
 from tenderhouse.runtime.scratch import materialize
-from tenderhouse.schemas import TEXT, columns
-from tenderhouse.sources.pages import parse_record
+from tenderhouse.sources.pages import JsonKeys, parse_record
 
 MAX_ATTEMPTS = 5
 SOURCE_MONTH = ["fonte", "ano_mes"]
 PAGE = [*SOURCE_MONTH, "pagina"]
 
-ENVELOPE = columns(data=TEXT, totalPaginas=TEXT, totalRegistros=TEXT)
-
 
 class PagedApi(Protocol):
     """Where answers come from: a live service or a log of earlier requests."""
 
-    def fetch(self, ranges: DataFrame) -> DataFrame:
+    def fetch(self, ranges: DataFrame, within: Column) -> DataFrame:
         """Request pages ``first_page`` to ``last_page`` of each ``fonte`` and ``ano_mes``.
 
         Returns ``fonte``, ``ano_mes``, ``pagina`` and the body ``corpo`` of every page that was
-        answered within the allowed attempts.
+        answered within the allowed attempts. All those pages meet ``within``, a condition on
+        ``ano_mes`` and ``pagina`` with which stored answers can be skipped unread.
         """
 
 
@@ -48,8 +47,8 @@ class RecordedApi:
     def months(self) -> DataFrame:
         return self.log.select(*SOURCE_MONTH).distinct()
 
-    def fetch(self, ranges: DataFrame) -> DataFrame:
-        successes = self.log.where(
+    def fetch(self, ranges: DataFrame, within: Column) -> DataFrame:
+        successes = self.log.where(within).where(
             F.col("http_status").between(200, 299) & (F.col("tentativa") <= self.max_attempts)
         )
         asked = lookup(successes, ranges, SOURCE_MONTH, "inner", row_key="pagina").where(
@@ -58,32 +57,44 @@ class RecordedApi:
         return keep_first(asked, PAGE, ["tentativa"]).select(*PAGE, "corpo")
 
 
-def _request(api: PagedApi, months: DataFrame, first_page: int, last_page: Column) -> DataFrame:
+def _request(
+    api: PagedApi, months: DataFrame, first_page: int, last_page: Column, within: Column
+) -> DataFrame:
     """Fetch pages and open their envelopes. A body without a ``data`` array is an empty page."""
     ranges = months.select(
         *SOURCE_MONTH,
         F.lit(first_page).cast("bigint").alias("first_page"),
         last_page.cast("bigint").alias("last_page"),
     ).where(F.col("first_page") <= F.col("last_page"))
-    data = F.col("envelope.data")
+    envelope = cut_object(F.col("corpo"), "data", ["totalPaginas", "totalRegistros"])
     return (
-        api.fetch(ranges)
-        .withColumn("envelope", parse_json(F.col("corpo"), ENVELOPE))
+        api.fetch(ranges, within)
+        .withColumn("envelope", envelope)
         .select(
             *PAGE,
             F.col("envelope").isNotNull().alias("is_object"),
             (F.col("envelope").isNull() & is_blank("corpo")).alias("is_blank"),
             or_zero(read_integer("envelope.totalPaginas")).alias("api_paginas"),
             or_zero(read_integer("envelope.totalRegistros")).alias("api_registros"),
-            F.when(data.startswith("["), data).otherwise("[]").alias("conteudo"),
+            F.coalesce("envelope.data", F.lit("[]")).alias("conteudo"),
+            or_zero("envelope.length").alias("n_records"),
         )
-        .withColumn("n_records", or_zero(F.json_array_length("conteudo")))
     )
 
 
-def first_pages(api: PagedApi, months: DataFrame) -> DataFrame:
-    """Page 1 of every month that answered, with its ``api_paginas`` and ``api_registros``."""
-    return _request(api, months, 1, F.lit(1))
+def _in_months(names: Collection[str] | None) -> Column:
+    return F.lit(True) if names is None else F.col("ano_mes").isin(*names)
+
+
+def first_pages(
+    api: PagedApi, months: DataFrame, only: Collection[str] | None = None
+) -> DataFrame:
+    """Page 1 of every month that answered, with its ``api_paginas`` and ``api_registros``.
+
+    ``only`` restricts the request to some values of ``ano_mes``.
+    """
+    within = _in_months(only) & (F.col("pagina") == 1)
+    return _request(api, months.where(_in_months(only)), 1, F.lit(1), within)
 
 
 @dataclass(frozen=True)
@@ -97,22 +108,13 @@ class Download:
     months: DataFrame
     pages: DataFrame
 
-    def records(self) -> DataFrame:
-        """One row per record: its place, three identifying fields, and its whole JSON text."""
-        # Asking for strings unquotes an element that is itself a JSON string. If the elements
-        # no longer add up to the page, it is split again by the slower variant parser.
-        elements = F.col("elements")
-        intact = F.concat(F.lit("["), F.array_join(elements, ","), F.lit("]")) == F.col("conteudo")
-        exact = F.transform(
-            F.from_json("conteudo", "array<variant>"),
-            lambda element: F.coalesce(F.to_json(element), F.lit("null")),
-        )
-        texts = F.coalesce(F.when(~intact, exact), elements)
+    def records(self, json_keys: JsonKeys | None = None) -> DataFrame:
+        """One row per record: its place, three identifying fields, and its JSON text as sent."""
         fields = ["numero_controle", "orgao_entidade", "data_publicacao"]
+        elements = F.posexplode(cut_elements("conteudo")).alias("posicao", "registro")
         return (
-            self.pages.withColumn("elements", F.from_json("conteudo", "array<string>"))
-            .select(*PAGE, F.posexplode(texts).alias("posicao", "registro"))
-            .withColumn("record", parse_record(F.col("registro"), fields))
+            self.pages.select(*PAGE, elements)
+            .withColumn("record", parse_record(F.col("registro"), fields, json_keys))
             .select(
                 *PAGE,
                 "posicao",
@@ -124,8 +126,8 @@ class Download:
         )
 
 
-def download(api: PagedApi, first: DataFrame) -> Download:
-    """Complete the months whose materialized :func:`first_pages` are given.
+def download(api: PagedApi, first: DataFrame, only: Collection[str] | None = None) -> Download:
+    """Complete the months whose materialized :func:`first_pages` are given, with the same ``only``.
 
     A month is left out if its first page is garbled or any announced page is never answered. A
     blank first page means a month without contracts.
@@ -137,7 +139,8 @@ def download(api: PagedApi, first: DataFrame) -> Download:
         F.when(announced >= 1, F.col("conteudo")).otherwise("[]").alias("conteudo"),
         F.when(announced >= 1, F.col("n_records")).otherwise(0).alias("n_records"),
     )
-    later = materialize(_request(api, first, 2, announced).select(*PAGE, "conteudo", "n_records"))
+    later = _request(api, first, 2, announced, _in_months(only) & (F.col("pagina") > 1))
+    later = materialize(later.select(*PAGE, "conteudo", "n_records"))
     pages = first.unionByName(later, allowMissingColumns=True)
 
     is_later_and_empty = (F.col("pagina") > 1) & (F.col("n_records") == 0)

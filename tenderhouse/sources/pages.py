@@ -29,10 +29,10 @@ def _as_sent(schema: StructType, json_keys: JsonKeys) -> StructType:
     return StructType(fields)
 
 
-def parse_record(text: Column, fields: Collection[str]) -> Column:
+def parse_record(text: Column, fields: Collection[str], json_keys: JsonKeys | None) -> Column:
     """The named top-level fields of one record's JSON text; null if it is not an object."""
     record = StructType([RECORD[name] for name in fields])
-    return parse_json(text, _as_sent(record, {})).cast(record)
+    return parse_json(text, _as_sent(record, json_keys or {})).cast(record)
 
 
 def parse_pages(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tenderhouse.functions.dates import month_label, months_ago, read_timestamp, zoneless
+from tenderhouse.functions.json_text import cut_object
 from tenderhouse.functions.numbers import read_integer, read_number, rounded_ratio
 from tenderhouse.functions.strict_json import is_json, parse_json
 from tenderhouse.functions.text import (
@@ -130,5 +131,18 @@ def test_a_member_of_the_wrong_type_spoils_only_itself(spark):
         '[{"inner": 5, "a": 1.5}': None,
         '[{"a": 1}], "b": [2]': None,
         '{"a": 1}': None,
+        '[{"a": "a"}]],"x":[1': None,
+        '[{"a": "a"}],[{}]],"x":[1': None,
+        '1],"values":[[{"a": "a"}]': None,
     }
     assert evaluate(spark, lambda x: F.to_json(parse_json(x, records)), expected) == expected
+
+
+def test_members_are_cut_only_from_one_strictly_valid_object(spark):
+    invalid = [None, "", "[]", "{} x", '{"a"}', '{"a":1,}', "{1:2}", '{"a":NaN}', '{"a":1:2}', "{"]
+    expected = dict.fromkeys(invalid) | {
+        " { } ": ("[]", None, 0),
+        '{"n": 1.50, "data": [ 1e9,[] ]}': ("[ 1e9,[] ]", "1.50", 2),
+        '{"data": [1], "data": "[1]", "n": "2"}': ("[]", "2", 0),
+    }
+    assert evaluate(spark, lambda x: cut_object(x, "data", ["n"]), expected) == expected

@@ -1,18 +1,18 @@
 """Top-k lists, keep-first, and exact numbering of tables too large for one task."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderhouse.operators.joins import join_groups
+from tenderhouse.operators.joins import lookup
 from tenderhouse.runtime.scratch import materialize
-from tenderhouse.runtime.sizing import piece_size
 
 Order = Sequence[Column | str]
 
+# The offsets of this many bytes, those of about a million ranges, are broadcast.
+OFFSET_BYTES = 16 * 1024 * 1024
+
 
 def top(rows: DataFrame, n: int, order: Order, rank: str | None = None) -> DataFrame:
     """The first ``n`` rows, numbered in ``rank`` if named. Each task passes on only its best."""
@@ -42,34 +42,25 @@ def _sum_of_earlier(amount: str, order: Order) -> Column:
     return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 
 
-def with_serial(
-    rows: DataFrame, name: str, period: str, order: Sequence[str], size: int, after: int = 0
-) -> DataFrame:
-    """Number rows without gaps from ``after + 1``, by ``period`` and then ``order``.
+def with_serial(rows: DataFrame, name: str, order: Order, after: int = 0) -> DataFrame:
+    """Number rows without gaps from ``after + 1``, along an ``order`` without ties.
 
-    Quantiles of the first order column, which must be numeric and nearly unique, cut every
-    period into slices. Slices are numbered in parallel, each starting after the rows of those
-    before it. The cuts, like the row count ``size``, only balance the work and never change a
-    number. Full rows are shuffled once and come out clustered by period, ready to be written.
+    Rows are shuffled once, into ranges that are sorted, numbered and written out side by side.
+    Each range then starts after the rows of those before it. The result is clustered by ``order``.
     """
-    slices = math.ceil(size / piece_size(rows.sparkSession, size))
-    shares = [i / slices for i in range(1, slices)]
-    cuts = rows.approxQuantile(order[0], shares, 0.25 / slices) if shares else []
-    splits = [-math.inf, *sorted({0.0, *cuts}), math.inf]
-    cutter = Bucketizer(splits=splits, inputCol=order[0], outputCol="_slice")
-    sliced = cutter.transform(rows).withColumn("_slice", F.col("_slice").cast("int"))
-
-    # At most periods × slices rows, however large the table is.
-    cell = [period, "_slice"]
-    offsets = sliced.groupBy(*cell).count().select(
-        *cell, _sum_of_earlier("count", cell).alias("_offset")
-    )
-    within = F.row_number().over(Window.partitionBy(*cell).orderBy(*order))
-    return (
-        join_groups(sliced, F.broadcast(offsets), cell)
-        .withColumn(name, F.col("_offset") + within + after)
-        .drop("_slice", "_offset")
-    )
+    # Spark's increasing id is the partition in its upper bits and the row's place in the lower 33.
+    ranged = materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_id", F.monotonically_increasing_id())
+    ).withColumn("_range", F.shiftright("_id", 33))
+
+    # One row per shuffle partition.
+    sizes = ranged.groupBy("_range").count()
+    offsets = sizes.select("_range", _sum_of_earlier("count", ["_range"]).alias("_offset"))
+    serial = F.col("_offset") + F.col("_id") % (1 << 33) + (after + 1)
+    placed = lookup(ranged, offsets, ["_range"], "inner", "_id", OFFSET_BYTES)
+    return placed.select(*rows.columns, serial.alias(name))
 
 
 def with_running_total(rows: DataFrame, amount: str, order: Order) -> DataFrame:

@@ -9,14 +9,16 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tenderhouse.plans import gold, silver
-from tenderhouse.quality.suites import TOLERANT, NoRecordsError, validate_pages
+from tenderhouse.quality.suites import RULE_RESULTS, TOLERANT, NoRecordsError, validate_pages
 from tenderhouse.sources.pages import JsonKeys
 from tenderhouse.sources.star import Star
 from tenderhouse.sources.store import TableStore
 
 STAGES = ("validation", "silver", "gold")
+VALIDATED = "validated_pages"
 
 log = logging.getLogger(__name__)
 
@@ -65,11 +67,18 @@ class Medallion:
             update.note(stage, {"status": status, "run": self.now.isoformat(), "detail": detail})
 
     def _validate(self, store: TableStore) -> str:
-        try:
-            results = validate_pages(store, self.pages, TOLERANT, self.json_keys)
-        except NoRecordsError as error:
-            return str(error)
-        return f"{results.where('not success').count()} of {len(TOLERANT.rules)} rules failed"
+        # The listing tells whether these pages were validated before, without opening any.
+        listing = F.xxhash64(*self.pages.drop("conteudo").columns)
+        pages = list(self.pages.agg(F.count("*"), F.bit_xor(listing)).first())
+        if store.note(VALIDATED) != pages:
+            try:
+                validate_pages(store, self.pages, TOLERANT, self.json_keys)
+            except NoRecordsError as error:
+                return str(error)
+            with store.update() as update:
+                update.note(VALIDATED, pages)
+        failed = store.read(RULE_RESULTS).where("not success").count()
+        return f"{failed} of {len(TOLERANT.rules)} rules failed"
 
     def _clean(self, store: TableStore) -> str:
         job = silver.refresh_from_pages if self.refresh else silver.resume
@@ -82,5 +91,6 @@ class Medallion:
         cleaned = self.store("silver")
         decided = gold.decided_months(store)
         if self.refresh or decided is None or cleaned.months(silver.SILVER_TABLE) - decided:
-            gold.load(store, silver.stored_silver(cleaned), self.now, self.refresh)
+            job = gold.refresh if self.refresh else gold.load
+            job(store, silver.stored_silver(cleaned), self.now)
         return f"{len(store.months(gold.FACT_TABLE))} months stored"

@@ -57,3 +57,13 @@ def test_refresh_carries_a_late_page_into_gold_within_the_look_back(spark, tmp_p
     chain = chain_of(spark, tmp_path, *early, *late, now=datetime(2026, 3, 22), refresh=True)
     chain.run(["silver", "gold"])
     assert totals(chain) == [(3, 1011)]
+
+
+def test_the_same_pages_are_validated_once(spark, tmp_path):
+    def results(*pages) -> list[str]:
+        chain = chain_of(spark, tmp_path, *pages)
+        chain.run(["validation"])
+        return chain.store("validation").read("rule_results").inputFiles()
+
+    first = results(page(1, record("a")))
+    assert results(page(1, record("a"))) == first != results(page(1, record("a")), page(2))

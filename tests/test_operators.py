@@ -76,7 +76,7 @@ def test_serial_numbers_have_no_gaps_whatever_the_spread(many_tasks):
     places = random.sample(range(10_000), 6000) + [-(2**62), 2**62, 2**62 + 1]
     keys = [(random.choice(["202401", "202403", "202403", "202402"]), place) for place in places]
     rows = frame_of(many_tasks, month=[m for m, _ in keys], place=places)
-    numbered = with_serial(rows, "serial", "month", ["place"], len(keys), after=10)
+    numbered = with_serial(rows, "serial", ["month", "place"], after=10)
     expected = [(serial, *key) for serial, key in enumerate(sorted(keys), 11)]
     assert tuples(numbered, "serial", "month", "place") == expected
 
@@ -121,6 +121,11 @@ def test_lookup_broadcasts_only_within_the_limit(spark, many_tasks):
     assert "_salt" in plan(many_tasks)
 
 
+def test_likely_matches_keep_every_match_and_few_others(spark):
+    kept = joins.likely_matches(spark.range(100_000), spark.range(0, 10**6, 10), "id")
+    assert kept.where("id % 10 = 0").count() == 10_000 and kept.count() < 10_100
+
+
 def test_a_large_month_is_written_by_many_tasks_and_a_small_one_by_one(many_tasks):
     month = F.when(F.col("id") < 1000, "small").otherwise("large")
     rows = many_tasks.range(100_000).withColumn("month", month)
@@ -158,7 +163,7 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(many_tasks):
         members.update(dict.fromkeys(merged, merged))
     expected = sorted((node, min(group)) for node, group in members.items() if node != min(group))
     rows = frame_of(many_tasks, node=[a for a, _ in edges], other=[b for _, b in edges])
-    assert tuples(connected_components(rows)) == expected
+    assert tuples(connected_components(rows, chunk_edges=40)) == expected
 
 
 def test_a_shared_key_gives_one_edge_per_node(spark):

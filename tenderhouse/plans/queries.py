@@ -10,17 +10,23 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderhouse.analytics.dashboard import months_by_type
 from tenderhouse.analytics.spending import yearly_headlines
 from tenderhouse.functions.dates import zoneless
 from tenderhouse.plans import bronze, calendar, dimensions, facts, gold, reconciliation, silver
 from tenderhouse.plans.medallion import STAGES, Medallion
+from tenderhouse.plans.publication import publish_star, published_star
 from tenderhouse.runtime.scratch import scratch_folder
-from tenderhouse.settings import AS_OF, FIRST_YEAR, LAST_CALENDAR_YEAR
+from tenderhouse.settings import AS_OF, FIRST_YEAR, LAST_CALENDAR_YEAR, LOOK_BACK_MONTHS
+from tenderhouse.sources.jdbc import Database
 from tenderhouse.sources.paged_api import PagedApi, RecordedApi
 from tenderhouse.sources.star import Star
 from tenderhouse.sources.store import TableStore, output_store
 from tenderhouse.sources.tables import read_table, table_path
 
+# A log has no limit on connections, so several waves of months are replayed side by side.
+REPLAYED_WAVES = 6
+
 
 def _recorded_api(spark: SparkSession, data_dir: str) -> RecordedApi:
     return RecordedApi(read_table(spark, data_dir, "api_respostas"))
@@ -58,13 +64,14 @@ def bronze_ingest(
     output: str | None = None,
     now: datetime = AS_OF,
     api: PagedApi | None = None,
-    months_per_commit: int = 0,
+    months_per_commit: int = bronze.MONTHS_PER_COMMIT,
 ) -> DataFrame:
     """Download the pending months of the request log, replaying it unless ``api`` is given."""
     store = output_store(spark, output)
     bronze.adopt_manifests(store, table_path(data_dir, bronze.MANIFEST_TABLE))
     recorded = _recorded_api(spark, data_dir)
-    return bronze.ingest(store, api or recorded, recorded.months(), now, months_per_commit)
+    api, waves = (api, 1) if api else (recorded, REPLAYED_WAVES)
+    return bronze.ingest(store, api, recorded.months(), now, months_per_commit, waves_at_once=waves)
 
 
 def silver_build(
@@ -129,7 +136,42 @@ def gold_load(
 ) -> DataFrame:
     """Load the silver months that the existing star lacks, and report on every month."""
     store = _warehouse(spark, data_dir, output, gold.DATA_TABLES)
-    return gold.load(store, _silver(spark, data_dir), load_time).drop("reason")
+    return gold.load(store, _silver(spark, data_dir), load_time).drop("rows_removed", "reason")
+
+
+def gold_late_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    load_time: datetime = AS_OF,
+    look_back: int = LOOK_BACK_MONTHS,
+) -> DataFrame:
+    """Replace the star's look-back months that silver has revised, and load those it lacks."""
+    store = _warehouse(spark, data_dir, output, gold.DATA_TABLES)
+    revised = read_table(spark, data_dir, "silver_revisto")
+    report = gold.refresh(store, revised, load_time, look_back)
+    return gold.with_fact_totals(report, Star.from_store(store))
+
+
+def star_publish(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    load_time: datetime = AS_OF,
+    database: Database | None = None,
+) -> DataFrame:
+    """Publish the star to a database, refresh it, publish again, and total what the database holds.
+
+    Without a ``database``, an embedded one is used.
+    """
+    database = database or Database.embedded(spark)
+    store = _warehouse(spark, data_dir, output, gold.DATA_TABLES)
+    gold.set_up(store)
+    gold.cover_fact_dates(store)
+    publish_star(Star.from_store(store), database)
+    gold.refresh(store, read_table(spark, data_dir, "silver_revisto"), load_time)
+    publish_star(Star.from_store(store), database)
+    return months_by_type(published_star(spark, database))
 
 
 def dim_calendar_extend(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -216,7 +258,7 @@ def api_to_warehouse(
     """Download all months of the request log, take the landed files to a new star, and total it."""
     output = output or scratch_folder(spark, "lake")
     api, store = _recorded_api(spark, data_dir), TableStore(spark, f"{output}/bronze")
-    bronze.ingest(store, api, api.months(), now)
+    bronze.ingest(store, api, api.months(), now, waves_at_once=REPLAYED_WAVES)
     chain = Medallion(bronze.landed_pages(store), output, now)
     chain.run()
     return yearly_headlines(chain.star())

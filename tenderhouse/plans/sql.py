@@ -311,9 +311,9 @@ WHERE year(id_data) BETWEEN 2000 AND 2100
 """
 
 
-def _monthly_firsts(key_value: str) -> str:
+def _monthly_firsts(key_value: str, silver: str = "contratos_silver") -> str:
     return f"""
-    SELECT {key_value} AS k, * FROM contratos_silver WHERE {UNDER_CAP} AND k IS NOT NULL
+    SELECT {key_value} AS k, * FROM {silver} WHERE {UNDER_CAP} AND k IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY k, ano_mes_coleta ORDER BY ordem) = 1"""
 
 
@@ -411,3 +411,85 @@ INCREMENTAL_FACT = _facts(
     "contratos_silver ANTI JOIN fato_contratos USING (ano_mes_coleta)",
     "(SELECT coalesce(max(id_contrato), 0) FROM fato_contratos)",
 )
+
+_REFRESH = f"""
+WITH RECURSIVE
+before AS (
+    SELECT ano_mes_coleta, former, cleaned,
+           CASE WHEN cleaned IS NULL OR cleaned <= loaded THEN 'kept'
+                WHEN former > 0 AND ano_mes_coleta < '202509' THEN 'frozen' END AS left_alone
+    FROM (SELECT ano_mes_coleta, max(data_coleta) AS cleaned FROM silver_revisto GROUP BY ALL)
+    FULL JOIN (
+        SELECT ano_mes_coleta, max(data_carga) AS loaded, count(*) AS former
+        FROM fato_contratos WHERE ano_mes_coleta IS NOT NULL GROUP BY ALL
+    ) USING (ano_mes_coleta)
+),
+pending AS (
+    SELECT * FROM silver_revisto
+    WHERE ano_mes_coleta IN (SELECT ano_mes_coleta FROM before WHERE left_alone IS NULL)
+),
+{_month_by_month("pending", _STORED_CODES)},
+facts AS (
+    SELECT * FROM fato_contratos ANTI JOIN (FROM walk WHERE accepted) USING (ano_mes_coleta)
+    UNION ALL BY NAME {_facts("inserted", "0")}
+)"""
+
+GOLD_LATE_REFRESH = f"""{_REFRESH},
+agencies AS ({_first_months("orgao_entidade_id", 50, "dim_orgaos")}),
+suppliers AS ({_first_months("cnpj_contratada", 14, "dim_fornecedores")})
+SELECT ano_mes_coleta,
+       coalesce(left_alone, CASE WHEN NOT accepted THEN 'rejected' WHEN former > 0 THEN 'refreshed'
+                                 ELSE 'loaded' END) AS outcome,
+       if(accepted, coalesce(former, 0), 0) AS rows_removed, coalesce(added, 0) AS rows_inserted,
+       (SELECT count(*) FROM agencies WHERE first_month = ano_mes_coleta) AS new_agencies,
+       (SELECT count(*) FROM suppliers WHERE first_month = ano_mes_coleta) AS new_suppliers,
+       coalesce(n, 0) AS n_contratos, coalesce(total, 0)::DECIMAL(28, 2) AS valor_total
+FROM before
+LEFT JOIN walk USING (ano_mes_coleta)
+LEFT JOIN (SELECT ano_mes_coleta, count(*) AS added FROM inserted GROUP BY 1) USING (ano_mes_coleta)
+LEFT JOIN (
+    SELECT ano_mes_coleta, count(*) AS n, sum(valor_global) AS total FROM facts GROUP BY ALL
+) USING (ano_mes_coleta)
+"""
+
+
+def _refreshed_names(dimension: str, columns: str, key_value: str, name: str, keep: str) -> str:
+    """A dimension's key and name after a refresh. A month speaks for a key if ``keep`` holds."""
+    return f"""(
+    WITH incoming AS (
+        SELECT k, {name} AS label FROM ({_monthly_firsts(key_value, "inserted")})
+        WHERE {keep} {_LATEST_MONTH}
+    )
+    SELECT {columns} FROM {dimension} WHERE {columns.split(",")[0]} NOT IN (SELECT k FROM incoming)
+    UNION ALL FROM incoming)"""
+
+
+_TYPE_NAMES, _STATUS_NAMES = (
+    _refreshed_names(table, columns, f"{source}_id", present(f"{source}_nome", 100), "label > ''")
+    for table, columns, source in (
+        ("dim_modalidades", "id_modalidade, nome_modalidade", "modalidade"),
+        ("dim_situacoes", "id_situacao, nome_situacao", "situacao_contrato"),
+    )
+)
+_AGENCY_NAMES, _SUPPLIER_NAMES = (
+    _refreshed_names(table, f"{id_}, {name}", present(id_, width), present(source, 255), "true")
+    for table, id_, width, name, source in (
+        ("dim_orgaos", "orgao_entidade_id", 50, "nome_orgao", "orgao_entidade_nome"),
+        ("dim_fornecedores", "cnpj_contratada", 14, "nome_contratada", "nome_contratada"),
+    )
+)
+
+STAR_PUBLISH = f"""{_REFRESH}
+SELECT ano_mes_coleta, nome_modalidade, count(*) AS n_contratos,
+       sum(valor_global)::DECIMAL(28, 2) AS valor_total,
+       count(DISTINCT nome_orgao) AS nomes_orgaos,
+       count(DISTINCT nome_contratada) AS nomes_fornecedores,
+       count(DISTINCT nome_situacao) AS nomes_situacoes,
+       count(*) FILTER (isodow(data_assinatura) >= 6) AS fim_semana
+FROM facts
+LEFT JOIN {_TYPE_NAMES} USING (id_modalidade)
+LEFT JOIN {_STATUS_NAMES} USING (id_situacao)
+LEFT JOIN {_AGENCY_NAMES} USING (orgao_entidade_id)
+LEFT JOIN {_SUPPLIER_NAMES} USING (cnpj_contratada)
+GROUP BY ALL
+"""

@@ -9,6 +9,8 @@ import pytest
 
 from tenderhouse.operators.months import month_sizes
 from tenderhouse.plans import bronze
+from tenderhouse.plans.queries import bronze_ingest
+from tenderhouse.plans.takeover import take_over
 from tenderhouse.sources import http_api
 from tenderhouse.sources.http_api import HttpApi
 from tenderhouse.sources.page_files import write_page_files
@@ -42,11 +44,11 @@ class WatchedApi:
     breaks_at: str | None = None
     asked: set[str] = field(default_factory=set)
 
-    def fetch(self, ranges):
+    def fetch(self, ranges, within):
         self.asked.update(month_sizes(ranges, "ano_mes"))
         if self.breaks_at in self.asked:
             raise KeyboardInterrupt
-        return self.api.fetch(ranges)
+        return self.api.fetch(ranges, within)
 
 
 def ingest(store: TableStore, log: list[dict], **options) -> dict[str, str]:
@@ -106,6 +108,57 @@ def test_a_restart_asks_only_for_unfinished_months(spark, store):
     assert tuples(outcomes, "ano_mes", "outcome") == [("202101", "skipped"), ("202102", "fetched")]
 
 
+def test_by_default_a_stop_keeps_the_months_that_were_finished(spark, tmp_path):
+    months = [f"{year}{month:02d}" for year in (2021, 2022) for month in range(1, 8)]
+    log = [answer for month in months for answer in answers(month, [record("a")])]
+    data_dir = write_tables(tmp_path / "data", {"api_respostas": log, "manifestos": []})
+    recorded, output = RecordedApi(frame(spark, "api_respostas", log)), str(tmp_path / "bronze")
+    with pytest.raises(KeyboardInterrupt):
+        bronze_ingest(spark, data_dir, output, api=WatchedApi(recorded, months[-1]))
+
+    api = WatchedApi(recorded)
+    bronze_ingest(spark, data_dir, output, api=api)
+    assert api.asked == set(months[bronze.MONTHS_PER_COMMIT :])
+
+
+def test_records_keep_every_character_that_was_sent(spark, store, tmp_path):
+    sent = [
+        '{"valorGlobal": 12345678901234567.89, "b":12345678.90,"c":1e400}',
+        '{ "numeroControle" : "\\u00e7]", "x": -0.1234567890123456789012345 }',
+        '"text"',
+    ]
+    data = "[ " + " ,\n".join(sent) + "]"
+    log = [{**answers("202601", [])[0], "corpo": f'{{"totalPaginas": 1, "data": {data}}} '}]
+    ingest(store, log)
+    assert tuples(bronze.landed_pages(store), "conteudo") == [(data,)]
+    records = source_paged_api(spark, write_tables(tmp_path / "data", {"api_respostas": log}))
+    assert tuples(records, "posicao", "registro") == list(enumerate(sent))
+
+
+def test_manifests_that_were_taken_over_spare_their_months_and_never_win_over_ours(store, tmp_path):
+    files = {
+        "2021_01": '{"status": "ok", "total_paginas": 1, "data_coleta": " then "}',
+        "1/2021_02": '{"status": "ok", "total_pag',
+        "1/2021_03": '{"status": "OK", "total_paginas": 1}',
+        "1/2026_01": '{"status": "ok", "total_paginas": 1}',
+    }
+    for folder, text in files.items():
+        (tmp_path / "old" / folder).mkdir(parents=True)
+        (tmp_path / "old" / folder / "_manifesto.json").write_text(text)
+    assert tuples(take_over(store, str(tmp_path / "old"), NOW).drop("path")) == [
+        (1, "202101", "adopted", 1, 0, 0, " then ", "skip"),
+        (1, "202102", "unreadable", None, None, None, None, "download"),
+        (1, "202103", "incomplete", None, None, None, None, "download"),
+        (1, "202601", "adopted", 1, 0, 0, None, "recheck"),
+    ]
+    log = answers("202101", [], []) + answers("202102", []) + answers("202601", [], [])
+    assert ingest(store, log) == {"202101": "skipped", "202102": "fetched", "202601": "fetched"}
+
+    manifests = tuples(store.read(bronze.MANIFEST_TABLE))
+    take_over(store, str(tmp_path / "old"), NOW)
+    assert tuples(store.read(bronze.MANIFEST_TABLE)) == manifests
+
+
 def test_no_manifest_is_written_if_landing_fails(store):
     Path(store.uri.removeprefix("file:")).mkdir()
     Path(store.uri.removeprefix("file:"), "pages").write_text("a file where a folder belongs")

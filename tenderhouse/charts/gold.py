@@ -2,6 +2,9 @@
 
 Several resemble a business question but differ from it on purpose: charts group by the label
 they display, so namesakes merge, and some keep zero and negative amounts.
+
+All but the box plot add up *cells*: rows that stand for ``n`` facts worth ``total``. Alone, a chart
+takes one cell per fact. The dashboard's refresh merges the cells once for several charts.
 """
 
 import math
@@ -9,28 +12,26 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderhouse.analytics.concentration import supplier_totals
 from tenderhouse.analytics.measures import (
     billions,
     is_positive,
     of_agencies,
-    positive_facts,
     publication_delay_days,
     rolled_up_totals,
     signed_in,
     signing_month,
     signing_year,
-    totals,
     with_agency,
     with_register,
     with_supplier_name,
     with_type_name,
 )
-from tenderhouse.analytics.spending import totals_by_year_and_type
 from tenderhouse.functions.numbers import MILLION, money_sum, or_zero, percent
 from tenderhouse.functions.text import contains_term
 from tenderhouse.operators.quantiles import QUARTILES, box_statistics, with_histogram_quantiles
 from tenderhouse.operators.ranking import top
+from tenderhouse.runtime.frames import union
+from tenderhouse.runtime.scratch import materialize_all, scratch_scope
 from tenderhouse.settings import FIRST_YEAR, LAST_YEAR
 from tenderhouse.sources.star import Star
 from tenderhouse.sources.store import TableStore
@@ -61,19 +62,41 @@ def _in_box_range() -> Column:
     return F.col("valor_global").between(*BOX_AMOUNTS)
 
 
-def _in_delay_range() -> Column:
-    return signed_in() & publication_delay_days().between(*DELAY_DAYS)
+def fact_cells(star: Star) -> DataFrame:
+    """One cell per fact, with everything that the charts group and filter by."""
+    category = F.coalesce(F.substring("categoria_processo", 1, 20), F.lit(UNKNOWN))
+    delay = publication_delay_days()
+    return star.facts.select(
+        "orgao_entidade_id",
+        "cnpj_contratada",
+        "id_modalidade",
+        signing_year(),
+        signing_month(),
+        category.alias("categoria"),
+        F.when(delay.between(*DELAY_DAYS), delay).alias("delay"),
+        signed_in().alias("in_period"),
+        F.col("valor_global").isNotNull().alias("has_amount"),
+        is_positive().alias("is_positive"),
+        _in_box_range().alias("in_box"),
+        F.lit(1).alias("n"),
+        F.col("valor_global").alias("total"),
+    )
+
+
+def _merged(cells: DataFrame, *by: Column | str) -> DataFrame:
+    return cells.groupBy(*by).agg(*rolled_up_totals())
 
 
-def _by_supplier_label(by_supplier: DataFrame, star: Star, unknown: str) -> DataFrame:
+def _by_supplier_label(cells: DataFrame, star: Star, unknown: str) -> DataFrame:
     label = F.coalesce("nome_contratada", "cnpj_contratada", F.lit(unknown)).alias("fornecedor")
-    return with_supplier_name(by_supplier, star).groupBy(label).agg(*rolled_up_totals())
+    return _merged(with_supplier_name(_merged(cells, "cnpj_contratada"), star), label)
 
 
-def type_year_pivot(star: Star) -> DataFrame:
+def type_year_pivot(cells: DataFrame, star: Star) -> DataFrame:
     """Value per year and type as a complete grid, one row per cell, with zero in the gaps."""
+    by_id = _merged(cells.where("is_positive AND in_period"), "ano", "id_modalidade")
     by_type = (
-        totals_by_year_and_type(star, FIRST_YEAR, LAST_YEAR, UNKNOWN)
+        _merged(with_type_name(by_id, star, UNKNOWN), "ano", "modalidade")
         .groupBy("modalidade")
         .agg(F.map_from_entries(F.collect_list(F.struct("ano", "total"))).alias("by_year"))
     )
@@ -87,9 +110,9 @@ def type_year_pivot(star: Star) -> DataFrame:
     )
 
 
-def top_agency_names(star: Star, n: int = 10) -> DataFrame:
+def top_agency_names(cells: DataFrame, star: Star, n: int = 10) -> DataFrame:
     """The agency names with the greatest value. Labels are shortened only after grouping."""
-    by_agency = positive_facts(star).groupBy("orgao_entidade_id").agg(*totals())
+    by_agency = _merged(cells.where("is_positive"), "orgao_entidade_id")
     names = (
         with_agency(by_agency, star)
         .groupBy(
@@ -101,9 +124,9 @@ def top_agency_names(star: Star, n: int = 10) -> DataFrame:
     return top(names, n, [F.desc("valor_bi"), "orgao"])
 
 
-def supplier_name_pareto(star: Star, n: int = 15) -> DataFrame:
+def supplier_name_pareto(cells: DataFrame, star: Star, n: int = 15) -> DataFrame:
     """The largest supplier names with their running share, bar by bar, of these ``n``."""
-    names = _by_supplier_label(supplier_totals(star), star, UNKNOWN_SUPPLIER)
+    names = _by_supplier_label(cells.where("is_positive"), star, UNKNOWN_SUPPLIER)
     running = F.sum("total").over(Window.orderBy("rank"))
     return top(names, n, [F.desc("total"), "fornecedor"], "rank").select(
         "rank",
@@ -113,15 +136,10 @@ def supplier_name_pareto(star: Star, n: int = 15) -> DataFrame:
     )
 
 
-def seasonality_all(star: Star) -> DataFrame:
+def seasonality_all(cells: DataFrame) -> DataFrame:
     """Net value per signing month: negative amounts lower it."""
-    return (
-        star.facts.where(signed_in())
-        .groupBy(signing_year(), signing_month())
-        .agg(*totals())
-        .select("ano", "mes", _in_millions())
-        .orderBy("ano", "mes")
-    )
+    months = _merged(cells.where("in_period"), "ano", "mes")
+    return months.select("ano", "mes", _in_millions()).orderBy("ano", "mes")
 
 
 def box_by_type(star: Star) -> DataFrame:
@@ -130,21 +148,19 @@ def box_by_type(star: Star) -> DataFrame:
     return box_statistics(typed, "valor_global", ["modalidade"]).drop("raw_median")
 
 
-def _delay_counts(star: Star) -> DataFrame:
+def _delay_counts(cells: DataFrame) -> DataFrame:
     """At most 181 rows per year, which is all that the windows over it ever see."""
-    return (
-        star.facts.where(_in_delay_range())
-        .groupBy(signing_year(), publication_delay_days().alias("delay"))
-        .agg(F.count("*").alias("n_contratos"))
-    )
+    shown = cells.where("in_period AND delay IS NOT NULL")
+    return shown.groupBy("ano", "delay").agg(F.sum("n").alias("n_contratos"))
 
 
-def delay_distribution(star: Star) -> DataFrame:
+def delay_distribution(cells: DataFrame) -> DataFrame:
     """Contracts per signing year and days of publication delay, with the year's quartiles."""
-    return with_histogram_quantiles(_delay_counts(star), "delay", "n_contratos", ["ano"], QUARTILES)
+    counts = _delay_counts(cells)
+    return with_histogram_quantiles(counts, "delay", "n_contratos", ["ano"], QUARTILES)
 
 
-def delay_density(star: Star) -> DataFrame:
+def delay_density(cells: DataFrame) -> DataFrame:
     """Gaussian kernel density of each year's delays, with Scott's bandwidth, for a violin chart.
 
     The curve runs two bandwidths past the least and greatest delay.
@@ -158,7 +174,7 @@ def delay_density(star: Star) -> DataFrame:
     )
     density = F.sum(weight * kernel / n)
     return (
-        _delay_counts(star)
+        _delay_counts(cells)
         .withColumns(
             {
                 "n": F.sum(weight).over(year),
@@ -179,10 +195,12 @@ def delay_density(star: Star) -> DataFrame:
     )
 
 
-def agency_top_suppliers(star: Star, term: str = FEATURED_INSTITUTION, n: int = 10) -> DataFrame:
+def agency_top_suppliers(
+    cells: DataFrame, star: Star, term: str = FEATURED_INSTITUTION, n: int = 10
+) -> DataFrame:
     """The largest suppliers of the agencies that match ``term``, whatever the amounts."""
-    facts = of_agencies(star.facts, star, contains_term("nome_orgao", term))
-    names = _by_supplier_label(facts.groupBy("cnpj_contratada").agg(*totals()), star, UNKNOWN)
+    chosen = of_agencies(cells, star, contains_term("nome_orgao", term))
+    names = _by_supplier_label(chosen, star, UNKNOWN)
     return top(names, n, [F.desc_nulls_last("total"), "fornecedor"]).select(
         "fornecedor",
         F.substring("fornecedor", 1, 35).alias("label"),
@@ -191,14 +209,11 @@ def agency_top_suppliers(star: Star, term: str = FEATURED_INSTITUTION, n: int =
     )
 
 
-def category_year_pivot(star: Star) -> DataFrame:
+def category_year_pivot(cells: DataFrame) -> DataFrame:
     """Mean value in thousands, with shortened categories as rows and years as columns."""
-    category = F.coalesce(F.substring("categoria_processo", 1, 20), F.lit(UNKNOWN))
     mean = F.col("total").cast("double") / F.col("n") / 1000
     return (
-        star.facts.where(signed_in() & F.col("valor_global").isNotNull())
-        .groupBy(category.alias("categoria"), signing_year())
-        .agg(*totals())
+        _merged(cells.where("in_period AND has_amount"), "categoria", "ano")
         .groupBy("categoria")
         .agg(
             *[
@@ -209,45 +224,65 @@ def category_year_pivot(star: Star) -> DataFrame:
     )
 
 
-def feeding_rows(star: Star) -> DataFrame:
-    """How many facts, and how much value, stand behind each chart. One pass over the fact."""
-    featured = star.agencies.where(contains_term("nome_orgao", FEATURED_INSTITUTION))
-    feeds = {
-        "type_year_pivot": is_positive() & signed_in(),
-        "top_agency_names": is_positive(),
-        "supplier_name_pareto": is_positive(),
-        "seasonality_all": signed_in(),
-        "box_by_type": _in_box_range(),
-        "delay_distribution": _in_delay_range(),
-        "agency_top_suppliers": F.col("nome_orgao").isNotNull(),
-        "category_year_pivot": signed_in(),
-    }
+def _feeding_rows(cells: DataFrame, **conditions: str) -> DataFrame:
+    """How many facts, and how much value, meet each chart's condition."""
     entries = [
         F.struct(
-            F.lit(name).alias("dataset"),
-            F.count_if(test).alias("source_rows"),
-            or_zero(money_sum(F.when(test, F.col("valor_global")))).alias("source_value"),
+            F.lit(chart).alias("dataset"),
+            or_zero(F.sum(F.when(F.expr(test), F.col("n")))).alias("source_rows"),
+            or_zero(money_sum(F.when(F.expr(test), F.col("total")))).alias("source_value"),
         )
-        for name, test in feeds.items()
+        for chart, test in conditions.items()
     ]
-    facts = with_register(star.facts, featured)
-    return facts.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
-
-
-DASHBOARD = (
-    type_year_pivot,
-    top_agency_names,
-    supplier_name_pareto,
-    seasonality_all,
-    box_by_type,
-    delay_distribution,
-    agency_top_suppliers,
-    category_year_pivot,
-)
+    return cells.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
 def refresh(store: TableStore, star: Star) -> DataFrame:
-    """Replace the data of all dashboard charts at once, and return the index of what fed them."""
-    datasets = {chart.__name__: chart(star) for chart in DASHBOARD}
-    store.publish({**datasets, INDEX: feeding_rows(star)})
+    """Replace the data of all dashboard charts at once, and return the index of what fed them.
+
+    The fact is scanned three times for the box plot, and once each by period, agency and supplier.
+    """
+    cells = fact_cells(star)
+    featured = star.agencies.where(contains_term("nome_orgao", FEATURED_INSTITUTION))
+    # Only the featured agencies are told apart, so a supplier has a few cells at most.
+    if_featured = F.when(F.col("nome_orgao").isNotNull(), F.col("orgao_entidade_id"))
+    flags = ("in_period", "has_amount", "is_positive", "in_box")
+    with scratch_scope():
+        boxes, by_period, by_agency, by_supplier = materialize_all(
+            box_by_type(star),
+            _merged(cells, "ano", "mes", "id_modalidade", "categoria", "delay", *flags),
+            _merged(cells, "orgao_entidade_id", "is_positive"),
+            _merged(
+                with_register(cells, featured),
+                "cnpj_contratada",
+                "is_positive",
+                if_featured.alias("orgao_entidade_id"),
+            ),
+        )
+        index = [
+            _feeding_rows(
+                by_period,
+                type_year_pivot="is_positive AND in_period",
+                top_agency_names="is_positive",
+                supplier_name_pareto="is_positive",
+                seasonality_all="in_period",
+                box_by_type="in_box",
+                delay_distribution="in_period AND delay IS NOT NULL",
+                category_year_pivot="in_period",
+            ),
+            _feeding_rows(by_supplier, agency_top_suppliers="orgao_entidade_id IS NOT NULL"),
+        ]
+        store.publish(
+            {
+                "type_year_pivot": type_year_pivot(by_period, star),
+                "top_agency_names": top_agency_names(by_agency, star),
+                "supplier_name_pareto": supplier_name_pareto(by_supplier, star),
+                "seasonality_all": seasonality_all(by_period),
+                "box_by_type": boxes,
+                "delay_distribution": delay_distribution(by_period),
+                "agency_top_suppliers": agency_top_suppliers(by_supplier, star),
+                "category_year_pivot": category_year_pivot(by_period),
+                INDEX: union(index),
+            }
+        )
     return store.read(INDEX)

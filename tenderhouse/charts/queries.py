@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenderhouse.charts import gold, silver
 from tenderhouse.settings import AS_OF
+from tenderhouse.sources.silver_files import open_silver
 from tenderhouse.sources.star import Star
 from tenderhouse.sources.store import output_store
-from tenderhouse.sources.tables import open_silver
 
 
 def _base(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
@@ -17,22 +17,25 @@ def _base(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
 
 def type_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stacked bars: value by signing year and contract type, gaps filled with zero."""
-    return gold.type_year_pivot(Star.open(spark, data_dir))
+    star = Star.open(spark, data_dir)
+    return gold.type_year_pivot(gold.fact_cells(star), star)
 
 
 def top_agency_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars: the ten agency names with the greatest value."""
-    return gold.top_agency_names(Star.open(spark, data_dir))
+    star = Star.open(spark, data_dir)
+    return gold.top_agency_names(gold.fact_cells(star), star)
 
 
 def supplier_name_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pareto chart: the fifteen largest supplier names and their running share."""
-    return gold.supplier_name_pareto(Star.open(spark, data_dir))
+    star = Star.open(spark, data_dir)
+    return gold.supplier_name_pareto(gold.fact_cells(star), star)
 
 
 def seasonality_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines: net value per signing month."""
-    return gold.seasonality_all(Star.open(spark, data_dir))
+    return gold.seasonality_all(gold.fact_cells(Star.open(spark, data_dir)))
 
 
 def box_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,24 +45,25 @@ def box_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram: publication delays per signing year, with quartiles."""
-    return gold.delay_distribution(Star.open(spark, data_dir))
+    return gold.delay_distribution(gold.fact_cells(Star.open(spark, data_dir)))
 
 
 def delay_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violins: the smoothed density of publication delays per signing year."""
-    return gold.delay_density(Star.open(spark, data_dir))
+    return gold.delay_density(gold.fact_cells(Star.open(spark, data_dir)))
 
 
 def agency_top_suppliers(
     spark: SparkSession, data_dir: str, term: str = gold.FEATURED_INSTITUTION
 ) -> DataFrame:
     """Bars: the ten largest suppliers of one institution."""
-    return gold.agency_top_suppliers(Star.open(spark, data_dir), term)
+    star = Star.open(spark, data_dir)
+    return gold.agency_top_suppliers(gold.fact_cells(star), star, term)
 
 
 def category_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heat map: mean value in thousands by category and signing year."""
-    return gold.category_year_pivot(Star.open(spark, data_dir))
+    return gold.category_year_pivot(gold.fact_cells(Star.open(spark, data_dir)))
 
 
 def gold_chart_datasets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

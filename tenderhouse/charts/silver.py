@@ -1,36 +1,54 @@
 """The data of the exploratory charts. Each takes the rows that :func:`analysis_base` selects."""
 
 from datetime import date
-from itertools import combinations
+from functools import partial
+from itertools import combinations, combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderhouse.functions.dates import in_years, month_label, month_start
 from tenderhouse.functions.numbers import or_zero
 from tenderhouse.functions.text import abbreviate
-from tenderhouse.operators.histogram import equal_width_histogram
+from tenderhouse.operators.histogram import Bins, equal_width_histogram
 from tenderhouse.operators.quantiles import box_statistics
 from tenderhouse.operators.ranking import top
 from tenderhouse.plans.cleaning import has_plausible_amount
 from tenderhouse.runtime.frames import union
+from tenderhouse.runtime.scratch import (
+    materialize,
+    materialize_all,
+    materialize_observing,
+    scratch_scope,
+)
+from tenderhouse.runtime.session import run_together
 from tenderhouse.settings import FIRST_YEAR
 from tenderhouse.sources.store import TableStore
 
 INDEX = "index"
+HISTOGRAM_BINS = 80
+HISTOGRAM_COLUMNS = ("bin", "log_from", "log_to", "n_contratos")
+TOP_SUPPLIERS = 20
+
+
+def is_analysable(today: date) -> Column:
+    """Whether a row has a plausible amount and was signed from the first year to today's."""
+    return has_plausible_amount() & in_years("data_assinatura", FIRST_YEAR, today.year)
 
 
 def analysis_base(silver: DataFrame, today: date) -> DataFrame:
-    """Silver rows with a plausible amount, signed from the first reporting year to today's."""
-    return silver.where(
-        has_plausible_amount() & in_years("data_assinatura", FIRST_YEAR, today.year)
-    )
+    return silver.where(is_analysable(today))
 
 
 def _totals(amount: Column) -> list[Column]:
     return [F.sum(amount).cast("double").alias("valor_total"), F.count("*").alias("n_contratos")]
 
 
+def _exact_totals() -> list[Column]:
+    """Summed as decimals, so that ties do not depend on how the rows are partitioned."""
+    return _totals(F.col("valor_global").cast("decimal(21,10)"))
+
+
 def log_box_by_year(base: DataFrame) -> DataFrame:
     """Box statistics of the amounts' logarithms per year, and the median amount itself."""
     years = base.withColumn("ano", F.year("data_assinatura"))
@@ -38,17 +56,18 @@ def log_box_by_year(base: DataFrame) -> DataFrame:
     return boxes.withColumnRenamed("raw_median", "mediana_valor")
 
 
-def log_histogram(base: DataFrame, bins: int = 80) -> DataFrame:
+def log_histogram(base: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Contracts per bin of the amounts' logarithms, which tames their very long tail."""
-    histogram = equal_width_histogram(base, F.log10("valor_global"), bins)
-    return histogram.toDF("bin", "log_from", "log_to", "n_contratos")
+    return equal_width_histogram(base, F.log10("valor_global"), bins).toDF(*HISTOGRAM_COLUMNS)
 
 
-def top_suppliers_dual(base: DataFrame, n: int = 20) -> DataFrame:
+def top_suppliers_dual(base: DataFrame, n: int = TOP_SUPPLIERS) -> DataFrame:
     """The leading supplier names by value and by number of contracts, individuals included."""
-    # Summed as decimals, so that ties do not depend on how the rows are partitioned.
-    totals = _totals(F.col("valor_global").cast("decimal(21,10)"))
-    names = base.dropna(subset="nome_contratada").groupBy("nome_contratada").agg(*totals)
+    return _leaders(base.groupBy("nome_contratada").agg(*_exact_totals()), n)
+
+
+def _leaders(by_name: DataFrame, n: int) -> DataFrame:
+    names = by_name.dropna(subset="nome_contratada")
     return union(
         top(names, n, [F.desc(measure), "nome_contratada"], "rank").select(
             F.lit(criterion).alias("criterio"),
@@ -62,60 +81,128 @@ def top_suppliers_dual(base: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
+def _monthly_moments(base: DataFrame) -> DataFrame:
+    """Per signing month: totals, and extremes, means and covariances of amount and logarithm."""
+    amounts = ("valor_global", "log_valor")
+    pairs = combinations_with_replacement(amounts, 2)
+    return (
+        base.withColumn("log_valor", F.log10("valor_global"))
+        .groupBy(month_start("data_assinatura").alias("mes_ano"))
+        .agg(
+            *_totals(F.col("valor_global")),
+            *[F.min(name).alias(f"min_{name}") for name in amounts],
+            *[F.max(name).alias(f"max_{name}") for name in amounts],
+            *[F.avg(name).alias(f"mean_{name}") for name in amounts],
+            *[F.covar_pop(a, b).alias(f"within_{a}_{b}") for a, b in pairs],
+        )
+    )
+
+
 def monthly_series(base: DataFrame) -> DataFrame:
     """Value and number of contracts per signing month; months without any are left out."""
-    months = base.groupBy(month_start("data_assinatura").alias("mes_ano"))
-    return months.agg(*_totals(F.col("valor_global"))).orderBy("mes_ano")
+    return _series(_monthly_moments(base)).orderBy("mes_ano")
+
+
+def _series(moments: DataFrame) -> DataFrame:
+    return moments.select("mes_ano", "valor_total", "n_contratos")
 
 
 def correlation_matrix(base: DataFrame) -> DataFrame:
     """Pearson correlations below the diagonal; null where a variable is constant."""
-    variables = {
-        "valor_global": F.col("valor_global"),
-        "log_valor": F.log10("valor_global"),
-        "mes": F.month("data_assinatura"),
-        "trimestre": F.quarter("data_assinatura"),
-        "ano": F.year("data_assinatura"),
-    }
+    return _correlations(_monthly_moments(base))
+
+
+def _correlations(moments: DataFrame) -> DataFrame:
+    """A covariance is that between the months' means plus the mean of those within months."""
+    periods = {"mes": F.month, "trimestre": F.quarter, "ano": F.year}
+    variables = ["valor_global", "log_valor", *periods]
+    n, all_months = F.col("n_contratos"), Window.partitionBy()
 
-    def cell(a: str, b: str) -> Column:
-        # Spark's corr raises on a constant column in ANSI mode.
-        both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
-        pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    def deviation(name: str) -> Column:
+        mean = F.col(f"mean_{name}")
+        return mean - F.sum(n * mean).over(all_months) / F.sum(n).over(all_months)
+
+    def products(a: str, b: str) -> Column:
+        within = F.lit(0) if b in periods else F.col(f"within_{a}_{b}")
+        return F.sum(n * (F.col(a) * F.col(b) + within))
+
+    def cell(earlier: str, later: str) -> Column:
+        first, second = (F.min(f"min_{x}") < F.max(f"max_{x}") for x in (earlier, later))
+        spreads = F.sqrt(products(earlier, earlier) * products(later, later))
+        pearson = F.when(first & second, F.try_divide(products(earlier, later), spreads))
         return F.struct(
-            F.lit(a).alias("variable_a"),
-            F.lit(b).alias("variable_b"),
-            F.when(both_vary, pearson).alias("correlation"),
+            F.lit(later).alias("variable_a"),
+            F.lit(earlier).alias("variable_b"),
+            pearson.alias("correlation"),
         )
 
-    cells = [cell(later, earlier) for earlier, later in combinations(variables, 2)]
-    return base.withColumns(variables).agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+    constant_in_month = {
+        f"{measure}_{name}": period("mes_ano")
+        for name, period in periods.items()
+        for measure in ("min", "max", "mean")
+    }
+    return (
+        moments.withColumns(constant_in_month)
+        .withColumns({name: deviation(name) for name in variables})
+        .agg(F.array(*[cell(*pair) for pair in combinations(variables, 2)]).alias("cells"))
+        .select(F.inline("cells"))
+    )
 
 
-EXPLORATORY = (
-    log_box_by_year, log_histogram, top_suppliers_dual, monthly_series, correlation_matrix
-)
+def datasets_with_index(silver: DataFrame, today: date) -> dict[str, DataFrame]:
+    """The data of all five charts and their index, from five scans of silver.
 
-
-def refresh(store: TableStore, silver: DataFrame, today: date) -> DataFrame:
-    """Replace the data of all exploratory charts; return their index with the period covered."""
+    The box plot takes three. One by month feeds the series, the correlations and the histogram's
+    range, and one counts both by bin and by supplier.
+    """
     base = analysis_base(silver, today)
-    datasets = {chart.__name__: chart(base) for chart in EXPLORATORY}
-    store.publish(datasets)
 
-    coverage = store.read("monthly_series").agg(
+    def by_month_bin_and_name() -> tuple[DataFrame, ...]:
+        moments, extremes = materialize_observing(
+            _monthly_moments(base), low=F.min("min_log_valor"), high=F.max("max_log_valor")
+        )
+        bins = Bins.between(extremes["low"], extremes["high"], HISTOGRAM_BINS)
+        counted = materialize(
+            base.withColumn("bin", bins.index(F.log10("valor_global")))
+            .groupingSets([["bin"], ["nome_contratada"]], "bin", "nome_contratada")
+            .agg(*_exact_totals())
+        )
+        histogram = bins.histogram(counted.dropna(subset="bin").select("bin", "n_contratos"))
+        finished = materialize_all(
+            histogram.toDF(*HISTOGRAM_COLUMNS),
+            _leaders(counted, TOP_SUPPLIERS),
+            _correlations(moments),
+        )
+        return *finished, _series(moments)
+
+    boxes, (histogram, leaders, correlations, series) = run_together(
+        silver.sparkSession, [partial(materialize, log_box_by_year(base)), by_month_bin_and_name]
+    )
+    datasets = {
+        "log_box_by_year": boxes,
+        "log_histogram": histogram,
+        "top_suppliers_dual": leaders,
+        "monthly_series": series,
+        "correlation_matrix": correlations,
+    }
+    coverage = series.agg(
         F.struct(
             or_zero(F.sum("n_contratos")).alias("n_contratos"),
             month_label(F.min("mes_ano")).alias("first_month"),
             month_label(F.max("mes_ano")).alias("last_month"),
         )
     )
+    # None of the datasets has more than a few dozen rows.
     sizes = union(
-        store.read(name).agg(F.lit(name).alias("dataset"), F.count("*").alias("n_rows"))
-        for name in datasets
+        rows.coalesce(1).agg(F.lit(name).alias("dataset"), F.count("*").alias("n_rows"))
+        for name, rows in datasets.items()
     )
-    index = sizes.withColumn("coverage", coverage.scalar()).select(
-        "dataset", "n_rows", "coverage.*"
-    )
-    store.publish({INDEX: index})
+    index = sizes.withColumn("coverage", coverage.scalar())
+    return {**datasets, INDEX: index.select("dataset", "n_rows", "coverage.*")}
+
+
+def refresh(store: TableStore, silver: DataFrame, today: date) -> DataFrame:
+    """Replace the data of all exploratory charts and their index at once, and return the index."""
+    with scratch_scope():
+        store.publish(datasets_with_index(silver, today))
     return store.read(INDEX)

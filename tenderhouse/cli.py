@@ -15,16 +15,20 @@ from tenderhouse.charts import gold as gold_charts
 from tenderhouse.charts import silver as silver_charts
 from tenderhouse.plans import bronze, gold, silver
 from tenderhouse.plans.medallion import STAGES, Medallion
+from tenderhouse.plans.publication import publish_star
+from tenderhouse.plans.takeover import take_over
 from tenderhouse.quality import profiles, suites
+from tenderhouse.quality.folder_reports import write_folder_reports
 from tenderhouse.runtime.session import build_session
-from tenderhouse.settings import FIRST_YEAR, LAST_CALENDAR_YEAR
+from tenderhouse.settings import FIRST_YEAR, LAST_CALENDAR_YEAR, LOOK_BACK_MONTHS
 from tenderhouse.sources.http_api import HttpApi
 from tenderhouse.sources.jdbc import Database
 from tenderhouse.sources.paged_api import RecordedApi
 from tenderhouse.sources.pages import page_inventory
+from tenderhouse.sources.silver_files import open_silver
 from tenderhouse.sources.star import Star
 from tenderhouse.sources.store import TableStore
-from tenderhouse.sources.tables import BATCH_BYTES, open_silver, open_table, stream_table
+from tenderhouse.sources.tables import BATCH_BYTES, open_table, stream_table
 from tenderhouse.streaming import agencies, splitting, validation
 from tenderhouse.streaming import silver as silver_stream
 
@@ -48,6 +52,8 @@ LOCATIONS = {
     "bronze": "the bronze store",
     "pages": "a bronze store, a folder of month folders, or a Parquet table of pages",
     "silver": "a silver store, a data folder, or a folder of silver Parquet files",
+    "old_folder": "a folder of [FONTE/]YYYY_MM/_manifesto.json",
+    "folder": "a folder of silver Parquet files",
     "warehouse": "the gold store",
     "data_dir": "a folder of <table>.parquet, or a store that holds the tables",
     "output": "the store to write to",
@@ -68,6 +74,12 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return bronze.ingest(store, api, months, args.now, args.months_per_commit, args.compare_records)
 
 
+def _take_over(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Adopt the month manifests of an older landing zone."""
+    report = take_over(TableStore(spark, args.bronze), args.old_folder, args.now, args.fonte)
+    return report.orderBy("fonte", "ano_mes")
+
+
 def _inspect_pages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Count each month's usable and unusable pages."""
     pages = page_inventory(bronze.open_pages(spark, args.pages))
@@ -103,8 +115,9 @@ def _setup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the silver months that the warehouse lacks."""
     store = TableStore(spark, args.warehouse)
-    report = gold.load(store, open_silver(spark, args.silver), args.now, args.refresh)
-    return report.orderBy("ano_mes_coleta")
+    job = partial(gold.refresh, look_back=args.look_back) if args.refresh else gold.load
+    rows = open_silver(spark, args.silver, skip_unreadable=False)
+    return job(store, rows, args.now).orderBy("ano_mes_coleta")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -127,16 +140,23 @@ def _silver_charts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return silver_charts.refresh(TableStore(spark, args.output), rows, args.now)
 
 
+def _folder_reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the quality report and chart data of a folder of silver files, naming damaged ones."""
+    months = write_folder_reports(TableStore(spark, args.output), args.folder, args.now)
+    return months.orderBy("ano_mes_coleta")
+
+
 def _gold_charts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the data of the dashboard charts."""
     return gold_charts.refresh(TableStore(spark, args.output), Star.open(spark, args.warehouse))
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add the facts that a relational database lacks."""
+    """Bring a relational database in step with the star."""
     lines = Path(args.properties).read_text().splitlines() if args.properties else []
     database = Database(args.url, dict(_pair(line) for line in lines if line), args.connections)
-    database.export(Star.open(spark, args.warehouse).facts, args.table, key="id_contrato")
+    months = publish_star(Star(TableStore(spark, args.warehouse).read), database)
+    print(f"{len(months)} months published")
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -230,11 +250,14 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--endpoint", type=_pair, action="append", metavar="FONTE=URL")
     source.add_argument("--replay", metavar="LOG", help="replay a table of recorded answers")
     command.add_argument("--connections", type=int, default=HttpApi.connections)
-    command.add_argument("--months-per-commit", type=int, default=12)
+    command.add_argument("--months-per-commit", type=int, default=bronze.MONTHS_PER_COMMIT)
     command.add_argument(
         "--compare-records", action="store_true", help="also notice a fuller last page"
     )
 
+    command = add("take-over", _take_over, "old_folder", "bronze")
+    command.add_argument("--fonte", type=int, default=1, help="for month folders without one")
+
     add("inspect-pages", _inspect_pages, "pages")
 
     command = add("validate", _validate, "pages", "output")
@@ -251,6 +274,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add("load", _load, "silver", "warehouse")
     command.add_argument("--refresh", action="store_true", help="reload months cleaned again")
+    command.add_argument("--look-back", type=int, default=LOOK_BACK_MONTHS, metavar="MONTHS")
 
     command = add("run", _run, "pages", "output")
     command.add_argument("--stage", choices=STAGES, action="append")
@@ -258,12 +282,12 @@ def _parser() -> argparse.ArgumentParser:
 
     add("quality-report", _quality_report, "silver", "output")
     add("silver-charts", _silver_charts, "silver", "output")
+    add("folder-reports", _folder_reports, "folder", "output")
     add("gold-charts", _gold_charts, "warehouse", "output")
     add("sql", _sql, "warehouse").add_argument("statement")
 
     command = add("export", _export, "warehouse")
     command.add_argument("url", help="JDBC URL")
-    command.add_argument("--table", default="fato_contratos", help="its name in the database")
     command.add_argument("--properties", metavar="FILE", help="lines such as user=... password=...")
     command.add_argument("--connections", type=int, default=Database.connections)
 

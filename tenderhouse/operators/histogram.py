@@ -1,42 +1,60 @@
 """Histograms with bins of equal width."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderhouse.runtime.frames import no_rows
 from tenderhouse.schemas import DOUBLE, INT, LONG, columns
 
 HISTOGRAM = columns(bin=INT, start=DOUBLE, end=DOUBLE, count=LONG)
 
 
-def equal_width_histogram(rows: DataFrame, value: Column, bins: int) -> DataFrame:
-    """Count the finite ``value`` in ``bins`` bins between its extremes, empty bins included.
+@dataclass(frozen=True)
+class Bins:
+    """``count`` equal bins. Each includes its start, and the last one also its end."""
+
+    low: float
+    high: float
+    count: int
+
+    @classmethod
+    def between(cls, low: float | None, high: float | None, count: int) -> "Bins":
+        """Around equal extremes the bins span half a unit to either side. Without any, none."""
+        if low is None:
+            return cls(0, 1, 0)
+        return cls(low - 0.5, high + 0.5, count) if low == high else cls(low, high, count)
+
+    @property
+    def _width(self) -> float:
+        return (self.high - self.low) / max(self.count, 1)
+
+    def _edge(self, index: Column) -> Column:
+        return F.when(index < self.count, index * self._width + self.low).otherwise(self.high)
+
+    def index(self, x: Column) -> Column:
+        """The bin of a value, from 0."""
+        # The division can be off by one bin next to an edge, so the edges have the last word.
+        guess = F.floor((x - self.low) / self._width)
+        index = guess - (x < self._edge(guess)).cast(INT) + (x >= self._edge(guess + 1)).cast(INT)
+        return F.least(index, F.lit(self.count - 1))
+
+    def histogram(self, counted: DataFrame) -> DataFrame:
+        """Add up rows of an :meth:`index` and a count, and fill in the empty bins."""
+        every_bin = counted.sparkSession.range(0, self.count, 1, 1).withColumn("count", F.lit(0))
+        number = F.col("id")
+        return (
+            every_bin.union(counted)
+            .groupBy(number)
+            .agg(F.sum("count").alias("count"))
+            .select(number + 1, self._edge(number), self._edge(number + 1), "count")
+            .toDF(*HISTOGRAM.names)
+            .to(HISTOGRAM)
+        )
 
-    A bin includes its start, and the last one also its end. If all values are equal, the bins
-    span half a unit to either side. Without values there are no bins.
-    """
+
+def equal_width_histogram(rows: DataFrame, value: Column, bins: int) -> DataFrame:
+    """Count the finite ``value`` in ``bins`` :class:`Bins` between its extremes."""
     values = rows.select(value.cast(DOUBLE).alias("x")).dropna()
-    low, high = values.agg(F.min("x"), F.max("x")).first()
-    if low is None:
-        return no_rows(rows.sparkSession, HISTOGRAM)
-    if low == high:
-        low, high = low - 0.5, high + 0.5
-    width = (high - low) / bins
-
-    def edge(index: Column) -> Column:
-        return F.when(index < bins, index * width + low).otherwise(high)
-
-    # The division can be off by one bin next to an edge, so the reported edges have the last word.
-    x = F.col("x")
-    guess = F.floor((x - low) / width)
-    index = guess - (x < edge(guess)).cast(INT) + (x >= edge(guess + 1)).cast(INT)
-    counted = values.select(F.least(index, F.lit(bins - 1)).alias("id"), F.lit(1).alias("count"))
-    every_bin = rows.sparkSession.range(0, bins, 1, 1).withColumn("count", F.lit(0))
-    number = F.col("id")
-    return (
-        counted.union(every_bin)
-        .groupBy(number)
-        .agg(F.sum("count").alias("count"))
-        .select((number + 1).cast(INT), edge(number), edge(number + 1), "count")
-        .toDF(*HISTOGRAM.names)
-    )
+    layout = Bins.between(*values.agg(F.min("x"), F.max("x")).first(), bins)
+    return layout.histogram(values.select(layout.index(F.col("x")), F.lit(1)))

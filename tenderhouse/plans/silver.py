@@ -4,6 +4,7 @@ Beside the contracts, the store keeps what cleaning did to each month and which
 skip. All three are published in the same snapshot.
 """
 
+import logging
 from collections.abc import Collection, Mapping
 from datetime import datetime
 
@@ -25,15 +26,17 @@ from tenderhouse.sources.pages import (
     records_of,
     skipped_pages_of,
 )
+from tenderhouse.sources.silver_files import SILVER_TABLE
 from tenderhouse.sources.store import TableStore, Update
 
-SILVER_TABLE = "contratos_silver"
 CLEANING_REPORT = "cleaning_report"
 SKIPPED_PAGES = "skipped_pages"
 
 STORED_SILVER = StructType([*SILVER, *columns(pagina=LONG, posicao=INT)])
 REPORT = columns(ano_mes=TEXT, records=LONG, duplicates=LONG, over_cap=LONG, kept=LONG)
 
+log = logging.getLogger(__name__)
+
 
 def stored_silver(store: TableStore) -> DataFrame:
     return store.read(SILVER_TABLE, STORED_SILVER).select(*STORED_SILVER.names)
@@ -71,9 +74,22 @@ def build(
         with staged(explode_pages(pages, json_keys=json_keys)) as parsed, store.update() as update:
             _clean_records(update, records_of(parsed), months, run_time)
             _replace_report(update, SKIPPED_PAGES, skipped_pages_of(parsed), months)
+        _warn_of_missing_ids(store, months)
     return set(months)
 
 
+def _warn_of_missing_ids(store: TableStore, months: Collection[str]) -> None:
+    """Records without an id count as one contract, so a wrong JSON key empties a month."""
+    collapsed = (F.col("duplicates") > 0) & (F.col("duplicates") == F.col("records") - 1)
+    report = store.read(CLEANING_REPORT).where(F.col("ano_mes").isin(*months) & collapsed)
+    for month, records in sorted(report.select("ano_mes", "records").collect()):
+        log.warning(
+            "all %d records of month %s have the same id or none; check the id's JSON key",
+            records,
+            month,
+        )
+
+
 def adopt(store: TableStore, silver: DataFrame) -> None:
     """Take over, as they are, the months of an existing silver table that the store lacks."""
     missing = silver.where(~_is_stored(store, MONTH))

@@ -12,7 +12,7 @@ from tenderhouse.functions.text import is_blank
 from tenderhouse.operators.quantiles import interpolate, summarize
 from tenderhouse.operators.ranking import top
 from tenderhouse.plans.cleaning import has_plausible_amount, raw_fields
-from tenderhouse.runtime.scratch import materialize_all
+from tenderhouse.runtime.scratch import materialize_all, scratch_scope
 from tenderhouse.schemas import DOUBLE, MONTH, SILVER, TEXT
 from tenderhouse.settings import FIRST_YEAR, LAST_YEAR
 from tenderhouse.sources.store import TableStore
@@ -23,6 +23,8 @@ ZERO_FILLED = ("valor_inicial", "valor_parcelas", "situacao_contrato_id", "modal
 PERCENTILES = {
     "p01": 0.01, "p05": 0.05, "p25": 0.25, "mediana": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99
 }
+# Stands for all rows where amounts are summarised by year. No date has this year.
+ALL_YEARS = 10**9
 
 # Percentages of all rows above which a finding is flagged or graded higher.
 CRITICAL_MISSING_PCT = 30
@@ -32,22 +34,22 @@ HIGH_DATE_OUTLIER_PCT = 1
 
 
 def _count_per_column(
-    rows: DataFrame, tests: Mapping[str, Column], by: Sequence[str] = ()
+    rows: DataFrame, size: Column, hits: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
-    """In one pass, for each ``column_name``: the ``hits`` of its test among all ``rows``."""
+    """In one pass, for each ``column_name``: its aggregate ``hits``, and ``size`` as ``rows``."""
     counts = [
-        F.struct(F.lit(name).alias("column_name"), F.count_if(test).alias("hits"))
-        for name, test in tests.items()
+        F.struct(F.lit(name).alias("column_name"), count.alias("hits"))
+        for name, count in hits.items()
     ]
-    counted = rows.groupBy(*by).agg(F.count("*").alias("rows"), F.array(*counts).alias("counts"))
+    counted = rows.groupBy(*by).agg(size.alias("rows"), F.array(*counts).alias("counts"))
     return counted.select(*by, "rows", F.inline("counts"))
 
 
 def raw_null_rates(records: DataFrame) -> DataFrame:
     """Per month, how often the source of each silver column is null. Blank text is not null."""
-    tests = {name: text.isNull() for name, text in raw_fields().items()}
+    nulls = {name: F.count_if(text.isNull()) for name, text in raw_fields().items()}
     return (
-        _count_per_column(records, tests, ["ano_mes"])
+        _count_per_column(records, F.count("*"), nulls, ["ano_mes"])
         .select(
             "ano_mes",
             "column_name",
@@ -64,13 +66,38 @@ def _is_missing(field: StructField) -> Column:
     return F.isnull(nan_to_null(field.name) if field.dataType == DOUBLE else field.name)
 
 
-def column_profile(silver: DataFrame) -> DataFrame:
+def missing_in(column: str) -> str:
+    return f"missing_{column}"
+
+
+def month_counts(silver: DataFrame, *more: Column) -> DataFrame:
+    """Per month, in one scan: what the profile, zero rates and overview add up, and ``more``."""
+    signed = F.when(has_plausible_amount(), F.col("data_assinatura"))
+    is_outlier = ~signed.between(f"{FIRST_YEAR}-01-01", f"{LAST_YEAR}-12-31")
+    return silver.groupBy(MONTH).agg(
+        F.count("*").alias("total_rows"),
+        F.count_if(has_plausible_amount()).alias("valid_rows"),
+        F.min(signed).alias("first_signed"),
+        F.max(signed).alias("last_signed"),
+        F.count_if(is_outlier).alias("date_outliers"),
+        *[F.count_if(_is_missing(field)).alias(missing_in(field.name)) for field in SILVER],
+        *[F.count_if(or_zero(nan_to_null(c)) == 0).alias(f"zero_{c}") for c in ZERO_FILLED],
+        *more,
+    )
+
+
+def _all_months(count: str) -> Column:
+    return or_zero(F.sum(count))
+
+
+def column_profile(counts: DataFrame) -> DataFrame:
     """The type of every silver column and how often it is null, NaN or blank."""
     types = F.map_from_arrays(
         F.lit(SILVER.names), F.lit([f.dataType.simpleString() for f in SILVER])
     )
+    missing = {name: _all_months(missing_in(name)) for name in SILVER.names}
     return (
-        _count_per_column(silver, {field.name: _is_missing(field) for field in SILVER})
+        _count_per_column(counts, _all_months("total_rows"), missing)
         .select(
             "column_name",
             types[F.col("column_name")].alias("data_type"),
@@ -82,10 +109,11 @@ def column_profile(silver: DataFrame) -> DataFrame:
     )
 
 
-def zero_rates(silver: DataFrame) -> DataFrame:
+def zero_rates(counts: DataFrame) -> DataFrame:
     """How often zero stands in for a missing number, which a null count would overlook."""
+    zeros = {name: _all_months(f"zero_{name}") for name in ZERO_FILLED}
     return (
-        _count_per_column(silver, {name: or_zero(nan_to_null(name)) == 0 for name in ZERO_FILLED})
+        _count_per_column(counts, _all_months("total_rows"), zeros)
         .select(
             "column_name",
             F.col("hits").alias("zeros"),
@@ -95,28 +123,38 @@ def zero_rates(silver: DataFrame) -> DataFrame:
     )
 
 
-def overview(silver: DataFrame) -> DataFrame:
+def overview(counts: DataFrame) -> DataFrame:
     """Row counts, months, signing period and signing dates outside the reporting years."""
-    rows, valid = F.count("*"), F.count_if(has_plausible_amount())
-    signed = F.when(has_plausible_amount(), F.col("data_assinatura"))
-    outliers = F.count_if(~signed.between(f"{FIRST_YEAR}-01-01", f"{LAST_YEAR}-12-31"))
-    return silver.agg(
+    rows, valid, outliers = map(_all_months, ("total_rows", "valid_rows", "date_outliers"))
+    return counts.agg(
         rows.alias("total_rows"),
         valid.alias("valid_rows"),
         (rows - valid).alias("discarded_rows"),
         percent(rows - valid, rows).alias("discarded_pct"),
-        F.count_distinct(MONTH).alias("n_months"),
-        month_label(F.min(signed)).alias("first_month"),
-        month_label(F.max(signed)).alias("last_month"),
+        F.count(MONTH).alias("n_months"),
+        month_label(F.min("first_signed")).alias("first_month"),
+        month_label(F.max("last_signed")).alias("last_month"),
         outliers.alias("date_outliers"),
         percent(outliers, rows).alias("date_outlier_pct"),
     )
 
 
+def _amount_summaries(silver: DataFrame, *years: Column) -> DataFrame:
+    """Summaries of the plausible amounts by ``ano``. A row counts once for each of ``years``."""
+    rows = silver.where(has_plausible_amount()).withColumn("ano", F.explode(F.array(*years)))
+    return summarize(rows, "valor_global", PERCENTILES, ["ano"], few_groups=True)
+
+
 def describe_amount(silver: DataFrame) -> DataFrame:
     """Exact moments, extremes and percentiles of the plausible amounts."""
-    return summarize(silver.where(has_plausible_amount()), "valor_global", PERCENTILES).select(
-        "n",
+    return _overall(_amount_summaries(silver, F.lit(ALL_YEARS)))
+
+
+def _overall(summaries: DataFrame) -> DataFrame:
+    # An aggregate, so that there is a row even without amounts.
+    only = summaries.where(F.col("ano") == ALL_YEARS).agg(F.first(F.struct("*")).alias("summary"))
+    return only.select("summary.*").select(
+        or_zero("n").alias("n"),
         (F.col("total") / BILLION).alias("total_bilhoes"),
         F.try_divide("total", "n").alias("media"),
         F.col("stddev").alias("desvio_padrao"),
@@ -128,18 +166,16 @@ def describe_amount(silver: DataFrame) -> DataFrame:
 
 def amounts_by_year(silver: DataFrame) -> DataFrame:
     """Plausible amounts per signing year. Mistyped years are shown on purpose."""
-    dated = silver.where(has_plausible_amount() & F.col("data_assinatura").isNotNull())
-    years = dated.withColumn("ano", F.year("data_assinatura"))
-    return (
-        summarize(years, "valor_global", {"mediana": 0.5}, ["ano"], few_groups=True)
-        .select(
-            "ano",
-            F.col("n").alias("n_contratos"),
-            (F.col("total") / BILLION).alias("valor_bilhoes"),
-            (F.col("total") / F.col("n")).alias("media"),
-            interpolate("mediana"),
-        )
-        .orderBy("ano")
+    return _yearly(_amount_summaries(silver, F.year("data_assinatura"))).orderBy("ano")
+
+
+def _yearly(summaries: DataFrame) -> DataFrame:
+    return summaries.where(F.col("ano") != ALL_YEARS).select(
+        "ano",
+        F.col("n").alias("n_contratos"),
+        (F.col("total") / BILLION).alias("valor_bilhoes"),
+        (F.col("total") / F.col("n")).alias("media"),
+        interpolate("mediana"),
     )
 
 
@@ -174,18 +210,25 @@ def graded_issues(profile: DataFrame, totals: DataFrame) -> DataFrame:
     return issues.orderBy(F.desc("pct"), "issue")
 
 
+def report_parts(silver: DataFrame, counts: DataFrame) -> dict[str, DataFrame]:
+    """Every part of the report, from four scans: the counts, the types, and two for quantiles."""
+    summaries = _amount_summaries(silver, F.lit(ALL_YEARS), F.year("data_assinatura"))
+    counts, summaries = materialize_all(counts, summaries)
+    # One row per month, and one per year.
+    counts, summaries = counts.coalesce(1), summaries.coalesce(1)
+    return {
+        "profile_overview": overview(counts),
+        "column_profile": column_profile(counts),
+        "sentinel_zero_rates": zero_rates(counts),
+        "describe_amount": _overall(summaries),
+        "profile_by_year": _yearly(summaries),
+        "top_types": top_types(silver),
+        "issues": graded_issues(column_profile(counts), overview(counts)),
+    }
+
+
 def write_report(store: TableStore, silver: DataFrame) -> DataFrame:
     """Store every part of the quality report, and return its list of problems."""
-    profile, totals = materialize_all(column_profile(silver), overview(silver))
-    store.publish(
-        {
-            "profile_overview": totals,
-            "column_profile": profile,
-            "sentinel_zero_rates": zero_rates(silver),
-            "describe_amount": describe_amount(silver),
-            "profile_by_year": amounts_by_year(silver),
-            "top_types": top_types(silver),
-            "issues": graded_issues(profile, totals),
-        }
-    )
+    with scratch_scope():
+        store.publish(report_parts(silver, month_counts(silver)))
     return store.read("issues").orderBy(F.desc("pct"), "issue")

@@ -19,9 +19,10 @@ from tenderhouse.quality.suites import (
     validate_pages,
     with_id,
 )
+from tenderhouse.sources.silver_files import open_silver
 from tenderhouse.sources.star import Star
 from tenderhouse.sources.store import output_store
-from tenderhouse.sources.tables import open_silver, read_table
+from tenderhouse.sources.tables import read_present_columns, read_table
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,8 @@ def suite_extended(
     rules: Sequence[Rule] = EXTENDED_RULES,
 ) -> DataFrame:
     """Any list of rules over the record feed; by default fifteen, uniqueness among them."""
-    return validate(output_store(spark, output), _feed(spark, data_dir), rules)
+    feed = read_present_columns(spark, data_dir, "contratos_brutos")
+    return validate(output_store(spark, output), feed, rules)
 
 
 def suite_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,17 +83,17 @@ def raw_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and missing-value rate of every silver column."""
-    return profiles.column_profile(open_silver(spark, data_dir))
+    return profiles.column_profile(profiles.month_counts(open_silver(spark, data_dir)))
 
 
 def sentinel_zero_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often zero stands in for a missing number in silver."""
-    return profiles.zero_rates(open_silver(spark, data_dir))
+    return profiles.zero_rates(profiles.month_counts(open_silver(spark, data_dir)))
 
 
 def profile_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's size, signing period, and implausible amounts and dates."""
-    return profiles.overview(open_silver(spark, data_dir))
+    return profiles.overview(profiles.month_counts(open_silver(spark, data_dir)))
 
 
 def describe_amount(spark: SparkSession, data_dir: str) -> DataFrame:

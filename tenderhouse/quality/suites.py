@@ -26,6 +26,7 @@ from tenderhouse.sources.store import TableStore
 RULE_RESULTS = "rule_results"
 VERDICT = "verdict"
 
+ID_FIELDS = ("numero_controle", "numero_controle_compra")
 CNPJ = r"\A[0-9]{14}\z"
 STARTS_WITH_ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
 PERSON_KINDS = ("PJ", "PF")
@@ -80,7 +81,8 @@ EXTENDED = Suite(EXTENDED_RULES)
 
 def with_id(records: DataFrame) -> DataFrame:
     """Records as the rules see them: untouched, plus the ``id`` that cleaning would give them."""
-    return records.withColumn("id", contract_id())
+    absent = {name: F.lit(None).cast("string") for name in ID_FIELDS if name not in records.columns}
+    return records.withColumns(absent).withColumn("id", contract_id()).drop(*absent)
 
 
 def validate(
@@ -98,8 +100,7 @@ def validate_pages(
     store: TableStore, pages: DataFrame, suite: Suite, json_keys: JsonKeys | None = None
 ) -> DataFrame:
     """Run ``suite`` on raw pages, decoding only the fields that its rules look at."""
-    used = {"numero_controle", "numero_controle_compra"}
-    used.update(rule.column.split(".")[0] for rule in suite.rules)
+    used = {*ID_FIELDS, *(rule.column.split(".")[0] for rule in suite.rules)}
     fields = [name for name in RECORD.names if name in used]
     records = page_records(latest_months(pages, suite.months), fields, json_keys)
     return validate(store, records, suite.rules, require_records=True)

@@ -1,33 +1,139 @@
-"""Reading a plain folder of silver Parquet files that were written over the years."""
+"""Reading silver from wherever it is kept, including plain folders with damaged files."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from dataclasses import dataclass
+from functools import cached_property
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderhouse.schemas import MONTH, SILVER
+from tenderhouse.functions.numbers import or_zero
+from tenderhouse.operators.joins import lookup
+from tenderhouse.operators.ranking import with_running_total
+from tenderhouse.runtime.filesystem import Folder
+from tenderhouse.runtime.frames import text_rows
+from tenderhouse.runtime.scratch import materialize
+from tenderhouse.schemas import MONTH, TABLES
+from tenderhouse.sources.files import file_system, list_files
 from tenderhouse.sources.store import TableStore
+from tenderhouse.sources.tables import read_table, table_path
 
+SILVER_TABLE = "contratos_silver"
 UNREADABLE_FILES = "unreadable_files"
 
+# What Spark takes for no data: names that start with a dot, or with an underscore and have no "=".
+HIDDEN = r"(?:\A|/)(?:\.|_[^/=]*(?:/|\z))|\._COPYING_\z"
+
+# The list of readable files is broadcast up to this size, some million files, and joined beyond.
+FILE_LIST_BYTES = 64 * 1024 * 1024
+NAMED_IN_LOG = 20
+
+log = logging.getLogger(__name__)
+
+
+@dataclass
+class SilverFolder:
+    """Parquet files that were written over the years, read under the current schema.
 
-def read_silver_files(spark: SparkSession, location: str) -> DataFrame:
-    """All rows under the current schema. Columns that a file lacks are null, and a file that is
-    not valid Parquet gives no rows; :func:`unreadable_files` names those.
+    Columns that a file lacks are null. A file counts whole or not at all: it is unreadable unless
+    decoding all its columns gives as many rows as its footer announces.
     """
-    return spark.read.schema(SILVER).option("ignoreCorruptFiles", True).parquet(location)
 
+    spark: SparkSession
+    location: str
+
+    @cached_property
+    def footers(self) -> DataFrame:
+        """Each file's ``path``, ``bytes`` and ``announced`` rows, or the ``reason`` it has none."""
+        files = file_system(self.spark, self.location)
+
+        def inspect(path: str) -> tuple[int | None, str | None]:
+            with files.open_input_file(path) as stream:
+                try:
+                    return pq.read_metadata(stream).num_rows, None
+                except (pa.ArrowInvalid, OSError) as error:
+                    return None, str(error).splitlines()[0]
+
+        @F.arrow_udf("announced bigint, reason string")
+        def inspect_all(paths: pa.Array) -> pa.Array:
+            kind = pa.struct({"announced": pa.int64(), "reason": pa.string()})
+            return pa.array(map(inspect, paths.to_pylist()), kind)
+
+        listed = list_files(text_rows(self.spark, "folder", [""]), self.location)
+        visible = listed.where(~F.col("path").rlike(HIDDEN))
+        inspected = visible.withColumn("footer", inspect_all("path"))
+        return materialize(inspected.select("path", "bytes", "footer.*"))
+
+    @cached_property
+    def files(self) -> DataFrame:
+        """As :attr:`footers`, with a ``reason`` also for files that break further on."""
+        # Keeping a checksum of all columns is what makes the scan decode them.
+        measures = F.count("*").alias("decoded"), F.bit_xor(F.xxhash64("*")).alias("checksum")
+        decoded = self._scan().groupBy("path").agg(*measures)
+        rows = or_zero("decoded")
+        broken = F.format_string("only %d of its %d rows can be read", rows, "announced")
+        reason = F.coalesce("reason", F.when(rows != F.col("announced"), broken))
+        checked = self.footers.join(decoded, "path", "left").withColumn("reason", reason)
+        return materialize(checked.drop("decoded"))
 
-def unreadable_files(spark: SparkSession, location: str) -> DataFrame:
-    """``path`` and size in ``bytes`` of each file that yields no row.
+    def unreadable(self) -> DataFrame:
+        return self.files.where(F.col("reason").isNotNull()).select("path", "bytes", "reason")
 
-    Only the listing and the Parquet footers are read.
+    def rows(self) -> DataFrame:
+        """The readable files' rows. Without an ``ordem``, they are numbered by path and place."""
+        readable = self.files.where(F.col("reason").isNull()).select("path", "announced")
+        starts = with_running_total(readable, "announced", ["path"]).select(
+            "path", (F.col("running_total") - F.col("announced")).alias("start")
+        )
+        placed = lookup(self._scan(), starts, ["path"], "inner", "place", FILE_LIST_BYTES)
+        ordered = placed.withColumn("ordem", F.coalesce("ordem", F.col("start") + F.col("place")))
+        return ordered.select(*TABLES[SILVER_TABLE].names)
+
+    def _scan(self) -> DataFrame:
+        reader = self.spark.read.schema(TABLES[SILVER_TABLE]).option("ignoreCorruptFiles", True)
+        unquoted = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        absolute = F.regexp_replace(unquoted, r"\A[^:/]+:(//[^/]*)?", "")
+        root = Folder(self.spark, self.location).path.toUri().getPath().rstrip("/")
+        return reader.parquet(self.location).select(
+            "*",
+            F.substr(absolute, F.lit(len(root) + 2)).alias("path"),
+            F.col("_metadata.row_index").alias("place"),
+        )
+
+
+def month_in_path() -> Column:
+    """The month that a file's ``path`` names, as ``<column>=202401/`` or ``<name>_2024_01.``."""
+    partition = F.regexp_extract("path", rf"(?:\A|/)(?:{MONTH}|ano_mes|mes)=([^/]+)/", 1)
+    in_name = F.replace(F.regexp_extract("path", r"([0-9]{4}_[0-9]{2})\.[^/]*\z", 1), F.lit("_"))
+    return F.coalesce(F.nullif(F.url_decode(partition), F.lit("")), F.nullif(in_name, F.lit("")))
+
+
+def open_silver(spark: SparkSession, location: str, skip_unreadable: bool = True) -> DataFrame:
+    """Silver from a store, a data folder, a folder of Parquet files or a single one.
+
+    Unreadable files of a folder are left out and named in the log, or else refused. The table of
+    a data folder is decoded for that only if one of its footers is damaged.
     """
-    path = F.col("_metadata.file_path").alias("path")
-    listed = (
-        spark.read.format("binaryFile").load(location).select(path, F.col("length").alias("bytes"))
-    )
-    return listed.join(
-        read_silver_files(spark, location).select(path).distinct(), "path", "left_anti"
-    )
+    table = table_path(location, SILVER_TABLE)
+    if Folder(spark, table).exists():
+        folder = SilverFolder(spark, table)
+        if Folder(spark, table).is_file() or folder.footers.dropna(subset="reason").isEmpty():
+            return read_table(spark, location, SILVER_TABLE)
+    elif Folder(spark, location).is_file():
+        rows = spark.read.schema(TABLES[SILVER_TABLE]).parquet(location)
+        return rows.withColumn("ordem", F.coalesce("ordem", "_metadata.row_index"))
+    elif (store := TableStore(spark, location)).tables:
+        return store.read(SILVER_TABLE)
+    else:
+        folder = SilverFolder(spark, location)
+
+    for path, _, reason in folder.unreadable().orderBy("path").take(NAMED_IN_LOG):
+        if not skip_unreadable:
+            raise ValueError(f"{path} is unreadable: {reason}")
+        log.warning("%s is unreadable and left out: %s", path, reason)
+    return folder.rows()
 
 
 def month_coverage(silver: DataFrame) -> DataFrame:
@@ -42,5 +148,6 @@ def month_coverage(silver: DataFrame) -> DataFrame:
 
 def audit_silver_files(store: TableStore, location: str) -> DataFrame:
     """Report the folder's unreadable files to ``store`` and return what the others cover."""
-    store.publish({UNREADABLE_FILES: unreadable_files(store.spark, location)})
-    return month_coverage(read_silver_files(store.spark, location))
+    folder = SilverFolder(store.spark, location)
+    store.publish({UNREADABLE_FILES: folder.unreadable()})
+    return month_coverage(folder.rows())

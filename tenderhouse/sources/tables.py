@@ -1,10 +1,10 @@
 """Named input tables, read under their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from tenderhouse.runtime.filesystem import Folder
-from tenderhouse.schemas import TABLES
+from tenderhouse.schemas import TABLES, columns
 from tenderhouse.sources.store import TableStore
 
 # A stream works through a backlog in batches of this size, which bounds what a stop can lose.
@@ -29,24 +29,23 @@ def stream_table(
     return reader.parquet(table_path(data_dir, f"{{{table}}}"))
 
 
-def find_table(spark: SparkSession, location: str, table: str) -> DataFrame | None:
-    """``table`` if ``location`` is a data folder or a store that holds it."""
-    if Folder(spark, table_path(location, table)).exists():
-        return read_table(spark, location, table)
-    store = TableStore(spark, location)
-    return store.read(table) if store.tables else None
+def read_present_columns(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """As :func:`read_table`, but a declared column that no file has is absent instead of null."""
+    path = table_path(data_dir, table)
+    found = spark.read.option("mergeSchema", True).parquet(path).schema
+    return spark.read.schema(_common_part(TABLES[table], found)).parquet(path)
 
 
-def open_table(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """``table`` from a data folder, from a store, or else from its own Parquet path."""
-    found = find_table(spark, location, table)
-    return spark.read.schema(TABLES[table]).parquet(location) if found is None else found
+def _common_part(declared: DataType, found: DataType) -> DataType:
+    if not (isinstance(declared, StructType) and isinstance(found, StructType)):
+        return declared
+    present = [field for field in declared if field.name in found.names]
+    return columns(**{f.name: _common_part(f.dataType, found[f.name].dataType) for f in present})
 
 
-def open_silver(spark: SparkSession, location: str) -> DataFrame:
-    """As :func:`open_table`. Monthly files that record no source order are taken in file order."""
-    found = find_table(spark, location, "contratos_silver")
-    if found is not None:
-        return found
-    files = spark.read.schema(TABLES["contratos_silver"]).parquet(location)
-    return files.withColumn("ordem", F.coalesce("ordem", "_metadata.row_index"))
+def open_table(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """``table`` from a data folder, from a store, or else from its own Parquet path."""
+    if Folder(spark, table_path(location, table)).exists():
+        return read_table(spark, location, table)
+    store = TableStore(spark, location)
+    return store.read(table) if store.tables else spark.read.schema(TABLES[table]).parquet(location)

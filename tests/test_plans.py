@@ -5,11 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tenderhouse.analytics import dashboard
 from tenderhouse.catalog import QUERIES
+from tenderhouse.charts import gold as gold_charts
+from tenderhouse.charts import silver as silver_charts
 from tenderhouse.operators.joins import lookup_for_few
+from tenderhouse.plans import gold
 from tenderhouse.plans.cleaning import clean
+from tenderhouse.quality import profiles
 from tenderhouse.runtime.sizing import on_all_cores
 from tenderhouse.sources.pages import page_records
+from tenderhouse.sources.star import Star
 from tenderhouse.sources.tables import read_table
 from tests.builders import NOW, frame_of, tuples
 
@@ -67,3 +73,54 @@ def test_a_month_filter_prunes_the_folders_of_a_store(spark, store):
     assert re.search(
         r"PartitionFilters: .*202402", plan_of(store.read("t").where("month = '202402'"))
     )
+
+
+def scans_by(job, table) -> float:
+    """How many times over ``job`` reads the rows of ``table``."""
+    rows_read = table.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    job(table.mapInArrow(count, table.schema)).collect()
+    return rows_read.value / table.count()
+
+
+@pytest.mark.parametrize(
+    ("job", "at_most"),
+    [
+        (lambda store, silver: gold.load(store, silver, NOW), 6),
+        (lambda store, silver: silver_charts.refresh(store, silver, NOW), 5),
+        (profiles.write_report, 4),
+    ],
+)
+def test_jobs_share_their_scans_of_silver(spark, small_dir, store, job, at_most):
+    silver = read_table(spark, small_dir, "contratos_silver")
+    assert 1 <= scans_by(lambda rows: job(store, rows), silver) <= at_most
+
+
+@pytest.mark.parametrize(
+    ("job", "at_most"),
+    [
+        (gold_charts.refresh, 6),
+        (lambda store, star: dashboard.run_sql(star, dashboard.WEEKEND_SIGNINGS), 3),
+    ],
+)
+def test_jobs_share_their_scans_of_the_fact(spark, small_dir, store, job, at_most):
+    star = Star.open(spark, small_dir)
+
+    def on_star(facts):
+        return job(store, Star(lambda name: facts if name == gold.FACT_TABLE else star.table(name)))
+
+    assert 1 <= scans_by(on_star, star.facts) <= at_most
+
+
+def test_a_dimension_is_joined_for_a_column_but_not_for_a_text_that_names_one(spark, small_dir):
+    def joined(where) -> set[str]:
+        files = QUERIES["named_metrics"](spark, small_dir, ["id_modalidade"], where).inputFiles()
+        return set(re.findall(r"dim_[a-z]+", " ".join(files)))
+
+    assert joined("processo = 'nome_orgao nome_contratada'") == set()
+    assert joined(F.upper("NOME_ORGAO") > "A") == {"dim_orgaos"}

@@ -8,6 +8,7 @@ from tenderhouse.quality import profiles, rules, suites
 from tenderhouse.quality import sql as quality_sql
 from tenderhouse.quality.integrity import check_primary_key
 from tenderhouse.sources.store import TableStore
+from tenderhouse.sources.tables import read_table
 from tests.builders import frame, frame_of, page, record, tuples
 from tests.comparison import assert_matches_sql
 
@@ -35,6 +36,15 @@ def test_a_missing_column_fails_its_rules_and_no_others(spark):
     ]
 
 
+def test_a_column_that_the_files_lack_fails_the_extended_suite(spark, small_dir, tmp_path):
+    feed = read_table(spark, small_dir, "contratos_brutos").drop("ni_fornecedor", "numero_controle")
+    feed.write.parquet(str(tmp_path / "contratos_brutos.parquet"))
+    found = QUERIES["suite_extended"](spark, str(tmp_path))
+    assert found.count() == 15
+    exists = found.where("rule = 'exists'")
+    assert tuples(exists, "violations", "success") == [(feed.count(), False)]
+
+
 def test_an_empty_suite_succeeds(spark):
     found = rules.verdict(rules.check(frame_of(spark, x=[1]), []))
     assert tuples(found, "rules_evaluated", "success_pct", "success") == [(0, None, True)]
@@ -52,7 +62,8 @@ def test_issue_levels_change_strictly_above_their_thresholds(spark):
     missing = {"id": 0, "processo": 100, "numero_contrato": 300, "objeto_contrato": 301}
     rows = [{name: "" if i < n else "x" for name, n in missing.items()} for i in range(1000)]
     silver = frame(spark, "contratos_silver", rows)
-    issues = profiles.graded_issues(profiles.column_profile(silver), profiles.overview(silver))
+    counts = profiles.month_counts(silver)
+    issues = profiles.graded_issues(profiles.column_profile(counts), profiles.overview(counts))
     levels = dict(tuples(issues, "issue", "level"))
     assert [levels.get(name) for name in missing] == [None, "BAIXO", "ALTO", "CRÍTICO"]
 

@@ -91,3 +91,9 @@ def test_the_quarantine_holds_exactly_what_the_balance_counts(spark, store, awkw
     totals = balance.groupBy().sum("duplicates", "over_cap", "redelivered").first()
     quarantined = store.read(reconciliation.QUARANTINE).groupBy("reason").sum("copies")
     assert tuples(quarantined) == list(zip(["duplicate", "over_cap", "redelivered"], totals))
+
+
+def test_a_month_without_any_id_is_warned_of(spark, store, caplog):
+    nameless, named = [record(None, id="a"), record(None, id="b")], [record("a"), record("b")]
+    silver.build(store, pages_of(spark, page(1, *nameless), page(2, *named, month="202402")), NOW)
+    assert "month 202401" in caplog.text and "202402" not in caplog.text

@@ -1,33 +1,47 @@
 """A contract's category from its description, by naive Bayes over its words.
 
-Training only counts, scoring needs no shuffle, and the size of the vocabulary bounds the model.
+The model is a table with a row per word, so the vocabulary has no limit and is never collected.
+Descriptions are scored by joining their words to it.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderhouse.runtime.scratch import staged
+from tenderhouse.operators.joins import lookup
+from tenderhouse.plans.cleaning import source_order
+from tenderhouse.runtime.scratch import materialize_observing
 from tenderhouse.schemas import MONTH
 
-VOCABULARY_SIZE = 2**18
-
 
 def _words(text: str) -> Column:
     """Each word once, so that a repeated clause does not pass for certainty."""
     return F.array_distinct(F.split(F.coalesce(F.upper(text), F.lit("")), r"(?U)\W+"))
 
 
+def _word_counts(training: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``word`` with a map of its ``counts`` by category, and the number of words."""
+    counts = training.select("actual_id", F.explode("words").alias("word"))
+    by_word = (
+        counts.groupBy("word", "actual_id")
+        .count()
+        .groupBy("word")
+        .agg(F.map_from_entries(F.collect_list(F.struct("actual_id", "count"))).alias("counts"))
+    )
+    by_word, found = materialize_observing(by_word, words=F.count("*"))
+    return by_word, found["words"]
+
+
 def category_from_text(silver: DataFrame, cut_off: str) -> DataFrame:
     """Learn from the categorised rows collected before ``cut_off`` and predict all other rows.
 
-    Their ``role`` is ``test`` if they have a category to compare with, else ``fill``.
+    They are named by their source order. Their ``role`` is ``test`` if they have a category to
+    compare with, else ``fill``.
     """
+    order = source_order(silver)
     rows = silver.select(
-        "ordem",
+        *order,
         MONTH,
         F.nullifzero("categoria_processo_id").alias("actual_id"),
         _words("objeto_contrato").alias("words"),
@@ -36,20 +50,36 @@ def category_from_text(silver: DataFrame, cut_off: str) -> DataFrame:
     is_training = is_labelled & (F.col(MONTH) < cut_off)
     training, others = rows.where(is_training), rows.where(~is_training)
 
+    # The categories are a short official list.
+    sizes = training.groupBy("actual_id").agg(F.count("*"), F.sum(F.size("words")))
     predicted = confidence = F.lit(None)
-    if not training.isEmpty():
-        stages = [
-            StringIndexer(inputCol="actual_id", outputCol="label"),
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
-            NaiveBayes(),
-        ]
-        with staged(training.select("actual_id", "words")) as examples:
-            indexer, vectorizer, classifier = Pipeline(stages=stages).fit(examples).stages
-        others = classifier.transform(vectorizer.transform(others))
-        predicted = F.get(F.lit(indexer.labels), F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array(F.col("probability")))
+    if categories := sorted(sizes.collect()):
+        by_word, vocabulary = _word_counts(training)
+        ids = F.lit([id_ for id_, _, _ in categories]).cast("array<bigint>")
+        priors = F.lit([math.log(contracts) for _, contracts, _ in categories])
+        totals = F.lit([math.log(words + vocabulary) for _, _, words in categories])
+
+        def log_likelihood(category: Column, total: Column) -> Column:
+            return F.log1p(F.coalesce(F.try_element_at("counts", category), F.lit(0))) - total
+
+        model = by_word.select("word", F.zip_with(ids, totals, log_likelihood).alias("evidence"))
+        # Sorted first, so that equal descriptions add up their evidence to equal numbers.
+        scores = F.aggregate(
+            F.sort_array(F.collect_list("evidence")),
+            priors,
+            lambda so_far, evidence: F.zip_with(so_far, evidence, lambda a, b: a + b),
+        )
+        words = others.select(*order, "actual_id", F.explode("words").alias("word"))
+        others = (
+            lookup(words, model, ["word"], row_key=order[0])
+            .groupBy(*order, "actual_id")
+            .agg(scores.alias("scores"))
+        )
+        best = F.array_max("scores")
+        predicted = F.element_at(ids, F.array_position("scores", best).cast("int"))
+        confidence = 1 / F.aggregate("scores", F.lit(0.0), lambda s, x: s + F.exp(x - best))
     return others.select(
-        "ordem",
+        *order,
         F.when(is_labelled, "test").otherwise("fill").alias("role"),
         "actual_id",
         predicted.cast("bigint").alias("predicted_id"),

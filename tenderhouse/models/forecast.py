@@ -4,10 +4,13 @@ Most agencies sign a handful of contracts a year, too few to show a pattern of t
 forecast is the market's trend and season times the agency's share of all contracts. Its own
 contract size, trend and season count only as far as its number of contracts supports them.
 
-Two defects of the data are corrected first. A few enormous contracts would decide every trend,
-so amounts count only up to a high quantile and the excess is reported as a separate allowance.
-And a signing month is incomplete if the collection months that follow it are not loaded; its
-value is scaled up by the share of contracts that usually arrive in the missing ones.
+Most of the money is in a few enormous contracts, which would decide every trend. So each amount is
+split at a high quantile. The routine part carries the trend and the season. The exceptional part
+above it is too rare to have either, and is forecast as the multiple of the routine part that it
+has been across the market. The two add up to the whole value.
+
+A signing month is incomplete if the collection months that follow it are not loaded; its value is
+scaled up by the share of contracts that usually arrive in the missing ones.
 """
 
 from datetime import date
@@ -39,8 +42,9 @@ FORECAST = columns(
     horizonte=INT,
     tendencia=DOUBLE,
     sazonalidade=DOUBLE,
+    valor_rotina=DOUBLE,
+    valor_excepcional=DOUBLE,
     valor_previsto=DOUBLE,
-    reserva_excepcional=DOUBLE,
 )
 
 
@@ -52,13 +56,12 @@ def _number(day: date) -> int:
     return day.year * 12 + day.month - 1
 
 
-def _signed_between(facts: DataFrame, first: int, last: int) -> DataFrame:
+def _signed_until(facts: DataFrame, last: int) -> DataFrame:
     return (
-        facts.where(is_positive() & F.col("orgao_entidade_id").isNotNull())
-        .where(in_years("data_assinatura", first // 12, last // 12))
+        facts.where(is_positive() & in_years("data_assinatura", 1, last // 12))
         .withColumn("month", month_number("data_assinatura"))
         .withColumn("amount", F.col("valor_global").cast("double"))
-        .where(F.col("month").between(first, last))
+        .where(F.col("month") <= last)
     )
 
 
@@ -66,8 +69,8 @@ def _is_collected_by(day: date) -> Column:
     return F.col(MONTH).isNull() | (F.col(MONTH) <= months_ago(day, 0))
 
 
-def _routine_ceiling(contracts: DataFrame) -> float | None:
-    summary = summarize(contracts, "amount", {"ceiling": ROUTINE_QUANTILE})
+def _routine_ceiling(contracts: DataFrame, quantile: float) -> float | None:
+    summary = summarize(contracts, "amount", {"ceiling": quantile})
     return summary.select(interpolate("ceiling")).first()[0]
 
 
@@ -99,16 +102,17 @@ def _agency_shares(history: DataFrame, market: Market) -> DataFrame:
     usual = np.bincount(market.months % 12, mass, 12) / mass.sum()
 
     month = F.col("month")
-    recency = _at(market.recency, month - int(market.months[0]))
+    recency = or_zero(_at(market.recency, month - int(market.months[0])))
     value = recency * F.col("routine")
     total, recent = F.sum(value), F.sum(recency * F.col("n"))
 
     def season(calendar_month: int) -> Column:
-        own = or_zero(F.sum(F.when(month % 12 == calendar_month, value))) / total
+        own = F.try_divide(or_zero(F.sum(F.when(month % 12 == calendar_month, value))), total)
         departure = or_zero(F.try_divide(own, F.lit(float(usual[calendar_month]))) - 1)
         return 1 + departure * recent / (recent + SEASON_CREDIBILITY)
 
-    drift = F.sum(value * (month - float(centre))) / total / max(float(spread), 1.0)
+    lateness = or_zero(F.try_divide(F.sum(value * (month - float(centre))), total))
+    drift = lateness / max(float(spread), 1.0)
     size = float(market.routine.sum() / market.contracts.sum())
     residual = F.sum("routine") - size * F.sum("n")
     agencies, prior_contracts = weigh_groups(
@@ -126,22 +130,33 @@ def _agency_shares(history: DataFrame, market: Market) -> DataFrame:
     return agencies.withColumn("share", F.col("frequency") * relative_size)
 
 
-def spend_forecast(facts: DataFrame, today: date, months: int = 12) -> DataFrame:
+def spend_forecast(
+    facts: DataFrame,
+    today: date,
+    months: int = 12,
+    first_year: int = FIRST_YEAR,
+    routine_quantile: float = ROUTINE_QUANTILE,
+) -> DataFrame:
     """One row per agency and month after today's, from the facts collected up to today's month.
 
-    ``valor_previsto``, the value of routine contracting, is ``tendencia`` times
-    ``sazonalidade``. ``reserva_excepcional`` is what exceptional contracts add on average across
-    the market; it belongs in a consolidated budget, though most agencies will sign none.
+    ``valor_previsto`` is the whole expected value of the contracts with a positive amount. It is
+    the sum of ``valor_rotina``, which is ``tendencia`` times ``sazonalidade``, and of
+    ``valor_excepcional``, what amounts above ``routine_quantile`` add on average; most agencies
+    will sign none in a given month. With a quantile of 1, all value is routine.
+
+    The market's trend starts in ``first_year``; an agency with only older contracts is forecast
+    to sign nothing. Contracts without an agency are forecast under a null id.
     """
     require_between("months", months, 1)
-    first, last = FIRST_YEAR * 12, _number(today)
-    known = _signed_between(facts, first, last).where(_is_collected_by(today))
-    ceiling = _routine_ceiling(known)
+    first, last = first_year * 12, _number(today)
+    in_trend = F.col("month") >= first
+    known = _signed_until(facts, last).where(_is_collected_by(today))
+    ceiling = _routine_ceiling(known.where(in_trend), routine_quantile)
     if ceiling is None:
         return no_rows(facts.sparkSession, FORECAST)
     history = materialize(_history(known, ceiling))
 
-    market = Market.of(history, first, last)
+    market = Market.of(history.where(in_trend), first, last)
     steps = np.arange(1, months + 1)
     market_trend, market_season = market.outlook(last + steps)
     step = F.col("horizonte")
@@ -150,6 +165,8 @@ def spend_forecast(facts: DataFrame, today: date, months: int = 12) -> DataFrame
     )
     trend = _at(market_trend, step - 1) * F.col("share") * growth
     season = _at(market_season, step - 1) * F.get("season", (step + last) % 12)
+    routine = trend * season
+    exceptional = routine * float(market.amount.sum() / market.routine.sum() - 1)
     return (
         _agency_shares(history, market)
         .withColumn("horizonte", F.explode(F.sequence(F.lit(1), F.lit(months))))
@@ -159,35 +176,33 @@ def spend_forecast(facts: DataFrame, today: date, months: int = 12) -> DataFrame
             step,
             trend,
             season,
-            trend * season,
-            trend * season * float(market.amount.sum() / market.routine.sum() - 1),
+            routine,
+            exceptional,
+            routine + exceptional,
         )
         .toDF(*FORECAST.names)
     )
 
 
-def backtest(facts: DataFrame, origin: date) -> DataFrame:
+def backtest(facts: DataFrame, origin: date, first_year: int = FIRST_YEAR) -> DataFrame:
     """Forecast the twelve months after ``origin`` as if it were today, and compare with the facts.
 
-    Per month: the actual and forecast routine value, and the root mean square error over agencies
-    of the forecast and of two naive ones, the same month and the monthly mean of the year before.
-    Routine values are compared because a single enormous contract would swamp all three alike.
+    Per month: ``valor_real``, the plain sum of all positive amounts signed in it, the forecast,
+    and the root mean square error over agencies of the forecast and of two naive ones, the same
+    month and the monthly mean of the year before.
     """
-    last = _number(origin)
-    signed = _signed_between(facts, FIRST_YEAR * 12, last + 12)
-    month = F.col("month")
-    is_known = (month <= last) & _is_collected_by(origin)
-    routine = F.least("amount", F.lit(_routine_ceiling(signed.where(is_known))))
+    last, month = _number(origin), F.col("month")
     monthly = (
-        signed.where((month > last) | (is_known & (month > last - 12)))
+        _signed_until(facts, last + 12)
+        .where((month > last) | (_is_collected_by(origin) & (month > last - 12)))
         .groupBy("orgao_entidade_id", "month")
-        .agg(F.sum(routine).alias("value"))
+        .agg(F.sum("amount").alias("value"))
     )
     year_before = monthly.where(month <= last)
     every_month = F.explode(F.sequence(F.lit(last + 1), F.lit(last + 12)))
     estimates = {
         "actual": monthly.where(month > last),
-        "forecast": spend_forecast(facts, origin).select(
+        "forecast": spend_forecast(facts, origin, first_year=first_year).select(
             "orgao_entidade_id", month_number("mes_ano"), "valor_previsto"
         ),
         "same_month": year_before.withColumn("month", month + 12),

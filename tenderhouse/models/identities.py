@@ -4,7 +4,8 @@ The evidence, from strongest to weakest:
 
 1. One tax id, however it is punctuated, is one supplier under whatever names.
 2. Tax ids that carry the same name are one supplier if they are branches of one company or
-   differ by a typing error. Other namesakes stay apart.
+   differ by a typing error. Other namesakes stay apart. On request, all branches of a company
+   are one supplier, whatever their names.
 3. A name without a tax id joins the entity known by that name, or else by a name one typing
    error away; among several, the one with the most contracts. It never joins two entities.
 4. The names still left are grouped with each other in the same way.
@@ -46,14 +47,14 @@ def name_key(name: Column | str) -> Column:
     return F.nullif(F.regexp_replace(fold(text_or_null(name)), LEGAL_FORMS, ""), F.lit(""))
 
 
-def _near_keys(name: str) -> Column:
+def _near_keys(name: str, min_length: int) -> Column:
     """Hashes of the text and, if it is long enough, of each way to drop one character from it."""
     text = F.col(name)
     dropped = F.transform(
         F.sequence(F.lit(1), F.length(text)),
         lambda position: F.xxhash64(F.overlay(text, F.lit(""), position, 1)),
     )
-    variants = F.when(F.length(text) >= MIN_FUZZY_LENGTH, dropped).otherwise(F.array())
+    variants = F.when(F.length(text) >= min_length, dropped).otherwise(F.array())
     return F.array_append(variants, F.xxhash64(text))
 
 
@@ -66,30 +67,33 @@ def _spellings(silver: DataFrame) -> DataFrame:
     )
 
 
-def _resolve_tax_ids(identified: DataFrame) -> DataFrame:
+def _resolve_tax_ids(identified: DataFrame, min_length: int, merge_branches: bool) -> DataFrame:
     tax = F.col("tax")
     company = F.when(F.length(tax) == CNPJ_LENGTH, F.xxhash64(cnpj_root(tax), F.lit("root")))
     is_shared = F.min(F.xxhash64(tax)) < F.max(F.xxhash64(tax))
     shared_names = identified.groupBy("name").agg(is_shared.alias("is_shared")).where("is_shared")
+    near = F.array_compact(F.array_append(_near_keys("tax", min_length), company))
     members = (
         lookup(identified, shared_names, ["name"], "inner", row_key="tax")
-        .withColumn("near", F.explode(F.array_compact(F.array_append(_near_keys("tax"), company))))
+        .withColumn("near", F.explode(near))
         .select(tax.alias("node"), F.struct(F.xxhash64("name").alias("name"), "near").alias("key"))
     )
     edges = link_by_shared_key(materialize(members))
+    if merge_branches:
+        edges = edges.union(link_by_shared_key(identified.select(tax, company).toDF("node", "key")))
     components = connected_components(edges).toDF("tax", "component")
     resolved = lookup(identified, components, ["tax"])
     return resolved.withColumn("entidade", F.coalesce("component", tax)).drop("component")
 
 
-def _resolve_names(anonymous: DataFrame, identified: DataFrame) -> DataFrame:
+def _resolve_names(anonymous: DataFrame, identified: DataFrame, min_length: int) -> DataFrame:
     names = anonymous.select("name").dropna()
-    wanted = materialize(names.withColumn("near", F.explode(_near_keys("name"))))
+    wanted = materialize(names.withColumn("near", F.explode(_near_keys("name", min_length))))
     known = (
         identified.where(F.col("name").isNotNull())
         .groupBy(F.col("name").alias("known_name"), "entidade")
         .agg(F.sum("n_contratos").alias("weight"))
-        .withColumn("near", F.explode(_near_keys("known_name")))
+        .withColumn("near", F.explode(_near_keys("known_name", min_length)))
     )
     is_whole = F.col("near") == F.xxhash64("known_name")
     candidates = lookup(known, wanted.select("near").distinct(), ["near"], "inner")
@@ -109,16 +113,21 @@ def _resolve_names(anonymous: DataFrame, identified: DataFrame) -> DataFrame:
     return resolved.withColumn("entidade", F.coalesce("entidade", own_entity)).drop("component")
 
 
-def match_suppliers(silver: DataFrame) -> DataFrame:
+def match_suppliers(
+    silver: DataFrame, min_fuzzy_length: int = MIN_FUZZY_LENGTH, merge_branches: bool = False
+) -> DataFrame:
     """One row per tax id and name exactly as silver has them, with its entity.
 
     ``entidade`` is the entity's least tax id, or ``nome:`` and a name if it has none; it is null
     only if both are missing. ``nome_entidade`` is its commonest spelling. ``n_contratos`` counts
     the row's own contracts and ``valor_total`` sums their plausible amounts.
+
+    Names and tax ids of fewer than ``min_fuzzy_length`` characters never lose one in matching.
+    ``merge_branches`` joins all tax ids of a CNPJ root, even under different names.
     """
-    spellings = materialize(_spellings(silver))
-    identified = _resolve_tax_ids(spellings.where(F.col("tax").isNotNull()))
-    anonymous = _resolve_names(spellings.where(F.col("tax").isNull()), identified)
+    spellings, has_tax_id = materialize(_spellings(silver)), F.col("tax").isNotNull()
+    identified = _resolve_tax_ids(spellings.where(has_tax_id), min_fuzzy_length, merge_branches)
+    anonymous = _resolve_names(spellings.where(~has_tax_id), identified, min_fuzzy_length)
     resolved = identified.unionByName(anonymous)
 
     names = (

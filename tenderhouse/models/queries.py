@@ -3,11 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenderhouse.models import categories, forecast, identities, outliers, scoring
-from tenderhouse.settings import AS_OF
+from tenderhouse.settings import AS_OF, FIRST_YEAR
+from tenderhouse.sources.silver_files import open_silver
 from tenderhouse.sources.star import Star
-from tenderhouse.sources.tables import open_silver
+from tenderhouse.sources.tables import read_table
 
 # Contracts collected before this month are learned from; later ones are scored.
 CUT_OFF = "202507"
@@ -33,23 +35,40 @@ def expected_amount_model(spark: SparkSession, data_dir: str, cut_off: str = CUT
     return scoring.expected_amount(Star.open(spark, data_dir).facts, cut_off)
 
 
-def spend_forecast(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
-    """Each agency's contracted value for the next twelve months."""
-    return forecast.spend_forecast(Star.open(spark, data_dir).facts, today)
+def spend_forecast(
+    spark: SparkSession, data_dir: str, today: date = AS_OF, first_year: int = FIRST_YEAR
+) -> DataFrame:
+    """Each agency's whole contracted value for the next twelve months."""
+    return forecast.spend_forecast(Star.open(spark, data_dir).facts, today, first_year=first_year)
 
 
 def spend_forecast_backtest(
-    spark: SparkSession, data_dir: str, origin: date = date(2024, 12, 31)
+    spark: SparkSession,
+    data_dir: str,
+    origin: date = date(2024, 12, 31),
+    first_year: int = FIRST_YEAR,
 ) -> DataFrame:
     """How a forecast made at ``origin`` would have fared against two naive ones."""
-    return forecast.backtest(Star.open(spark, data_dir).facts, origin)
+    return forecast.backtest(Star.open(spark, data_dir).facts, origin, first_year)
 
 
-def supplier_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_name_matching(
+    spark: SparkSession, data_dir: str, min_fuzzy_length: int = identities.MIN_FUZZY_LENGTH
+) -> DataFrame:
     """The entity behind every combination of tax id and name in silver."""
-    return identities.match_suppliers(open_silver(spark, data_dir))
+    return identities.match_suppliers(open_silver(spark, data_dir), min_fuzzy_length)
+
+
+def typed_supplier_matching(
+    spark: SparkSession, data_dir: str, min_fuzzy_length: int = identities.MIN_FUZZY_LENGTH
+) -> DataFrame:
+    """The entity behind every combination of tax id and name that clerks typed by hand."""
+    typed = read_table(spark, data_dir, "fornecedores_digitados")
+    without_amounts = typed.withColumn("valor_global", F.lit(None).cast("double"))
+    return identities.match_suppliers(without_amounts, min_fuzzy_length).drop("valor_total")
 
 
 def top_supplier_entities(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The largest suppliers once their spellings, former names and branches are merged."""
-    return identities.top_entities(supplier_name_matching(spark, data_dir), n)
+    matches = identities.match_suppliers(open_silver(spark, data_dir), merge_branches=True)
+    return identities.top_entities(matches, n)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tenderhouse.models import categories, forecast, identities, outliers, queries, scoring
 from tenderhouse.sources.tables import read_table
-from tests.builders import frame, tuples
+from tests.builders import frame, tuples, write_tables
 from tests.comparison import assert_same_rows, duckdb_over
 
 CUT_OFF = queries.CUT_OFF
@@ -70,6 +70,16 @@ def test_categories_ignore_case_and_cover_missing_text(spark):
     assert set(tuples(untrained, "predicted_id", "confidence")) == {(None, None)}
 
 
+def test_the_rarest_of_very_many_words_still_decides_a_category(spark):
+    common = " ".join(f"w{number}" for number in range(300_000))
+    known = [(common, 1), (common, 1), (f"{common} rare", 2), ("w0", 2), ("rare", None)]
+    rows = [{"objeto_contrato": text, "categoria_processo_id": label} for text, label in known]
+    silver = frame(spark, "contratos_silver", rows)
+    [found] = categories.category_from_text(silver, CUT_OFF).collect()
+    first, second = 1 / (600_000 + 300_001), 2 / (300_002 + 300_001)
+    assert (found.predicted_id, found.confidence) == (2, pytest.approx(second / (first + second)))
+
+
 def test_late_risk_beats_a_constant_on_held_out_rows(spark, sample_dir):
     late, risk = (
         np.array(tuples(queries.late_publication_risk(spark, sample_dir), "tardia", "risco")).T
@@ -139,7 +149,7 @@ def test_the_forecast_finds_level_and_season_despite_a_missing_month(spark, miss
     ]
 
 
-def test_the_forecast_follows_a_trend_and_shrugs_off_one_huge_contract(spark):
+def test_the_forecast_follows_a_trend_and_sets_one_huge_contract_apart(spark):
     facts = [
         {
             **fact,
@@ -152,7 +162,19 @@ def test_the_forecast_follows_a_trend_and_shrugs_off_one_huge_contract(spark):
     facts[-30]["valor_global"] = 9e9
     found = forecast.spend_forecast(frame(spark, "fato_contratos", facts), date(2025, 12, 31))
     last_year = sum(f["valor_global"] for f in facts if f["data_assinatura"].year == 2025) - 9e9
-    assert 1.1 < found.agg(F.sum("valor_previsto")).first()[0] / last_year < 1.4
+    parts = found.groupBy().sum("valor_rotina", "valor_excepcional", "valor_previsto")
+    routine, exceptional, whole = parts.first()
+    assert 1.1 < routine / last_year < 1.4
+    assert 9e9 / 5 < exceptional < 9e9 and whole == pytest.approx(routine + exceptional)
+
+
+def test_an_agency_with_only_old_contracts_is_forecast_by_the_first_year(spark):
+    old = {"orgao_entidade_id": "old", "valor_global": 1000, "data_assinatura": date(2020, 5, 1)}
+    facts = frame(spark, "fato_contratos", [*planted_market(), old])
+    for first_year, is_active in ((2021, False), (2020, True)):
+        found = forecast.spend_forecast(facts, date(2025, 12, 31), first_year=first_year)
+        values = tuples(found.where("orgao_entidade_id = 'old'"), "valor_previsto")
+        assert [value > 0 for (value,) in values] == [is_active] * 12
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
@@ -162,10 +184,17 @@ def test_the_forecast_is_finite_on_odd_tables(spark, request, tables):
     assert all(0 <= row.valor_previsto < 1e15 for row in found)
 
 
-def test_the_forecast_beats_repeating_last_year_on_held_out_months(spark, sample_dir):
+def test_the_forecast_beats_both_baselines_on_the_whole_value_of_held_out_months(spark, sample_dir):
     months = queries.spend_forecast_backtest(spark, sample_dir).collect()
+    plain_sums = duckdb_over(sample_dir).sql(
+        """SELECT date_trunc('month', data_assinatura)::DATE, sum(valor_global)::DOUBLE
+        FROM fato_contratos WHERE year(data_assinatura) = 2025 AND valor_global > 0 GROUP BY ALL"""
+    )
     assert len(months) == 12
-    assert sum(row.erro_previsao for row in months) < sum(row.erro_mesmo_mes for row in months)
+    assert_same_rows([(row.mes_ano, row.valor_real) for row in months], plain_sums.fetchall())
+    error = sum(row.erro_previsao for row in months)
+    assert error < sum(row.erro_mesmo_mes for row in months)
+    assert error < sum(row.erro_media_anual for row in months)
 
 
 def test_the_backtest_scores_a_planted_market(spark):
@@ -220,3 +249,34 @@ def test_randomly_mistyped_names_find_their_supplier(spark):
         tax_id = str(random.randrange(10**13, 10**14))
         expected.append([(tax_id, f"{name} LTDA"), ("", name[:at] + typo + name[at + 1 :])])
     assert entities(spark, sum(expected, [])) == set(map(frozenset, expected))
+
+
+def test_short_names_are_matched_loosely_only_on_request(spark):
+    silver = frame(spark, "contratos_silver", [{"nome_contratada": n} for n in ("ALFA", "ALVA")])
+    found = identities.match_suppliers(silver, min_fuzzy_length=4)
+    assert tuples(found, "entidade") == [("nome:ALFA",)] * 2
+
+
+def test_the_top_entities_merge_spellings_and_branches_of_any_name(spark, tmp_path):
+    contracts = [
+        ("11222333000181", "Aurora Ltda", 30.0),
+        ("11.222.333/0001-81", "Aurora Ltda", 30.0),
+        ("11222333000262", "Filial Norte", 30.0),
+        ("99888777000100", "Aurora Ltda", 80.0),
+        ("99888777000100", "Aurora Ltda", 2e10),
+        ("11222333001", "Maria", 1.0),
+        (None, None, 500.0),
+    ]
+    rows = [dict(zip(("ni_fornecedor", "nome_contratada", "valor_global"), c)) for c in contracts]
+    data_dir = write_tables(tmp_path, {"contratos_silver": rows})
+    assert tuples(queries.top_supplier_entities(spark, data_dir, n=2)) == [
+        (1, "11222333000181", "Aurora Ltda", 3, 3, 90),
+        (2, "99888777000100", "Aurora Ltda", 1, 2, 80),
+    ]
+
+
+def test_hand_typed_suppliers_all_count_and_their_spellings_merge(spark, sample_dir):
+    found = queries.typed_supplier_matching(spark, sample_dir).collect()
+    typed = read_table(spark, sample_dir, "fornecedores_digitados")
+    assert sum(row.n_contratos for row in found) == typed.count()
+    assert len({row.entidade for row in found}) < len({row.ni_fornecedor for row in found})

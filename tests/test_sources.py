@@ -1,17 +1,21 @@
 """Page files, silver files and the database export. All corrupted content is made up."""
 
+import inspect
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from tenderhouse.catalog import QUERIES
+from tenderhouse.quality.folder_reports import write_folder_reports
 from tenderhouse.schemas import SILVER
 from tenderhouse.sources.jdbc import Database
 from tenderhouse.sources.page_files import read_page_files, write_page_files
 from tenderhouse.sources.pages import latest_months, page_inventory, page_records
-from tenderhouse.sources.silver_files import UNREADABLE_FILES, audit_silver_files
-from tenderhouse.sources.tables import open_silver, read_table
-from tests.builders import arrow_table, frame, page, record, tuples
+from tenderhouse.sources.silver_files import UNREADABLE_FILES, audit_silver_files, open_silver
+from tenderhouse.sources.tables import read_table
+from tests.builders import NOW, arrow_table, frame, page, record, tuples
 
 
 def test_pages_survive_the_trip_through_files(spark, awkward_dir, tmp_path):
@@ -93,7 +97,70 @@ def test_silver_files_may_lack_columns_or_be_broken(store, tmp_path):
 
 def test_silver_files_without_an_order_column_are_taken_in_file_order(spark, tmp_path):
     write_silver_file(tmp_path / "month.parquet", [{"id": "z"}, {"id": "a"}])
-    assert tuples(open_silver(spark, str(tmp_path)), "ordem", "id") == [(0, "z"), (1, "a")]
+    alone = open_silver(spark, str(tmp_path / "month.parquet"))
+    assert tuples(alone, "ordem", "id") == [(0, "z"), (1, "a")]
+    write_silver_file(tmp_path / "more + ação 100%.parquet", [{"id": "y"}, {"id": "b"}])
+    assert tuples(open_silver(spark, str(tmp_path)), "ordem", "id") == list(enumerate("zayb"))
+
+
+@pytest.fixture
+def damaged_folder(tmp_path) -> Path:
+    """A whole file, a valid empty one, one of no bytes, and one that breaks part-way."""
+    folder = tmp_path / "data" / "contratos_silver.parquet"
+    folder.mkdir(parents=True)
+    whole = [{"valor_global": 5.0, "data_assinatura": NOW}, {"valor_global": 7.0}]
+    write_silver_file(folder / "contratos_2024_01.parquet", whole)
+    write_silver_file(folder / "contratos_2024_02.parquet", [])
+    (folder / "contratos_2024_03.parquet").touch()
+
+    path = folder / "contratos_2024_04.parquet"
+    rows = [{"ano_mes_coleta": "202404", "processo": str(n)} for n in range(2000)]
+    pq.write_table(arrow_table("contratos_silver", rows), path, row_group_size=1000)
+    column = pq.read_schema(path).get_field_index("processo")
+    with path.open("r+b") as file:
+        file.seek(pq.read_metadata(path).row_group(1).column(column).data_page_offset)
+        file.write(b"\xff" * 40)
+    return folder
+
+
+def test_reports_leave_out_and_name_damaged_files_but_not_empty_ones(store, damaged_folder):
+    months = write_folder_reports(store, str(damaged_folder), NOW)
+    assert tuples(months) == [
+        ("202401", "ok", 2, 2, 1, 5, 2 * (27 - 3) - 1),
+        ("202402", "empty", 0, 0, 0, 0, 0),
+        ("202403", "unreadable", 0, 0, 0, 0, 0),
+        ("202404", "unreadable", 0, 0, 0, 0, 0),
+    ]
+    reasons = dict(tuples(store.read(UNREADABLE_FILES), "path", "reason"))
+    assert list(reasons) == ["contratos_2024_03.parquet", "contratos_2024_04.parquet"]
+    assert "of its 2000 rows" in reasons["contratos_2024_04.parquet"]
+    assert tuples(store.read("profile_overview"), "total_rows") == [(2,)]
+    assert tuples(store.read("monthly_series"), "valor_total") == [(5,)]
+
+
+def test_a_query_survives_damaged_files_and_a_load_refuses_them(spark, damaged_folder, caplog):
+    overview = QUERIES["profile_overview"](spark, str(damaged_folder.parent))
+    assert tuples(overview, "total_rows") == [(2,)]
+    assert "2024_04" in caplog.text and "2024_02" not in caplog.text
+    with pytest.raises(ValueError, match="2024_03"):
+        open_silver(spark, str(damaged_folder), skip_unreadable=False)
+
+
+def test_every_profile_chart_and_model_of_silver_runs_on_a_silver_store(spark, small_dir, store):
+    QUERIES["silver_build"](spark, small_dir, store.uri)
+    readers = [query for query in QUERIES.values() if "open_silver(" in inspect.getsource(query)]
+    readers += [query for query in QUERIES.values() if "_base(" in inspect.getsource(query)]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = pool.map(lambda query: query(spark.newSession(), store.uri).collect(), readers)
+    assert len(readers) == 16 and all(results)
+
+
+def test_a_large_month_is_landed_in_several_folders(spark, tmp_path):
+    numbers = [1, 9_999, 10_000, 25_000]
+    write_page_files(frame(spark, "paginas_brutas", map(page, numbers)), str(tmp_path))
+    found = tuples(read_page_files(spark, str(tmp_path)), "pagina", "path")
+    assert [number for number, _ in found] == numbers
+    assert len({Path(path).parent for _, path in found}) == 3
 
 
 def test_an_export_is_lossless_and_adds_only_what_is_missing(spark, awkward_dir, small_dir):

@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from tenderhouse.runtime.filesystem import Folder
 from tenderhouse.runtime.frames import no_rows, union
 from tenderhouse.runtime.scratch import scratch_folder
-from tenderhouse.runtime.session import run_together, write_defaults
+from tenderhouse.runtime.session import run_together
 
 SNAPSHOTS = "snapshots"
 
@@ -89,8 +89,16 @@ class TableStore:
         listing = self._snapshot.tables.get(table)
         return set(listing.month_of_folder.values()) if listing else set()
 
-    def read(self, table: str, schema_if_absent: StructType | None = None) -> DataFrame:
-        """The table's rows. A filter on its month column prunes whole folders."""
+    def read(
+        self,
+        table: str,
+        schema_if_absent: StructType | None = None,
+        months: Collection[str] | None = None,
+    ) -> DataFrame:
+        """The table's rows. A filter on its month column prunes whole folders.
+
+        With ``months``, only those are read, and the folders of the others are not even listed.
+        """
         listing = self._snapshot.tables.get(table)
         if listing is None:
             if schema_if_absent is None:
@@ -105,7 +113,9 @@ class TableStore:
                 month = F.col(listing.month_column)
                 rows = rows.where(month.isNull() | ~month.isin(listing.superseded))
             pieces.append(rows)
-        if folders := self._uris(listing.month_of_folder):
+        by_month = listing.month_of_folder.items()
+        chosen = [path for path, month in by_month if months is None or month in months]
+        if folders := self._uris(chosen):
             month = F.col(listing.month_column)
             pieces.append(
                 self.spark.read.schema(schema)
@@ -114,7 +124,8 @@ class TableStore:
                 .withColumn(listing.month_column, F.when(month == EMPTY_MONTH, "").otherwise(month))
                 .select(*schema.names)
             )
-        return union(pieces) if pieces else no_rows(self.spark, schema)
+        rows = union(pieces) if pieces else no_rows(self.spark, schema)
+        return rows if months is None else rows.where(F.col(listing.month_column).isin(*months))
 
     @contextmanager
     def update(self) -> Iterator["Update"]:
@@ -208,8 +219,7 @@ class Update:
     def write(self) -> Snapshot:
         """Write every pending frame to a new folder and return the snapshot that lists them."""
         writes = [partial(self._write, table, rows) for table, rows in self._writes]
-        with write_defaults(self.store.spark):
-            run_together(self.store.spark, writes)
+        run_together(self.store.spark, writes)
         return self._snapshot
 
     def _write(self, table: str, rows: DataFrame) -> None:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tenderhouse.runtime.scratch import staged
+from tenderhouse.runtime.scratch import scratch_scope, staged
 from tenderhouse.runtime.session import write_defaults
 from tenderhouse.sources.store import TableStore, Update
 
@@ -24,7 +24,8 @@ def start_stream(
     The snapshot also records the batch's number, so a batch that Spark replays after a stop is
     recognised and left out. The checkpoint lives inside the store, and the two must be kept or
     discarded together. The query ends once it has caught up, unless ``every`` gives an interval
-    such as ``"5 minutes"``. ``prepare`` parses or condenses a batch before it is staged.
+    such as ``"5 minutes"``. ``prepare`` parses or condenses a batch before it is staged. Every
+    batch frees the scratch tables that it made.
     """
     spark = stream.sparkSession
     uri = TableStore(spark, location).uri
@@ -32,7 +33,7 @@ def start_stream(
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         store = TableStore(spark, uri)
         # Staging runs the batch once, and hands it to a session with adaptive execution on.
-        with staged(prepare(batch), spark) as rows:
+        with scratch_scope(), staged(prepare(batch), spark) as rows:
             if batch_id > store.note(LAST_BATCH, -1):
                 with store.update() as update:
                     apply_batch(update, rows)

@@ -1,5 +1,6 @@
 """Keep silver current as pages land, however late they come."""
 
+from collections import Counter
 from datetime import datetime
 from functools import partial
 
@@ -23,15 +24,16 @@ OVER_CAP_TABLE = "over_cap_records"
 
 def _merge_months(update: Update, arrived: DataFrame) -> None:
     """Let the new records compete with the stored ones of their months, and replace those."""
-    touched = month_sizes(arrived, MONTH)
-    stored = [update.store.read(table, arrived.schema) for table in (SILVER_TABLE, OVER_CAP_TABLE)]
+    store, touched = update.store, month_sizes(arrived, MONTH)
+    stored = [store.read(name, arrived.schema, touched) for name in (SILVER_TABLE, OVER_CAP_TABLE)]
     if "raw_id" not in stored[0].columns:
-        raise ValueError(f"{update.store.uri} was written by the batch job; use another folder")
-    candidates = union([arrived, *stored]).where(F.col(MONTH).isin(*touched))
-    firsts = keep_first(candidates, [MONTH, "raw_id"], source_order(arrived))
-    survivors = spread_by_month(firsts.where(~over_cap()), MONTH, touched, "pagina")
+        raise ValueError(f"{store.uri} was written by the batch job; use another folder")
+    firsts = keep_first(union([arrived, *stored]), [MONTH, "raw_id"], source_order(arrived))
+    # One late page makes its whole month be written again, so the stored rows count too.
+    sizes = Counter(touched) + Counter(month_sizes(stored[0], MONTH))
+    survivors = spread_by_month(firsts.where(~over_cap()), MONTH, sizes, "pagina")
     update.replace_months(SILVER_TABLE, survivors, MONTH, touched)
-    update.append(OVER_CAP_TABLE, arrived.where(over_cap()))
+    update.append(OVER_CAP_TABLE, arrived.where(over_cap()), MONTH)
 
 
 def start(

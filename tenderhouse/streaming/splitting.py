@@ -54,19 +54,22 @@ def _alerts(contracts: DataFrame, threshold: int) -> DataFrame:
 def start(
     feed: DataFrame, location: str, threshold: int = SPLITTING_THRESHOLD, every: str | None = None
 ) -> StreamingQuery:
-    """Keep one current alert per agency, company and month, recounting only groups with news."""
+    """Keep one current alert per agency, company and month, recounting only groups with news.
+
+    Sightings and alerts are kept by month, and a batch reads and writes only its own months.
+    """
 
     def apply_batch(update: Update, arrived: DataFrame) -> None:
         store, months = update.store, month_sizes(arrived, "ano_mes")
         if ALERTS in store.tables:
             touched = arrived.select(*GROUP).distinct()
-            history = store.read(SIGHTINGS).where(F.col("ano_mes").isin(*months))
+            history = store.read(SIGHTINGS, months=months)
             seen = arrived.unionByName(lookup(history, touched, GROUP, "left_semi"))
-            unchanged = store.read(ALERTS).join(touched, GROUP, "left_anti")
+            unchanged = store.read(ALERTS, months=months).join(touched, GROUP, "left_anti")
             alerts = unchanged.unionByName(_alerts(_first_sightings(seen), threshold))
         else:
             alerts = _alerts(arrived, threshold)
-        update.replace(ALERTS, alerts)
+        update.replace_months(ALERTS, alerts.hint("rebalance", "ano_mes"), "ano_mes", months)
         update.append(SIGHTINGS, spread_by_month(arrived, "ano_mes", months, "id"), "ano_mes")
 
     return start_stream(sightings(feed), location, apply_batch, every, prepare=_first_sightings)

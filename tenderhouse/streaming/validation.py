@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tenderhouse.functions.dates import month_label
 from tenderhouse.quality.rules import broken_rules
 from tenderhouse.quality.suites import TOLERANT, with_id
+from tenderhouse.runtime.scratch import materialize
 from tenderhouse.sources.store import TableStore, Update
 from tenderhouse.streaming.batches import start_stream
 
@@ -26,19 +28,18 @@ COUNTERS = {
 def _unseen(store: TableStore, arrived: DataFrame) -> DataFrame:
     """Leave out redeliveries.
 
-    A copy carries its record's first arrival time, so only what was seen within the batch's own
-    span of those times has to be read.
+    A copy carries its record's first arrival time, so only the days of the batch have to be read.
     """
     if SEEN not in store.tables:
         return arrived
-    day = F.to_date("recebido_em")
-    first, last = arrived.agg(F.min(day), F.max(day)).first()
-    seen = store.read(SEEN).where(F.col("dia").between(first, last))
-    return arrived.join(seen, "ordem", "left_anti")
+    days = dict(arrived.select("dia", "mes").distinct().collect())
+    seen = store.read(SEEN, months=set(days.values())).where(F.col("dia").isin(*days))
+    return materialize(arrived.join(seen, "ordem", "left_anti"))
 
 
 def _count_and_quarantine(update: Update, arrived: DataFrame) -> None:
-    records = _unseen(update.store, arrived).withColumn("dia", F.to_date("recebido_em"))
+    day, month = F.to_date("recebido_em"), month_label(F.col("recebido_em"))
+    records = _unseen(update.store, arrived.withColumns({"dia": day, "mes": month}))
     is_bad = F.col("offender").isNotNull()
     flags = records.select(
         "dia",
@@ -55,7 +56,8 @@ def _count_and_quarantine(update: Update, arrived: DataFrame) -> None:
     update.append(
         QUARANTINE, records.where(is_bad).select("offender.*", "broken_rules").hint("rebalance")
     )
-    update.append(SEEN, records.select("dia", "ordem").sortWithinPartitions("dia", "ordem"))
+    seen = records.select("mes", "dia", "ordem").hint("rebalance", "mes")
+    update.append(SEEN, seen.sortWithinPartitions("mes", "dia", "ordem"), "mes")
 
 
 def start(feed: DataFrame, location: str, every: str | None = None) -> StreamingQuery:

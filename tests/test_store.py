@@ -6,7 +6,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tenderhouse.runtime.scratch import materialize, scratch_folder, staged
+from tenderhouse.runtime.filesystem import Folder
+from tenderhouse.runtime.scratch import (
+    materialize,
+    materialize_all,
+    scratch_folder,
+    scratch_scope,
+    staged,
+)
 from tenderhouse.runtime.session import write_defaults
 from tenderhouse.sources.store import TableStore
 from tests.builders import frame_of, tuples
@@ -117,3 +124,12 @@ def test_compacting_keeps_the_rows_in_fewer_files(spark, store, month_column):
     store.compact("t")
     assert tuples(store.read("t")) == [("A", 0), ("A", 1), ("A", 2)]
     assert len(store.read("t").inputFiles()) == 1
+
+
+def test_a_scope_frees_its_scratch_tables_but_not_what_it_keeps(spark):
+    with scratch_scope() as keep:
+        inner = materialize_all(spark.range(3), spark.range(2))
+        files = [name for rows in inner for name in rows.inputFiles()]
+        kept = keep(inner[0].union(inner[1]))
+    assert files and not any(Folder(spark, name).exists() for name in files)
+    assert kept.count() == 5

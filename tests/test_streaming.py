@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the arrival order, batch boundaries and restarts."""
 
+from datetime import datetime
 from pathlib import Path
 from random import Random
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tenderhouse.plans.silver import stored_silver
 from tenderhouse.sources.store import TableStore
-from tenderhouse.streaming import queries, sql, validation
+from tenderhouse.streaming import queries, splitting, sql, validation
 from tests.awkward import awkward_tables
 from tests.builders import page, record, tuples, write_tables
 from tests.comparison import assert_matches_sql
@@ -65,3 +66,46 @@ def test_a_lower_page_that_comes_late_displaces_the_survivor(spark, tmp_path):
     late = [page(1, record("a", 1), record("b", 2e10)), page(9, record("c", 9))]
     assert deliver(*late) == [("a", 1), ("z", 100)]
     assert ["202402" in path for path in before & files()] == [True]
+
+
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("stream_validation", [validation.SEEN]),
+        ("stream_splitting_alerts", [splitting.SIGHTINGS, splitting.ALERTS]),
+    ],
+)
+def test_a_batch_touches_only_its_months_and_frees_its_scratch(spark, tmp_path, name, tables):
+    def purchases(month: int, count: int) -> list[dict]:
+        parties = {"orgao_entidade": {"cnpj": "A"}, "tipo_pessoa": "PJ", "ni_fornecedor": "S"}
+        when = {"ano_mes": f"20240{month}", "recebido_em": datetime(2024, month, 1)}
+        places = range(100 * month, 100 * month + count)
+        return [
+            {**parties, **when, "ordem": n, "numero_controle": str(n), "valor_global": "1"}
+            for n in places
+        ]
+
+    def deliver(rows: list[dict]):
+        data_dir = write_tables(tmp_path / "data", {"contratos_brutos": rows})
+        return getattr(queries, name)(spark, data_dir, str(tmp_path / "output"))
+
+    def february() -> dict[Path, bytes]:
+        folders = [tmp_path / "output" / table for table in tables]
+        paths = [path for folder in folders for path in folder.glob("*/*=2024*02/*.parquet")]
+        return {path: path.read_bytes() for path in paths}
+
+    deliver(purchases(1, 5) + purchases(2, 5) + purchases(3, 4))
+    files = february()
+    assert len(files) == len(tables)
+    # Made-up damage: a batch that read one of these files would fail.
+    for path, content in files.items():
+        path.write_bytes(bytes(len(content)))
+
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    result = deliver(purchases(1, 1) + purchases(3, 5))
+    assert february().keys() == files.keys() and set(scratch.iterdir()) == before
+
+    for path, content in files.items():
+        path.write_bytes(content)
+    assert_matches_sql(result, getattr(sql, name.upper()), str(tmp_path / "data"))

@@ -45,6 +45,7 @@ SHORT_NOTICES = [
     "Licensed under {}.",
     "Licensed under the {}.",
     "Released under the {}.",
+    "Content is available under {}.",
     "This work is licensed under the {}.",
     "Distributed under the terms of the {}.",
 ]

@@ -18,7 +18,7 @@ from tenderhouse.llm import arrays
 from tenderhouse.llm.chosen_paths import POSITIONS, Forest, minwise_sketches
 from tenderhouse.llm.tasks import Batches, map_batches, map_groups, text_chunks
 from tenderhouse.operators.components import connected_components, merge_roots
-from tenderhouse.operators.joins import lookup
+from tenderhouse.operators.joins import likely_matches, lookup
 from tenderhouse.operators.ranking import keep_first
 from tenderhouse.runtime.scratch import materialize, scratch_scope
 
@@ -90,14 +90,17 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
         .where(~F.col("kept") | (F.col("count") > 1))
         .drop("count")
     )
-    single = documents.join(ids.select("doc_id"), "doc_id", "left_anti")
+    # Most documents surely stay, and their texts are never shuffled.
+    listed = ids.select(F.col("doc_id").cast(documents.schema["doc_id"].dataType))
+    doubtful = likely_matches(documents, listed, "doc_id").join(listed, "doc_id", "anti")
+    single = likely_matches(documents, listed, "doc_id", "anti").unionByName(doubtful)
     repeated_ids = ids.where("kept").select("doc_id")
     if not repeated_ids.isEmpty():
         whole = documents.select("doc_id", "text", F.struct("*").alias("row"))
         repeated = whole.join(repeated_ids, "doc_id", "left_semi")
         first = keep_first(repeated, ["doc_id"], [F.asc_nulls_last("text"), F.to_json("row")])
         single = single.unionByName(first.select("row.*"))
-    return single.select(*documents.columns)
+    return single
 
 
 def _shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -37,7 +37,8 @@ def read_manifest_files(spark: SparkSession, location: str, source: int = 1) ->
     return (
         list_files(text_rows(spark, "folder", [""]), location)
         .where(F.col("path").rlike(MANIFEST_PATH))
-        .withColumn("manifest", parse_json(file_text(spark, location), fields))
+        .withColumn("text", file_text(spark, location))
+        .withColumn("manifest", parse_json(F.col("text"), fields))
         .select(
             "path",
             F.when(fonte == "", source).otherwise(fonte.try_cast("bigint")).alias("fonte"),

@@ -24,7 +24,7 @@ from tenderhouse.llm.arrays import lists_of, offsets_of, pack_rows
 from tenderhouse.llm.tasks import Batches, map_groups, sum_over_tasks
 from tenderhouse.operators.components import connected_components, merge_roots
 from tenderhouse.operators.joins import lookup
-from tenderhouse.operators.ranking import with_running_total
+from tenderhouse.operators.ranking import with_serial
 from tenderhouse.runtime.scratch import materialize, materialize_observing, scratch_scope
 
 # An interval of blocks is cut into this many at each level that Spark joins.
@@ -145,7 +145,7 @@ def _in_grid_order(
         return pa.StructArray.from_arrays([listed, pack_rows(cells)], ["point", "cell"])
 
     located = vectors.withColumn("place", locate("embedding")).select(*vectors.columns, "place.*")
-    ranked = with_running_total(located, "copies", ["cell", F.col("point")[0], "node"])
+    ranked = with_serial(located, "rank", ["cell", F.col("point")[0], "node"])
     block = F.expr(f"(rank - 1) div {int(block_size)}")
     return ranked.select(*vectors.columns, "point", "rank", block.alias("block"))
 

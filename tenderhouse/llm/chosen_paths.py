@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tenderhouse.llm.arrays import GOLDEN, mix, unpack_rows
 from tenderhouse.llm.tasks import Batches, map_batches, map_groups
 from tenderhouse.operators.components import merge_roots
-from tenderhouse.operators.joins import lookup
+from tenderhouse.operators.joins import likely_matches, lookup
 from tenderhouse.runtime.frames import union
 from tenderhouse.runtime.scratch import materialize, materialize_observing
 
@@ -102,7 +102,10 @@ class Forest:
             if not found["descending"]:
                 return union(groups).distinct()
             nodes = F.collect_set("node").alias("nodes")
-            frontier = compared.where(~dense).groupBy("member").agg(nodes).join(sets, "member")
+            descending = compared.where(~dense).groupBy("member").agg(nodes)
+            sets = likely_matches(sets, compared.where(~dense), "member")
+            frontier = materialize(descending.join(sets, "member"))
+            sets = frontier.drop("nodes")
 
     def _branch(self, batches: Batches) -> Batches:
         """Follow each member from its ``nodes`` down a few levels."""
@@ -129,7 +132,8 @@ class Forest:
         A large node is dealt into random blocks of a small node's size. Each is a sample of the
         node, from which its members' mean similarity to the whole node is estimated.
         """
-        sizes = members.groupBy("node").count().where(F.col("count") > 1)
+        sizes = materialize(members.groupBy("node").count().where(F.col("count") > 1))
+        members = likely_matches(members, sizes, "node")
         shared = lookup(members, sizes, ["node"], "inner", size="count").join(sets, "member")
         part = F.pmod(F.xxhash64("member", "node"), F.ceil(F.col("count") / self.leaf_size))
         blocks = shared.select(

@@ -57,10 +57,9 @@ def near_duplicates(
         sets, copy_links = _distinct_sets(linkable)
 
         groups = materialize(forest.candidate_groups(sets))
-        wanted = sets.join(groups, "member", "left_semi").select("member", "n_shingles")
-        candidates = materialize(
-            texts.join(materialize(wanted), "member").dropDuplicates(["member", "doc_id"])
-        )
+        wanted = materialize(sets.join(groups, "member", "semi").select("member", "n_shingles"))
+        fetched = likely_matches(texts, wanted, "member").join(wanted, "member")
+        candidates = materialize(fetched.dropDuplicates(["member", "doc_id"]))
 
         def confirm(tiles: DataFrame) -> DataFrame:
             filled = tiles.join(candidates, "member").select(

@@ -1,6 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, redact, mix and encode.
 
-Each stage takes a session, what the stage before it kept, and the folder of the tables.
+Each stage takes a session, what the stage before it kept, and the folder of the tables. All pass
+extra columns on, whatever their names, take texts of any length whole, and turn an empty table
+into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +19,44 @@ from tenderhouse.runtime.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the folder's quality labels, rejects."""
+    """Drop what a classifier, trained on the folder's quality labels, rejects.
+
+    A null text is judged as an empty one, and repeated rows share their fate. Without labels,
+    everything stays.
+    """
     return QualityClassifier.fit(docs, read_labels(spark, sf_dir)).filter(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share four fifths of their five-word shingles, keep the least id."""
+    """Of documents that share four fifths of their five-word shingles, keep the least id.
+
+    Null and blank texts and rows without an id all stay. Of rows that repeat an id, one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials in the texts and measure them again. No document is dropped."""
+    """Mask credentials in the texts and measure them again.
+
+    No row is dropped, repeated or not. A null text stays null and keeps its ``n_chars``.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw four fifths of the words, as evenly from the sources as is possible without repeats."""
+    """Draw four fifths of the words, as evenly from the sources as is possible without repeats.
+
+    A null source is a source of its own, and a null or empty text counts as one token. Rows
+    without an id are not drawn, and those that repeat one are drawn together.
+    """
     return mix_documents(docs, Mixture(budget_share=0.8, max_epochs=1))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ``ids`` and their number."""
+    """Replace each text by its SentencePiece ``ids`` and their number, ``n_tokens``.
+
+    Every row stays, and a null or empty text has no ids. Columns of those two names are replaced.
+    """
     encoded = pieces.encode(docs, default_piece_model())
     return encoded.drop("text").withColumn("n_tokens", F.size("ids").cast("long"))
 

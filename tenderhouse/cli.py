@@ -109,6 +109,8 @@ def _setup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.adopt:
         gold.adopt(store, args.adopt)
     gold.set_up(store, args.first_year, args.last_year)
+    if args.adopt:
+        gold.cover_fact_dates(store)
     return gold.inventory(Star.from_store(store))
 
 

@@ -98,8 +98,12 @@ def conform(flat: DataFrame, run_time: datetime) -> DataFrame:
 
 def clean(records: DataFrame, run_time: datetime) -> DataFrame:
     """Silver rows, followed by their source order."""
-    firsts = first_of_each_contract(flatten(records))
-    return conform(firsts.where(~over_cap(read_number("valor_global"))), run_time)
+    return clean_firsts(first_of_each_contract(flatten(records)), run_time)
+
+
+def clean_firsts(flat: DataFrame, run_time: datetime) -> DataFrame:
+    """The same for flattened records from which the repeats are gone already."""
+    return conform(flat.where(~over_cap(read_number("valor_global"))), run_time)
 
 
 def record_count(records: DataFrame) -> Column:

@@ -12,10 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenderhouse.functions.numbers import nan_to_null, or_zero
+from tenderhouse.functions.numbers import nan_to_null, or_zero, read_number
 from tenderhouse.operators.months import month_sizes, spread_by_month
+from tenderhouse.operators.ranking import keep_first
 from tenderhouse.plans.bronze import in_look_back
-from tenderhouse.plans.cleaning import clean, cleaning_counts, record_count
+from tenderhouse.plans.cleaning import (
+    clean,
+    clean_firsts,
+    cleaning_counts,
+    contract_id,
+    flatten,
+    over_cap,
+    record_count,
+    source_order,
+)
 from tenderhouse.runtime.frames import text_rows
 from tenderhouse.runtime.scratch import materialize, staged
 from tenderhouse.schemas import INT, LONG, MONTH, SILVER, TEXT, columns
@@ -71,13 +81,25 @@ def build(
 ) -> set[str]:
     """Clean whole months of ``pages``, replacing what is stored for them; return those months."""
     if months := month_sizes(pages, "ano_mes"):
-        with staged(explode_pages(pages, json_keys=json_keys)) as parsed, store.update() as update:
-            _clean_records(update, records_of(parsed), months, run_time)
-            _replace_report(update, SKIPPED_PAGES, skipped_pages_of(parsed), months)
+        # Each page's closing row is a group of its own, and so outlives the repeats it counts.
+        groups = ["ano_mes", contract_id(), F.when(F.col("posicao").isNull(), F.col("pagina"))]
+        parsed = explode_pages(pages, json_keys=json_keys)
+        firsts = keep_first(parsed, groups, source_order(parsed))
+        with staged(firsts) as firsts, store.update() as update:
+            _replace_silver(update, clean_firsts(flatten(records_of(firsts)), run_time), months)
+            _replace_report(update, CLEANING_REPORT, _counts_of_firsts(firsts), months)
+            _replace_report(update, SKIPPED_PAGES, skipped_pages_of(firsts), months)
         _warn_of_missing_ids(store, months)
     return set(months)
 
 
+def _counts_of_firsts(firsts: DataFrame) -> DataFrame:
+    records, contracts = F.sum("n_records"), F.count("posicao")
+    capped = F.count_if(over_cap(read_number("valor_global")))
+    counts = firsts.groupBy("ano_mes").agg(records, records - contracts, capped, contracts - capped)
+    return counts.toDF(*REPORT.names).where(F.col("records") > 0)
+
+
 def _warn_of_missing_ids(store: TableStore, months: Collection[str]) -> None:
     """Records without an id count as one contract, so a wrong JSON key empties a month."""
     collapsed = (F.col("duplicates") > 0) & (F.col("duplicates") == F.col("records") - 1)

@@ -63,17 +63,23 @@ def parse_pages(
 def explode_pages(
     pages: DataFrame, fields: Collection[str] | None = None, json_keys: JsonKeys | None = None
 ) -> DataFrame:
-    """One row per record, and one with a null ``posicao`` for each page that gave none."""
-    page = ["ano_mes", "pagina", "state"]
+    """One row per record. Each page ends with a row of its ``n_records`` and no ``posicao``."""
+    page, is_record = ["ano_mes", "pagina", "state"], F.col("record").isNotNull()
+    closed = F.array_append("records", F.lit(None))
     return (
         parse_pages(on_all_cores(pages, "pagina"), fields, json_keys)
-        .select(*page, F.posexplode_outer("records").alias("posicao", "record"))
-        .select(*page, "posicao", "record.*")
+        .select(*page, F.posexplode_outer(closed).alias("place", "record"))
+        .select(
+            *page,
+            F.when(~is_record, F.col("place")).alias("n_records"),
+            F.when(is_record, F.col("place")).alias("posicao"),
+            "record.*",
+        )
     )
 
 
 def records_of(exploded: DataFrame) -> DataFrame:
-    return exploded.where(F.col("posicao").isNotNull()).drop("state")
+    return exploded.where(F.col("posicao").isNotNull()).drop("state", "n_records")
 
 
 def skipped_pages_of(exploded: DataFrame) -> DataFrame:

@@ -26,14 +26,22 @@ from tenderhouse.runtime.scratch import materialize, materialize_observing, scra
 from tenderhouse.runtime.session import run_together
 from tenderhouse.schemas import MANIFESTS, TEXT
 from tenderhouse.settings import FIRST_YEAR, LOOK_BACK_MONTHS
+from tenderhouse.sources.files import writing_files
 from tenderhouse.sources.page_files import (
     month_folder,
     month_folders,
+    page_path,
     read_page_files,
     read_page_folders,
-    write_page_files,
 )
-from tenderhouse.sources.paged_api import SOURCE_MONTH, PagedApi, download, first_pages
+from tenderhouse.sources.paged_api import (
+    SOURCE_MONTH,
+    PagedApi,
+    all_pages,
+    complete_months,
+    first_pages,
+    is_worth_keeping,
+)
 from tenderhouse.sources.store import TableStore
 from tenderhouse.sources.tables import open_table
 
@@ -182,12 +190,14 @@ def _land(
         .join(planned, SOURCE_MONTH)
         .withColumn("is_current", is_current)
     )
-    obtained = download(api, probed.where(~F.col("is_current")), wave)
+    pages = all_pages(api, probed.where(~F.col("is_current")), wave)
 
+    # Pages go straight to their files. Those of a month that fails never get a manifest.
     folder = F.format_string(f"fonte=%d/%s/download={uuid4().hex[:16]}", "fonte", month_folder())
-    write_page_files(obtained.pages, f"{store.uri}/pages", folder)
+    path, counted = F.when(is_worth_keeping(), page_path(folder)), pages.drop("conteudo").columns
+    landed = writing_files(pages, f"{store.uri}/pages", path, F.col("conteudo"), counted)
     current = probed.where("is_current").select(*SOURCE_MONTH, "is_current")
-    return union([obtained.months.withColumn("folder", folder), current])
+    return union([complete_months(landed).withColumn("folder", folder), current])
 
 
 def _commit(store: TableStore, settled: DataFrame, now: datetime) -> None:

@@ -6,7 +6,8 @@ through Arrow's file systems (local, HDFS, S3, GCS and Azure). Paths are relativ
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from posixpath import dirname
 from uuid import uuid4
 
 import pyarrow as pa
@@ -94,24 +95,33 @@ def file_text(spark: SparkSession, location: str) -> Column:
     return F.try_validate_utf8(read_files("path").cast("string"))
 
 
-def write_files(rows: DataFrame, location: str, folder: Column, name: Column, text: Column) -> int:
-    """Write each row's ``text``, null as an empty file; return how many.
+def writing_files(
+    rows: DataFrame, location: str, path: Column, text: Column, passed_on: Sequence[str] = ()
+) -> DataFrame:
+    """``path`` and the columns ``passed_on``; evaluating them writes each row's ``text`` there.
 
-    A file gets its name only once it is complete, so a retried task can write it again.
+    Null text makes an empty file, and a null path none. A file gets its name only once it is
+    complete, so a retried task can write it again without harm.
     """
     files = file_system(rows.sparkSession, location)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for parent in batch["folder"].unique().to_pylist():
-                files.create_dir(parent)
-            for file in batch.to_pylist():
-                draft = f"{file['folder']}/.{uuid4().hex}.draft"
+            wanted = batch.select(["path", "content"]).filter(batch["path"].is_valid())
+            for folder in set(map(dirname, wanted["path"].to_pylist())):
+                files.create_dir(folder)
+            for target, content in zip(wanted["path"].to_pylist(), wanted["content"]):
+                draft = f"{dirname(target)}/.{uuid4().hex}.draft"
                 with files.open_output_stream(draft, compression=None) as stream:
-                    stream.write(file["content"] or b"")
-                files.move(draft, f"{file['folder']}/{file['name']}")
-            yield pa.record_batch({"written": [batch.num_rows]})
+                    stream.write(content.as_py() or b"")
+                files.move(draft, target)
+            yield batch.drop_columns("content")
 
-    named = rows.select(folder, name, text.cast("binary")).toDF("folder", "name", "content")
+    named = rows.select(*passed_on, path.alias("path"), text.cast("binary").alias("content"))
+    return named.mapInArrow(write, named.drop("content").schema)
+
+
+def write_files(rows: DataFrame, location: str, path: Column, text: Column) -> int:
+    """Write the files now, and return how many rows there were."""
     with write_defaults(rows.sparkSession):
-        return named.mapInArrow(write, "written bigint").agg(F.sum("written")).first()[0] or 0
+        return writing_files(rows, location, path, text).count()

@@ -24,16 +24,16 @@ def month_folder() -> Column:
     return F.concat(F.lit("ano_mes="), F.url_encode("ano_mes"))
 
 
-def write_page_files(pages: DataFrame, location: str, folder: Column | None = None) -> int:
-    """Write each page's ``conteudo`` unchanged, null as an empty file; return how many.
-
-    ``folder`` is each page's folder below ``location``, by default its month.
-    """
+def page_path(folder: Column) -> Column:
+    """Where in its month's ``folder`` the file of a ``pagina`` belongs."""
     first_page = F.col("pagina") - F.col("pagina") % PAGES_PER_FOLDER
     page_range = F.when(first_page != 0, F.format_string("paginas_%d", first_page))
-    folder = F.concat_ws("/", month_folder() if folder is None else folder, page_range)
-    name = F.format_string("pagina_%04d.json", "pagina")
-    return write_files(pages, location, folder, name, F.col("conteudo"))
+    return F.concat_ws("/", folder, page_range, F.format_string("pagina_%04d.json", "pagina"))
+
+
+def write_page_files(pages: DataFrame, location: str) -> int:
+    """Write each page's ``conteudo`` unchanged, null as an empty file; return how many."""
+    return write_files(pages, location, page_path(month_folder()), F.col("conteudo"))
 
 
 def read_page_folders(folders: DataFrame, location: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tenderhouse.functions.numbers import or_zero, read_integer
 from tenderhouse.functions.text import is_blank
 from tenderhouse.operators.joins import lookup
 from tenderhouse.operators.ranking import keep_first
+from tenderhouse.runtime.frames import union
 from tenderhouse.runtime.scratch import materialize
 from tenderhouse.sources.pages import JsonKeys, parse_record
 
@@ -126,11 +127,11 @@ class Download:
         )
 
 
-def download(api: PagedApi, first: DataFrame, only: Collection[str] | None = None) -> Download:
-    """Complete the months whose materialized :func:`first_pages` are given, with the same ``only``.
+def all_pages(api: PagedApi, first: DataFrame, only: Collection[str] | None = None) -> DataFrame:
+    """The usable ones of some materialized :func:`first_pages`, and the pages that they announce.
 
-    A month is left out if its first page is garbled or any announced page is never answered. A
-    blank first page means a month without contracts.
+    A garbled first page announces nothing and is left out. A blank one means a month without
+    contracts. ``only`` is as it was for the first pages.
     """
     announced = F.col("api_paginas")
     first = first.where(F.col("is_object") | F.col("is_blank")).select(
@@ -140,21 +141,33 @@ def download(api: PagedApi, first: DataFrame, only: Collection[str] | None = Non
         F.when(announced >= 1, F.col("n_records")).otherwise(0).alias("n_records"),
     )
     later = _request(api, first, 2, announced, _in_months(only) & (F.col("pagina") > 1))
-    later = materialize(later.select(*PAGE, "conteudo", "n_records"))
-    pages = first.unionByName(later, allowMissingColumns=True)
+    return union([first, later.select(*PAGE, "conteudo", "n_records")])
 
-    is_later_and_empty = (F.col("pagina") > 1) & (F.col("n_records") == 0)
-    months = materialize(
+
+def is_worth_keeping() -> Column:
+    """Page 1 is kept even if it is empty. Later empty pages are only counted."""
+    return (F.col("pagina") == 1) | (F.col("n_records") > 0)
+
+
+def complete_months(pages: DataFrame) -> DataFrame:
+    """The totals of those months of :func:`all_pages` whose every page was answered."""
+    return (
         pages.groupBy(*SOURCE_MONTH)
         .agg(
-            F.max(announced).alias("total_paginas"),
+            F.max("api_paginas").alias("total_paginas"),
             F.sum("n_records").alias("total_registros"),
-            F.count_if(is_later_and_empty).alias("paginas_vazias"),
+            F.count_if(~is_worth_keeping()).alias("paginas_vazias"),
             F.count("*").alias("answered"),
         )
         .where(F.col("answered") >= F.col("total_paginas"))
         .drop("answered")
     )
-    worth_keeping = pages.where(~is_later_and_empty).select(*PAGE, "conteudo")
+
+
+def download(api: PagedApi, months: DataFrame) -> Download:
+    """Fetch ``months`` into scratch space, and give those that are complete."""
+    pages = materialize(all_pages(api, materialize(first_pages(api, months))))
+    months = materialize(complete_months(pages))
+    worth_keeping = pages.where(is_worth_keeping()).select(*PAGE, "conteudo")
     complete = lookup(worth_keeping, months.select(*SOURCE_MONTH), SOURCE_MONTH, "inner", "pagina")
     return Download(months, complete)

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderhouse.functions.numbers import money_sum
-from tenderhouse.runtime.scratch import materialize
 from tenderhouse.schemas import MONTH
 from tenderhouse.sources.jdbc import Database
-from tenderhouse.sources.paged_api import SOURCE_MONTH, PagedApi, RecordedApi, download, first_pages
+from tenderhouse.sources.paged_api import SOURCE_MONTH, PagedApi, RecordedApi, download
 from tenderhouse.sources.store import output_store
 from tenderhouse.sources.tables import read_table
 
@@ -23,7 +22,7 @@ def source_paged_api(
     recorded = RecordedApi(read_table(spark, data_dir, "api_respostas"))
     api = api or recorded
     months = recorded.months()
-    obtained = download(api, materialize(first_pages(api, months)))
+    obtained = download(api, months)
     failed = months.join(obtained.months, SOURCE_MONTH, "left_anti")
     output_store(spark, output).publish({"failed_months": failed})
     return obtained.records()

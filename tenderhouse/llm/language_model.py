@@ -80,7 +80,7 @@ class LanguageModel:
         )
         head, rare_counts = _split_head(counts, head_size)
         vocabulary = context.broadcast(head)
-        weights = np.zeros((FAN_OUT, FEATURES * rows_per_feature), np.float32)
+        weights = np.zeros((FEATURES * rows_per_feature, FAN_OUT), np.float32)
         for _ in range(epochs):
             weights += _mean_change(texts, vocabulary, weights)
         return cls(vocabulary, context.broadcast(weights), rare_counts)
@@ -187,17 +187,17 @@ def _mean_change(texts: DataFrame, vocabulary: Broadcast, weights: np.ndarray) -
 
     def learn(batches: Batches) -> Iterator[np.ndarray]:
         softmaxes = Softmaxes(start.value.copy(), vocabulary.value.mass)
-        seen = np.zeros(start.value.shape[1])
+        seen = np.zeros(len(start.value))
         for batch in text_chunks(batches):
             tokens = Tokens.of(batch["text"])
             softmaxes.learn(tokens, vocabulary.value.find(tokens)[1], seen)
         if seen.any():
-            uses = seen.astype(np.float32)
-            yield np.vstack([(softmaxes.weights - start.value) * uses, uses])
+            uses = seen.astype(np.float32)[:, None]
+            yield np.hstack([(softmaxes.weights - start.value) * uses, uses])
 
-    total = sum_over_tasks(texts, learn, (FAN_OUT + 1, weights.shape[1]))
+    total = sum_over_tasks(texts, learn, (len(weights), FAN_OUT + 1))
     start.destroy()
-    return total[:-1] / np.maximum(total[-1], 1)
+    return total[:, :-1] / np.maximum(total[:, -1:], 1)
 
 
 def _score_texts(tokens: Tokens, vocabulary: Vocabulary, softmaxes: Softmaxes) -> dict:

@@ -28,12 +28,14 @@ WORD_FEATURES = ((1,), (2, 1))
 SLOT_FEATURES = ((1,), (2,), (3,))
 FEATURES = len(WORD_FEATURES) + len(SLOT_FEATURES)
 
-MINIBATCH = 16_384
+MINIBATCH = 2_048
 # A row's step falls with the number of tokens that have trained it, as an average's does.
 LEARNING_RATE = 6.0
 PRIOR_TOKENS = 150.0
 # Tokens of one minibatch cannot see each other's steps, so together they must step less.
 CROWDING = 8.0
+# Within this range, the exponentials of logits and their ratios fit single precision.
+LOGIT_RANGE = 40.0
 
 END = np.uint64(0)
 
@@ -73,60 +75,62 @@ class _Choice(NamedTuple):
 
 
 class Softmaxes:
-    """The context weights, ``FAN_OUT`` by hashed rows, on top of the slots' unigram ``mass``."""
+    """Hashed rows of ``FAN_OUT`` context weights, on top of the slots' unigram ``mass``."""
 
     def __init__(self, weights: np.ndarray, mass: np.ndarray):
         self.weights = weights
         # Every shared slot also holds one count for a token that was never seen.
-        self.mass = np.maximum(mass + (np.arange(SLOTS) < SHARED_SLOTS), 1e-30)
+        self.mass = np.maximum(mass + (np.arange(SLOTS) < SHARED_SLOTS), 1e-9)
         by_slot = self.mass.reshape(FAN_OUT, FAN_OUT)
         by_class = by_slot.sum(axis=1)
-        self._class_prior = np.log(by_class / by_class.sum()).astype(np.float32)[:, None]
-        self._slot_prior = np.log(by_slot.T / by_class).astype(np.float32, order="C")
+        self._class_prior = np.log(by_class / by_class.sum()).astype(np.float32)
+        self._slot_prior = np.log(by_slot / by_class[:, None]).astype(np.float32)
 
     def log_probabilities(self, tokens: Tokens, slots: np.ndarray) -> np.ndarray:
         """The natural logarithm of P(slot | history) for each token."""
         total = np.zeros(len(slots))
         for choice in self._choices(tokens, slots):
-            logits = self._logits(choice)
-            total[choice.tokens] += logits[choice.chosen, np.arange(len(choice.chosen))]
-            total[choice.tokens] -= np.log(np.exp(logits, out=logits).sum(axis=0))
+            odds, sums = self._odds(choice)
+            total[choice.tokens] += np.log(odds[np.arange(len(odds)), choice.chosen] / sums)
         return total
 
     def learn(self, tokens: Tokens, slots: np.ndarray, seen: np.ndarray) -> None:
         """Take gradient steps on some texts, and count in ``seen`` how often each row was used."""
+        # Scattering is the costly part. Seen as complex numbers, two weights move at a time.
+        weight_pairs, in_row = self.weights.view(np.complex64).ravel(), np.arange(FAN_OUT // 2)
         for choice in self._choices(tokens, slots):
-            gradient = np.exp(self._logits(choice))
-            gradient /= -gradient.sum(axis=0)
-            gradient[choice.chosen, np.arange(len(choice.chosen))] += 1
-            rows = choice.rows.ravel()
-            before = seen[rows]
-            np.add.at(seen, rows, 1.0)
-            evidence = PRIOR_TOKENS + before + CROWDING * (seen[rows] - before)
-            steps = (LEARNING_RATE / evidence).astype(np.float32).reshape(FEATURES, -1)
-            for weights, slope in zip(self.weights, gradient):
-                np.add.at(weights, rows, (steps * slope).ravel())
-
-    def _logits(self, choice: _Choice) -> np.ndarray:
-        logits = np.empty((FAN_OUT, len(choice.chosen)), np.float32)
-        for weights, total in zip(self.weights, logits):
-            weights.take(choice.rows).sum(axis=0, out=total)
-        logits += choice.log_prior
-        logits -= logits.max(axis=0)
-        return logits
+            gradient, sums = self._odds(choice)
+            gradient /= -sums[:, None]
+            gradient[np.arange(len(gradient)), choice.chosen] += 1
+            columns = np.tile(in_row, len(gradient))
+            for rows in choice.rows:
+                before = seen[rows]
+                np.add.at(seen, rows, 1.0)
+                evidence = PRIOR_TOKENS + before + CROWDING * (seen[rows] - before)
+                steps = gradient * (LEARNING_RATE / evidence).astype(np.float32)[:, None]
+                places = np.repeat(rows * len(in_row), len(in_row)) + columns
+                np.add.at(weight_pairs, places, steps.view(np.complex64).ravel())
+
+    def _odds(self, choice: _Choice) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's exponentiated logits, and their sum."""
+        logits = self.weights.take(choice.rows[0], axis=0) + choice.log_prior
+        for rows in choice.rows[1:]:
+            logits += self.weights.take(rows, axis=0)
+        odds = np.exp(logits.clip(-LOGIT_RANGE, LOGIT_RANGE, out=logits), out=logits)
+        return odds, np.einsum("ij->i", odds)
 
     def _choices(self, tokens: Tokens, slots: np.ndarray) -> Iterator[_Choice]:
         # Each feature has its own part of the table, so sparse ones add no noise to dense ones.
-        part = self.weights.shape[1] // FEATURES
+        part = len(self.weights) // FEATURES
         first_rows = np.arange(FEATURES)[:, None] * part
         histories = (_histories(tokens, slots) >> np.uint64(32)).view(np.int64)
         class_rows = first_rows + (histories * (part - FAN_OUT) >> 32)
         classes, within = np.divmod(slots.astype(np.int64), FAN_OUT)
         for start in range(0, len(slots), MINIBATCH):
             batch = slice(start, start + MINIBATCH)
-            rows, chosen = class_rows[:, batch].copy(), classes[batch]
+            rows, chosen = class_rows[:, batch], classes[batch]
             yield _Choice(batch, rows, self._class_prior, chosen)
-            yield _Choice(batch, rows + 1 + chosen, self._slot_prior.take(chosen, 1), within[batch])
+            yield _Choice(batch, rows + 1 + chosen, self._slot_prior.take(chosen, 0), within[batch])
 
 
 def _histories(tokens: Tokens, slots: np.ndarray) -> np.ndarray:

@@ -33,8 +33,10 @@ def text_chunks(batches: Batches) -> Batches:
 def of_texts(function: Callable[[pa.Array], pa.Array], kind: str, text: Column | str) -> Column:
     """A column of type ``kind`` that ``function`` computes from bounded chunks of ``text``."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[chunk]) for chunk in chunks(texts)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for chunk in chunks(texts):
+                yield function(texts[chunk])
 
     share_package(SparkSession.active())
     return F.arrow_udf(apply, kind)(text)

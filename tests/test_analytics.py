@@ -28,7 +28,8 @@ def test_tied_suppliers_share_a_value_in_the_table_but_not_in_the_chart(spark):
     star = star_of(
         spark, [{"cnpj_contratada": c, "valor_global": v} for c, v in zip("abc", (40, 40, 20))]
     )
-    table, chart = concentration.supplier_pareto(star), charts.supplier_name_pareto(star)
+    table = concentration.supplier_pareto(star)
+    chart = charts.supplier_name_pareto(charts.fact_cells(star), star)
     assert [row.pct_acumulado for row in table.collect()] == [80, 80, 100]
     assert [row.pct_acum for row in chart.collect()] == [40, 80, 100]
 

@@ -35,14 +35,16 @@ def bounded_sample(ids: DataFrame, at_most: int, by: str | None = None) -> DataF
     With ``by``, each value of that column gets an equal part, so that rare ones are kept whole.
     Rows are thinned where they lie; only about ``at_most`` of them ever meet.
     """
-    ids = ids.withColumn("_stratum", F.col(by) if by else F.lit(0))
-    sizes, found = materialize_observing(
-        ids.groupBy("_stratum").agg(F.count("*").alias("_rows")), strata=F.count("*")
-    )
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52)
-    place = draw * F.col("_rows") * found["strata"]
-    thinned = lookup(ids, sizes, ["_stratum"], "inner", "doc_id").where(place < at_most)
-    return materialize(thinned.orderBy(place, "doc_id").limit(at_most).drop("_stratum", "_rows"))
+    if by is None:
+        sized, place = ids, draw * ids.count()
+    else:
+        sizes = ids.groupBy(by).agg(F.count("*").alias("_rows"))
+        sizes, found = materialize_observing(sizes, parts=F.count("*"))
+        sized = lookup(ids, sizes, [by], "inner", "doc_id", size="_rows")
+        place = draw * F.col("_rows") * found["parts"]
+    chosen = sized.where(place < at_most).orderBy(place, "doc_id").limit(at_most)
+    return materialize(chosen.select(*ids.columns))
 
 
 def with_texts(sample: DataFrame, documents: DataFrame) -> DataFrame:

@@ -28,11 +28,11 @@ def test_odd_rows_are_counted_exactly_whatever_the_size_of_the_head(spark):
     training = [*ODD_ROWS, *[{"text": prose(seed, 300, "bb")} for seed in range(20)]]
     scored = [*ODD_ROWS, {"doc_id": 1, "text": f"unseen {prose(50, 200, 'bb')}"}]
     counts = Counter(token for row in training for token in [*words_of(row["text"]), None])
-    expected = []
+    expected, total = [], counts.total()
     for row in scored:
         own = [counts[token] for token in [*words_of(row["text"]), None]]
-        base = sum(math.log10((n + 1) / (counts.total() + len(counts) + 1)) for n in own)
-        expected.append((row["doc_id"], len(own), sum(n > 0 for n in own), counts.total(), base))
+        base = sum(math.log10((n + 1) / (total + len(counts) + 1)) for n in own)
+        expected.append((row["doc_id"], len(own), sum(n > 0 for n in own), total, base))
 
     training, scored = (with_clashing_columns(documents(spark, r)) for r in (training, scored))
     small, large = (

@@ -21,6 +21,9 @@ from tenderhouse.operators.joins import lookup
 from tenderhouse.operators.ranking import with_running_total
 from tenderhouse.runtime.scratch import materialize, scratch_scope
 
+# A row per source is broadcast up to this size, about a million sources, and joined beyond it.
+SOURCE_LIST_BYTES = 32 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -93,46 +96,73 @@ def draw_mixture(
     with all their tokens. Rows without an id or without tokens are never drawn, and other columns
     are ignored. The draws depend on the seed, not on how the input is partitioned.
     """
-    tokens = word_count() + 1 if tokens is None else tokens
     with scratch_scope() as keep:
-        sized = materialize(
-            documents.where(F.col("doc_id").isNotNull())
-            .select("doc_id", "source", tokens.cast("long").alias("n_tokens"))
-            .groupBy("doc_id", "source")
-            .agg(F.sum("n_tokens").alias("n_tokens"))
-            .where(F.col("n_tokens") > 0)
-            .withColumn("source_key", _source_key())
-        )
-        sources = _quotas(sized, mixture)
-        block = F.pmod(F.xxhash64("doc_id", F.lit(mixture.seed)), F.col("blocks"))
-        in_blocks = materialize(
-            lookup(sized, sources.select("source_key", "blocks"), ["source_key"], "inner", "doc_id")
-            .withColumn("block", block)
-            .drop("blocks")
-        )
-        visits = _block_visits(in_blocks, sources, mixture.seed)
-
-        shuffled = (
-            Window.partitionBy("source_key", "block", "epoch")
-            .orderBy(F.xxhash64("epoch", "doc_id", F.lit(mixture.seed)), "doc_id")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        middle = F.col("start") + F.sum("n_tokens").over(shuffled) - F.col("n_tokens") / 2
-        return keep(
-            in_blocks.join(visits, ["source_key", "block"])
-            .withColumn("position", middle / F.col("quota"))
-            .where(F.col("position") < 1)
-            .select("doc_id", "source", "n_tokens", "epoch", "position", "weight", "exponent")
-        )
+        draws = _draws(documents, mixture, tokens)
+        return keep(draws.drop("source_key", "blocks", "block", "start", "quota"))
 
 
 def mix_documents(
     documents: DataFrame, mixture: Mixture = Mixture(), tokens: Column | None = None
 ) -> DataFrame:
-    """The rows of ``documents``, with all their columns, once for each :func:`draw_mixture`."""
-    draws = draw_mixture(documents, mixture, tokens).select("doc_id", _source_key().alias("key"))
-    rows = documents.select("doc_id", _source_key().alias("key"), F.struct("*").alias("row"))
-    return rows.join(draws, ["doc_id", "key"]).select("row.*")
+    """The rows of ``documents``, with all their columns, once for each :func:`draw_mixture`.
+
+    The order of a source's draws follows from hashes, so its last draw tells every document how
+    often it is drawn. Texts meet only that one row per source, and need not be shuffled.
+    """
+    turn = F.struct("epoch", _block_turn(mixture.seed), "block", *_document_turn(mixture.seed))
+    with scratch_scope() as keep:
+        draws = _draws(documents, mixture, tokens)
+        ends = keep(draws.groupBy("source_key", "blocks").agg(F.max(turn).alias("last")))
+
+    drawable = documents.dropna(subset="doc_id").where(F.lit(tokens is None or tokens > 0))
+    rows = drawable.select("doc_id", _source_key().alias("source_key"), F.struct("*").alias("row"))
+    times = F.col("epoch") + (turn <= F.col("last")).cast("int")
+    return (
+        lookup(rows, ends, ["source_key"], "inner", "doc_id", SOURCE_LIST_BYTES)
+        .withColumns({"epoch": F.col("last.epoch"), "block": _block(mixture.seed)})
+        .select("row", F.explode(F.array_repeat(F.lit(True), times)))
+        .select("row.*")
+    )
+
+
+def _block(seed: int) -> Column:
+    return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("blocks"))
+
+
+def _block_turn(seed: int) -> Column:
+    return F.xxhash64("source_key", "epoch", "block", F.lit(seed))
+
+
+def _document_turn(seed: int) -> list[Column]:
+    return [F.xxhash64("epoch", "doc_id", F.lit(seed)), F.col("doc_id")]
+
+
+def _draws(documents: DataFrame, mixture: Mixture, tokens: Column | None) -> DataFrame:
+    tokens = word_count() + 1 if tokens is None else tokens
+    sized = materialize(
+        documents.dropna(subset="doc_id")
+        .select("doc_id", "source", tokens.cast("long").alias("n_tokens"))
+        .groupBy("doc_id", "source")
+        .agg(F.sum("n_tokens").alias("n_tokens"))
+        .where(F.col("n_tokens") > 0)
+        .withColumn("source_key", _source_key())
+    )
+    sources = _quotas(sized, mixture)
+    blocks = sources.select("source_key", "blocks")
+    in_blocks = lookup(sized, blocks, ["source_key"], "inner", "doc_id", SOURCE_LIST_BYTES)
+    in_blocks = materialize(in_blocks.withColumn("block", _block(mixture.seed)))
+
+    so_far = (
+        Window.partitionBy("source_key", "block", "epoch")
+        .orderBy(*_document_turn(mixture.seed))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    middle = F.col("start") + F.sum("n_tokens").over(so_far) - F.col("n_tokens") / 2
+    return (
+        in_blocks.join(_block_visits(in_blocks, sources, mixture.seed), ["source_key", "block"])
+        .withColumn("position", middle / F.col("quota"))
+        .where(F.col("position") < 1)
+    )
 
 
 def _source_key() -> Column:
@@ -165,8 +195,8 @@ def _block_visits(in_blocks: DataFrame, sources: DataFrame, seed: int) -> DataFr
     visits = lookup(blocks, sources.where(F.col("quota") > 0), ["source_key"], "inner", "block")
     visits = visits.withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
 
-    permutation = F.xxhash64("source_key", "epoch", "block", F.lit(seed))
-    queued = with_running_total(visits, "tokens", ["source_key", "epoch", permutation, "block"])
+    order = ["source_key", "epoch", _block_turn(seed), "block"]
+    queued = with_running_total(visits, "tokens", order)
     queued = materialize(queued.withColumn("before", F.col("running_total") - F.col("tokens")))
     firsts = queued.groupBy("source_key").agg(F.min("before").alias("first"))
     return (

@@ -59,6 +59,8 @@ def test_draws_fill_each_quota_evenly_however_the_rows_are_partitioned(spark, ma
 
     again = draw_mixture(documents(many_tasks, rows).repartition(5), mixture, F.col("n_chars"))
     assert tuples(again) == tuples(draws)
+    mixed = mix_documents(documents(spark, rows), mixture, F.col("n_chars"))
+    assert tuples(mixed, "doc_id") == tuples(draws, "doc_id")
 
 
 def test_odd_rows_are_drawn_like_others_unless_they_have_no_id(spark):

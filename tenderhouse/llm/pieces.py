@@ -24,7 +24,7 @@ from tenderhouse.llm.tasks import of_texts
 from tenderhouse.runtime.session import share_package
 
 SPACE = "▁"
-# What one Python worker spends on remembering encoded words and checked pairs.
+# What a task spends on remembering encoded words, and a Python worker on checked pairs.
 WORD_MEMORY_BYTES = 128 * 1024**2
 PAIR_MEMORY_BYTES = 32 * 1024**2
 
@@ -41,10 +41,12 @@ def encode(documents: DataFrame, model_path: str, with_decoded: bool = False) ->
     """
     model = documents.sparkSession.sparkContext.broadcast(PieceModel.read(model_path))
     kinds = {"ids": "array<int>"} | ({"decoded": "string"} if with_decoded else {})
+    # Every task gets its own copy of this, so the words that it remembers go when it ends.
+    memos = {}
 
     def apply(texts: pa.Array) -> pa.Array:
         codec = codec_for(model.value)
-        ids = codec.encode(texts)
+        ids = codec.encode(texts, memos.setdefault(codec, codec.word_memo()))
         results = [ids, codec.decode(ids)] if with_decoded else [ids]
         return pa.StructArray.from_arrays(results, list(kinds))
 
@@ -111,7 +113,6 @@ class Codec:
         # Where no piece reaches across the start of a word or a line, words are encoded apart.
         crossing = any(SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in ids)
         self._words = re.compile(rb"(?s).+" if crossing else rb" *[^ \n]+| +|\n")
-        self._encoded = _Memo(self._encode_word, WORD_MEMORY_BYTES)
         self._compatible = _Memo(self._merges_back, PAIR_MEMORY_BYTES)
 
         surfaces = {id_: piece.replace(SPACE, " ").encode() for piece, id_ in ids.items()}
@@ -121,12 +122,16 @@ class Codec:
         self._surfaces = pa.array([surfaces.get(id_, b"") for id_, _ in typed], pa.large_binary())
         self._is_control = np.array(model.types) == CONTROL
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def word_memo(self) -> _Memo:
+        return _Memo(self._encode_word, WORD_MEMORY_BYTES)
+
+    def encode(self, texts: pa.Array, memo: _Memo | None = None) -> pa.ListArray:
+        encoded = self.word_memo() if memo is None else memo
         prefix, space = b" " * self._model.dummy_prefix, SPACE.encode()
         packed = []
         for text in texts.cast(pa.large_binary()).to_pylist():
             words = self._words.findall(prefix + text.replace(space, b" ")) if text else []
-            packed.append(b"".join(map(self._encoded.__getitem__, words)))
+            packed.append(b"".join(map(encoded.__getitem__, words)))
         sizes = np.array([len(ids) // 4 for ids in packed], np.int64)
         return lists_of(np.frombuffer(b"".join(packed), np.int32), sizes)
 
@@ -203,5 +208,5 @@ def _readable(data: bytes) -> str:
 
 @lru_cache(maxsize=1)
 def codec_for(model: PieceModel) -> Codec:
-    """A worker's codec, with all it remembers, serves task after task."""
+    """A worker's codec serves task after task."""
     return Codec(model)

@@ -15,11 +15,23 @@ Batches = Iterator[pa.RecordBatch]
 # Model arrays travel in slices of this many numbers, each added up by one task.
 SLICE_VALUES = 16_384
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * 1024 * 1024
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, have Spark send texts to Python in small batches.
+
+    Both sides keep the memory of their largest batch, several times over and outside the heap.
+    """
+    share_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    share_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -38,7 +50,7 @@ def of_texts(function: Callable[[pa.Array], pa.Array], kind: str, text: Column |
             for chunk in chunks(texts):
                 yield function(texts[chunk])
 
-    share_package(SparkSession.active())
+    _prepare(SparkSession.active())
     return F.arrow_udf(apply, kind)(text)
 
 

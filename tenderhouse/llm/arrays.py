@@ -1,6 +1,6 @@
 """Words, lines and hashes of many texts at once, as flat NumPy arrays inside a task."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from typing import NamedTuple
 
@@ -72,6 +72,29 @@ def chunks(texts: pa.Array) -> Iterator[slice]:
         start = end
 
 
+class PairCache:
+    """Applies a costly function of two integers to arrays, remembering results in a fixed table.
+
+    The first argument is at least -1, the second in ``range(width)``, and the result fits in 24
+    bits. A slot holds its arguments beside their result, so a collision only costs another call.
+    """
+
+    def __init__(self, function: Callable[[int, int], int], width: int, slot_bits: int):
+        self._function, self._width, self._shift = function, width, np.uint64(64 - slot_bits)
+        self._slots = np.full(1 << slot_bits, -1, np.int64)
+
+    def __call__(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        keys = np.add(first, 1, dtype=np.int64) * self._width + second
+        places = (keys.view(np.uint64) * GOLDEN >> self._shift).view(np.int64)
+        entries = self._slots.take(places)
+        if len(missed := np.flatnonzero(entries >> 24 != keys)):
+            distinct, inverse = np.unique(keys[missed], return_inverse=True)
+            firsts, seconds = np.divmod(distinct - self._width, self._width)
+            results = np.fromiter(map(self._function, firsts.tolist(), seconds.tolist()), np.int64)
+            entries[missed] = self._slots[places[missed]] = (distinct << 24 | results)[inverse]
+        return entries & 0xFFFFFF
+
+
 class Spans(NamedTuple):
     """Byte ranges in a chunk, in order, with the text that owns each and the number per text."""
 

@@ -4,29 +4,30 @@ A sequence of pieces is the result of merging a text if and only if every two ne
 merging their own characters gives. So the encoder takes the longest piece that is compatible with
 the one before, tries shorter ones otherwise, and steps back when none is left. Each prefix of a
 text has just one valid encoding, so a position that failed once is never tried again.
+
+No merge spans a place that no piece reaches across. Such places cut the texts into stretches,
+mostly single words, and all stretches of a chunk take each step of the search together.
 """
 
 import re
-from array import array
-from collections.abc import Callable, Sized
 from functools import lru_cache
-from itertools import groupby, pairwise
+from itertools import pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderhouse.llm.arrays import bytes_of, lists_of, offsets_of
+from tenderhouse.llm.arrays import PairCache, bytes_of, lists_of, offsets_of
+from tenderhouse.llm.longest_matches import NO_MATCH, LongestMatches
 from tenderhouse.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
 from tenderhouse.llm.tasks import of_texts
 from tenderhouse.runtime.session import share_package
 
 SPACE = "▁"
-# What a task spends on remembering encoded words, and a Python worker on checked pairs.
-WORD_MEMORY_BYTES = 128 * 1024**2
-PAIR_MEMORY_BYTES = 32 * 1024**2
+# A longer stretch is searched by itself, or all others would wait for its many steps.
+LONG_STRETCH_BYTES = 256
 
 _NONE = -1
 _BROKEN_BYTE = re.compile("[\udc80-\udcff]")
@@ -41,12 +42,10 @@ def encode(documents: DataFrame, model_path: str, with_decoded: bool = False) ->
     """
     model = documents.sparkSession.sparkContext.broadcast(PieceModel.read(model_path))
     kinds = {"ids": "array<int>"} | ({"decoded": "string"} if with_decoded else {})
-    # Every task gets its own copy of this, so the words that it remembers go when it ends.
-    memos = {}
 
     def apply(texts: pa.Array) -> pa.Array:
         codec = codec_for(model.value)
-        ids = codec.encode(texts, memos.setdefault(codec, codec.word_memo()))
+        ids = codec.encode(texts)
         results = [ids, codec.decode(ids)] if with_decoded else [ids]
         return pa.StructArray.from_arrays(results, list(kinds))
 
@@ -71,22 +70,6 @@ def decode(rows: DataFrame, model_path: str, ids: Column | str = "ids") -> DataF
     return rows.withColumn("decoded", apply(ids))
 
 
-class _Memo(dict):
-    """A function's results, forgotten all at once when they take about ``limit`` bytes."""
-
-    def __init__(self, function: Callable, limit: int):
-        super().__init__()
-        self._function, self._limit, self._spent = function, limit, 0
-
-    def __missing__(self, key: Sized):
-        if self._spent >= self._limit:
-            self.clear()
-            self._spent = 0
-        self._spent += 120 + 5 * len(key)
-        value = self[key] = self._function(key)
-        return value
-
-
 class Codec:
     """The lookup structures of one model."""
 
@@ -94,82 +77,106 @@ class Codec:
         self._model = model
         typed = list(enumerate(zip(model.pieces, model.types)))
         ids = {piece: id_ for id_, (piece, kind) in typed if kind == NORMAL}
-        self._scores = {piece: model.scores[id_] for piece, id_ in ids.items()}
-        self._alphabet = {piece for piece in ids if len(piece) == 1}
-        if not self._alphabet.issuperset("".join(ids)):
+        if not set("".join(ids)) <= ids.keys():
             raise ValueError("every character of a piece must be a piece itself")
-        self._byte_ids = {int(piece[1:-1], 16): id_ for id_, (piece, kind) in typed if kind == BYTE}
-        self._lengths = [len(piece) for piece in model.pieces]
-        self._shorter = [
-            next((ids[piece[:n]] for n in range(len(piece) - 1, 0, -1) if piece[:n] in ids), _NONE)
-            for piece in model.pieces
-        ]
-        # Run over a reversed text, it reports the pieces that start at each place, longest first.
-        self._automaton = ahocorasick.Automaton()
+        self._scores = {piece: model.scores[id_] for piece, id_ in ids.items()}
+        byte_ids = {int(piece[1:-1], 16): id_ for id_, (piece, kind) in typed if kind == BYTE}
+        self._byte_ids = np.array([byte_ids[byte] for byte in range(256)], np.int32)
+        self._shorter = np.full(len(typed), _NONE)
         for piece, id_ in ids.items():
-            self._automaton.add_word(piece[::-1], id_)
-        self._automaton.make_automaton()
-
-        # Where no piece reaches across the start of a word or a line, words are encoded apart.
-        crossing = any(SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in ids)
-        self._words = re.compile(rb"(?s).+" if crossing else rb" *[^ \n]+| +|\n")
-        self._compatible = _Memo(self._merges_back, PAIR_MEMORY_BYTES)
+            prefixes = (piece[:n] for n in range(len(piece) - 1, 0, -1))
+            self._shorter[id_] = next((ids[prefix] for prefix in prefixes if prefix in ids), _NONE)
+        self._compatible = PairCache(self._merges_back, len(typed), slot_bits=22)
+        self._follows = lru_cache(maxsize=1 << 16)(self._merges_back)
 
         surfaces = {id_: piece.replace(SPACE, " ").encode() for piece, id_ in ids.items()}
-        surfaces |= {id_: bytes([byte]) for byte, id_ in self._byte_ids.items()}
+        self._longest = LongestMatches({surface: id_ for id_, surface in surfaces.items()})
+        surfaces |= {id_: bytes([byte]) for byte, id_ in byte_ids.items()}
         self._unknown = model.types.index(UNKNOWN)
         surfaces[self._unknown] = model.unknown_surface.encode()
         self._surfaces = pa.array([surfaces.get(id_, b"") for id_, _ in typed], pa.large_binary())
+        self._lengths = pc.binary_length(self._surfaces).to_numpy()
         self._is_control = np.array(model.types) == CONTROL
 
-    def word_memo(self) -> _Memo:
-        return _Memo(self._encode_word, WORD_MEMORY_BYTES)
-
-    def encode(self, texts: pa.Array, memo: _Memo | None = None) -> pa.ListArray:
-        encoded = self.word_memo() if memo is None else memo
-        prefix, space = b" " * self._model.dummy_prefix, SPACE.encode()
-        packed = []
-        for text in texts.cast(pa.large_binary()).to_pylist():
-            words = self._words.findall(prefix + text.replace(space, b" ")) if text else []
-            packed.append(b"".join(map(encoded.__getitem__, words)))
-        sizes = np.array([len(ids) // 4 for ids in packed], np.int64)
-        return lists_of(np.frombuffer(b"".join(packed), np.int32), sizes)
-
-    def _encode_word(self, word: bytes) -> bytes:
-        """The packed ids. Characters outside the vocabulary are spelled in bytes."""
-        text = word.decode().replace(" ", SPACE)
-        if self._alphabet.issuperset(text):
-            return array("i", self._backtrack(text)).tobytes()
-        ids = array("i")
-        for known, characters in groupby(text, self._alphabet.__contains__):
-            run = "".join(characters)
-            ids.extend(self._backtrack(run) if known else map(self._byte_ids.get, run.encode()))
-        return ids.tobytes()
-
-    def _backtrack(self, text: str) -> list[int]:
-        lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
-        # Positions count the characters that are left.
-        longest = dict(reversed(list(self._automaton.iter(text[::-1]))))
-        left = len(text)
-        failed = bytearray(left // 8 + 1)
-        chosen, piece = [_NONE], longest[left - 1]
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        data, offsets = self._spelled(texts)
+        longest = self._longest(data)
+        # Characters outside the vocabulary are spelled in bytes, each a stretch of its own.
+        unmatched = np.flatnonzero(longest == NO_MATCH)
+        longest[unmatched] = self._byte_ids[data[unmatched]]
+        places = np.arange(len(data))
+        reach = np.maximum.accumulate(places + self._lengths.take(longest))
+        is_cut = np.concatenate([[True], reach - 1 == places])
+        cuts = np.flatnonzero(is_cut)
+
+        starts, ends = cuts[:-1], cuts[1:]
+        is_long = ends - starts > LONG_STRETCH_BYTES
+        ending = self._search_together(longest, is_cut, starts[~is_long & (data[starts] != 255)])
+        for start, end in zip(starts[is_long], ends[is_long]):
+            ids = self._search_alone(longest[start:end].tolist())
+            ending[start + np.cumsum(self._lengths[ids]) - 1] = ids
+        last_bytes = np.flatnonzero(ending != _NONE)
+        return lists_of(ending[last_bytes], np.diff(np.searchsorted(last_bytes, offsets)))
+
+    def _spelled(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes that the pieces must cover. The byte 255, unknown to UTF-8, ends each text."""
+        texts = pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), SPACE, " ")
+        lead = b" " * self._model.dummy_prefix
+        lead, nothing, end = pa.array([lead, b"", b"\xff"], pa.large_binary())
+        leads = pc.if_else(pc.equal(texts, ""), nothing, lead)
+        return bytes_of(pc.binary_join_element_wise(leads, texts.cast(end.type), end, nothing))
+
+    def _search_together(
+        self, longest: np.ndarray, is_cut: np.ndarray, at: np.ndarray
+    ) -> np.ndarray:
+        """Encode the stretches that start ``at`` some cuts. Each id stands at its last byte."""
+        lengths, shorter = self._lengths, self._shorter
+        ending = np.full(len(longest), _NONE, np.int32)
+        failed = np.zeros(len(longest) // 64 + 1, np.int64)
+        before, piece = np.full(len(at), _NONE), longest[at].astype(np.int64)
+        while len(at):
+            after = at + lengths[piece]
+            fits = self._compatible(before, piece) > (failed[after >> 6] >> (after & 63) & 1)
+            taken, refused = np.flatnonzero(fits), np.flatnonzero(~fits)
+            ending[after[taken] - 1] = piece[taken]
+            taken = taken[~is_cut[after[taken]]]
+            advanced = after[taken], piece[taken], longest[after[taken]]
+
+            at, before, piece = at[refused], before[refused], shorter[piece[refused]]
+            while len(stuck := np.flatnonzero(piece == _NONE)):
+                dead_end, undone = at[stuck], before[stuck]
+                np.bitwise_or.at(failed, dead_end >> 6, 1 << (dead_end & 63))
+                ending[dead_end - 1] = _NONE
+                at[stuck] = back = dead_end - lengths[undone]
+                before[stuck] = np.where(is_cut[back], _NONE, ending[back - 1])
+                piece[stuck] = shorter[undone]
+            at, before, piece = map(np.concatenate, zip(advanced, (at, before, piece)))
+        return ending
+
+    def _search_alone(self, longest: list[int]) -> list[int]:
+        """The same search over one stretch, given the longest piece at each of its bytes."""
+        length, shorter = self._lengths.item, self._shorter.item
+        failed = bytearray(len(longest) // 8 + 1)
+        chosen, at, piece = [_NONE], 0, longest[0]
         while True:
-            rest = left - lengths[piece]
-            if compatible[chosen[-1], piece] and not failed[rest >> 3] >> (rest & 7) & 1:
+            after = at + length(piece)
+            if self._follows(chosen[-1], piece) and not failed[after >> 3] >> (after & 7) & 1:
                 chosen.append(piece)
-                if not rest:
+                if after == len(longest):
                     return chosen[1:]
-                left, piece = rest, longest[rest - 1]
+                at, piece = after, longest[after]
                 continue
-            while shorter[piece] == _NONE:
-                failed[left >> 3] |= 1 << (left & 7)
+            while shorter(piece) == _NONE:
+                failed[at >> 3] |= 1 << (at & 7)
                 piece = chosen.pop()
-                left += lengths[piece]
-            piece = shorter[piece]
+                at -= length(piece)
+            piece = shorter(piece)
 
-    def _merges_back(self, pair: tuple[int, int]) -> bool:
+    def _merges_back(self, before: int, piece: int) -> bool:
         """Whether merging the characters of two pieces, or of a first one, gives just those."""
-        expected = [self._model.pieces[id_] for id_ in pair if id_ != _NONE]
+        if self._model.types[piece] == BYTE:
+            return True
+        expected = [self._model.pieces[id_] for id_ in (before, piece) if id_ != _NONE]
         symbols = list("".join(expected))
         while merges := [
             (-self._scores[left + right], place)

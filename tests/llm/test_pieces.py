@@ -43,6 +43,24 @@ def test_glued_pieces_and_long_runs_force_backtracking_and_still_agree(codec, li
     assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_stretches_on_both_sides_of_the_long_limit_agree(codec, library):
+    random = Random(2)
+    sizes = [*range(pieces.LONG_STRETCH_BYTES - 20, pieces.LONG_STRETCH_BYTES + 20), 30_000]
+    texts = [
+        f"é {''.join(random.choices(letters, k=size))} 𐍈 end"
+        for letters in ("a", " ", "=-", "acgt", "етон")
+        for size in sizes
+    ]
+    assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
+def test_pieces_never_reach_into_the_next_text_of_a_slice(codec, library):
+    texts = ["skipped", "inter ", " ", None, "", "  national", "▁", "skipped"]
+    expected = library.encode([text or "" for text in texts[1:-1]])
+    assert codec.encode(pa.array(texts)[1:-1]).to_pylist() == expected
+    assert codec.encode(pa.array([], pa.string())).to_pylist() == []
+
+
 def test_any_ids_are_decoded_as_by_the_library(codec, library):
     random = Random(1)
     odd = [0, 1, 2, 35, 198, 172, 229, 133, 175, 243, 259, 264, 28705, 28706]

@@ -31,7 +31,8 @@ def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if estimated_bytes(rows) >= cores * ROW_GROUP_BYTES:
         return rows
-    busy_tasks = len(rows.select(F.spark_partition_id()).distinct().take(cores))
+    # The lower 33 bits of Spark's increasing id are zero for the first row of each task.
+    busy_tasks = rows.where(F.monotonically_increasing_id() % (1 << 33) == 0).count()
     return rows.repartition(cores, key) if busy_tasks <= cores / 2 else rows
 
 

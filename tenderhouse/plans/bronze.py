@@ -9,6 +9,7 @@ The manifest names the download that counts and is published after its pages. A
 replaces a month in one step, and the pages of an interrupted run are never read.
 """
 
+from collections import deque
 from datetime import date, datetime
 from functools import partial
 from threading import Lock
@@ -22,7 +23,7 @@ from tenderhouse.functions.dates import months_ago
 from tenderhouse.functions.numbers import or_zero
 from tenderhouse.runtime.filesystem import Folder
 from tenderhouse.runtime.frames import union
-from tenderhouse.runtime.scratch import materialize, materialize_observing, scratch_scope
+from tenderhouse.runtime.scratch import materialize_observing, scratch_scope, staged
 from tenderhouse.runtime.session import run_together
 from tenderhouse.schemas import MANIFESTS, TEXT
 from tenderhouse.settings import FIRST_YEAR, LOOK_BACK_MONTHS
@@ -152,21 +153,10 @@ def ingest(
         ),
         due=F.sort_array(F.collect_set(F.when(~F.col("is_final"), F.col("ano_mes")))),
     )
-    due = list(found["due"])
-    one_writer = Lock()
-
-    def run_wave(wave: list[str]) -> DataFrame:
-        with scratch_scope() as keep:
-            settled = keep(_land(store, api, planned, wave, compare_records))
-        with one_writer:
-            _commit(store, settled, now)
-        return settled
-
-    starts = range(0, max(len(due), 1), months_per_commit)
-    waves = [partial(run_wave, due[start : start + months_per_commit]) for start in starts]
-    settled = []
-    for first in range(0, len(waves), waves_at_once):
-        settled += run_together(store.spark, waves[first : first + waves_at_once])
+    due, settled, together = list(found["due"]), [], months_per_commit * waves_at_once
+    for names in _runs_of(due, together):
+        with staged(_probe(api, planned, names, compare_records)) as probed:
+            settled += _run_waves(store, api, probed, _runs_of(names, months_per_commit), now)
 
     outcome = (
         F.when(F.col("is_final") | F.col("is_current"), "skipped")
@@ -178,18 +168,42 @@ def ingest(
     return known.select(*SOURCE_MONTH, outcome.alias("outcome"), *counts)
 
 
-def _land(
-    store: TableStore, api: PagedApi, planned: DataFrame, wave: list[str], compare_records: bool
-) -> DataFrame:
-    """Write a wave's page files. A month that did not fail ``is_current`` or has a ``folder``."""
+def _runs_of(months: list[str], size: int) -> list[list[str]]:
+    return [months[start : start + size] for start in range(0, max(len(months), 1), size)]
+
+
+def _probe(api: PagedApi, planned: DataFrame, names: list[str], compare_records: bool) -> DataFrame:
+    """Page 1 of the named months, and whether it shows that the stored download ``is_current``."""
     is_current = F.col("finished") & F.col("api_paginas").between(1, F.col("manifesto_paginas"))
     if compare_records:
         is_current &= F.col("api_registros") <= F.col("manifesto_registros")
-    probed = materialize(
-        first_pages(api, planned.where(~F.col("is_final")), wave)
+    return (
+        first_pages(api, planned.where(~F.col("is_final")), names)
         .join(planned, SOURCE_MONTH)
         .withColumn("is_current", is_current)
     )
+
+
+def _run_waves(
+    store: TableStore, api: PagedApi, probed: DataFrame, waves: list[list[str]], now: datetime
+) -> list[DataFrame]:
+    """Land ``waves`` side by side. Those that end during a commit share the next one."""
+    one_writer, unpublished = Lock(), deque()
+
+    def run(wave: list[str]) -> DataFrame:
+        with scratch_scope() as keep:
+            settled = keep(_land(store, api, probed.where(F.col("ano_mes").isin(*wave)), wave))
+        unpublished.append(settled)
+        with one_writer:
+            if ready := [unpublished.popleft() for _ in range(len(unpublished))]:
+                _commit(store, union(ready), now)
+        return settled
+
+    return run_together(store.spark, [partial(run, wave) for wave in waves])
+
+
+def _land(store: TableStore, api: PagedApi, probed: DataFrame, wave: list[str]) -> DataFrame:
+    """Write a wave's page files. A month that did not fail ``is_current`` or has a ``folder``."""
     pages = all_pages(api, probed.where(~F.col("is_current")), wave)
 
     # Pages go straight to their files. Those of a month that fails never get a manifest.

@@ -108,6 +108,15 @@ def test_a_restart_asks_only_for_unfinished_months(spark, store):
     assert tuples(outcomes, "ano_mes", "outcome") == [("202101", "skipped"), ("202102", "fetched")]
 
 
+def test_waves_that_run_side_by_side_publish_each_month_once(store):
+    months = [f"2021{month:02d}" for month in range(1, 6)]
+    log = [answer for month in months for answer in answers(month, [record("a")], [record("b")])]
+    outcomes = ingest(store, log, months_per_commit=1, waves_at_once=4)
+    assert outcomes == dict.fromkeys(months, "fetched")
+    manifests = TableStore(store.spark, store.uri).read(bronze.MANIFEST_TABLE)
+    assert tuples(manifests, "ano_mes", "total_registros") == [(month, 2) for month in months]
+
+
 def test_by_default_a_stop_keeps_the_months_that_were_finished(spark, tmp_path):
     months = [f"{year}{month:02d}" for year in (2021, 2022) for month in range(1, 8)]
     log = [answer for month in months for answer in answers(month, [record("a")])]

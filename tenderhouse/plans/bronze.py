@@ -21,6 +21,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tenderhouse.functions.dates import months_ago
 from tenderhouse.functions.numbers import or_zero
+from tenderhouse.operators.ranking import with_serial
 from tenderhouse.runtime.filesystem import Folder
 from tenderhouse.runtime.frames import union
 from tenderhouse.runtime.scratch import materialize_observing, scratch_scope, staged
@@ -52,6 +53,7 @@ COMPLETE = "ok"
 
 # Landed pages are numbered fonte × this + page, which orders a month by system and then by page.
 PAGES_PER_SOURCE = 10**9
+MAX_SOURCE_NUMBER = 2**63 // PAGES_PER_SOURCE - 1
 
 MONTHS_PER_COMMIT = 12
 
@@ -222,12 +224,22 @@ def _commit(store: TableStore, settled: DataFrame, now: datetime) -> None:
     store.publish({MANIFEST_TABLE: untouched.unionByName(fresh)})
 
 
+def _with_source_number(downloads: DataFrame) -> DataFrame:
+    """Add ``source_number``: ``fonte``, or its rank if any is too long to fit in a page number."""
+    if downloads.where(~F.col("fonte").between(-MAX_SOURCE_NUMBER, MAX_SOURCE_NUMBER)).isEmpty():
+        return downloads.withColumn("source_number", F.col("fonte"))
+    ranks = with_serial(downloads.select("fonte").distinct(), "source_number", ["fonte"])
+    return downloads.join(ranks, "fonte")
+
+
 def landed_pages(store: TableStore) -> DataFrame:
     """The pages of each month's current download, ready for validation and cleaning."""
     downloads = store.read(MANIFEST_TABLE).where(F.col("folder").isNotNull())
-    source = F.regexp_extract("path", r"\Afonte=(-?[0-9]+)/", 1).cast("bigint")
-    return read_page_folders(downloads, f"{store.uri}/pages").withColumn(
-        "pagina", source * PAGES_PER_SOURCE + F.col("pagina")
+    numbered = _with_source_number(downloads)
+    return (
+        read_page_folders(numbered, f"{store.uri}/pages", ["source_number"])
+        .withColumn("pagina", F.col("source_number") * PAGES_PER_SOURCE + F.col("pagina"))
+        .drop("source_number")
     )
 
 

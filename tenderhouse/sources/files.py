@@ -42,36 +42,42 @@ def _spread(rows: DataFrame, column: str) -> DataFrame:
     return rows.repartition(tasks, column)
 
 
-def list_files(folders: DataFrame, location: str) -> DataFrame:
+def list_files(folders: DataFrame, location: str, passed_on: Sequence[str] = ()) -> DataFrame:
     """``path`` and size in ``bytes`` of every file in or below each ``folder``.
 
     The tree is walked level by level, so a task lists single folders and never a whole subtree.
-    The result is spread over the tasks, ready for reading.
+    The result is spread over the tasks, ready for reading. Each file also gets the columns
+    ``passed_on`` of its ``folder``.
     """
     files = file_system(folders.sparkSession, location)
+    inherited = [f"`{name}` {kind}" for name, kind in folders.select(*passed_on).dtypes]
+    schema = ", ".join(["path string", "bytes bigint", "is_file boolean", *inherited])
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for folder in batch["folder"].to_pylist():
+            for row, folder in enumerate(batch["folder"].to_pylist()):
                 entries = files.get_file_info(fs.FileSelector(folder))
                 for start in range(0, len(entries), NAMES_PER_BATCH):
-                    yield pa.RecordBatch.from_pylist(
+                    part = pa.RecordBatch.from_pylist(
                         [
                             {"path": entry.path, "bytes": entry.size or 0, "is_file": entry.is_file}
                             for entry in entries[start : start + NAMES_PER_BATCH]
                         ]
                     )
+                    for name in passed_on:
+                        part = part.append_column(name, pa.repeat(batch[name][row], len(part)))
+                    yield part
 
     levels, is_folder = [], ~F.col("is_file")
     while True:
-        listed = _spread(folders.select("folder"), "folder").mapInArrow(
-            list_folders, "path string, bytes bigint, is_file boolean"
+        listed = _spread(folders.select("folder", *passed_on), "folder").mapInArrow(
+            list_folders, schema
         )
         listed, found = materialize_observing(listed, folders=F.count_if(is_folder))
         levels.append(listed.where("is_file").drop("is_file"))
         if not found["folders"]:
             return _spread(union(levels), "path")
-        folders = listed.where(is_folder).select(F.col("path").alias("folder"))
+        folders = listed.where(is_folder).select(F.col("path").alias("folder"), *passed_on)
 
 
 def file_text(spark: SparkSession, location: str) -> Column:

@@ -4,6 +4,7 @@ From page 10,000 on, each range of pages has a subfolder, so that many tasks lis
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,19 +37,22 @@ def write_page_files(pages: DataFrame, location: str) -> int:
     return write_files(pages, location, page_path(month_folder()), F.col("conteudo"))
 
 
-def read_page_folders(folders: DataFrame, location: str) -> DataFrame:
-    """The page files in each ``folder`` below ``location``.
+def read_page_folders(
+    folders: DataFrame, location: str, passed_on: Sequence[str] = ()
+) -> DataFrame:
+    """The page files in each ``folder`` below ``location``, with its columns ``passed_on``.
 
     Gives ``path``, ``ano_mes`` and ``pagina``, both taken from the path, and ``conteudo``. A file
     that is not UTF-8 gets a null ``conteudo`` and so counts as unreadable.
     """
     uniform = F.regexp_replace("path", OLD_MONTH_FOLDER, "ano_mes=$1$2/")
-    pages = list_files(folders, location).where(F.col("path").rlike(PAGE_NAME))
+    pages = list_files(folders, location, passed_on).where(F.col("path").rlike(PAGE_NAME))
     return pages.select(
         "path",
         F.url_decode(F.regexp_extract(uniform, MONTH_FOLDER, 1)).alias("ano_mes"),
         F.regexp_extract("path", PAGE_NAME, 1).try_cast("bigint").alias("pagina"),
         file_text(folders.sparkSession, location).alias("conteudo"),
+        *passed_on,
     )
 
 

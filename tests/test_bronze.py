@@ -9,7 +9,7 @@ import pytest
 
 from tenderhouse.operators.months import month_sizes
 from tenderhouse.plans import bronze
-from tenderhouse.plans.queries import bronze_ingest
+from tenderhouse.plans.queries import api_to_warehouse, bronze_ingest
 from tenderhouse.plans.takeover import take_over
 from tenderhouse.sources import http_api
 from tenderhouse.sources.http_api import HttpApi
@@ -89,6 +89,26 @@ def test_complete_months_land_unchanged_and_refetches_replace_them(store):
     ]
 
 
+@pytest.mark.parametrize(
+    "sources",
+    [[-9_223_372_035, 3, 20, 9_223_372_035], [-(2**63), 3, 20, 9_223_372_037, 2**63 - 1]],
+)
+def test_landed_pages_are_numbered_by_system_and_page_whatever_its_id(store, sources):
+    month = answers("202601", [record("a")], [record("b")])
+    ingest(store, [{**answer, "fonte": source} for source in sources for answer in month])
+    paths = dict(tuples(bronze.landed_pages(store), "pagina", "path")).values()
+    assert [(Path(path).parts[0], Path(path).name) for path in paths] == [
+        (f"fonte={source}", f"pagina_000{number}.json") for source in sources for number in (1, 2)
+    ]
+
+
+def test_systems_with_long_ids_reach_the_warehouse_and_the_least_id_wins(spark, tmp_path):
+    sent = {10**13: [record("a", 1), record("b", 10)], 2 * 10**10: [record("a", 100)]}
+    log = [{**answers("202601", records)[0], "fonte": source} for source, records in sent.items()]
+    totals = api_to_warehouse(spark, write_tables(tmp_path, {"api_respostas": log}))
+    assert tuples(totals, "total_contratos", "valor_total") == [(2, 110)]
+
+
 def test_a_fuller_last_page_is_noticed_only_on_request(store):
     ingest(store, answers("202601", [record("a")]))
     grown = answers("202601", [record("a"), record("b")])
